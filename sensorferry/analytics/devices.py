@@ -21,7 +21,7 @@ from sensorferry.storage.folders import materialize
 
 
 def device_room_history(readings: DataFrame, slice_width: timedelta = SLICE_WIDTH) -> DataFrame:
-    """Each device's numbered stays in a room. A stay lasts until the device reports another room."""
+    """Each device's numbered stays in a room. A stay lasts until it reports another room."""
     order = ["valid_from", "number"]
     single_readings = readings.where(has_text("ip") & has_text("number")).select(
         "ip",

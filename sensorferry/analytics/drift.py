@@ -85,4 +85,5 @@ def score_drifting_sensors(history: DataFrame, recent: DataFrame) -> DataFrame:
     score = drift + F.col("unusual_share") / UNUSUAL_SHARE_PER_POINT
     scored = devices.withColumns({"baseline_shift": shift, "score": score}).drop("normal_spread")
     sliced = scored.withColumn(SLICE, -F.floor(F.col("score") * 100))
-    return number_rows(sliced, [], [F.desc("score"), "ip"], "place").select("place", *scored.columns)
+    ranked = number_rows(sliced, [], [F.desc("score"), "ip"], "place")
+    return ranked.select("place", *scored.columns)

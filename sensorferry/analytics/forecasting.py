@@ -19,6 +19,9 @@ from sensorferry.storage.folders import materialize
 
 OUTDOOR_PPM = 400
 
+# A level that moves further than this within an hour comes from a faulty sensor.
+MAX_HOURLY_CHANGE = 600
+
 
 def hourly_steps(readings: DataFrame) -> DataFrame:
     """One row per room and hour that follows an hour with a level, which is its median CO2.
@@ -46,11 +49,11 @@ def hourly_steps(readings: DataFrame) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     level = nearest_plausible("previous_level")
-    excess = level - OUTDOOR_PPM
+    excess, trend = level - OUTDOOR_PPM, level - F.col("earlier_level")
     waves = daily_waves("hour_start")
     return {
         "excess": excess,
-        "trend": F.zeroifnull(F.when(is_plausible("earlier_level"), level - F.col("earlier_level"))),
+        "trend": F.when(F.abs(trend) <= MAX_HOURLY_CHANGE, trend).otherwise(0),
         **waves,
         **{f"excess_{name}": excess * wave for name, wave in waves.items()},
     }
@@ -58,9 +61,9 @@ def _features() -> dict[str, Column]:
 
 def fit_forecaster(history: DataFrame) -> LinearModel:
     """Learn the hourly change from readings."""
-    steps = hourly_steps(history).where(is_plausible("previous_level") & is_plausible("actual_level"))
+    steps = materialize(hourly_steps(history).where(is_plausible("previous_level")), "hourly-steps")
     change = F.col("actual_level") - F.col("previous_level")
-    return LinearModel.fit(materialize(steps, "hourly-steps"), _features(), change)
+    return LinearModel.fit(steps, _features(), change, max_label=MAX_HOURLY_CHANGE)
 
 
 def forecast_levels(readings: DataFrame, model: LinearModel) -> DataFrame:

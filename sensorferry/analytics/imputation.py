@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.analytics.regression import LinearModel, daily_waves, is_plausible, ppm_percentile
+from sensorferry.analytics.series import SPIKE_PPM
 from sensorferry.functions.measurements import finite
 from sensorferry.functions.times import HOUR, MICROSECOND, to_micros
 from sensorferry.operators.ordered import SLICE, SLICE_WIDTH, in_overlapping_slices
@@ -44,7 +45,7 @@ def impute_ppm(
 ) -> tuple[DataFrame, LinearModel]:
     """An ``estimate`` for each reading without a known value, and the model behind it."""
     if typical is None:
-        return split.select(*KEY, "held_out", "ppm", F.lit(0.0).alias("estimate")).limit(0), LinearModel()
+        return _estimates(split, F.lit(0.0)).limit(0), LinearModel()
     bridged = materialize(_with_bridges(split, slice_width), "ppm-bridges")
 
     start = F.coalesce("device_bridge", "room_bridge", F.lit(typical))
@@ -55,13 +56,12 @@ def impute_ppm(
         "alone": alone,
         **{f"alone_{name}": alone * wave for name, wave in daily_waves("jptime").items()},
     }
-    model = LinearModel.fit(bridged.where(is_plausible("known")), features, F.col("known") - start)
-    estimate = F.greatest(start + model.predict(features), F.lit(0.0)).alias("estimate")
-    return bridged.where(F.col("known").isNull()).select(*KEY, "held_out", "ppm", estimate), model
+    model = LinearModel.fit(bridged, features, F.col("known") - start, max_label=SPIKE_PPM)
+    return _estimates(bridged, start + model.predict(features)), model
 
 
 def held_out_errors(estimates: DataFrame, typical: float | None) -> DataFrame:
-    """One row with the median error on held-out readings, and that of always answering ``typical``."""
+    """One row with the median error on held-out readings, and that of always saying ``typical``."""
     return estimates.where("held_out").agg(
         F.count("*").alias("held_out"),
         F.percentile_approx(F.abs(F.col("ppm") - F.col("estimate")), 0.5).alias("median_error"),
@@ -69,6 +69,11 @@ def held_out_errors(estimates: DataFrame, typical: float | None) -> DataFrame:
     )
 
 
+def _estimates(split: DataFrame, estimate: Column) -> DataFrame:
+    unknown = split.where(F.col("known").isNull())
+    return unknown.select(*KEY, "held_out", "ppm", F.greatest(estimate, F.lit(0)).alias("estimate"))
+
+
 def _with_bridges(split: DataFrame, slice_width: timedelta) -> DataFrame:
     timed = split.withColumns(
         {"time": to_micros("jptime"), "value": F.when(is_plausible("known"), F.col("known"))}
@@ -85,7 +90,10 @@ def _with_bridges(split: DataFrame, slice_width: timedelta) -> DataFrame:
 
 
 def _bridge(series: str) -> Column:
-    """The value on the line between the row's known neighbours, or the only one in reach."""
+    """The value on the line between the row's known neighbours, or the only one in reach.
+
+    If they are a spike apart, one of them is that spike, and the lower one is taken.
+    """
 
     def neighbour(direction: str) -> tuple[Column, Column]:
         nearest = f"{direction}({{}}) ignore nulls over (partition by {series} order by time)"
@@ -94,4 +102,5 @@ def _bridge(series: str) -> Column:
         return F.when(in_reach, F.expr(nearest.format("value"))), distance
 
     (before, since), (after, until) = neighbour("lag"), neighbour("lead")
-    return F.coalesce(F.try_divide(before * until + after * since, since + until), before, after)
+    on_line = F.try_divide(before * until + after * since, since + until)
+    return F.when(F.abs(before - after) <= SPIKE_PPM, on_line).otherwise(F.least(before, after))

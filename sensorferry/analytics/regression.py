@@ -25,10 +25,8 @@ def is_plausible(ppm: Column | str) -> Column:
 
 def nearest_plausible(ppm: Column | str) -> Column:
     """The value moved into the plausible range; null for null."""
-    value = column(ppm)
-    return (
-        F.when(value < LOWEST_PPM, LOWEST_PPM).when(value > HIGHEST_PPM, HIGHEST_PPM).otherwise(value)
-    )
+    clipped = F.least(F.greatest(ppm, F.lit(LOWEST_PPM)), F.lit(HIGHEST_PPM))
+    return F.when(column(ppm).isNotNull(), clipped)
 
 
 def ppm_percentile(ppm: Column | str, share: float | list[float]) -> Column:
@@ -58,10 +56,16 @@ class LinearModel:
     weights: dict[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Mapping[str, Column], label: Column) -> "LinearModel":
-        """Ridge regression by the normal equations, which tasks sum up in one pass."""
+    def fit(
+        cls, rows: DataFrame, features: Mapping[str, Column], label: Column, max_label: float
+    ) -> "LinearModel":
+        """Ridge regression by the normal equations, which tasks sum up in one pass.
+
+        A few spikes would outweigh all other rows, so labels beyond ``max_label`` are not fitted.
+        """
         vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
-        examples = rows.select(vector.alias("features"), label.alias("label"))
+        credible = rows.where(F.abs(label) <= max_label)
+        examples = credible.select(vector.alias("features"), label.alias("label"))
         if examples.isEmpty():
             return cls()
         fitted = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(examples)

@@ -51,7 +51,7 @@ def repair_stale_utctime(readings: DataFrame) -> DataFrame:
 def recover_missing_rooms(
     hits: DataFrame, max_age: timedelta = HOUR, slice_width: timedelta = SLICE_WIDTH
 ) -> DataFrame:
-    """For each hit that lacks only a room, the room that its device last named within ``max_age``."""
+    """For each hit that lacks only a room, the last one its device named within ``max_age``."""
     timed = parse_times(normalize_room(hits)).dropna(subset="event_time")
     timed = timed.select(*ARRIVAL, "ip", "number", F.col("event_time").alias("jptime"))
     roomless = F.col("number").isNull()

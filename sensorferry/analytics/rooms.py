@@ -68,15 +68,16 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster_room_profiles(readings: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Each room's k-means cluster of daily profiles, and its ``distance`` from the cluster's mean."""
+    """Each room's k-means cluster of daily profiles, and its ``distance`` from their mean."""
     profiles = materialize(daily_profiles(readings), "room-profiles")
-    rooms = profiles.count()
-    if rooms == 0:
+    rooms, any_differ = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
+    if not any_differ:
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
 
     # The seed repeats the random start only if the rows are laid out the same way in every run.
-    laid_out = profiles.repartition(rooms // _ROOMS_PER_TASK + 1, "number")
-    points = laid_out.sortWithinPartitions("number").withColumn("features", array_to_vector("profile"))
+    tasks = rooms // _ROOMS_PER_TASK + 1
+    laid_out = profiles.repartition(tasks, "number").sortWithinPartitions("number")
+    points = laid_out.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points)
     assigned = model.transform(points).drop("features")
 

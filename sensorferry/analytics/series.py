@@ -111,7 +111,7 @@ def resample_readings(
         {"start": F.lag("end").over(in_order), "start_ppm": F.lag("ppm").over(in_order)}
     )
 
-    # A reading accounts for the marks up to its own time that the reading before it has not reached.
+    # A reading accounts for the marks after the reading before it, up to its own time.
     start, end, spacing = F.col("start"), F.col("end"), F.lit(step // MICROSECOND)
     earliest = F.when(end - start <= max_silence // MICROSECOND, start + 1).otherwise(end)
     first_mark = earliest + F.pmod(-earliest, spacing)

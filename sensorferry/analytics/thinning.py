@@ -34,7 +34,8 @@ def thin_readings(
     """The keys to keep, each with the number of readings that it ``stands_for``."""
     gap = spacing // MICROSECOND
     day = ["number", SLICE]
-    times = in_slices(readings, "jptime", slice_width).select(*day, to_micros("jptime").alias("time"))
+    sliced = in_slices(readings, "jptime", slice_width)
+    times = sliced.select(*day, to_micros("jptime").alias("time"))
 
     shortcuts = _scan(times, day, [F.desc("time")], _shortcuts, gap, ["first", "last"])
     starts = _scan(shortcuts, ["number"], ["first"], _starting_points, gap, [SLICE, "time"])
@@ -96,7 +97,8 @@ def _scan(
             zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in batch.columns))
             for batch in batches
         )
-        results = (key + pair for key, group in groupby(tuples, key_of) for pair in step(group, gap))
+        groups = groupby(tuples, key_of)
+        results = (key + pair for key, group in groups for pair in step(group, gap))
         while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 

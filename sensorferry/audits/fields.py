@@ -1,18 +1,17 @@
 """The fields that schemaless documents really have."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sensorferry.functions.json_text import is_object, member_types
-from sensorferry.functions.json_values import count_field_kinds
+from sensorferry.functions.json_values import field_kinds, member_types, storable
 from sensorferry.schema import LONG, MEMBERS, TEXT, record
 
-_KIND_COUNT = record(target_index=TEXT, field_path=TEXT, kind=TEXT, values=LONG)
+_TALLY = record(index=TEXT, field=TEXT, kind=TEXT, count=LONG)
 
 
 def profile_document_fields(documents: DataFrame) -> DataFrame:
@@ -20,9 +19,8 @@ def profile_document_fields(documents: DataFrame) -> DataFrame:
 
     ``known`` is false for the members that cleaning drops.
     """
-    members = F.inline(F.when(is_object("body"), member_types("body")))
-    found = documents.select("hit_index", members.alias("member_name", "json_type"))
-    counts = found.groupBy(*found.columns).agg(F.count("*").alias("doc_count"))
+    counts = _tally(documents.select("hit_index", "body"), member_types)
+    counts = counts.toDF("hit_index", "member_name", "json_type", "doc_count")
     sizes = documents.groupBy("hit_index").count()
     return counts.join(sizes, "hit_index").select(
         *counts.columns,
@@ -37,7 +35,8 @@ def infer_target_mapping(routed: DataFrame) -> DataFrame:
     Whole and fractional numbers share ``double``, and other plain values share ``text``. No type
     holds both an object and a plain value, so that is a ``conflict``.
     """
-    counts = routed.select("target_index", "body").mapInArrow(_count_kinds, _KIND_COUNT)
+    counts = _tally(routed.select("target_index", "body"), field_kinds)
+    counts = counts.toDF("target_index", "field_path", "kind", "values")
     fields = counts.groupBy("target_index", "field_path").agg(
         F.sum("values").alias("value_count"), F.sort_array(F.collect_set("kind")).alias("kinds")
     )
@@ -51,14 +50,21 @@ def infer_target_mapping(routed: DataFrame) -> DataFrame:
     return fields.withColumns({"kinds": kinds, "mapped_type": mapped_type})
 
 
-def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        per_index = defaultdict(Counter)
-        for index, body in zip(batch["target_index"].to_pylist(), batch["body"].to_pylist()):
-            per_index[index].update(count_field_kinds(body))
-        rows = [
-            dict(zip(_KIND_COUNT.names, (index, path, kind, values)))
-            for index, counts in per_index.items()
-            for (path, kind), values in counts.items()
-        ]
-        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_KIND_COUNT))
+def _tally(
+    indexed_bodies: DataFrame, fields_of: Callable[[list[str]], Iterable[tuple[str, str]]]
+) -> DataFrame:
+    """Count the (field, kind) pairs of each index. Only a batch's counts leave Python."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = defaultdict(list)
+            for index, body in zip(*(values.to_pylist() for values in batch.columns)):
+                bodies[index].append(body)
+            rows = [
+                {"index": index, "field": storable(field), "kind": kind, "count": times}
+                for index, texts in bodies.items()
+                for (field, kind), times in Counter(fields_of(texts)).items()
+            ]
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_TALLY))
+
+    return indexed_bodies.mapInArrow(count, _TALLY).groupBy("index", "field", "kind").sum("count")

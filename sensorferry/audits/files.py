@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from sensorferry.functions.file_names import is_dump
 from sensorferry.operators.cleaning import clean_hits
 from sensorferry.operators.ordered import SLICE, carry_across_slices, earlier_rows, rows_so_far
-from sensorferry.schema import KEY
+from sensorferry.schema import TIME_FIRST
 from sensorferry.sources.dumps import is_blank
-from sensorferry.storage.folders import materialize, scratch_folder, write_table
+from sensorferry.storage.folders import materialize
+
+_FILES_PER_SHARE = 64
 
 
 def count_per_file(lines: DataFrame) -> DataFrame:
@@ -28,20 +30,31 @@ def _holder_sets(hits: DataFrame) -> DataFrame:
     number of files and no longer with the number of readings.
     """
     holders = F.sort_array(F.collect_set("file_name")).alias("files")
-    readings = clean_hits(hits).groupBy(*KEY).agg(holders)
-    return materialize(readings.groupBy("files").agg(F.count("*").alias("keys")), "holder-sets")
+    readings = clean_hits(hits).groupBy(*TIME_FIRST).agg(holders)
+    holder_sets = readings.groupBy("files").agg(F.count("*").alias("keys"))
+    return materialize(holder_sets.withColumn("set_id", F.monotonically_increasing_id()), "holders")
+
+
+def _holdings(holder_sets: DataFrame) -> DataFrame:
+    return holder_sets.select("set_id", "keys", F.explode("files").alias("file_name"))
 
 
 def _keys_per_file(holder_sets: DataFrame) -> DataFrame:
-    holdings = holder_sets.select(F.explode("files").alias("file_name"), "keys")
-    return holdings.groupBy("file_name").agg(F.sum("keys").alias("file_keys"))
+    return _holdings(holder_sets).groupBy("file_name").sum("keys")
 
 
 def dump_overlap(hits: DataFrame) -> DataFrame:
-    """For each two files that share readings, how many they share and how alike that makes them."""
+    """For each two files that share readings, how many they share and how alike that makes them.
+
+    Every pair that is formed is a row of the result. A reading that lies in very many files makes
+    very many of them, so large sets are shared out between tasks.
+    """
     holder_sets = _holder_sets(hits)
-    firsts = holder_sets.select("files", "keys", F.posexplode("files").alias("place", "file_a"))
-    later_files = F.slice("files", F.col("place") + 2, F.size("files"))
+    starts = F.sequence(F.lit(1), F.size("files"), F.lit(_FILES_PER_SHARE))
+    shares = holder_sets.withColumn("start", F.explode(starts)).repartition("set_id", "start")
+    own_files = F.slice("files", "start", _FILES_PER_SHARE)
+    firsts = shares.select("*", F.posexplode(own_files).alias("place", "file_a"))
+    later_files = F.slice("files", F.col("start") + F.col("place") + 1, F.size("files"))
     pairs = firsts.select("file_a", F.explode(later_files).alias("file_b"), "keys")
     shared = pairs.groupBy("file_a", "file_b").agg(F.sum("keys").alias("shared_keys"))
 
@@ -63,33 +76,38 @@ def dump_overlap(hits: DataFrame) -> DataFrame:
 def choose_dumps_to_keep(hits: DataFrame) -> DataFrame:
     """A greedy cover of all readings: always the file that adds the most, by name on a tie.
 
-    A file that beats every file with which it shares an uncovered reading will be chosen with its
-    present gain, whatever is chosen elsewhere. So each pass takes all such files at once, and
-    unrelated sites do not wait for each other. Sorting by gain then restores the greedy order.
+    Picking one file at a time would take a Spark job per file. But files are picked in the order of
+    what they add, so each file's gain follows from the gains of the files that it overlaps. All are
+    revised at once, starting from the file sizes, until none changes. That leaves exactly the
+    greedy gains: the first pick is right from the start, which puts the second right, and so on.
     """
-    spark = hits.sparkSession
-    uncovered = _holder_sets(hits)
-    passes = []
-    while not uncovered.isEmpty():
-        passes.append(scratch_folder(spark, "cover-pass"))
-        decided = write_table(_mark_covered(uncovered), passes[-1])
-        uncovered = decided.where(~F.col("covered")).select("files", "keys")
-
-    decided = spark.read.schema("file_name string, keys long, covered boolean").parquet(*passes)
-    picks = decided.where("covered").groupBy("file_name").agg(F.sum("keys").alias("new_keys"))
-    return _in_greedy_order(picks)
-
-
-def _mark_covered(holder_sets: DataFrame) -> DataFrame:
-    """Add each set's best file, and whether that file is the best in all its sets."""
-    holdings = holder_sets.select("files", "keys", F.explode("files").alias("file_name"))
-    offers = holdings.join(_keys_per_file(holder_sets), "file_name").groupBy("files", "keys")
-    led = offers.agg(
-        F.min_by("file_name", F.struct(-F.col("file_keys"), "file_name")).alias("file_name"),
-        F.max("file_keys").alias("file_keys"),
+    holder_sets = _holder_sets(hits)
+    gains = _keys_per_file(holder_sets).toDF("file_name", "new_keys")
+    while True:
+        revised = materialize(_revise_gains(_holdings(holder_sets), gains), "cover-gains")
+        gains = revised.select("file_name", "new_keys")
+        if revised.where("changed").isEmpty():
+            return _in_greedy_order(gains.where(F.col("new_keys") > 0))
+
+
+def _revise_gains(holdings: DataFrame, gains: DataFrame) -> DataFrame:
+    """Each file's greatest gain that is made up of sets which it would then get to first."""
+    pick_order = Window.partitionBy("set_id").orderBy(F.desc("new_keys"), "file_name")
+    holder = F.struct("file_name", "new_keys")
+    is_ahead = F.row_number().over(pick_order) == 1
+    rival = F.when(is_ahead, F.lead(holder).over(pick_order)).otherwise(
+        F.first(holder).over(pick_order)
+    )
+    contested = holdings.join(gains, "file_name").withColumn("rival", rival)
+
+    loses_tie = (F.col("rival.file_name") < F.col("file_name")).cast("long")
+    needed = F.zeroifnull(F.col("rival.new_keys") + loses_tie).alias("needed")
+    stakes = contested.groupBy("file_name", "new_keys", needed).agg(F.sum("keys").alias("keys"))
+    won = F.sum("keys").over(rows_so_far(Window.partitionBy("file_name").orderBy("needed")))
+    options = stakes.withColumn("gain", F.when(won >= F.col("needed"), won).otherwise(0))
+    return options.groupBy("file_name").agg(
+        F.max("gain").alias("new_keys"), (F.max("gain") != F.max("new_keys")).alias("changed")
     )
-    keys_led = F.sum("keys").over(Window.partitionBy("file_name"))
-    return led.withColumn("covered", keys_led == F.col("file_keys"))
 
 
 def _in_greedy_order(picks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from sensorferry.functions.measurements import is_number
 from sensorferry.functions.times import MICROSECOND, SECOND, micros_between
 from sensorferry.operators.cleaning import BAD_TIME, clean_hits, localize_timestamps, triage
 from sensorferry.operators.skew import SALT, hot_keys, salt, salt_count
-from sensorferry.schema import ARRIVAL, KEY, MEASUREMENTS, VALUES
+from sensorferry.schema import ARRIVAL, KEY, MEASUREMENTS, TIME_FIRST, VALUES
 
 CLOCK_TOLERANCE = SECOND
 
@@ -18,7 +18,8 @@ def _per_reading(hits: DataFrame, *aggregates: Column) -> DataFrame:
     arrival = F.col("arrival")
     suppliers = [F.min(F.when(F.col(name).isNotNull(), arrival)).alias(name) for name in VALUES]
     cleaned = clean_hits(hits).withColumn("arrival", F.struct(*ARRIVAL))
-    readings = cleaned.groupBy(*KEY).agg(F.min(arrival).alias("first"), *suppliers, *aggregates)
+    first = F.min(arrival).alias("first")
+    readings = cleaned.groupBy(*TIME_FIRST).agg(first, *suppliers, *aggregates)
     return readings.withColumn("suppliers", F.array_distinct(F.array_compact(F.array(*VALUES))))
 
 
@@ -68,7 +69,7 @@ def _contested_values(hits: DataFrame) -> DataFrame:
     """
     hot = hot_keys(hits, KEY, prepare=clean_hits)
     cleaned = clean_hits(hits).withColumn(SALT, salt(KEY, hot, ARRIVAL, salt_count(hits)))
-    copies = Window.partitionBy("jptime", "number", SALT)
+    copies = Window.partitionBy(*TIME_FIRST, SALT)
 
     def if_contested(name: str) -> Column:
         differs = F.min(name).over(copies) != F.max(name).over(copies)

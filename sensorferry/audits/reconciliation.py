@@ -81,7 +81,7 @@ def room_day_digests(readings: DataFrame) -> DataFrame:
     The digest comes from sums of two row hashes. Unlike XOR, a sum notices a doubled row, and it
     needs no order, so each side can compute it where its data lies.
     """
-    # A hash skips nulls, which would hide a value that moved to the next column. NaN holds the place.
+    # A hash skips nulls, which would hide a value that moved to the next column, so NaN stands in.
     content = ["jptime", *(F.coalesce(name, F.lit(math.nan)) for name in MEASUREMENTS)]
     sums = [F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(28,0)")) for seed in (1, 2)]
     digest = F.sha2(F.concat_ws(",", F.count("*"), *sums), 256)

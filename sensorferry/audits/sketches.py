@@ -24,10 +24,14 @@ _WORDS = [f"word_{place}" for place in range(8)]
 _BITS_PER_KEY = 12
 
 
+def _key_sketch() -> Column:
+    return F.hll_sketch_agg(F.xxhash64(*KEY), _REGISTER_BITS)
+
+
 def key_sketches(hits: DataFrame) -> DataFrame:
     """For each file, its usable ``hits`` and a HyperLogLog ``sketch`` of their keys."""
-    sketch = F.hll_sketch_agg(F.xxhash64(*KEY), _REGISTER_BITS).alias("sketch")
-    return clean_hits(hits).groupBy("file_name").agg(F.count("*").alias("hits"), sketch)
+    files = clean_hits(hits).groupBy("file_name")
+    return files.agg(F.count("*").alias("hits"), _key_sketch().alias("sketch"))
 
 
 def estimate_readings(sketches: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def key_filter(documents: DataFrame) -> DataFrame:
 
     As a table it can grow with the target, where a filter held in one piece would outgrow a task.
     """
-    keys = documents.agg(F.approx_count_distinct(F.xxhash64(*KEY))).first()[0]
+    keys = documents.agg(F.hll_sketch_estimate(_key_sketch())).first()[0]
     blocks = math.ceil(keys * _BITS_PER_KEY / (64 * len(_WORDS))) + 1
     words = [F.bit_or(bit).alias(word) for word, bit in _bits().items()]
     return documents.groupBy(_block(blocks)).agg(*words).withColumn("blocks", F.lit(blocks))
@@ -97,7 +101,7 @@ def surely_absent(readings: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def balanced_slices(readings: DataFrame, slices: int = 16) -> DataFrame:
-    """Consecutive ranges of ``jptime`` with about equal numbers of readings, found without a sort."""
+    """Consecutive ranges of ``jptime`` with about equally many readings, found without a sort."""
     shares = [place / slices for place in range(1, slices + 1)]
     ends = readings.agg(F.percentile_approx("jptime", shares)).first()[0] or []
     slice_no = sum(((F.col("jptime") > at(end)).cast("int") for end in ends[:-1]), F.lit(1))

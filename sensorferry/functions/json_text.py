@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from sensorferry.functions.columns import column, using
 from sensorferry.schema import TEXT, record
@@ -21,7 +21,7 @@ _STRICT = {
 }
 _END = "__end__"
 
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_TEXT = r'[^"{}\[\]]++'
 _SLICE_DEPTH = 32
 
@@ -44,8 +44,8 @@ def parse_object(text: Column | str, members: StructType) -> Column:
 
     A member declared as a string takes any value: a string's content, or else compact JSON text.
     """
-    kind = StructType([*members.fields, StructField(_END, BooleanType())])
-    return _parse_framed(text, kind, f'{{"{_END}":true}}', lambda mark: mark[_END])
+    kind = StructType([*members.fields, StructField(_END, TEXT)])
+    return _parse_framed(text, kind, f'{{"{_END}":""}}', lambda mark: mark[_END].isNotNull())
 
 
 def is_object(text: Column | str) -> Column:
@@ -60,63 +60,25 @@ def parse_array(text: Column | str) -> Column:
 
 def _container_pattern(depth: int) -> str:
     inner = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
-    return rf'[{{\[](?:{_PLAIN_TEXT}|"{_STRING_CONTENT}"{inner})*+[}}\]]'
+    return rf"[{{\[](?:{_PLAIN_TEXT}|{_STRING}{inner})*+[}}\]]"
 
 
 def member_text(document: Column | str, name: str) -> Column:
-    """The text of a valid document's object member, exactly as written, with the space around it.
+    """The text of a valid document's object member, exactly as written.
 
     Parsing and writing the value again would respell numbers and escapes, so it is cut out. A
     member that comes last and follows no other object is simply the rest of the document. Any
     other is found by matching brackets, which gives null beyond 32 levels of nesting.
     """
-    label = rf'"{name}"\s*:'
+    label = rf'"{name}"\s*:\s*'
     container = _container_pattern(_SLICE_DEPTH)
-    skipped = rf'{_PLAIN_TEXT}|(?!{label})"{_STRING_CONTENT}"|{container}'
-    rest = F.regexp_extract(document, rf"(?s)^\s*\{{(?:[^{{]*,)?\s*{label}(.*)\}}\s*\z", 1)
-    matched = F.regexp_extract(document, rf"^\s*\{{(?:{skipped})*+{label}(\s*{container}\s*)", 1)
+    skipped = rf"{_PLAIN_TEXT}|(?!{label}){_STRING}|{container}"
+    as_rest = rf"(?s)^\s*\{{(?:[^{{]*,)?\s*{label}(.*\}})\s*\}}\s*\z"
+    by_brackets = rf"^\s*\{{(?:{skipped})*+{label}({container})"
+    matched = using(F.regexp_extract(document, by_brackets, 1), lambda cut: F.when(cut != "", cut))
     return using(
-        rest, lambda text: F.when(is_object(text), text).otherwise(using(matched, _unless_empty))
-    )
-
-
-def _unless_empty(text: Column) -> Column:
-    return F.when(text != "", text)
-
-
-def member_types(document: Column | str) -> Column:
-    """A valid document's members as an array of (name, type); of a repeated name, the last."""
-    # from_json reads 1 and "1" alike, so every string first gets a leading "s" to know it by.
-    marked = F.regexp_replace(document, f'"({_STRING_CONTENT})"', '"s$1"')
-    members = using(F.from_json(marked, MapType(TEXT, TEXT), _STRICT), _last_of_each_name)
-    return F.transform(
-        members,
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("name"),
-            _type_of_marked(member["value"]).alias("type"),
-        ),
-    )
-
-
-def _last_of_each_name(members: Column) -> Column:
-    names, entries = F.map_keys(members), F.map_entries(members)
-    last_ones = F.filter(
-        entries,
-        lambda entry, place: ~F.array_contains(
-            F.slice(names, place + 2, F.size(names)), entry["key"]
-        ),
-    )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_ones)
-
-
-def _type_of_marked(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
+        F.regexp_extract(document, as_rest, 1),
+        lambda rest: F.when(is_object(rest), rest).otherwise(matched),
     )
 
 

@@ -1,24 +1,28 @@
 """JSON documents as values, whatever their member order, spacing, escapes and number spelling.
 
-Spark's JSON and variant types round numbers that have an exponent or many digits, and forget how
-a number was written, so these few questions go to Python's parser, one Arrow batch at a time.
+Spark's own JSON support cannot answer these questions exactly: ``from_json`` reads 1 and "1" alike,
+and the variant type refuses repeated names, loses digits of numbers with an exponent and forgets
+whether 1 was written as 1.0. So they go to Python's parser, one Arrow batch at a time.
 """
 
 import decimal
 import hashlib
 import json
 import math
-from collections import Counter
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from typing import Any, NoReturn
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BinaryType, DataType
+from pyspark.sql.types import ArrayType, BinaryType
 
-from sensorferry.schema import LONG, TEXT, record
+from sensorferry.schema import TEXT, record
+
+_IDENTITY = record(key=TEXT, digest=BinaryType())
+_DIFFERENCES = ArrayType(record(member_name=TEXT, difference=TEXT))
 
 _EXACT = decimal.Context(prec=decimal.MAX_PREC, Emin=decimal.MIN_EMIN, Emax=decimal.MAX_EMAX)
 _MAX_INTEGER_DIGITS = 4_000
@@ -26,6 +30,7 @@ _MAX_INTEGER_DIGITS = 4_000
 _JSON_TYPES = {
     str: "string",
     int: "number",
+    float: "number",
     tuple: "number",
     bool: "boolean",
     type(None): "null",
@@ -36,49 +41,67 @@ _FIELD_KINDS = {str: "text", int: "long", float: "double", bool: "boolean", dict
 
 
 def identity(body: Column | str, key_member: str) -> Column:
-    """The document's ``key``, if that member is a string, and a ``digest`` of its value.
+    """A valid document's ``key``, if that member is a string, and a ``digest`` of its value.
 
     Two documents have the same digest exactly when they are equal as JSON values.
     """
 
-    def identify(text: str) -> tuple[str | None, bytes]:
-        document = _parse_exactly(text)
-        key = document.get(key_member)
-        digest = hashlib.blake2b(_canonical(document).encode(), digest_size=16).digest()
-        return _storable(key) if isinstance(key, str) else None, digest
+    def identify(bodies: pa.Array) -> pa.Array:
+        canonical = _canonical_writer()
+        identities = []
+        for document in map(_exact_parser(), bodies.to_pylist()):
+            key = document.get(key_member)
+            digest = hashlib.blake2b(canonical(document).encode(), digest_size=16).digest()
+            identities.append((storable(key) if isinstance(key, str) else None, digest))
+        return pa.array(identities, to_arrow_type(_IDENTITY))
 
-    return _per_row(identify, record(key=TEXT, digest=BinaryType()), body)
+    return F.arrow_udf(identify, _IDENTITY)(body)
 
 
 def member_differences(original: Column | str, copy: Column | str) -> Column:
     """An array of (``member_name``, ``difference``) for the top-level members that differ."""
-    return _per_row(
-        _differences, ArrayType(record(member_name=TEXT, difference=TEXT)), original, copy
-    )
-
-
-def count_field_kinds(text: str) -> Counter[tuple[str, str]]:
-    """How many values of each kind a document has under each dotted path. Arrays add no level."""
-    counts = Counter()
-    pending = list(json.loads(text).items())
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, list):
-            pending += [(path, element) for element in value]
-        elif value is not None:
-            counts[_storable(path), _FIELD_KINDS[type(value)]] += 1
-            if isinstance(value, dict):
-                pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
-    return counts
-
 
-def _per_row(function: Callable, result: DataType, *columns: Column | str) -> Column:
-    arrow_type = to_arrow_type(result)
+    def compare(originals: pa.Array, copies: pa.Array) -> pa.Array:
+        parse = _exact_parser()
+        pairs = zip(map(parse, originals.to_pylist()), map(parse, copies.to_pylist()))
+        return pa.array([_differences(*pair) for pair in pairs], to_arrow_type(_DIFFERENCES))
+
+    return F.arrow_udf(compare, _DIFFERENCES)(original, copy)
+
+
+def member_types(texts: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """The name and JSON type of each top-level member, in those texts that are one JSON object."""
+    parse = json.JSONDecoder(parse_constant=_refuse_constant).decode
+    for text in texts:
+        try:
+            document = parse(text or "")
+        except (ValueError, RecursionError):
+            continue
+        if isinstance(document, dict):
+            yield from zip(document, map(_JSON_TYPES.get, map(type, document.values())))
+
+
+def field_kinds(documents: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """The dotted path and the kind of each non-null value, at any depth. Arrays add no level."""
+    for document in documents:
+        pending = list(json.loads(document).items())
+        while pending:
+            path, value = pending.pop()
+            if isinstance(value, list):
+                pending += [(path, element) for element in value]
+            elif value is not None:
+                yield path, _FIELD_KINDS[type(value)]
+                if isinstance(value, dict):
+                    pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
+
+
+def storable(text: str) -> str:
+    """The text with any lone surrogate spelled out, as JSON can escape what UTF-8 cannot hold."""
+    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
 
-    def over_batch(*arrays: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(array.to_pylist() for array in arrays))), arrow_type)
 
-    return F.arrow_udf(over_batch, result)(*columns)
+def _refuse_constant(name: str) -> NoReturn:
+    raise ValueError(f"{name} is not JSON")
 
 
 def _exact_number(text: str) -> int | tuple[float, str]:
@@ -89,27 +112,22 @@ def _exact_number(text: str) -> int | tuple[float, str]:
     return math.nan, str(value)
 
 
-def _parse_exactly(text: str) -> dict:
-    return json.loads(text, parse_float=_exact_number)
-
+def _exact_parser() -> Callable[[str], Any]:
+    return json.JSONDecoder(parse_float=cache(_exact_number)).decode
 
-def _canonical(value: Any) -> str:
-    return json.dumps(value, sort_keys=True, check_circular=False)
 
-
-def _storable(text: str) -> str:
-    """The text with any lone surrogate, which JSON can escape but UTF-8 cannot hold, spelled out."""
-    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
+def _canonical_writer() -> Callable[[Any], str]:
+    return json.JSONEncoder(sort_keys=True, check_circular=False).encode
 
 
-def _differences(original_text: str, copy_text: str) -> list[tuple[str, str]]:
-    original, copy = _parse_exactly(original_text), _parse_exactly(copy_text)
+def _differences(original: dict, copy: dict) -> list[tuple[str, str]]:
+    canonical = _canonical_writer()
     found = {name: "added" for name in copy if name not in original}
     for name, value in original.items():
         if name not in copy:
             found[name] = "dropped"
         elif _JSON_TYPES[type(value)] != _JSON_TYPES[type(copy[name])]:
             found[name] = "type_changed"
-        elif _canonical(value) != _canonical(copy[name]):
+        elif canonical(value) != canonical(copy[name]):
             found[name] = "value_changed"
-    return [(_storable(name), difference) for name, difference in found.items()]
+    return [(storable(name), difference) for name, difference in found.items()]

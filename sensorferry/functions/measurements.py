@@ -34,7 +34,7 @@ def reconciled_temp(
 
 
 def is_finite(value: Column | str) -> Column:
-    """True unless the value is NaN, which Spark sorts above infinity, or infinite; null for null."""
+    """False for the infinities and for NaN, which Spark sorts above them; null for null."""
     return (column(value) > -math.inf) & (column(value) < math.inf)
 
 

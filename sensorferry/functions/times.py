@@ -38,13 +38,9 @@ def at(moment: datetime | None) -> Column:
     return F.lit(moment.isoformat()).cast(TIME)
 
 
-def _digits(text: Column | str) -> Column:
-    return F.regexp_substr(text, F.lit(rf"^{_DIGITS}(?=(?:{_OFFSET})?\z)"))
-
-
 def wall_clock(text: Column | str) -> Column:
     """The time as written, with any offset discarded; null unless the text is well-formed."""
-    return _digits(text).try_cast(TIME)
+    return F.regexp_substr(text, F.lit(rf"^{_DIGITS}(?=(?:{_OFFSET})?\z)")).try_cast(TIME)
 
 
 def instant(text: Column | str, default_zone: str) -> Column:
@@ -54,13 +50,18 @@ def instant(text: Column | str, default_zone: str) -> Column:
     """
     if default_zone.lower() not in ZONE_OFFSETS:
         raise ValueError(f"unknown zone {default_zone!r}; expected one of {list(ZONE_OFFSETS)}")
-    offset = F.substr(text, F.length(_digits(text)) + 1)
-    size = F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, -2, 2).cast("int")
+    ending = F.right(text, F.lit(len("+09:00")))
+
+    def minutes_after(sign: str) -> Column:
+        offset = F.substring_index(ending, sign, -1)
+        hours, minutes = F.substring(offset, 1, 2), F.substring(offset, -2, 2)
+        return hours.try_cast("int") * 60 + minutes.try_cast("int")
+
     minutes_east = (
-        F.when(offset == "", ZONE_OFFSETS[default_zone.lower()] // MINUTE)
-        .when(offset.startswith("+"), size)
-        .when(offset.startswith("-"), -size)
-        .otherwise(0)
+        F.when(ending.endswith("Z"), 0)
+        .when(ending.contains("+"), minutes_after("+"))
+        .when(ending.contains("-"), -minutes_after("-"))
+        .otherwise(ZONE_OFFSETS[default_zone.lower()] // MINUTE)
     )
     return wall_clock(text) - F.lit(MINUTE) * minutes_east
 

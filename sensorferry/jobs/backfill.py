@@ -37,7 +37,7 @@ def backfill_gap(
     bounds = gap_bounds(migrated, in_index(target, index), floor)
     lower, upper = spark.range(1, numPartitions=1).select(*bounds).first()
     if upper is None:
-        raise NoLiveUploadError(f"{index} has no document at or after {floor}, so the gap has no end")
+        raise NoLiveUploadError(f"{index} has no document from {floor} on, so the gap has no end")
     gap = filter_open_interval(candidates, at(lower), at(upper))
     gap_rows = write_readings_as_bulk(gap, folder, index)
     return report(spark, folder, lower_bound=lower, upper_bound=upper, gap_rows=gap_rows)

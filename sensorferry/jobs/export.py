@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensorferry.functions.columns import evaluate_once
@@ -11,7 +11,6 @@ from sensorferry.functions.json_text import is_object
 from sensorferry.jobs.reports import report
 from sensorferry.operators.exporting import documents_since, indices_matching
 from sensorferry.sinks.dumps import envelope_line, write_dumps
-from sensorferry.sources.dumps import scan_documents
 
 # Documents that cannot be dumped are kept under a name that no reader takes for a dump.
 SET_ASIDE_FILE = "set-aside.txt"
@@ -22,7 +21,7 @@ def export_indices(
 ) -> dict:
     """Write one dump per index that matches ``pattern``, in full or from the UTC time ``since``.
 
-    ``documents`` come from a table or a running cluster. A body that is no JSON object is set aside.
+    ``documents`` come from a table or a cluster. A body that is no JSON object is set aside.
     """
     chosen = indices_matching(documents, pattern)
     if since is None:
@@ -42,8 +41,3 @@ def export_indices(
     )
     write_dumps(lines, folder)
     return report(documents.sparkSession, folder, **counts.get)
-
-
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """``hit_index``, ``hit_id`` and ``body`` of an export, character for character as they went in."""
-    return scan_documents(spark, folder, keep_padding=True).drop("file_name")

@@ -6,7 +6,7 @@ fails changes nothing, and one that is repeated changes no reading.
 
 from collections.abc import Collection, Sequence
 from functools import partial
-from itertools import count, islice
+from itertools import batched, islice
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from sensorferry.operators.cleaning import project_readings, set_aside, triage
 from sensorferry.operators.merging import merge_duplicates, upsert_fill_nulls
 from sensorferry.schema import ARRIVAL, FIELDS, LONG, TEXT, record
 from sensorferry.sources.dumps import LINE_ORDER, decode_hits, scan_lines
+from sensorferry.storage.folders import materialize
 from sensorferry.storage.keyed_table import KeyedTable
 
 # A rejected row has a line_no if it came from a table of hits, and its line if it came from a file.
@@ -33,7 +34,11 @@ FINISHED_FILE = record(file_name=TEXT, hits=LONG)
 
 
 def load_hits(
-    hits: DataFrame, table_location: str, strict: bool = False, zero_is_missing: bool = True
+    hits: DataFrame,
+    table_location: str,
+    strict: bool = False,
+    zero_is_missing: bool = True,
+    order: Sequence[str] = ARRIVAL,
 ) -> KeyedTable:
     """Merge decoded hits into the table, which is created if it is absent.
 
@@ -43,7 +48,7 @@ def load_hits(
     triaged = triage(hits)
     if strict:
         _refuse_damage(triaged)
-    table.journal.commit("load", partial(_merge, table, triaged, ARRIVAL, zero_is_missing))
+    table.journal.commit("load", partial(_merge, table, triaged, order, zero_is_missing))
     return table
 
 
@@ -55,7 +60,6 @@ def load_dump_folder(
     zero_is_missing: bool = True,
     allow: Collection[str] | None = None,
     deny: Collection[str] = (),
-    order: Sequence[str] = LINE_ORDER,
 ) -> KeyedTable:
     """Merge the chosen files of a dump folder into the table, which is created if it is absent.
 
@@ -68,14 +72,19 @@ def load_dump_folder(
     try:
         if strict:
             _refuse_damage(parsed_once)
-        table.journal.commit("load", partial(_merge, table, parsed_once, order, zero_is_missing))
+        merge = partial(_merge, table, parsed_once, LINE_ORDER, zero_is_missing)
+        table.journal.commit("load", merge)
     finally:
         parsed_once.unpersist()
     return table
 
 
 def load_hits_by_file(
-    hits: DataFrame, table_location: str, files_per_commit: int, max_commits: int | None = None
+    hits: DataFrame,
+    table_location: str,
+    files_per_commit: int,
+    max_commits: int | None = None,
+    zero_is_missing: bool = True,
 ) -> KeyedTable:
     """Merge a large dump some files at a time, in name order, skipping the files already merged.
 
@@ -85,18 +94,16 @@ def load_hits_by_file(
     """
     table = KeyedTable(hits.sparkSession, table_location)
     files = hits.groupBy("file_name").agg(F.count("*").alias("hits"))
+    pending = materialize(files.join(finished_files(table), "file_name", "left_anti"), "pending")
 
     def merge_files(names: list[str], folder: str) -> dict:
         chosen = F.col("file_name").isin(names)
-        files.where(chosen).write.parquet(f"{folder}/files")
-        return _merge(table, triage(hits.where(chosen)), ARRIVAL, True, folder)
-
-    for _ in islice(count(), max_commits):
-        pending = files.join(finished_files(table), "file_name", "left_anti").orderBy("file_name")
-        names = [row["file_name"] for row in pending.take(files_per_commit)]
-        if not names:
-            break
-        table.journal.commit("load", partial(merge_files, names))
+        pending.where(chosen).write.parquet(f"{folder}/files")
+        return _merge(table, triage(hits.where(chosen)), ARRIVAL, zero_is_missing, folder)
+
+    in_order = (row["file_name"] for row in pending.orderBy("file_name").toLocalIterator())
+    for names in islice(batched(in_order, files_per_commit), max_commits):
+        table.journal.commit("load", partial(merge_files, list(names)))
     return table
 
 

@@ -5,6 +5,7 @@ same folder, and skips the stages that it had finished. Each returns its stages
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,9 @@ from sensorferry.errors import LostDocumentsError
 from sensorferry.functions.json_text import on_one_line
 from sensorferry.jobs.backfill import backfill_gap
 from sensorferry.jobs.export import export_indices
-from sensorferry.jobs.load import load_dump_folder
+from sensorferry.jobs.load import load_hits
 from sensorferry.jobs.publish import publish_table
-from sensorferry.jobs.reindex import reindex_dumps
-from sensorferry.operators.reindexing import route_by_filename
+from sensorferry.operators.reindexing import index_actions, route_by_filename
 from sensorferry.settings import (
     CATCH_UP_START,
     DRIVING_LOG_INDICES,
@@ -25,11 +25,11 @@ from sensorferry.settings import (
     SENSOR_INDICES,
     TARGET_INDEX,
 )
-from sensorferry.sinks.bulk import read_bulk
+from sensorferry.sinks.bulk import read_bulk, write_bulk
 from sensorferry.sinks.cluster import BulkSender
 from sensorferry.sinks.delivery import Delivery, deliver
 from sensorferry.sources.cluster import DOCUMENTS_PER_TASK, scan_cluster
-from sensorferry.sources.dumps import scan_lines
+from sensorferry.sources.dumps import exported_documents, exported_hits, scan_lines
 from sensorferry.sources.tables import scan_readings
 from sensorferry.storage.folders import write_table
 from sensorferry.storage.journal import Commit, Journal
@@ -44,10 +44,8 @@ def migrate_sensor_data(
     """The first migration: ``export`` the sensor indices, ``clean`` them and ``publish`` it all."""
     journal = Journal(documents.sparkSession, folder)
     stages = _export_and_clean(journal, documents, pattern, since=None)
-    stages["publish"] = journal.once(
-        "publish", lambda output: publish_table(journal.spark, stages["clean"].folder, output, index)
-    )
-    return stages
+    publish = partial(publish_table, journal.spark, stages["clean"].folder, index=index)
+    return stages | {"publish": journal.once("publish", publish)}
 
 
 def catch_up_after_cutover(
@@ -80,12 +78,11 @@ def migrate_driving_logs(
     spark = documents.sparkSession
     journal = Journal(spark, folder)
     dump = journal.once("export", lambda output: export_indices(documents, pattern, output))
+    actions = index_actions(route_by_filename(exported_documents(spark, dump.folder)))
     copy = journal.once(
-        "reindex", lambda output: reindex_dumps(spark, dump.folder, output, keep_padding=True)
-    )
-    account = journal.once(
-        "account", lambda output: _account(spark, dump.folder, f"{copy.folder}/actions", output)
+        "reindex", lambda output: {"sent": write_bulk(actions, output, split_by_index=True)}
     )
+    account = journal.once("account", partial(_account, spark, dump.folder, copy.folder))
     return {"export": dump, "reindex": copy, "account": account}
 
 
@@ -118,7 +115,7 @@ def _export_and_clean(
     dump = journal.once("export", lambda output: export_indices(documents, pattern, output, since))
 
     def clean(output: str) -> None:
-        load_dump_folder(journal.spark, dump.folder, output, order=EXPORT_ORDER)
+        load_hits(exported_hits(journal.spark, dump.folder), output, order=EXPORT_ORDER)
 
     return {"export": dump, "clean": journal.once("clean", clean)}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorferry.jobs.reports import report
-from sensorferry.operators.publishing import bulk_actions, reading_id, route_constant
+from sensorferry.operators.publishing import bulk_actions, route_constant
 from sensorferry.operators.target import (
     duplicate_documents,
     keyed_documents,
@@ -17,7 +17,7 @@ from sensorferry.operators.target import (
     worth_replaying,
 )
 from sensorferry.settings import TARGET_INDEX
-from sensorferry.sinks.bulk import write_bulk
+from sensorferry.sinks.bulk import read_bulk, write_bulk
 from sensorferry.sinks.delivery import Delivery, Sender, deliver
 from sensorferry.sources.tables import scan_readings
 from sensorferry.storage.folders import write_table
@@ -47,9 +47,13 @@ def publish_routed(
 def deliver_readings(
     readings: DataFrame, sender: Sender, folder: str, index: str = TARGET_INDEX
 ) -> Delivery:
-    """Send every reading under an id made from its key, so that sending again doubles nothing."""
-    actions = bulk_actions(route_constant(readings, index)).withColumn("doc_id", reading_id())
-    return deliver(actions, sender, folder)
+    """Hand every reading straight to ``sender``, and record the results in ``folder``."""
+    return deliver(bulk_actions(route_constant(readings, index)), sender, folder)
+
+
+def send_requests(spark: SparkSession, requests: str, sender: Sender, folder: str) -> Delivery:
+    """Hand the requests that any job has written to ``sender``, and record the results."""
+    return deliver(read_bulk(spark, requests), sender, folder)
 
 
 def resume_publish(
@@ -84,6 +88,6 @@ def dedupe_target(target: DataFrame, folder: str) -> DataFrame:
     )
     deletions = write_table(deletions, f"{folder}/deletions")
     actions = deletions.withColumnsRenamed({"hit_index": "target_index", "hit_id": "doc_id"})
-    deleted = write_bulk(actions.withColumn("body", F.lit(None)), f"{folder}/actions")
+    deleted = write_bulk(actions, f"{folder}/actions")
     report(target.sparkSession, folder, deleted=deleted)
     return deletions

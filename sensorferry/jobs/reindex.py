@@ -16,20 +16,18 @@ from sensorferry.sources.dumps import decode_documents, scan_lines
 from sensorferry.storage.folders import write_table
 
 
-def reindex_dumps(
-    spark: SparkSession, dump_folder: str, folder: str, keep_padding: bool = False
-) -> dict:
+def reindex_dumps(spark: SparkSession, dump_folder: str, folder: str) -> dict:
     """Write requests that copy a dump folder. See :func:`reindex_lines` for the outputs."""
-    return reindex_lines(scan_lines(spark, dump_folder), folder, keep_padding)
+    return reindex_lines(scan_lines(spark, dump_folder), folder)
 
 
-def reindex_lines(lines: DataFrame, folder: str, keep_padding: bool = False) -> dict:
+def reindex_lines(lines: DataFrame, folder: str) -> dict:
     """Write requests, split by index, to ``<folder>/actions``.
 
     Lines without a body go to ``<folder>/quarantine``, and counts per file to ``<folder>/files``.
     """
     reason = F.col("reason")
-    decoded = decode_documents(lines, keep_padding).withColumnRenamed("fault", "reason")
+    decoded = decode_documents(lines).withColumnRenamed("fault", "reason")
     bad_line = F.when(reason != "blank", F.col("line")).alias("line")
     hits = decoded.select("file_name", "body", bad_line, reason).persist(StorageLevel.DISK_ONLY)
     try:

@@ -5,11 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorferry.errors import BadInputError
-from sensorferry.functions.json_text import parse_array
 from sensorferry.jobs.reports import report
-from sensorferry.sources.arrays import array_hits, scan_files
+from sensorferry.sources.arrays import array_hits, scan_files, split_arrays
 from sensorferry.sources.dumps import bad_lines, scan_lines
-from sensorferry.storage.folders import write_table
+from sensorferry.storage.folders import materialize, write_table
 
 
 def validate_dump_folder(spark: SparkSession, dump_folder: str, quarantine: str) -> DataFrame:
@@ -29,10 +28,10 @@ def read_array_dumps(
     A file that is not one complete array is set aside whole, and its name is written to
     ``quarantine``. With ``strict``, such a file also fails the run.
     """
-    files = scan_files(spark, dump_folder, exclude)
-    broken = files.where(parse_array("content").isNull()).select("file_name")
-    broken = write_table(broken.hint("rebalance"), quarantine)
+    names, contents = scan_files(spark, dump_folder, exclude)
+    arrays = materialize(split_arrays(contents), "arrays")
+    broken = write_table(names.join(arrays, "file_name", "left_anti"), quarantine)
     figures = report(spark, quarantine, broken_files=broken.count())
     if strict and figures["broken_files"]:
-        raise BadInputError(f"{broken.first()[0]} is not one JSON array; {quarantine} lists all such")
-    return array_hits(files)
+        raise BadInputError(f"{broken.first()[0]} is not one JSON array; see {quarantine}")
+    return array_hits(arrays)

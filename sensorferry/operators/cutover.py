@@ -72,7 +72,7 @@ def preview_gap(
 def missed_readings(
     migrated: DataFrame, candidates: DataFrame, uploads: DataFrame, floor: datetime = LIVE_FLOOR
 ) -> DataFrame:
-    """The candidates that are neither migrated, nor uploaded, nor in the gap, with the ``cause``."""
+    """The candidates that are not migrated, uploaded or in the gap, each with its ``cause``."""
     lower, upper = gap_bounds(migrated, uploads, floor)
     time = F.col("utctime")
     cause = first_label(

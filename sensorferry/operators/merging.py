@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorferry.functions.columns import all_labels, named
 from sensorferry.functions.measurements import nan_to_null
-from sensorferry.schema import ARRIVAL, FIELDS, KEY, VALUES
+from sensorferry.schema import ARRIVAL, FIELDS, KEY, TIME_FIRST, VALUES
 
 
 def first_values(order: Column) -> dict[str, Column]:
@@ -28,7 +28,7 @@ def merge_duplicates(readings: DataFrame, order: Sequence[str] = ARRIVAL) -> Dat
     reducer once per task.
     """
     ordered = readings.withColumn("arrival", F.struct(*order))
-    return ordered.groupBy(*KEY).agg(*named(first_values(F.col("arrival"))))
+    return ordered.groupBy(*TIME_FIRST).agg(*named(first_values(F.col("arrival")))).select(*FIELDS)
 
 
 def _outcome(was_stored: Column, filled: Sequence[Column]) -> Column:
@@ -49,7 +49,7 @@ def upsert_fill_nulls(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     new = nan_to_null(incoming).select(*KEY, F.struct(*VALUES).alias("new"))
     pairs = {name: (F.col(f"old.{name}"), F.col(f"new.{name}")) for name in VALUES}
     filled = [before.isNull() & after.isNotNull() for before, after in pairs.values()]
-    return old.join(new, KEY, "full").select(
+    return old.join(new, TIME_FIRST, "full").select(
         *KEY,
         *(F.coalesce(*pair).alias(name) for name, pair in pairs.items()),
         _outcome(F.col("old").isNotNull(), filled),
@@ -62,7 +62,7 @@ def with_outcome(merged: DataFrame, original: DataFrame) -> DataFrame:
     before = nan_to_null(original).select(*KEY, holes.alias("holes"))
     filled = [F.col(f"holes.{name}") & F.col(name).isNotNull() for name in VALUES]
     outcome = _outcome(F.col("holes").isNotNull(), filled)
-    return merged.join(before, KEY, "left").select(*FIELDS, outcome)
+    return merged.join(before, TIME_FIRST, "left").select(*FIELDS, outcome)
 
 
 def unify_history(stored: DataFrame, recent: DataFrame, documents: DataFrame) -> DataFrame:
@@ -81,4 +81,5 @@ def unify_history(stored: DataFrame, recent: DataFrame, documents: DataFrame) ->
     ]
     present = {name: F.bool_or(F.col("rank") == rank) for rank, name in enumerate(sources)}
     merged = first_values(F.struct("rank", "seq_no")) | {"origins": all_labels(present)}
-    return nan_to_null(reduce(DataFrame.unionByName, ranked)).groupBy(*KEY).agg(*named(merged))
+    readings = nan_to_null(reduce(DataFrame.unionByName, ranked)).groupBy(*TIME_FIRST)
+    return readings.agg(*named(merged)).select(*FIELDS, "origins")

@@ -42,18 +42,22 @@ def sparse_documents(readings: DataFrame) -> DataFrame:
     return nan_to_null(readings).withColumn("body", body)
 
 
+def reading_id() -> Column:
+    """A SHA-256 of the room and the time, which names a reading in every run and every system."""
+    return F.sha2(F.concat("number", F.lit("|"), iso_text("jptime")), 256)
+
+
 def bulk_actions(routed: DataFrame) -> DataFrame:
     """One ``create`` action per routed reading, with the reading's key beside it."""
     return sparse_documents(routed).select(
-        F.lit("create").alias("op_type"), F.col("index_name").alias("target_index"), *KEY, "body"
+        F.lit("create").alias("op_type"),
+        F.col("index_name").alias("target_index"),
+        reading_id().alias("doc_id"),
+        *KEY,
+        "body",
     )
 
 
-def reading_id() -> Column:
-    """A SHA-256 of the room and the time, which names a reading in every run and every system."""
-    return F.sha2(F.concat("number", F.lit("|"), iso_text("jptime")), 256)
-
-
 def describe_actions(actions: DataFrame) -> DataFrame:
     """What written reading actions say: the key, the time texts and the members of each."""
     parsed = actions.withColumn("parsed", F.from_json("body", MapType(TEXT, TEXT)))

@@ -25,9 +25,12 @@ def sendable_hits(dump: DataFrame) -> DataFrame:
 
 
 def index_actions(routed: DataFrame) -> DataFrame:
-    """One ``index`` action per routed hit. It has no id, so the target gives it a new one."""
+    """One ``index`` action per routed hit, under a new id, so that repeated hits stay repeated."""
     return routed.select(
-        F.lit("index").alias("op_type"), "target_index", on_one_line("body").alias("body")
+        F.lit("index").alias("op_type"),
+        "target_index",
+        F.uuid().alias("doc_id"),
+        on_one_line("body").alias("body"),
     )
 
 
@@ -52,8 +55,8 @@ def undelivered_hits(
     form a slice of their own before the others, and what they leave over is carried forward.
     """
     dumped = F.col("dumped")
-    documents = both_sides(hits, copies).drop("key").withColumn("body", F.when(dumped, F.col("body")))
-    documents = materialize(documents, "document-digests")
+    documents = both_sides(hits, copies).withColumn("body", F.when(dumped, F.col("body")))
+    documents = materialize(documents.drop("key"), "document-digests")
     equal = ["digest", "target_index"]
     line_slice = F.when(dumped, F.floor(F.col("line_no") / lines_per_slice)).otherwise(-(2**63))
     carried = carry_across_slices(

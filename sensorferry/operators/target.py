@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sensorferry.operators.cleaning import normalize_room
 from sensorferry.operators.skew import salted_join
-from sensorferry.schema import KEY, VALUES
+from sensorferry.schema import KEY, TIME_FIRST, VALUES
 from sensorferry.settings import TARGET_INDEX
 
-# HTTP statuses: an overloaded target may accept a document later, but never one that it can't parse.
+# HTTP statuses: a target may take a document once its overload has passed, but never a bad one.
 PASSING_REFUSALS = [429, 503]
 LASTING_REFUSALS = [400]
 
@@ -41,8 +41,7 @@ def duplicate_documents(target: DataFrame) -> DataFrame:
     documents = normalize_room(target.dropna(subset=KEY)).select(
         "seq_no", "hit_id", "hit_index", *KEY, F.struct(*VALUES).alias("content")
     )
-    # The time leads because it settles nearly every comparison in the sorts.
-    same = ["jptime", "number", "hit_index", "content"]
+    same = [*TIME_FIRST, "hit_index", "content"]
     firsts = documents.groupBy(*same).agg(
         F.min(F.struct("seq_no", "hit_id")).alias("kept"), F.count("*").alias("copies")
     )

@@ -10,8 +10,8 @@ from sensorferry.functions.file_names import is_dump
 from sensorferry.jobs import export
 from sensorferry.operators import cleaning, exporting
 from sensorferry.settings import CATCH_UP_START, DRIVING_LOG_INDICES, SENSOR_INDICES
-from sensorferry.sources.arrays import array_hits
-from sensorferry.sources.dumps import decode_hits
+from sensorferry.sources.arrays import array_hits, split_arrays
+from sensorferry.sources.dumps import decode_hits, exported_documents
 from sensorferry.sources.tables import load
 from sensorferry.storage.folders import materialize, scratch_folder
 
@@ -21,7 +21,7 @@ def _export(
 ) -> DataFrame:
     folder = scratch_folder(spark, "dump")
     export.export_indices(load(spark, tables, "source_docs"), pattern, folder, since)
-    return export.read_export(spark, folder)
+    return exported_documents(spark, folder).drop("file_name")
 
 
 def export_sensor_indices(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,10 +42,11 @@ def export_driving_logs(spark: SparkSession, tables: str) -> DataFrame:
 def union_dumps(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of the decoded, the line and the array dump in one table, with their origin."""
     lines = decode_hits(load(spark, tables, "dump_lines").where(is_dump("file_name")))
+    arrays = split_arrays(load(spark, tables, "array_files").where(is_dump("file_name")))
     dumps = {
         "hits": load(spark, tables, "sensor_hits"),
         "lines": lines.where(F.col("fault").isNull()),
-        "arrays": array_hits(load(spark, tables, "array_files").where(is_dump("file_name"))),
+        "arrays": array_hits(arrays),
     }
     return cleaning.coerce_measurements(exporting.union_dumps(dumps))
 

@@ -5,7 +5,8 @@ from sensorferry.plans import shared_sql as sql
 _PPM_SERIES = "(SELECT number, jptime, ppm FROM stored_readings WHERE isfinite(ppm))"
 _BY_ROOM = "WINDOW by_room AS (PARTITION BY number ORDER BY jptime)"
 
-_LATEST_VALUE = "arg_max(@, jptime) FILTER (isfinite(@)) AS @, max(jptime) FILTER (isfinite(@)) AS @_at"
+_LATEST_VALUE = """arg_max(@, jptime) FILTER (isfinite(@)) AS @,
+    max(jptime) FILTER (isfinite(@)) AS @_at"""
 
 LATEST_READING_PER_ROOM = f"""
 SELECT number, max(jptime) AS last_jptime, {sql.each(_LATEST_VALUE, ["ppm", "temp", "rh"])}

@@ -71,8 +71,9 @@ def json_kind(text: str, path: str = "$") -> str:
 
 def raw_fields(text: str, path: str) -> str:
     """A select list with the eleven fields of the JSON object at a path."""
+    document = f"CASE WHEN json_valid({text}) THEN {text} END"
     return ", ".join(
-        f"json_extract_string(CASE WHEN json_valid({text}) THEN {text} END, '{path}.{member}') AS {name}"
+        f"json_extract_string({document}, '{path}.{member}') AS {name}"
         for name, member in MEMBER_OF.items()
     )
 
@@ -96,8 +97,9 @@ def triaged(hits: str) -> str:
             WHEN number IS NULL THEN 'no_room'
             WHEN utctime <> '' AND utc IS NULL THEN 'bad_utctime'
             WHEN jptime <> '' AND jp IS NULL THEN 'bad_jptime' END AS reason,
-            coalesce(utctime <> '' AND utc IS NULL OR jptime <> '' AND jp IS NULL, false) AS malformed
-        FROM (SELECT *, {wall_clock("jptime")} AS jp, {wall_clock("utctime")} AS utc FROM {hits}))"""
+            (utctime <> '' AND utc IS NULL OR jptime <> '' AND jp IS NULL) IS TRUE AS malformed
+        FROM (
+            SELECT *, {wall_clock("jptime")} AS jp, {wall_clock("utctime")} AS utc FROM {hits}))"""
 
 
 def cleaned(hits: str) -> str:
@@ -136,7 +138,7 @@ def documents(readings: str, index: str = "'co2_modbus'") -> str:
     for name in MEASUREMENTS:
         values[name] = f"""CASE {name} WHEN 'inf' THEN '"Infinity"'
             WHEN '-inf' THEN '"-Infinity"' ELSE {name}::VARCHAR END"""
-    names = (f"CASE WHEN {name} IS NOT NULL THEN '{member}' END" for name, member in MEMBER_OF.items())
+    names = (f"if({name} IS NULL, NULL, '{member}')" for name, member in MEMBER_OF.items())
     members = (f"""'"{member}":' || {values[name]}""" for name, member in MEMBER_OF.items())
     return f"""(
         SELECT 'create' AS op_type, index_name AS target_index, number, jptime,

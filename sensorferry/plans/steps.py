@@ -30,7 +30,7 @@ def write_dumps(spark: SparkSession, tables: str) -> DataFrame:
     """Dump every index of the old cluster, as a backup before it is retired, and read it back."""
     folder = scratch_folder(spark, "dump")
     export.export_indices(load(spark, tables, "source_docs"), ".*", folder)
-    return export.read_export(spark, folder)
+    return dumps.exported_documents(spark, folder).drop("file_name")
 
 
 def export_indices(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,9 +127,9 @@ def bulk_actions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bulk_write(spark: SparkSession, tables: str) -> DataFrame:
-    """Write those actions with stable ids, so that the files may be sent twice, and read them back."""
+    """Write the actions for the stored table as request files, and read them back."""
     folder = scratch_folder(spark, "publish")
-    write_bulk(bulk_actions(spark, tables).withColumn("doc_id", publishing.reading_id()), folder)
+    write_bulk(bulk_actions(spark, tables), folder)
     return read_bulk(spark, folder)
 
 

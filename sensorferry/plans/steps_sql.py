@@ -58,14 +58,12 @@ SELECT number, jptime, document AS body FROM {sql.documents("stored_readings", "
 """
 
 BULK_ACTIONS = f"""
-SELECT op_type, target_index, number, jptime, document AS body
+SELECT op_type, target_index, sha256(number || '|' || {sql.iso("jptime")}) AS doc_id,
+    number, jptime, document AS body
 FROM {sql.documents("stored_readings")}
 """
 
-BULK_WRITE = f"""
-SELECT op_type, target_index, sha256(number || '|' || {sql.iso("jptime")}) AS doc_id, body
-FROM ({BULK_ACTIONS})
-"""
+BULK_WRITE = f"SELECT op_type, target_index, doc_id, body FROM ({BULK_ACTIONS})"
 
 HIGH_WATER_MARK = f"SELECT {sql.LOWER_BOUND} AS utctime"
 

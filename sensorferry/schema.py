@@ -34,6 +34,9 @@ VALUES = [name for name in FIELDS if name not in KEY]
 TIMES = ["jptime", "utctime"]
 MEASUREMENTS = ["temp", "rh", "ppm", "temperature"]
 
+# The key as it is best sorted: the time settles nearly every comparison, and the room hardly any.
+TIME_FIRST = ["jptime", "number"]
+
 # The order in which the hits of a dump count as having arrived.
 ARRIVAL = ["file_name", "line_no"]
 

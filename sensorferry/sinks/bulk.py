@@ -1,31 +1,27 @@
 """Bulk request files.
 
-An action has an ``op_type``, a ``target_index``, a ``body`` (null for a delete) and optionally a
-``doc_id``. It is written as the bulk endpoint takes it: a command line, then the body on a line of
-its own. An empty line separates one request from the next, so that files can be as large as a
-task's share of the data while requests stay small.
+An action has an ``op_type``, a ``target_index`` and a ``doc_id``, which makes the files safe to
+send twice. A table of actions has a ``body`` column too, unless it is a table of deletes. Each
+action is written as the bulk endpoint takes it: a command line, then any body on a line of its own.
+An empty line separates one request from the next, so that files can be as large as a task's share
+of the data while requests stay small.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from sensorferry.functions.columns import evaluate_once
 from sensorferry.functions.file_names import escape_name
-from sensorferry.schema import TEXT, record
 from sensorferry.settings import REQUEST_SIZE
 from sensorferry.sources.dumps import SCAN_OPTIONS, TEXT_FILE
 
-_COMMAND = MapType(TEXT, record(_index=TEXT, _id=TEXT))
-
 
 def write_bulk(
     actions: DataFrame, folder: str, split_by_index: bool = False, request_size: int = REQUEST_SIZE
 ) -> int:
     """Write the actions to a new folder, without a shuffle, and return how many there were."""
-    doc_id = F.col("doc_id") if "doc_id" in actions.columns else F.lit(None).cast(TEXT)
-    address = F.struct(F.col("target_index").alias("_index"), doc_id.alias("_id"))
-    text = F.concat_ws("\n", F.to_json(F.create_map("op_type", address)), "body")
+    address = F.struct(F.col("target_index").alias("_index"), F.col("doc_id").alias("_id"))
+    body = ["body"] if "body" in actions.columns else []
+    text = F.concat_ws("\n", F.to_json(F.create_map("op_type", address)), *body)
     split = [escape_name("target_index").alias("index")] if split_by_index else []
 
     written = Observation()
@@ -43,19 +39,24 @@ def read_requests(spark: SparkSession, *folders: str) -> DataFrame:
     """One row per written request, with its ``lines``."""
     reader = spark.read.schema(TEXT_FILE).options(**SCAN_OPTIONS)
     requests = reader.text(list(folders), lineSep="\n\n")
-    return requests.select(F.col("value").alias("request"))
+    return requests.select(F.array_remove(F.split("value", "\n"), "").alias("lines"))
 
 
 def read_bulk(spark: SparkSession, *folders: str) -> DataFrame:
     """The written actions: ``op_type``, ``target_index``, ``doc_id`` and ``body``."""
-    one_action = r'\{"delete":[^\n]*+|[^\n]++\n[^\n]++'
-    texts = F.regexp_extract_all("request", F.lit(one_action), 0)
-    actions = read_requests(spark, *folders).select(F.explode(texts).alias("action"))
-    command = F.map_entries(F.from_json(F.substring_index("action", "\n", 1), _COMMAND))[0]
-    op_type = F.col("command.key")
-    return evaluate_once(actions, command=command).select(
+    has_bodies = ~F.get("lines", 0).startswith('{"delete"')
+    starts = F.sequence(F.lit(0), F.size("lines") - 1, F.when(has_bodies, 2).otherwise(1))
+
+    def action(start: Column) -> Column:
+        body = F.when(has_bodies, F.get("lines", start + 1))
+        return F.struct(F.get("lines", start).alias("command"), body.alias("body"))
+
+    op_type = F.substr(F.substring_index("command", '"', 2), F.lit(len('{"') + 1))
+    address = F.substr("command", F.instr("command", ":") + 1)
+    actions = read_requests(spark, *folders).select(F.inline(F.transform(starts, action)))
+    return actions.select(
         op_type.alias("op_type"),
-        F.col("command.value._index").alias("target_index"),
-        F.col("command.value._id").alias("doc_id"),
-        F.when(op_type != "delete", F.substring_index("action", "\n", -1)).alias("body"),
+        F.get_json_object(address, "$._index").alias("target_index"),
+        F.get_json_object(address, "$._id").alias("doc_id"),
+        "body",
     )

@@ -62,6 +62,7 @@ def deliver(
     gets a row with ``chunk_id``, ``ok`` and ``error`` in ``<folder>/results``; the refused ones
     go to ``<folder>/dead_letters`` with their bodies, from where they can be delivered again.
     """
+    actions = actions.drop("error")
     passed_on = actions.drop("body").schema
     schema = StructType([*passed_on, *(StructField(name, TEXT) for name in _RESULT_COLUMNS)])
     answered = actions.mapInArrow(lambda batches: _send(batches, sender, chunk_size), schema)

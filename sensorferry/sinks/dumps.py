@@ -5,16 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorferry.functions.columns import named
 from sensorferry.functions.file_names import escape_name
 from sensorferry.functions.json_text import on_one_line
 from sensorferry.sources.dumps import PARTS_COLUMN
 
 
-def envelope_line(index: Column, hit_id: Column, source: Column) -> Column:
-    """One dump line. ``source`` is JSON text and is pasted in, not parsed and written again."""
-    labels = F.struct(index.alias("_index"), hit_id.alias("_id"), F.lit(0).alias("_source"))
-    opening = F.replace(F.to_json(labels), F.lit('"_source":0}'), F.lit('"_source":'))
-    return F.concat(opening, on_one_line(source), F.lit("}"))
+def envelope_line(index: Column, hit_id: Column, body: Column) -> Column:
+    """One dump line. ``body`` is JSON text and is pasted in, not parsed and written again.
+
+    A JSON reader skips the space around a value, so a body that has some gets it as ``_padding``.
+    """
+    spaces = [F.regexp_extract(body, pattern, 0) for pattern in (r"^\s*", r"\s*\z")]
+    padding = F.when(~(body.startswith("{") & body.endswith("}")), F.array(*spaces))
+    labels = F.to_json(F.struct(*named({"_index": index, "_id": hit_id, "_padding": padding})))
+    source_label = F.when(labels == "{}", '"_source":').otherwise(',"_source":')
+    return F.concat(F.rtrim(labels, F.lit("}")), source_label, on_one_line(body), F.lit("}"))
 
 
 def write_dumps(

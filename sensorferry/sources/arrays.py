@@ -14,28 +14,41 @@ from sensorferry.functions.json_text import parse_array
 from sensorferry.schema import SENSOR_BODY, TEXT, record
 from sensorferry.sources.dumps import (
     SCAN_OPTIONS,
-    TEXT_FILE,
     file_name_within,
+    literal_name,
     unwrap_source,
     warn_of_hidden_dumps,
 )
+from sensorferry.storage.folders import listed_paths
 
 _ELEMENT = record(_id=TEXT, _source=SENSOR_BODY)
 
 
-def scan_files(spark: SparkSession, folder: str, exclude: Collection[str] = ()) -> DataFrame:
-    """``file_name`` and whole ``content`` of each dump file in the folder that is not excluded."""
+def scan_files(
+    spark: SparkSession, folder: str, exclude: Collection[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The ``file_name`` of each dump that is not excluded, and the same with its ``content``.
+
+    A scan has no row for an empty file, so only the first of the two tables is complete.
+    """
     warn_of_hidden_dumps(spark, folder)
-    files = spark.read.schema(TEXT_FILE).options(**SCAN_OPTIONS).text(folder, wholetext=True)
-    file_name = file_name_within(spark, folder)
-    return files.where(is_dump(file_name, deny=exclude)).select(
-        file_name.alias("file_name"), F.col("value").alias("content")
+    scan = spark.read.format("binaryFile").options(**SCAN_OPTIONS).load(folder)
+    names = listed_paths(scan, folder).select(literal_name(F.col("path")).alias("file_name"))
+    contents = scan.select(
+        file_name_within(spark, folder).alias("file_name"), F.col("content").cast(TEXT)
     )
+    chosen = is_dump("file_name", deny=exclude)
+    return names.where(chosen), contents.where(chosen)
+
+
+def split_arrays(files: DataFrame) -> DataFrame:
+    """``file_name`` and ``elements`` of the files whose ``content`` is one complete JSON array."""
+    return evaluate_once(files, elements=parse_array("content")).drop("content").dropna()
 
 
-def array_hits(files: DataFrame) -> DataFrame:
-    """``file_name``, ``hit_id`` and the raw reading fields of each element of the sound files."""
-    elements = files.select("file_name", F.explode(parse_array("content")).alias("element"))
+def array_hits(arrays: DataFrame) -> DataFrame:
+    """``file_name``, ``hit_id`` and the raw reading fields of each element of the split arrays."""
+    elements = arrays.select("file_name", F.explode("elements").alias("element"))
     parsed = evaluate_once(elements, hit=F.from_json("element", _ELEMENT))
     return parsed.select(
         "file_name", F.col("hit._id").alias("hit_id"), *unwrap_source(F.col("hit._source"))

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sensorferry.cluster import Cluster
 from sensorferry.errors import ClusterError, LostDocumentsError
+from sensorferry.functions.times import instant
 from sensorferry.schema import DOCUMENT
 from sensorferry.settings import CURSOR_LIFETIME, PAGE_SIZE
 
@@ -46,7 +47,7 @@ def scan_cluster(
         for index, size in sizes.items()
         if re.search(pattern, index)
     ]
-    query = {"range": {"utctime": {"gte": since.isoformat()}}} if since else {"match_all": {}}
+    query = _from(since) if since else {"match_all": {}}
     search = {"query": query, "size": page_size, "sort": ["_doc"]}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,11 +55,27 @@ def scan_cluster(
             for task in batch.to_pylist():
                 yield from _scroll(cluster, search, **task)
 
-    indices = spark.createDataFrame(cuts, "index string, slices int")
+    indices = spark.createDataFrame(cuts, "index string, slices int").coalesce(1)
     tasks = indices.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return tasks.repartition(sum(slices for _, slices in cuts) or 1).mapInArrow(read, DOCUMENT)
 
 
+def first_upload(spark: SparkSession, cluster: Cluster, index: str, floor: datetime) -> DataFrame:
+    """``hit_index`` and ``utctime`` of the index's earliest document from ``floor`` on, if any.
+
+    That is all that a backfill needs to know of its target, and the cluster can find it by itself.
+    """
+    search = {"query": _from(floor), "sort": ["utctime"], "size": 1}
+    page = cluster.call("POST", f"/{quote(index, safe='')}/_search", json.dumps(search))
+    times = [(index, hit["_source"]["utctime"]) for hit in _complete_hits(json.loads(page), index)]
+    found = spark.createDataFrame(times, "hit_index string, utctime string")
+    return found.withColumn("utctime", instant("utctime", "utc"))
+
+
+def _from(start: datetime) -> dict:
+    return {"range": {"utctime": {"gte": start.isoformat()}}}
+
+
 def _scroll(
     cluster: Cluster, search: dict, index: str, slices: int, slice_no: int
 ) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,9 @@
 A dump file is either a plain ``<name>.json``, as export tools write it, or a folder
 ``dump=<name>.json`` of numbered parts, as :mod:`sensorferry.sinks.dumps` writes it. One scan reads
 both kinds under their literal names and splits large files between tasks.
+
+Spark's JSON reader would take two glued lines for one good one, so it only reads back this
+library's own exports. Any other dump is read as text and checked line by line.
 """
 
 import logging
@@ -10,7 +13,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from sensorferry.functions.columns import evaluate_once, first_label
 from sensorferry.functions.file_names import DUMP_SUFFIX, is_dump, unescape_name
@@ -28,17 +31,21 @@ SCAN_OPTIONS = {"recursiveFileLookup": "true"}
 LINE_ORDER = ["file_name", "position"]
 
 
+def literal_name(path: Column) -> Column:
+    """The name of the dump file at a URL-encoded path within a dump folder."""
+    prefix = f"{PARTS_COLUMN}="
+    parts_folder = F.substr(F.substring_index(path, "/", 1), F.lit(len(prefix) + 1))
+    plain_name = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.startswith(prefix), unescape_name(parts_folder)).otherwise(plain_name)
+
+
 def file_name_within(spark: SparkSession, folder: str) -> Column:
     """The literal name of the file that a scanned row comes from, relative to ``folder``.
 
     It depends on the path alone, so a filter on it skips whole files without opening them.
     """
     root = uri_of(spark, folder).rstrip("/")
-    path = F.substr("_metadata.file_path", F.lit(len(root) + 2))
-    prefix = f"{PARTS_COLUMN}="
-    parts_folder = F.substr(F.substring_index(path, "/", 1), F.lit(len(prefix) + 1))
-    plain_name = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.when(path.startswith(prefix), unescape_name(parts_folder)).otherwise(plain_name)
+    return literal_name(F.substr("_metadata.file_path", F.lit(len(f"{root}/") + 1)))
 
 
 def warn_of_hidden_dumps(spark: SparkSession, folder: str) -> None:
@@ -86,8 +93,16 @@ def is_blank(line: str) -> Column:
     return F.col(line).rlike(r"^[ \t]*+\z")
 
 
+def _envelope(source: DataType) -> StructType:
+    return record(_index=TEXT, _id=TEXT, _padding=ArrayType(TEXT), _source=source)
+
+
+def _padded(body: Column, padding: Column) -> Column:
+    before, after = F.get(padding, 0), F.get(padding, 1)
+    return F.when(F.size(padding) == 2, F.concat(before, body, after)).otherwise(body)
+
+
 def _open_envelopes(lines: DataFrame, source: StructType) -> DataFrame:
-    envelope = parse_object("line", record(_index=TEXT, _id=TEXT, _source=source))
     fault = first_label(
         {
             "blank": is_blank("line"),
@@ -96,15 +111,13 @@ def _open_envelopes(lines: DataFrame, source: StructType) -> DataFrame:
             "source_not_object": F.lit(True),
         }
     )
-    opened = evaluate_once(lines, envelope=envelope).withColumns(
+    return evaluate_once(lines, envelope=parse_object("line", _envelope(source))).withColumns(
         {
             "fault": F.when(F.col("envelope._source").isNull(), fault),
             "hit_index": F.col("envelope._index"),
             "hit_id": F.col("envelope._id"),
-            "source": F.col("envelope._source"),
         }
     )
-    return opened.drop("envelope")
 
 
 def unwrap_source(source: Column) -> list[Column]:
@@ -115,20 +128,16 @@ def unwrap_source(source: Column) -> list[Column]:
 def decode_hits(lines: DataFrame) -> DataFrame:
     """Add ``hit_index``, ``hit_id`` and the raw reading fields, or the ``fault`` of a bad line."""
     opened = _open_envelopes(lines, SENSOR_BODY)
-    return opened.select("*", *unwrap_source(F.col("source"))).drop("source")
+    return opened.select("*", *unwrap_source(F.col("envelope._source"))).drop("envelope")
 
 
-def decode_documents(lines: DataFrame, keep_padding: bool = False) -> DataFrame:
-    """Add ``hit_index``, ``hit_id`` and the ``body`` as written, or the ``fault`` of a bad line.
-
-    Space around ``_source`` counts as layout of the envelope unless ``keep_padding`` is set, which
-    is right for dumps exported by this library, as it adds none of its own.
-    """
-    text = member_text("line", "_source")
-    body = F.when(F.col("fault").isNull(), text if keep_padding else F.btrim(text, F.lit(" \t")))
-    opened = evaluate_once(_open_envelopes(lines, StructType()).drop("source"), body=body)
-    unreadable = F.when(F.col("body").isNull(), "source_unreadable")
-    return opened.withColumn("fault", F.coalesce("fault", unreadable))
+def decode_documents(lines: DataFrame) -> DataFrame:
+    """Add ``hit_index``, ``hit_id`` and the ``body`` as written, or the ``fault`` of a bad line."""
+    text = F.when(F.col("fault").isNull(), member_text("line", "_source"))
+    opened = evaluate_once(_open_envelopes(lines, StructType()), body=text)
+    body = _padded(F.col("body"), F.col("envelope._padding"))
+    fault = F.coalesce("fault", F.when(F.col("body").isNull(), "source_unreadable"))
+    return opened.withColumns({"body": body, "fault": fault}).drop("envelope")
 
 
 def scan_documents(
@@ -136,14 +145,39 @@ def scan_documents(
     folder: str,
     allow: Collection[str] | None = None,
     deny: Collection[str] = (),
-    keep_padding: bool = False,
 ) -> DataFrame:
-    """``file_name``, ``hit_index``, ``hit_id`` and ``body`` of each good line of the chosen files."""
-    decoded = decode_documents(scan_lines(spark, folder, allow, deny), keep_padding)
-    return decoded.where(F.col("fault").isNull()).select("file_name", "hit_index", "hit_id", "body")
+    """``file_name``, ``hit_index``, ``hit_id`` and ``body`` of the chosen files' good lines."""
+    decoded = decode_documents(scan_lines(spark, folder, allow, deny))
+    return decoded.dropna(subset="body").select("file_name", "hit_index", "hit_id", "body")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """``file_name``, ``line`` and ``reason`` for every line that yields no hit."""
-    faulty = _open_envelopes(lines, StructType()).where(F.col("source").isNull())
+    faulty = _open_envelopes(lines, StructType()).where(F.col("envelope._source").isNull())
     return faulty.select("file_name", "line", F.col("fault").alias("reason"))
+
+
+def exported_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`scan_documents`, for a folder that this library wrote."""
+    body = _padded(F.col("_source"), F.col("_padding"))
+    return _scan_export(spark, folder, TEXT, body.alias("body"))
+
+
+def exported_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw sensor hits of a folder that this library wrote."""
+    return _scan_export(spark, folder, SENSOR_BODY, *unwrap_source(F.col("_source")))
+
+
+def _scan_export(spark: SparkSession, folder: str, source: DataType, *columns: Column) -> DataFrame:
+    file_name = file_name_within(spark, folder)
+    reader = spark.read.schema(_envelope(source)).options(**SCAN_OPTIONS)
+    return (
+        reader.json(folder, mode="FAILFAST")
+        .where(is_dump(file_name))
+        .select(
+            file_name.alias("file_name"),
+            F.col("_index").alias("hit_index"),
+            F.col("_id").alias("hit_id"),
+            *columns,
+        )
+    )

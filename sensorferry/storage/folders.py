@@ -9,7 +9,9 @@ import shutil
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorferry.errors import MigrationError
@@ -38,6 +40,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def listed_paths(scan: DataFrame, folder: str) -> DataFrame:
+    """The URL-encoded ``path`` within ``folder`` of each file that Spark has listed for a scan."""
+    spark = scan.sparkSession
+    root = urlsplit(uri_of(spark, folder)).path.rstrip("/")
+    paths = [urlsplit(uri).path.removeprefix(f"{root}/") for uri in scan.inputFiles()]
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
 def write_json(spark: SparkSession, location: str, content: dict) -> None:
     """Write a small JSON file that appears whole or not at all. An existing file is an error."""
     files, path = _open(spark, location)

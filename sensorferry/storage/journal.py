@@ -56,8 +56,8 @@ class Journal:
 
     def outputs(self, output: str) -> list[str]:
         """The folder named ``output`` of every commit that wrote one."""
-        folders = (f"{self.location}/{name}" for name in self._names())
-        return [f"{folder}/{output}" for folder in folders if list_names(self.spark, folder, output)]
+        commits = (f"{self.location}/{name}" for name in self._names())
+        return [f"{path}/{output}" for path in commits if list_names(self.spark, path, output)]
 
     def read(self, output: str, schema: StructType | str) -> DataFrame:
         """All rows that commits appended to the Parquet table named ``output``."""

@@ -54,7 +54,8 @@ def match_dual_writes(
         spread_by=["seq_no"],
         **Journal(spark, output).once("salting", choose_salting).facts,
     )
-    clash = reduce(operator.or_, (F.col("old")[name] != F.col("new")[name] for name in MEASUREMENTS))
+    old, new = F.col("old"), F.col("new")
+    clash = reduce(operator.or_, (old[name] != new[name] for name in MEASUREMENTS))
     checked = pairs.select("seq_no", *KEY, (~clash.eqNullSafe(True)).alias("agrees"))
     writer = checked.writeStream.format("parquet").option("path", f"{output}/pairs")
     return start(spark, writer, output, pace)

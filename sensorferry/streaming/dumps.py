@@ -1,7 +1,5 @@
 """Jobs that watch a folder for new dump files."""
 
-from functools import partial
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ _LEDGER = record(file_name=TEXT, **dict.fromkeys(_COUNTS, LONG), last_jptime=TIM
 def ingest_dump_folder(
     spark: SparkSession, dump_folder: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Append cleaned hits to ``landing``, damaged lines to ``quarantine`` and counts to ``ledger``."""
+    """Append clean hits to ``landing``, damaged lines to ``quarantine``, counts to ``ledger``."""
     return commit_each_batch(watch_dumps(spark, dump_folder, pace), output, _land, pace)
 
 
@@ -35,15 +33,10 @@ def ingest_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 
 def reindex_arriving_dumps(
-    spark: SparkSession,
-    dump_folder: str,
-    output: str,
-    pace: Pace = Pace(),
-    keep_padding: bool = False,
+    spark: SparkSession, dump_folder: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Append requests that copy each new dump, and quarantine its lines without a body."""
-    reindex = partial(reindex_lines, keep_padding=keep_padding)
-    return commit_each_batch(watch_dumps(spark, dump_folder, pace), output, reindex, pace)
+    return commit_each_batch(watch_dumps(spark, dump_folder, pace), output, reindex_lines, pace)
 
 
 def committed_actions(spark: SparkSession, output: str) -> DataFrame:

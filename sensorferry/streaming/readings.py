@@ -1,19 +1,19 @@
 """Keeping the keyed table up to date, and publishing from it, as rows stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sensorferry.jobs.publish import write_readings_as_bulk
 from sensorferry.operators.cleaning import project_readings, set_aside, triage
-from sensorferry.schema import ARRIVAL, KEY, LONG, READING, SENSOR_HIT, TEXT, VALUES, record
+from sensorferry.schema import ARRIVAL, KEY, READING, SENSOR_HIT, TIME_FIRST, VALUES, record
 from sensorferry.settings import TARGET_INDEX
 from sensorferry.storage.keyed_table import KeyedTable
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_table
 
-_SUPPLIERS = record(**dict.fromkeys(VALUES, record(file_name=TEXT, line_no=LONG)))
-_TRACED_READING = StructType([*READING, *record(supplied_by=_SUPPLIERS)])
+_SUPPLIERS = {f"{name}_{part}": SENSOR_HIT[part].dataType for name in VALUES for part in ARRIVAL}
+_TRACED_READING = StructType([*READING, *record(**_SUPPLIERS)])
 
 
 def clean_arriving_hits(
@@ -60,21 +60,18 @@ def publish_arriving_readings(
 
 
 def _earliest_values(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    def claims(rows: DataFrame) -> DataFrame:
-        """Each value together with its supplier, which comes first so that it sets the order."""
-        claim = {
-            name: F.struct(F.col(f"supplied_by.{name}").alias("by"), F.col(name).alias("value"))
-            for name in VALUES
-        }
-        return rows.select(
-            *KEY, *(F.when(F.col(name).isNotNull(), claim[name]).alias(name) for name in VALUES)
-        )
+    def claim(name: str, prefix: str = "") -> Column:
+        """A value behind the place of its hit, so that the least claim is the earliest."""
+        place = (F.col(prefix + part).alias(part) for part in ARRIVAL)
+        return F.when(F.col(name).isNotNull(), F.struct(*place, F.col(name).alias("value")))
 
-    by_own_hit = F.struct(*(F.struct(*ARRIVAL).alias(name) for name in VALUES))
-    both = claims(stored).unionByName(claims(readings.withColumn("supplied_by", by_own_hit)))
-    earliest = both.groupBy(*KEY).agg(*(F.min(name).alias(name) for name in VALUES))
-    return earliest.select(
+    new_claims = (F.min(claim(name)).alias(f"new_{name}") for name in VALUES)
+    both = stored.join(readings.groupBy(*TIME_FIRST).agg(*new_claims), TIME_FIRST, "full")
+    winners = both.select(
+        *KEY, *(F.least(claim(name, f"{name}_"), f"new_{name}").alias(name) for name in VALUES)
+    )
+    return winners.select(
         *KEY,
         *(F.col(f"{name}.value").alias(name) for name in VALUES),
-        F.struct(*(F.col(f"{name}.by").alias(name) for name in VALUES)).alias("supplied_by"),
+        *(F.col(f"{name}.{part}").alias(f"{name}_{part}") for name in VALUES for part in ARRIVAL),
     )

@@ -58,7 +58,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace
     """Start a query, or resume it from the checkpoint in ``output``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     partitions = pace.partitions or spark.sparkContext.defaultParallelism
-    # A query copies the session's settings when it starts, so the caller's session is left as it was.
+    # A query copies the session's settings when it starts, so the caller's can be put back.
     with _settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
 
@@ -69,14 +69,14 @@ def commit_each_batch(
     write: Callable[[DataFrame, str], dict | None],
     pace: Pace,
 ) -> StreamingQuery:
-    """Start a query that calls ``write(batch, folder)`` as one commit per batch under ``output``."""
+    """Start a query that makes each batch a commit in ``output`` by ``write(batch, folder)``."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         journal, label = Journal(batch.sparkSession, output), f"batch-{batch_id}"
         if journal.find(label) is None:
             journal.commit(label, lambda folder: write(batch, folder))
         else:
-            # A replayed batch must not be written again, but it has to run for its state to be saved.
+            # A replayed batch is not written again, but it has to run for its state to be saved.
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)

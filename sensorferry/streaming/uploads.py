@@ -77,7 +77,7 @@ def track_sliding_co2(
         F.col("ppm").alias("ppm_sum"),
         F.col("ppm").alias("ppm_max"),
     )
-    totals = {"readings": F.sum("readings"), "ppm_sum": F.sum("ppm_sum"), "ppm_max": F.max("ppm_max")}
+    totals = {name: F.sum(name) for name in ("readings", "ppm_sum")} | {"ppm_max": F.max("ppm_max")}
     table = KeyedTable(spark, output, _WINDOW, "window_start", grain)
     return _keep_totals(contributions, table, ["number", "window_start"], totals, pace)
 
