@@ -84,6 +84,7 @@ def score_drifting_sensors(history: DataFrame, recent: DataFrame) -> DataFrame:
     drift = F.zeroifnull(F.abs(shift) / F.greatest("normal_spread", F.lit(NOISE_PPM)))
     score = drift + F.col("unusual_share") / UNUSUAL_SHARE_PER_POINT
     scored = devices.withColumns({"baseline_shift": shift, "score": score}).drop("normal_spread")
+    # Baselines lie in the plausible range, which limits the score and so the number of slices.
     sliced = scored.withColumn(SLICE, -F.floor(F.col("score") * 100))
     ranked = number_rows(sliced, [], [F.desc("score"), "ip"], "place")
     return ranked.select("place", *scored.columns)

@@ -46,7 +46,7 @@ def _keys_per_file(holder_sets: DataFrame) -> DataFrame:
 def dump_overlap(hits: DataFrame) -> DataFrame:
     """For each two files that share readings, how many they share and how alike that makes them.
 
-    Every pair that is formed is a row of the result. A reading that lies in very many files makes
+    Only pairs that belong in the result are formed. A reading that lies in very many files makes
     very many of them, so large sets are shared out between tasks.
     """
     holder_sets = _holder_sets(hits)
@@ -111,6 +111,7 @@ def _revise_gains(holdings: DataFrame, gains: DataFrame) -> DataFrame:
 
 
 def _in_greedy_order(picks: DataFrame) -> DataFrame:
+    """Number and add up the picks. Sixteen slices per doubling make under 1,024 slices."""
     carried = carry_across_slices(
         picks.withColumn(SLICE, -F.floor(F.log2("new_keys") * 16)),
         [],

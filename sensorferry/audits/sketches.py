@@ -36,12 +36,12 @@ def key_sketches(hits: DataFrame) -> DataFrame:
 
 def estimate_readings(sketches: DataFrame) -> DataFrame:
     """How many readings each sketched file will yield, and under ``*`` all of them together."""
-    scope = F.coalesce("file_name", F.lit(ALL_FILES)).alias("scope")
-    estimates = sketches.rollup("file_name").agg(
-        F.sum("hits").alias("hits"),
+    figures = [
+        F.zeroifnull(F.sum("hits")).alias("hits"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimated_keys"),
-    )
-    return estimates.select(scope, "hits", "estimated_keys")
+    ]
+    each_file = sketches.groupBy(F.col("file_name").alias("scope")).agg(*figures)
+    return each_file.unionByName(sketches.agg(F.lit(ALL_FILES).alias("scope"), *figures))
 
 
 def ppm_quantiles(sides: Mapping[str, DataFrame], accuracy: int = 1_000) -> DataFrame:

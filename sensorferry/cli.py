@@ -27,6 +27,7 @@ from sensorferry.sinks.cluster import BulkSender
 from sensorferry.sinks.delivery import Delivery
 from sensorferry.sources.cluster import first_upload, scan_cluster
 from sensorferry.sources.tables import scan_readings
+from sensorferry.storage.keyed_table import KeyedTable
 from sensorferry.streaming import dumps, readings, uploads
 from sensorferry.streaming.runner import Pace
 
@@ -88,6 +89,13 @@ def load_hits(spark: SparkSession, hits: str, table: str, files_per_commit: int
     load.load_hits_by_file(spark.read.schema(SENSOR_HIT).parquet(hits), table, files_per_commit)
 
 
+@command
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """Print the folders of a keyed table that later merges have replaced. Nothing is removed."""
+    for folder in KeyedTable(spark, table).superseded():
+        print(folder)
+
+
 @command
 def publish_table(
     spark: SparkSession,

@@ -6,7 +6,7 @@ fails changes nothing, and one that is repeated changes no reading.
 
 from collections.abc import Collection, Sequence
 from functools import partial
-from itertools import batched, islice
+from itertools import count, islice
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from sensorferry.operators.cleaning import project_readings, set_aside, triage
 from sensorferry.operators.merging import merge_duplicates, upsert_fill_nulls
 from sensorferry.schema import ARRIVAL, FIELDS, LONG, TEXT, record
 from sensorferry.sources.dumps import LINE_ORDER, decode_hits, scan_lines
-from sensorferry.storage.folders import materialize
+from sensorferry.storage.folders import materialize, write_table
 from sensorferry.storage.keyed_table import KeyedTable
 
 # A rejected row has a line_no if it came from a table of hits, and its line if it came from a file.
@@ -93,17 +93,22 @@ def load_hits_by_file(
     a few large commits are cheaper than many small ones.
     """
     table = KeyedTable(hits.sparkSession, table_location)
-    files = hits.groupBy("file_name").agg(F.count("*").alias("hits"))
-    pending = materialize(files.join(finished_files(table), "file_name", "left_anti"), "pending")
-
-    def merge_files(names: list[str], folder: str) -> dict:
-        chosen = F.col("file_name").isin(names)
-        pending.where(chosen).write.parquet(f"{folder}/files")
-        return _merge(table, triage(hits.where(chosen)), ARRIVAL, zero_is_missing, folder)
-
-    in_order = (row["file_name"] for row in pending.orderBy("file_name").toLocalIterator())
-    for names in islice(batched(in_order, files_per_commit), max_commits):
-        table.journal.commit("load", partial(merge_files, list(names)))
+    files = materialize(hits.groupBy("file_name").agg(F.count("*").alias("hits")), "dump-files")
+
+    def merge_files(next_files: DataFrame, folder: str) -> dict:
+        chosen = write_table(next_files, f"{folder}/files")
+        # The range lets the scan skip the rows of other files.
+        first, last = chosen.agg(F.min("file_name"), F.max("file_name")).first()
+        in_range = hits.where(F.col("file_name").between(first, last))
+        triaged = triage(in_range.join(chosen, "file_name", "left_semi"))
+        return _merge(table, triaged, ARRIVAL, zero_is_missing, folder)
+
+    for _ in islice(count(), max_commits):
+        pending = files.join(finished_files(table), "file_name", "left_anti")
+        if pending.isEmpty():
+            break
+        next_files = pending.orderBy("file_name").limit(files_per_commit)
+        table.journal.commit("load", partial(merge_files, next_files))
     return table
 
 

@@ -29,7 +29,7 @@ from sensorferry.sinks.bulk import read_bulk, write_bulk
 from sensorferry.sinks.cluster import BulkSender
 from sensorferry.sinks.delivery import Delivery, deliver
 from sensorferry.sources.cluster import DOCUMENTS_PER_TASK, scan_cluster
-from sensorferry.sources.dumps import exported_documents, exported_hits, scan_lines
+from sensorferry.sources.dumps import exported_documents, exported_hits
 from sensorferry.sources.tables import scan_readings
 from sensorferry.storage.folders import write_table
 from sensorferry.storage.journal import Commit, Journal
@@ -121,7 +121,7 @@ def _export_and_clean(
 
 
 def _account(spark: SparkSession, dump_folder: str, actions_folder: str, output: str) -> None:
-    lines = route_by_filename(scan_lines(spark, dump_folder)).groupBy("target_index")
+    lines = route_by_filename(exported_documents(spark, dump_folder)).groupBy("target_index")
     actions = read_bulk(spark, actions_folder).groupBy("target_index")
     exported = lines.agg(F.count("*").alias("exported"))
     delivered = actions.agg(

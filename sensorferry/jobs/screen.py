@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorferry.errors import BadInputError
 from sensorferry.jobs.reports import report
+from sensorferry.session import overridden
 from sensorferry.sources.arrays import array_hits, scan_files, split_arrays
 from sensorferry.sources.dumps import bad_lines, scan_lines
 from sensorferry.storage.folders import materialize, write_table
@@ -29,7 +30,9 @@ def read_array_dumps(
     ``quarantine``. With ``strict``, such a file also fails the run.
     """
     names, contents = scan_files(spark, dump_folder, exclude)
-    arrays = materialize(split_arrays(contents), "arrays")
+    # Spark reckons 4 MB for opening a file, which would give a task only 32 of these small ones.
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "128k"}):
+        arrays = materialize(split_arrays(contents), "arrays")
     broken = write_table(names.join(arrays, "file_name", "left_anti"), quarantine)
     figures = report(spark, quarantine, broken_files=broken.count())
     if strict and figures["broken_files"]:

@@ -62,7 +62,7 @@ def with_outcome(merged: DataFrame, original: DataFrame) -> DataFrame:
     before = nan_to_null(original).select(*KEY, holes.alias("holes"))
     filled = [F.col(f"holes.{name}") & F.col(name).isNotNull() for name in VALUES]
     outcome = _outcome(F.col("holes").isNotNull(), filled)
-    return merged.join(before, TIME_FIRST, "left").select(*FIELDS, outcome)
+    return nan_to_null(merged).join(before, TIME_FIRST, "left").select(*FIELDS, outcome)
 
 
 def unify_history(stored: DataFrame, recent: DataFrame, documents: DataFrame) -> DataFrame:

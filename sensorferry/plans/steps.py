@@ -37,7 +37,8 @@ def export_indices(spark: SparkSession, tables: str) -> DataFrame:
     """Dump the sensor and the driving-log indices in one run, and count each dump's documents."""
     folder, pattern = scratch_folder(spark, "dump"), f"{SENSOR_INDICES}|{DRIVING_LOG_INDICES}"
     export.export_indices(load(spark, tables, "source_docs"), pattern, folder)
-    return dumps.scan_lines(spark, folder).groupBy("file_name").agg(F.count("*").alias("documents"))
+    files = dumps.exported_documents(spark, folder).groupBy("file_name")
+    return files.agg(F.count("*").alias("documents"))
 
 
 def unwrap_source(spark: SparkSession, tables: str) -> DataFrame:

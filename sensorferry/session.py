@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs run best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and its resources come from ``spark-submit``."""
     options = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName("sensorferry").config(map=options).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, and then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -14,6 +14,8 @@ from sensorferry.functions.file_names import escape_name
 from sensorferry.settings import REQUEST_SIZE
 from sensorferry.sources.dumps import SCAN_OPTIONS, TEXT_FILE
 
+_IDS_PER_TASK = 2**33
+
 
 def write_bulk(
     actions: DataFrame, folder: str, split_by_index: bool = False, request_size: int = REQUEST_SIZE
@@ -28,7 +30,8 @@ def write_bulk(
     rows = actions.select(*split, text.alias("text"))
     if split_by_index:
         rows = rows.sortWithinPartitions("index")
-    ends_request = F.monotonically_increasing_id() % 2**33 % request_size == request_size - 1
+    row_of_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+    ends_request = row_of_task % request_size == request_size - 1
     rows = rows.withColumn("text", F.concat("text", F.when(ends_request, "\n").otherwise("")))
     rows = rows.observe(written, F.count("*").alias("actions"))
     rows.write.partitionBy(rows.columns[:-1]).text(folder)

@@ -173,7 +173,7 @@ def _scan_export(spark: SparkSession, folder: str, source: DataType, *columns: C
     reader = spark.read.schema(_envelope(source)).options(**SCAN_OPTIONS)
     return (
         reader.json(folder, mode="FAILFAST")
-        .where(is_dump(file_name))
+        .where(file_name.endswith(DUMP_SUFFIX))
         .select(
             file_name.alias("file_name"),
             F.col("_index").alias("hit_index"),

@@ -80,6 +80,23 @@ class KeyedTable:
         moved = {name.removeprefix("period="): commit_name for name in written}
         return {"grain": state["grain"], "periods": state["periods"] | moved}
 
+    def superseded(self) -> list[str]:
+        """The folders that later merges have replaced. They may go once nobody is reading them."""
+        state = self._state()
+        written = {
+            f"{rows}/{name}"
+            for rows in self.journal.outputs("rows")
+            for name in list_names(self.spark, rows, "period=*")
+        }
+        return sorted(written.difference(self._folders(state, state["periods"])))
+
+    def _folders(self, state: dict, periods: Iterable[str]) -> list[str]:
+        return [
+            f"{self.journal.location}/{state['periods'][period]}/rows/period={period}"
+            for period in periods
+            if period in state["periods"]
+        ]
+
     def _state(self) -> dict:
         latest = self.journal.latest()
         return latest.facts if latest else {"grain": self.grain, "periods": {}}
@@ -87,11 +104,7 @@ class KeyedTable:
     def _scan(self, state: dict, periods: Iterable[str]) -> DataFrame:
         if "adopted" in state:
             return self.spark.read.schema(self.schema).parquet(state["adopted"])
-        folders = [
-            f"{self.journal.location}/{state['periods'][period]}/rows/period={period}"
-            for period in periods
-            if period in state["periods"]
-        ]
+        folders = self._folders(state, periods)
         rows = self.spark.read.schema(self.schema).parquet(*folders)
         # A side that is known to be empty lets Spark drop the join with it from the plan.
         return rows if folders else rows.limit(0)

@@ -3,14 +3,14 @@
 A streaming job keeps its checkpoint inside its output folder, so that the two cannot drift apart.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from sensorferry.session import overridden
 from sensorferry.sources.dumps import SCAN_OPTIONS, TEXT_FILE, chosen_lines
 from sensorferry.storage.journal import Journal
 
@@ -39,6 +39,7 @@ class Pace:
 
 
 def _reader(spark: SparkSession, schema: StructType, pace: Pace) -> DataStreamReader:
+    # By default Spark would ignore a file that is moved in a week after it was written.
     return spark.readStream.schema(schema).options(
         **SCAN_OPTIONS, maxBytesPerTrigger=pace.batch_bytes, maxFileAge="36500d"
     )
@@ -59,7 +60,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     partitions = pace.partitions or spark.sparkContext.defaultParallelism
     # A query copies the session's settings when it starts, so the caller's can be put back.
-    with _settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
+    with overridden(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
 
 
@@ -81,18 +82,3 @@ def commit_each_batch(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return start(stream.sparkSession, writer, output, pace)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -11,7 +11,8 @@ from tests import awkward
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

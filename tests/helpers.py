@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
@@ -91,16 +90,6 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def setting(spark, name, value):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _tuples(arrow_table):
     return list(zip(*(values.to_pylist() for values in arrow_table.columns)))
 

@@ -11,8 +11,9 @@ from sensorferry.jobs.export import export_indices
 from sensorferry.jobs.screen import read_array_dumps, validate_dump_folder
 from sensorferry.operators.exporting import union_dumps
 from sensorferry.schema import DOCUMENT
+from sensorferry.session import overridden
 from sensorferry.sources.dumps import LINE_ORDER, exported_documents, scan_documents, scan_lines
-from tests.helpers import filled_rows, rows_of, setting, write_files
+from tests.helpers import filled_rows, rows_of, write_files
 
 LINE = '{"_index":"i","_id":"1","_source":{"b":1.50, "a":null}}'
 ODD_NAMES = ["a b+c.v1.json", "100%41_試験.json", "[x]*.json"]
@@ -41,7 +42,7 @@ def test_files_that_spark_hides_are_named_in_a_warning(spark, tmp_path, caplog):
 def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
     numbers = [str(n) for n in range(2_000)]
     folder = write_files(tmp_path, dict.fromkeys(["b-1.json", "a-2.json"], "\n".join(numbers)))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         lines = scan_lines(spark, folder)
         assert lines.rdd.getNumPartitions() > 20
         assert [row.line for row in lines.orderBy(*LINE_ORDER).collect()] == numbers * 2

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from sensorferry.errors import NoLiveUploadError
 from sensorferry.jobs import backfill, publish
 from sensorferry.plans import publishing, steps
+from sensorferry.session import overridden
 from sensorferry.sinks.bulk import read_bulk, read_requests, write_bulk
 from sensorferry.sinks.delivery import Outcome, deliver
-from tests.helpers import NOON, minutes, readings, rows_of, setting, sql_rows, target
+from tests.helpers import NOON, minutes, readings, rows_of, sql_rows, target
 
 INFINITE = "coalesce(isinf(temp) OR isinf(rh) OR isinf(ppm) OR isinf(temperature), false)"
 
@@ -54,7 +55,7 @@ def test_requests_stay_small_and_read_back_at_any_split(spark, tmp_path, split_b
     actions, folder = numbered_actions(spark, 450), f"{tmp_path}/out"
     assert write_bulk(actions, folder, split_by_index) == 450
     assert len(list(tmp_path.rglob("part-*"))) == (2 if split_by_index else 1)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "333"):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "333"}):
         sizes = [len(request.lines) // 2 for request in read_requests(spark, folder).collect()]
         assert rows_of(read_bulk(spark, folder)) == rows_of(actions)
     assert max(sizes) == 100 and sum(sizes) == 450 and len(sizes) <= 6

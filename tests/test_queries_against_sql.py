@@ -50,7 +50,9 @@ def test_matches_its_sql_on_awkward_rows(spark, awkward_tables, small_hot_keys,
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_A_LIVE_UPLOAD))
 def test_copes_with_empty_tables(spark, empty_tables, name):
     result = QUERIES[name](spark, empty_tables)
-    if name in WITHOUT_SQL:
+    if name == "approx_distinct_readings":
+        assert result.collect() == [("*", 0, 0)]
+    elif name in WITHOUT_SQL:
         assert result.collect() == []
     else:
         assert_matches_sql(result, empty_tables, sql_of(name))

@@ -8,8 +8,9 @@ from sensorferry.operators.merging import merge_duplicates, upsert_fill_nulls
 from sensorferry.operators.publishing import bulk_actions, route_constant
 from sensorferry.operators.skew import hot_keys, salted_join
 from sensorferry.plans import steps, verification
+from sensorferry.session import overridden
 from sensorferry.sources.tables import load
-from tests.helpers import plan_of, setting
+from tests.helpers import plan_of
 
 
 def test_cleaning_parses_each_time_once_and_merges_before_its_only_shuffle(spark, tables):
@@ -32,7 +33,7 @@ def test_publishing_neither_shuffles_nor_calls_python(spark, tables):
 
 
 def test_the_bounds_of_the_gap_reach_the_scan(spark, tables):
-    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(steps.select_gap(spark, tables))
     assert "GreaterThan(utctime,ScalarSubquery" in plan
     assert "Join" not in plan
@@ -48,10 +49,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, how, row
     rows = spark.range(150_000).select("id", key)
     lookup = spark.range(120_000).select(F.col("id").alias("key"))
     assert len(hot_keys(rows, ["key"])) == 1
-    with (
-        setting(spark, "spark.sql.adaptive.enabled", "false"),
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, unaided):
         joined = salted_join(rows, lookup, ["key"], spread_by=["id"], how=how)
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == rows_out

@@ -65,6 +65,9 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
     assert rows_of(after, "jptime", "ppm") == [(JANUARY, None), (FEBRUARY, 400.0)]
     (shared,) = set(before.inputFiles()) & set(after.inputFiles())
     assert "period=2023-01-01" in shared
+    (replaced,) = KeyedTable(spark, location).superseded()
+    assert replaced.endswith("period=2023-02-01")
+    assert not any(replaced in path for path in after.inputFiles())
 
 
 def test_a_table_keeps_the_grain_that_it_was_made_with(spark, tmp_path):
