@@ -16,7 +16,7 @@ from sensorferry.operators.ordered import (
     earlier_rows,
     in_slices,
 )
-from sensorferry.operators.skew import salted_join
+from sensorferry.operators.skew import salted_join, with_group_aggregates
 from sensorferry.storage.folders import materialize
 
 
@@ -83,11 +83,10 @@ def room_device_groups(hits: DataFrame) -> DataFrame:
     rooms = rooms.groupBy("number").agg(F.sum("devices").alias("devices"))
     members = rooms.join(components, "number", "left")
     members = members.withColumn("component", F.coalesce("component", "number"))
+    group = {
+        "group_id": F.min("number"),
+        "group_rooms": F.count("*"),
+        "group_devices": F.sum("devices"),
+    }
     members = materialize(members, "room-groups")
-    groups = members.groupBy("component").agg(
-        F.min("number").alias("group_id"),
-        F.count("*").alias("group_rooms"),
-        F.sum("devices").alias("group_devices"),
-    )
-    grouped = salted_join(members, groups, ["component"], spread_by=["number"])
-    return grouped.select("number", "group_id", "group_rooms", "group_devices")
+    return with_group_aggregates(members, ["component"], group, ["number"]).select("number", *group)

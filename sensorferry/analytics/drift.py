@@ -14,6 +14,7 @@ from sensorferry.functions.measurements import is_finite
 from sensorferry.functions.times import day_of
 from sensorferry.operators.ordered import SLICE, number_rows
 from sensorferry.operators.skew import salted_join
+from sensorferry.storage.folders import materialize
 
 NIGHT_HOURS = [0, 1, 2, 3, 4, 5]
 MIN_NIGHT_READINGS = 10
@@ -54,7 +55,8 @@ def score_drifting_sensors(history: DataFrame, recent: DataFrame) -> DataFrame:
     """Every device with readings after the end of ``history``, ranked by ``score`` from 1 on.
 
     The score adds the shift of the baseline, in units of its normal spread, to the share of
-    unusual readings. ``recent_trend`` is the baseline's slope in ppm per 30 days.
+    unusual readings, and is scaled down for a device with few readings. ``recent_trend`` is the
+    baseline's slope in ppm per 30 days.
     """
     past = _device_series(history)
     fleet = past.agg(*named(_normal())).first().asDict()
@@ -70,7 +72,9 @@ def score_drifting_sensors(history: DataFrame, recent: DataFrame) -> DataFrame:
     )
 
     ppm = F.col("ppm")
-    beyond_range = F.greatest(F.col("normal_low") - ppm, ppm - F.col("normal_high"))
+    # A device that has never seen a full room is not at fault when it first does.
+    high = F.greatest("normal_high", F.lit(fleet["normal_high"]))
+    beyond_range = F.greatest(F.col("normal_low") - ppm, ppm - high)
     unusual = ~is_plausible(ppm) | (beyond_range > RANGE_MARGIN_PPM)
     night_ppm = F.when(F.col("night") & is_plausible(ppm), ppm)
     devices = compared.groupBy("ip", "own_baseline", "normal_baseline", "normal_spread").agg(
@@ -82,9 +86,10 @@ def score_drifting_sensors(history: DataFrame, recent: DataFrame) -> DataFrame:
 
     shift = F.col("recent_baseline") - F.col("normal_baseline")
     drift = F.zeroifnull(F.abs(shift) / F.greatest("normal_spread", F.lit(NOISE_PPM)))
-    score = drift + F.col("unusual_share") / UNUSUAL_SHARE_PER_POINT
+    evidence = F.least(F.col("readings") / MIN_READINGS, F.lit(1))
+    score = evidence * (drift + F.col("unusual_share") / UNUSUAL_SHARE_PER_POINT)
     scored = devices.withColumns({"baseline_shift": shift, "score": score}).drop("normal_spread")
     # Baselines lie in the plausible range, which limits the score and so the number of slices.
-    sliced = scored.withColumn(SLICE, -F.floor(F.col("score") * 100))
+    sliced = materialize(scored, "drift-scores").withColumn(SLICE, -F.floor(F.col("score") * 100))
     ranked = number_rows(sliced, [], [F.desc("score"), "ip"], "place")
     return ranked.select("place", *scored.columns)

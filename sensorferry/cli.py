@@ -21,7 +21,7 @@ from sensorferry.errors import MigrationError
 from sensorferry.jobs import backfill, export, load, migrate, publish, reindex, screen
 from sensorferry.operators.publishing import route_by_year
 from sensorferry.plans.catalog import named_queries
-from sensorferry.schema import DOCUMENT, SENSOR_HIT, TARGET_READING
+from sensorferry.schema import BULK_ERROR, DOCUMENT, SENSOR_HIT, TARGET_READING
 from sensorferry.session import build_session
 from sensorferry.sinks.cluster import BulkSender
 from sensorferry.sinks.delivery import Delivery
@@ -126,6 +126,41 @@ def backfill_gap(
     backfill.backfill_gap(*tables, _uploads(spark, target, index, floor), output, floor, index)
 
 
+@command
+def backfill_rooms(
+    spark: SparkSession,
+    migrated: str,
+    candidates: str,
+    target_table: str,
+    output: str,
+    floor: datetime = settings.LIVE_FLOOR,
+) -> None:
+    """Write bulk requests for the readings in each room's own cutover gap."""
+    tables = scan_readings(spark, migrated), scan_readings(spark, candidates)
+    backfill.backfill_gap_per_room(*tables, _target_table(spark, target_table), output, floor)
+
+
+@command
+def resume_publish(spark: SparkSession, table: str, target_table: str, output: str) -> None:
+    """Write bulk requests for the readings of a table that the target lacks."""
+    publish.resume_publish(scan_readings(spark, table), _target_table(spark, target_table), output)
+
+
+@command
+def replay_failed(
+    spark: SparkSession, table: str, errors: str, target_table: str, output: str
+) -> None:
+    """Write bulk requests for the readings that an overloaded target refused and still lacks."""
+    tables = scan_readings(spark, table), spark.read.schema(BULK_ERROR).parquet(errors)
+    publish.replay_failed(*tables, _target_table(spark, target_table), output)
+
+
+@command
+def dedupe_target(spark: SparkSession, target_table: str, output: str) -> None:
+    """Write bulk requests that delete the target's duplicate documents."""
+    publish.dedupe_target(_target_table(spark, target_table), output)
+
+
 @command
 def reindex_dumps(spark: SparkSession, dump: str, output: str) -> None:
     """Write bulk requests that copy each dump file to the index named after it."""
@@ -256,7 +291,11 @@ def _documents(
 def _uploads(spark: SparkSession, target: str, index: str, floor: datetime) -> DataFrame:
     if _is_url(target):
         return first_upload(spark, _cluster(target, "TARGET"), index, floor)
-    return spark.read.schema(TARGET_READING).parquet(target)
+    return _target_table(spark, target)
+
+
+def _target_table(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(TARGET_READING).parquet(location)
 
 
 def _require_delivered(delivery: Delivery, output: str) -> None:

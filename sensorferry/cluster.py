@@ -49,13 +49,11 @@ class Cluster:
         self, method: str, path: str, body: str = "", content_type: str = "application/json"
     ) -> str:
         """The text of a successful answer. Overload and lost connections are retried."""
-        headers = {"Content-Type": content_type}
+        url, headers = self.url.rstrip("/") + path, {"Content-Type": content_type}
+        request = urllib.request.Request(url, body.encode() or None, headers, method=method)
         if self.username is not None:
             login = base64.b64encode(f"{self.username}:{self.password}".encode()).decode()
-            headers["Authorization"] = f"Basic {login}"
-        request = urllib.request.Request(
-            self.url.rstrip("/") + path, body.encode() or None, headers, method=method
-        )
+            request.add_unredirected_header("Authorization", f"Basic {login}")
         for _ in self.attempts():
             try:
                 status, text = self.transport(request, self.timeout)

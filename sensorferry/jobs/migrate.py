@@ -44,7 +44,10 @@ def migrate_sensor_data(
     """The first migration: ``export`` the sensor indices, ``clean`` them and ``publish`` it all."""
     journal = Journal(documents.sparkSession, folder)
     stages = _export_and_clean(journal, documents, pattern, since=None)
-    publish = partial(publish_table, journal.spark, stages["clean"].folder, index=index)
+
+    def publish(output: str) -> dict:
+        return publish_table(journal.spark, stages["clean"].folder, f"{output}/actions", index)
+
     return stages | {"publish": journal.once("publish", publish)}
 
 
@@ -61,11 +64,12 @@ def catch_up_after_cutover(
     """The second migration: ``export`` recent documents, ``clean`` them and ``publish`` the gap."""
     journal = Journal(documents.sparkSession, folder)
     stages = _export_and_clean(journal, documents, pattern, since)
-    candidates = scan_readings(journal.spark, stages["clean"].folder)
-    stages["publish"] = journal.once(
-        "publish", lambda output: backfill_gap(migrated, candidates, target, output, floor, index)
-    )
-    return stages
+
+    def publish(output: str) -> dict:
+        candidates = scan_readings(journal.spark, stages["clean"].folder)
+        return backfill_gap(migrated, candidates, target, f"{output}/actions", floor, index)
+
+    return stages | {"publish": journal.once("publish", publish)}
 
 
 def migrate_driving_logs(
@@ -78,10 +82,12 @@ def migrate_driving_logs(
     spark = documents.sparkSession
     journal = Journal(spark, folder)
     dump = journal.once("export", lambda output: export_indices(documents, pattern, output))
-    actions = index_actions(route_by_filename(exported_documents(spark, dump.folder)))
-    copy = journal.once(
-        "reindex", lambda output: {"sent": write_bulk(actions, output, split_by_index=True)}
-    )
+
+    def reindex(output: str) -> dict:
+        actions = index_actions(route_by_filename(exported_documents(spark, dump.folder)))
+        return {"sent": write_bulk(actions, f"{output}/actions", split_by_index=True)}
+
+    copy = journal.once("reindex", reindex)
     account = journal.once("account", partial(_account, spark, dump.folder, copy.folder))
     return {"export": dump, "reindex": copy, "account": account}
 

@@ -4,11 +4,13 @@ Adaptive execution splits a skewed join only when both sides come straight from
 nothing for a window, or for the usual case here: rows joined to an aggregate over the same key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorferry.functions.columns import named
+
 SALT = "salt"
 HOT_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
@@ -70,3 +72,22 @@ def salted_join(
     copied = lookup.withColumn(SALT, F.explode(F.coalesce(every_salt, F.array(F.lit(0)))))
     salted = rows.withColumn(SALT, salt(keys, hot, spread_by, pieces))
     return salted.join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def with_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], spread_by: Sequence[str]
+) -> DataFrame:
+    """Give each row the ``aggregates`` of its group, in one shuffle. Keys must not be null.
+
+    Ordinary groups get them from a window. Hot ones are aggregated apart and broadcast, which
+    makes at most ``MAX_HOT_KEYS`` rows, and pass through the window in pieces.
+    """
+    hot = hot_keys(rows, keys)
+    piece = Window.partitionBy(*keys, salt(keys, hot, spread_by, salt_count(rows)))
+    windowed = rows.withColumns({name: value.over(piece) for name, value in aggregates.items()})
+    if not hot:
+        return windowed
+    hot_groups = rows.where(_is_hot(keys, hot)).groupBy(*keys)
+    whole = F.broadcast(hot_groups.agg(F.struct(*named(aggregates)).alias("whole")))
+    corrected = {name: F.coalesce(f"whole.{name}", name) for name in aggregates}
+    return windowed.join(whole, list(keys), "left").withColumns(corrected).drop("whole")

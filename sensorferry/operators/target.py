@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.operators.cleaning import normalize_room
-from sensorferry.operators.skew import salted_join
+from sensorferry.operators.skew import with_group_aggregates
 from sensorferry.schema import KEY, TIME_FIRST, VALUES
 from sensorferry.settings import TARGET_INDEX
 
@@ -42,10 +42,8 @@ def duplicate_documents(target: DataFrame) -> DataFrame:
         "seq_no", "hit_id", "hit_index", *KEY, F.struct(*VALUES).alias("content")
     )
     same = [*TIME_FIRST, "hit_index", "content"]
-    firsts = documents.groupBy(*same).agg(
-        F.min(F.struct("seq_no", "hit_id")).alias("kept"), F.count("*").alias("copies")
-    )
-    copies = salted_join(documents, firsts.where(F.col("copies") > 1), same, spread_by=["seq_no"])
+    first = {"kept": F.min(F.struct("seq_no", "hit_id"))}
+    copies = with_group_aggregates(documents, same, first, spread_by=["seq_no"])
     return copies.where(F.col("seq_no") != F.col("kept.seq_no")).select(
         "seq_no", "hit_index", "hit_id", F.col("kept.hit_id").alias("kept_hit_id")
     )

@@ -71,18 +71,19 @@ def backfill_gap_per_room(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the recent readings in each room's own cutover gap."""
     folder = scratch_folder(spark, "backfill")
     backfill.backfill_gap_per_room(*load_all(spark, tables, *_CUTOVER_TABLES), folder)
-    return _published(spark, f"{folder}/actions")
+    return _published(spark, folder)
 
 
 def migrate_sensor_data(spark: SparkSession, tables: str) -> DataFrame:
     """Export, clean and publish all sensor documents of the old cluster."""
-    documents = load(spark, tables, "source_docs")
-    stages = migrate.migrate_sensor_data(documents, scratch_folder(spark, "migration"))
-    return _published(spark, stages["publish"].folder)
+    folder = scratch_folder(spark, "migration")
+    migrate.migrate_sensor_data(load(spark, tables, "source_docs"), folder)
+    return _published(spark, folder)
 
 
 def catch_up_after_cutover(spark: SparkSession, tables: str) -> DataFrame:
     """Export and clean the old cluster's recent documents, and publish the cutover gap."""
     inputs = load_all(spark, tables, "source_docs", "stored_readings", "target_readings")
-    stages = migrate.catch_up_after_cutover(*inputs, scratch_folder(spark, "catch-up"))
-    return _published(spark, stages["publish"].folder)
+    folder = scratch_folder(spark, "catch-up")
+    migrate.catch_up_after_cutover(*inputs, folder)
+    return _published(spark, folder)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sensorferry.functions.file_names import escape_name
 from sensorferry.settings import REQUEST_SIZE
 from sensorferry.sources.dumps import SCAN_OPTIONS, TEXT_FILE
+from sensorferry.storage.journal import Journal
 
 _IDS_PER_TASK = 2**33
 
@@ -38,15 +39,20 @@ def write_bulk(
     return written.get["actions"]
 
 
-def read_requests(spark: SparkSession, *folders: str) -> DataFrame:
-    """One row per written request, with its ``lines``."""
+def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row, with its ``lines``, per request in a job's output.
+
+    Where the job makes commits, as migrations and streams do, only committed requests count.
+    """
+    journal = Journal(spark, folder)
+    folders = journal.outputs("actions") if journal.latest() else [folder]
     reader = spark.read.schema(TEXT_FILE).options(**SCAN_OPTIONS)
-    requests = reader.text(list(folders), lineSep="\n\n")
+    requests = reader.text(folders, lineSep="\n\n", pathGlobFilter="*.txt")
     return requests.select(F.array_remove(F.split("value", "\n"), "").alias("lines"))
 
 
-def read_bulk(spark: SparkSession, *folders: str) -> DataFrame:
-    """The written actions: ``op_type``, ``target_index``, ``doc_id`` and ``body``."""
+def read_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """The actions in a job's output: ``op_type``, ``target_index``, ``doc_id`` and ``body``."""
     has_bodies = ~F.get("lines", 0).startswith('{"delete"')
     starts = F.sequence(F.lit(0), F.size("lines") - 1, F.when(has_bodies, 2).otherwise(1))
 
@@ -56,7 +62,7 @@ def read_bulk(spark: SparkSession, *folders: str) -> DataFrame:
 
     op_type = F.substr(F.substring_index("command", '"', 2), F.lit(len('{"') + 1))
     address = F.substr("command", F.instr("command", ":") + 1)
-    actions = read_requests(spark, *folders).select(F.inline(F.transform(starts, action)))
+    actions = read_requests(spark, folder).select(F.inline(F.transform(starts, action)))
     return actions.select(
         op_type.alias("op_type"),
         F.get_json_object(address, "$._index").alias("target_index"),

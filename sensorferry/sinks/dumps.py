@@ -23,9 +23,7 @@ def envelope_line(index: Column, hit_id: Column, body: Column) -> Column:
     return F.concat(F.rtrim(labels, F.lit("}")), source_label, on_one_line(body), F.lit("}"))
 
 
-def write_dumps(
-    lines: DataFrame, folder: str, order: Sequence[str] = (), append: bool = False
-) -> None:
+def write_dumps(lines: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     """Write each ``line`` to the dump called ``file_name``, by ``order`` within each part.
 
     Nothing is shuffled: every task writes its own part of each dump, so an index that holds most
@@ -33,4 +31,4 @@ def write_dumps(
     """
     parts = lines.withColumn(PARTS_COLUMN, escape_name("file_name"))
     parts = parts.sortWithinPartitions(PARTS_COLUMN, *order).select(PARTS_COLUMN, "line")
-    parts.write.mode("append" if append else "error").partitionBy(PARTS_COLUMN).text(folder)
+    parts.write.partitionBy(PARTS_COLUMN).text(folder)

@@ -5,6 +5,7 @@ follow markers only, so what a failed attempt leaves behind is never seen and ne
 A location takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from sensorferry.errors import ConcurrentCommitError
 from sensorferry.storage.folders import list_names, read_json, write_json
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -39,6 +42,7 @@ class Journal:
         if self._names() != earlier:
             raise ConcurrentCommitError(f"{self.location} changed while {label} was being written")
         write_json(self.spark, self._marker(name), facts)
+        log.info("committed %s/%s", self.location, name)
         return self._load(name)
 
     def once(self, label: str, work: Callable[[str], dict | None]) -> Commit:

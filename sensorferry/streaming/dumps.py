@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorferry.jobs.reindex import reindex_lines
 from sensorferry.operators.cleaning import BAD_TIME, DROPPED, project_readings, set_aside, triage
 from sensorferry.schema import LONG, TEXT, TIME, record
-from sensorferry.sinks.bulk import read_bulk
 from sensorferry.sources.dumps import decode_hits, with_positions
 from sensorferry.storage.journal import Journal
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_dumps
@@ -39,11 +38,6 @@ def reindex_arriving_dumps(
     return commit_each_batch(watch_dumps(spark, dump_folder, pace), output, reindex_lines, pace)
 
 
-def committed_actions(spark: SparkSession, output: str) -> DataFrame:
-    """All actions that a streaming job has written so far."""
-    return read_bulk(spark, *Journal(spark, output).outputs("actions"))
-
-
 def _land(lines: DataFrame, folder: str) -> None:
     reason = F.col("reason")
     triaged = triage(decode_hits(with_positions(lines)))

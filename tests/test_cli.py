@@ -8,7 +8,6 @@ from sensorferry.cluster import Cluster
 from sensorferry.plans import publishing_sql
 from sensorferry.sinks.bulk import read_bulk
 from sensorferry.sources.tables import scan_readings, table_location
-from sensorferry.storage.journal import Journal
 from tests.helpers import sql_rows
 
 
@@ -52,14 +51,33 @@ def test_the_cutover_commands(spark, run, awkward_tables, tmp_path):
     assert run(f"{backfill} --floor 2030-01-01") == 1
     assert run(backfill) == 0
     assert run(f"catch-up {both} --source @source_docs --output ~/catch-up") == 0
-    last_stage = Journal(spark, f"{tmp_path}/catch-up").latest()
     for folder, sql in [
         (f"{tmp_path}/gap", publishing_sql.BACKFILL_GAP),
-        (last_stage.folder, publishing_sql.CATCH_UP_AFTER_CUTOVER),
+        (f"{tmp_path}/catch-up", publishing_sql.CATCH_UP_AFTER_CUTOVER),
     ]:
         assert read_bulk(spark, folder).count() == len(sql_rows(awkward_tables, sql)) > 0
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "resume-publish --table @stored_readings --target-table @target_readings --output",
+        "replay-failed --table @stored_readings --errors @bulk_errors"
+        " --target-table @target_readings --output",
+        "backfill-rooms --migrated @stored_readings --candidates @recent_readings"
+        " --target-table @target_readings --output",
+        "dedupe-target --target-table @target_readings --output",
+        "migrate-sensor-data --source @source_docs --output",
+        "migrate-driving-logs --source @source_docs --output",
+        "load-hits --hits @sensor_hits --table",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_command_writes_its_output(run, tmp_path, line):
+    assert run(f"{line} ~/out") == 0
+    assert any(part.stat().st_size for part in tmp_path.rglob("part-*"))
+
+
 def test_a_named_query_is_written_where_it_is_asked_for(spark, run, awkward_tables, tmp_path):
     assert run(f"query --name cutover_bounds --tables {awkward_tables} --output ~/result") == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1

@@ -143,7 +143,7 @@ def test_dumps_are_copied_verbatim_to_the_index_of_their_file(spark, tmp_path):
     output = f"{tmp_path}/out"
     assert reindex_dumps(spark, write_files(tmp_path / "dump", files), output) == {"sent": 2}
 
-    actions = read_bulk(spark, f"{output}/actions")
+    actions = read_bulk(spark, output)
     assert rows_of(actions.drop("doc_id")) == [("index", "a+b c.json", body)] * 2
     assert actions.select("doc_id").distinct().count() == 2
     quarantine = spark.read.parquet(f"{output}/quarantine")

@@ -26,7 +26,7 @@ def test_a_stopped_migration_goes_on_without_redoing_its_stages(spark, tmp_path,
 
     source_is_gone = spark.createDataFrame([], DOCUMENT)
     stages = migrate.migrate_sensor_data(source_is_gone, str(tmp_path))
-    (action,) = read_bulk(spark, stages["publish"].folder).collect()
+    (action,) = read_bulk(spark, str(tmp_path)).collect()
     assert json.loads(action.body)["PPM"] == 1
     assert rows_of(load.rejects(KeyedTable(spark, stages["clean"].folder)), "hit_id") == [("c",)]
     assert migrate.migrate_sensor_data(source_is_gone, str(tmp_path)) == stages

@@ -28,7 +28,7 @@ def dying_once(rows):
 def test_a_migration_neither_doubles_nor_miscounts_documents(spark, awkward_tables, tmp_path):
     documents = dying_once(load(spark, awkward_tables, "source_docs").repartition(3))
     stages = migrate.migrate_sensor_data(documents, str(tmp_path))
-    actions = describe_actions(read_bulk(spark, stages["publish"].folder)).drop("index_name")
+    actions = describe_actions(read_bulk(spark, str(tmp_path))).drop("index_name")
     assert_matches_sql(actions, awkward_tables, publishing_sql.MIGRATE_SENSOR_DATA)
     exported = sql_rows(awkward_tables, dumps_sql.EXPORT_SENSOR_INDICES)
     assert stages["export"].facts["exported"] == len(exported)

@@ -9,6 +9,7 @@ import pytest
 
 from sensorferry.jobs.load import rejects
 from sensorferry.operators.publishing import describe_actions
+from sensorferry.sinks.bulk import read_bulk
 from sensorferry.sources.tables import scan_readings
 from sensorferry.storage.journal import Journal
 from sensorferry.storage.keyed_table import KeyedTable
@@ -84,7 +85,7 @@ def test_no_dump_is_reindexed_twice(spark, run, tmp_path, feed, output):
     for name in ("a.json", "b.json"):
         write_files(tmp_path / "feed", {name: '{"_source":{"km":1.50}}\n' * 2 + "{}"})
         run(dumps.reindex_arriving_dumps, feed)
-    actions = rows_of(dumps.committed_actions(spark, output), "target_index", "body")
+    actions = rows_of(read_bulk(spark, output), "target_index", "body")
     assert actions == [(index, '{"km":1.50}') for index in "aabb"]
     assert Journal(spark, output).read("quarantine", "line string").count() == 2
 
@@ -94,7 +95,7 @@ def test_only_readings_beyond_the_migration_are_published(spark, run, feed, outp
     for times in ([minutes(1), NOON], [minutes(-90_000)]):
         arrive(readings(spark, *({"jptime": time} for time in times)), feed)
         run(job, feed)
-    published = describe_actions(dumps.committed_actions(spark, output))
+    published = describe_actions(read_bulk(spark, output))
     assert rows_of(published, "jptime") == [(minutes(-90_000),), (minutes(1),)]
 
 
