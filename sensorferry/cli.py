@@ -89,6 +89,12 @@ def load_hits(spark: SparkSession, hits: str, table: str, files_per_commit: int
     load.load_hits_by_file(spark.read.schema(SENSOR_HIT).parquet(hits), table, files_per_commit)
 
 
+@command
+def adopt_table(spark: SparkSession, parquet: str, table: str) -> None:
+    """Start a keyed table from a plain Parquet table of readings, which stays as it is."""
+    KeyedTable.for_writing(spark, table).adopt(parquet)
+
+
 @command
 def list_superseded(spark: SparkSession, table: str) -> None:
     """Print the folders of a keyed table that later merges have replaced. Nothing is removed."""

@@ -8,7 +8,6 @@ from collections.abc import Collection, Sequence
 from functools import partial
 from itertools import count, islice
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from sensorferry.operators.cleaning import project_readings, set_aside, triage
 from sensorferry.operators.merging import merge_duplicates, upsert_fill_nulls
 from sensorferry.schema import ARRIVAL, FIELDS, LONG, TEXT, record
 from sensorferry.sources.dumps import LINE_ORDER, decode_hits, scan_lines
-from sensorferry.storage.folders import materialize, write_table
+from sensorferry.storage.folders import computed_once, materialize, write_table
 from sensorferry.storage.keyed_table import KeyedTable
 
 # A rejected row has a line_no if it came from a table of hits, and its line if it came from a file.
@@ -44,7 +43,7 @@ def load_hits(
 
     With ``strict``, a malformed time fails the run before anything is written.
     """
-    table = KeyedTable(hits.sparkSession, table_location)
+    table = KeyedTable.for_writing(hits.sparkSession, table_location)
     triaged = triage(hits)
     if strict:
         _refuse_damage(triaged)
@@ -65,20 +64,20 @@ def load_dump_folder(
 
     With ``strict``, a bad line or a malformed time fails the run before anything is written.
     """
-    table = KeyedTable(spark, table_location)
-    triaged = triage(decode_hits(scan_lines(spark, dump_folder, allow, deny)))
-    line_if_left_out = F.when(F.col("reason").isNotNull(), F.col("line"))
-    parsed_once = triaged.withColumn("line", line_if_left_out).persist(StorageLevel.DISK_ONLY)
-    try:
+    table = KeyedTable.for_writing(spark, table_location)
+    with computed_once(triage_lines(scan_lines(spark, dump_folder, allow, deny))) as triaged:
         if strict:
-            _refuse_damage(parsed_once)
-        merge = partial(_merge, table, parsed_once, LINE_ORDER, zero_is_missing)
-        table.journal.commit("load", merge)
-    finally:
-        parsed_once.unpersist()
+            _refuse_damage(triaged)
+        table.journal.commit("load", partial(_merge, table, triaged, LINE_ORDER, zero_is_missing))
     return table
 
 
+def triage_lines(lines: DataFrame) -> DataFrame:
+    """Decode and triage dump lines. Only those that are left out keep their ``line``."""
+    triaged = triage(decode_hits(lines))
+    return triaged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
 def load_hits_by_file(
     hits: DataFrame,
     table_location: str,
@@ -92,13 +91,15 @@ def load_hits_by_file(
     ``max_commits``, is simply started again. Every commit rewrites the periods that it touches, so
     a few large commits are cheaper than many small ones.
     """
-    table = KeyedTable(hits.sparkSession, table_location)
+    table = KeyedTable.for_writing(hits.sparkSession, table_location)
     files = materialize(hits.groupBy("file_name").agg(F.count("*").alias("hits")), "dump-files")
 
     def merge_files(next_files: DataFrame, folder: str) -> dict:
         chosen = write_table(next_files, f"{folder}/files")
-        # The range lets the scan skip the rows of other files.
         first, last = chosen.agg(F.min("file_name"), F.max("file_name")).first()
+        if first is None:
+            raise ValueError("every hit needs a file_name, and every commit at least one file")
+        # The range lets the scan skip the rows of other files.
         in_range = hits.where(F.col("file_name").between(first, last))
         triaged = triage(in_range.join(chosen, "file_name", "left_semi"))
         return _merge(table, triaged, ARRIVAL, zero_is_missing, folder)
@@ -114,7 +115,7 @@ def load_hits_by_file(
 
 def upsert_table(readings: DataFrame, table_location: str) -> DataFrame:
     """Merge keyed readings into the table, and return the rewritten rows with their ``outcome``."""
-    table = KeyedTable(readings.sparkSession, table_location)
+    table = KeyedTable.for_writing(readings.sparkSession, table_location)
     table.journal.commit("upsert", lambda folder: table.merge(folder, readings, upsert_fill_nulls))
     return table.last_written(outcome=TEXT)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorferry.cluster import Cluster
-from sensorferry.errors import LostDocumentsError
+from sensorferry.errors import LostDocumentsError, MigrationError
 from sensorferry.functions.json_text import on_one_line
 from sensorferry.jobs.backfill import backfill_gap
 from sensorferry.jobs.export import export_indices
@@ -42,7 +42,7 @@ def migrate_sensor_data(
     documents: DataFrame, folder: str, pattern: str = SENSOR_INDICES, index: str = TARGET_INDEX
 ) -> dict[str, Commit]:
     """The first migration: ``export`` the sensor indices, ``clean`` them and ``publish`` it all."""
-    journal = Journal(documents.sparkSession, folder)
+    journal = _begin(documents.sparkSession, folder, pattern=pattern, index=index)
     stages = _export_and_clean(journal, documents, pattern, since=None)
 
     def publish(output: str) -> dict:
@@ -62,11 +62,12 @@ def catch_up_after_cutover(
     index: str = TARGET_INDEX,
 ) -> dict[str, Commit]:
     """The second migration: ``export`` recent documents, ``clean`` them and ``publish`` the gap."""
-    journal = Journal(documents.sparkSession, folder)
+    spark = documents.sparkSession
+    journal = _begin(spark, folder, pattern=pattern, index=index, since=since, floor=floor)
     stages = _export_and_clean(journal, documents, pattern, since)
 
     def publish(output: str) -> dict:
-        candidates = scan_readings(journal.spark, stages["clean"].folder)
+        candidates = scan_readings(spark, stages["clean"].folder)
         return backfill_gap(migrated, candidates, target, f"{output}/actions", floor, index)
 
     return stages | {"publish": journal.once("publish", publish)}
@@ -80,7 +81,7 @@ def migrate_driving_logs(
     The account is a table per index, counted from the written files. It fails on any difference.
     """
     spark = documents.sparkSession
-    journal = Journal(spark, folder)
+    journal = _begin(spark, folder, pattern=pattern)
     dump = journal.once("export", lambda output: export_indices(documents, pattern, output))
 
     def reindex(output: str) -> dict:
@@ -115,6 +116,15 @@ def transfer_between_clusters(
     return deliver(actions, BulkSender(target), folder)
 
 
+def _begin(spark: SparkSession, folder: str, **settings: object) -> Journal:
+    """A migration's journal. Finished stages hold only for the settings that made them."""
+    journal, wanted = Journal(spark, folder), {name: str(value) for name, value in settings.items()}
+    recorded = journal.once("begin", lambda _: wanted).facts
+    if recorded != wanted:
+        raise MigrationError(f"{folder} holds a migration with other settings: {recorded}")
+    return journal
+
+
 def _export_and_clean(
     journal: Journal, documents: DataFrame, pattern: str, since: datetime | None
 ) -> dict[str, Commit]:

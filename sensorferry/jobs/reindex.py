@@ -1,6 +1,5 @@
 """Copying dumps of any documents, unchanged, to the indices that their files are named after."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from sensorferry.operators.reindexing import (
 )
 from sensorferry.sinks.bulk import write_bulk
 from sensorferry.sources.dumps import decode_documents, scan_lines
-from sensorferry.storage.folders import write_table
+from sensorferry.storage.folders import computed_once, write_table
 
 
 def reindex_dumps(spark: SparkSession, dump_folder: str, folder: str) -> dict:
@@ -29,15 +28,12 @@ def reindex_lines(lines: DataFrame, folder: str) -> dict:
     reason = F.col("reason")
     decoded = decode_documents(lines).withColumnRenamed("fault", "reason")
     bad_line = F.when(reason != "blank", F.col("line")).alias("line")
-    hits = decoded.select("file_name", "body", bad_line, reason).persist(StorageLevel.DISK_ONLY)
-    try:
+    with computed_once(decoded.select("file_name", "body", bad_line, reason)) as hits:
         actions = index_actions(route_by_filename(hits.where(reason.isNull())))
         sent = write_bulk(actions, f"{folder}/actions", split_by_index=True)
         hits.dropna(subset="line").drop("body").write.parquet(f"{folder}/quarantine")
         counts = F.count("body").alias("documents"), F.count("line").alias("set_aside")
         hits.groupBy("file_name").agg(*counts).write.parquet(f"{folder}/files")
-    finally:
-        hits.unpersist()
     return report(lines.sparkSession, folder, sent=sent)
 
 

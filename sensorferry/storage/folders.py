@@ -8,10 +8,13 @@ import json
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorferry.errors import MigrationError
@@ -31,13 +34,21 @@ def uri_of(spark: SparkSession, location: str) -> str:
     return qualified.toUri().toString()
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
+def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
     files, path = _open(spark, folder)
     if not files.exists(path):
         return []
-    entries = files.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(entry.getPath().getName() for entry in entries)
+    return files.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names :func:`list_names` would give, without fetching any."""
+    return len(_entries(spark, folder, pattern))
 
 
 def listed_paths(scan: DataFrame, folder: str) -> DataFrame:
@@ -87,6 +98,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors' disks for a block. What is lost there is computed again."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

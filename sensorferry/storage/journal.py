@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sensorferry.errors import ConcurrentCommitError
-from sensorferry.storage.folders import list_names, read_json, write_json
+from sensorferry.storage.folders import count_names, list_names, read_json, write_json
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,10 @@ class Journal:
 
     def commit(self, label: str, work: Callable[[str], dict | None]) -> Commit:
         """Call ``work`` with a new folder to write into, and publish it with the facts returned."""
-        earlier = self._names()
-        name = f"{len(earlier) + 1:08d}-{uuid.uuid4().hex[:8]}-{label}"
+        earlier = self._count()
+        name = f"{earlier + 1:08d}-{uuid.uuid4().hex[:8]}-{label}"
         facts = work(f"{self.location}/{name}") or {}
-        if self._names() != earlier:
+        if self._count() != earlier:
             raise ConcurrentCommitError(f"{self.location} changed while {label} was being written")
         write_json(self.spark, self._marker(name), facts)
         log.info("committed %s/%s", self.location, name)
@@ -50,13 +50,19 @@ class Journal:
         return self.find(label) or self.commit(label, work)
 
     def find(self, label: str) -> Commit | None:
-        """The newest commit whose label matches, if there is one."""
+        """The newest commit with that label, if there is one."""
         names = self._names(label)
         return self._load(names[-1]) if names else None
 
     def latest(self) -> Commit | None:
         """The newest commit, if there is one."""
-        return self.find("*")
+        count = self._count()
+        if count == 0:
+            return None
+        names = self._names(number=f"{count:08d}")
+        if len(names) != 1:
+            raise ConcurrentCommitError(f"the commits of {self.location} are not one sequence")
+        return self._load(names[0])
 
     def outputs(self, output: str) -> list[str]:
         """The folder named ``output`` of every commit that wrote one."""
@@ -67,8 +73,11 @@ class Journal:
         """All rows that commits appended to the Parquet table named ``output``."""
         return self.spark.read.schema(schema).parquet(*self.outputs(output))
 
-    def _names(self, label: str = "*") -> list[str]:
-        return list_names(self.spark, f"{self.location}/_commits", f"????????-????????-{label}")
+    def _count(self) -> int:
+        return count_names(self.spark, f"{self.location}/_commits", "[0-9]*")
+
+    def _names(self, label: str = "*", number: str = "[0-9]???????") -> list[str]:
+        return list_names(self.spark, f"{self.location}/_commits", f"{number}-????????-{label}")
 
     def _marker(self, name: str) -> str:
         return f"{self.location}/_commits/{name}"

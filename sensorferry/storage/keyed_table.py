@@ -6,6 +6,7 @@ and points at the earlier files for the others. Readers see the previous table u
 """
 
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
@@ -13,7 +14,7 @@ from pyspark.sql.types import DataType, StructType
 from sensorferry.errors import MigrationError
 from sensorferry.functions.times import day_of, month_of
 from sensorferry.schema import READING, record
-from sensorferry.storage.folders import list_names
+from sensorferry.storage.folders import list_names, uri_of
 from sensorferry.storage.journal import Journal
 
 GRAINS = {"month": month_of, "day": day_of}
@@ -40,6 +41,13 @@ class KeyedTable:
         self.time_column = time_column
         self.grain = grain
 
+    @classmethod
+    def for_writing(cls, spark: SparkSession, location: str) -> "KeyedTable":
+        """The table of readings at a location, unless that would hide a plain table there."""
+        if list_names(spark, location, "{*.parquet,*=*}"):
+            raise MigrationError(f"{location} is plain Parquet; adopt it into a keyed table first")
+        return cls(spark, location)
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.journal.latest() is not None
@@ -48,7 +56,8 @@ class KeyedTable:
         """Start out as a plain Parquet table, which is read in place until the first merge."""
         if self.exists():
             raise MigrationError(f"there is a table at {self.journal.location} already")
-        self.journal.commit("adopt", lambda _: self._state() | {"adopted": parquet_location})
+        adopted = {"adopted": unquote(uri_of(self.spark, parquet_location))}
+        self.journal.commit("adopt", lambda _: self._state() | adopted)
 
     def read(self) -> DataFrame:
         """The table as of its latest commit."""

@@ -1,14 +1,15 @@
 """Jobs that watch a folder for new dump files."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorferry.jobs.load import triage_lines
 from sensorferry.jobs.reindex import reindex_lines
-from sensorferry.operators.cleaning import BAD_TIME, DROPPED, project_readings, set_aside, triage
+from sensorferry.operators.cleaning import BAD_TIME, DROPPED, project_readings, set_aside
 from sensorferry.schema import LONG, TEXT, TIME, record
-from sensorferry.sources.dumps import decode_hits, with_positions
+from sensorferry.sources.dumps import with_positions
+from sensorferry.storage.folders import computed_once
 from sensorferry.storage.journal import Journal
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_dumps
 
@@ -40,8 +41,7 @@ def reindex_arriving_dumps(
 
 def _land(lines: DataFrame, folder: str) -> None:
     reason = F.col("reason")
-    triaged = triage(decode_hits(with_positions(lines)))
-    triaged = triaged.withColumn("line", F.when(reason.isNotNull(), F.col("line")))
+    triaged = triage_lines(with_positions(lines))
     classes = {
         "records": ~reason.eqNullSafe("blank"),
         "bad_lines": ~reason.isin("blank", *DROPPED, *BAD_TIME),
@@ -53,10 +53,7 @@ def _land(lines: DataFrame, folder: str) -> None:
         *(F.count_if(classes[name]).alias(name) for name in _COUNTS),
         F.max(F.when(reason.isNull(), F.col("event_time"))).alias("last_jptime"),
     )
-    triaged.persist(StorageLevel.DISK_ONLY)
-    try:
+    with computed_once(triaged):
         project_readings(triaged).drop("line").write.parquet(f"{folder}/landing")
         set_aside(triaged).write.parquet(f"{folder}/quarantine")
         ledger.write.parquet(f"{folder}/ledger")
-    finally:
-        triaged.unpersist()

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +17,7 @@ from sensorferry.operators.ordered import collapse_runs
 from sensorferry.operators.target import in_index, keyed_documents
 from sensorferry.schema import DOUBLE, LONG, MEASUREMENTS, TARGET_READING, TEXT, TIME, record
 from sensorferry.settings import LIVE_FLOOR, TARGET_INDEX
+from sensorferry.storage.folders import computed_once
 from sensorferry.storage.journal import Journal
 from sensorferry.storage.keyed_table import KeyedTable
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_table
@@ -145,10 +145,7 @@ def _keep_totals(
         return rows.groupBy(*keys).agg(*named(totals))
 
     def merge_batch(batch: DataFrame, folder: str) -> dict:
-        changes = add_up(batch).persist(StorageLevel.DISK_ONLY)
-        try:
+        with computed_once(add_up(batch)) as changes:
             return table.merge(folder, changes, lambda old, new: add_up(new.unionByName(old)))
-        finally:
-            changes.unpersist()
 
     return commit_each_batch(contributions, table.journal.location, merge_batch, pace)

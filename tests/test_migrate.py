@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from sensorferry.errors import LostDocumentsError
+from sensorferry.errors import LostDocumentsError, MigrationError
 from sensorferry.jobs import load, migrate
 from sensorferry.schema import DOCUMENT
 from sensorferry.sinks.bulk import read_bulk
@@ -30,6 +30,8 @@ def test_a_stopped_migration_goes_on_without_redoing_its_stages(spark, tmp_path,
     assert json.loads(action.body)["PPM"] == 1
     assert rows_of(load.rejects(KeyedTable(spark, stages["clean"].folder)), "hit_id") == [("c",)]
     assert migrate.migrate_sensor_data(source_is_gone, str(tmp_path)) == stages
+    with pytest.raises(MigrationError, match="other settings"):
+        migrate.migrate_sensor_data(source_is_gone, str(tmp_path), index="another")
 
 
 def test_a_lost_driving_log_fails_the_migration(spark, tmp_path, monkeypatch):

@@ -83,3 +83,9 @@ def test_a_table_keeps_the_grain_that_it_was_made_with(spark, tmp_path):
     assert rows_of(scan_readings(spark, plain), "ppm") == [(None,)]
     with pytest.raises(MigrationError):
         table.adopt(plain)
+
+
+def test_a_plain_table_is_not_merged_into(spark, tmp_path):
+    readings(spark, {}).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(MigrationError, match="adopt"):
+        upsert_table(readings(spark), f"{tmp_path}/plain")
