@@ -31,7 +31,7 @@ def device_room_history(readings: DataFrame, slice_width: timedelta = SLICE_WIDT
         F.lit(1).alias("readings"),
     )
     stays = collapse_sliced_runs(
-        in_slices(single_readings, "valid_from", slice_width),
+        in_slices(single_readings, ["ip"], "valid_from", slice_width),
         ["ip"],
         order,
         lambda previous: previous("number") == F.col("number"),
@@ -45,7 +45,7 @@ def device_room_history(readings: DataFrame, slice_width: timedelta = SLICE_WIDT
 
     # An address that several rooms share changes room at every reading, so stays are sliced too.
     carried = carry_across_slices(
-        in_slices(materialize(stays, "device-stays"), "valid_from", slice_width),
+        in_slices(materialize(stays, "device-stays"), ["ip"], "valid_from", slice_width),
         ["ip"],
         {"stays": F.count("*"), "start": F.min("valid_from")},
         lambda slices: {

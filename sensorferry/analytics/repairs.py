@@ -85,7 +85,7 @@ def merge_near_duplicates(
         {"last_jptime": F.col("jptime"), "merged_rows": F.lit(1)}
     )
     chains = collapse_sliced_runs(
-        in_slices(single_readings, "jptime", slice_width),
+        in_slices(single_readings, ["number"], "jptime", slice_width),
         ["number"],
         ["jptime"],
         lambda previous: F.col("jptime") - previous("last_jptime") < F.lit(closer_than),

@@ -21,9 +21,9 @@ from sensorferry.operators.ordered import (
     SLICE,
     SLICE_WIDTH,
     collapse_sliced_runs,
-    in_overlapping_slices,
     in_slices,
     over_neighbours,
+    slice_of,
 )
 from sensorferry.schema import KEY, TIME
 
@@ -90,7 +90,7 @@ def sensor_outages(readings: DataFrame, max_silence: timedelta = MAX_SILENCE) ->
     No such silence fits inside a slice of that width, so only each slice's first and last time
     are shuffled. The calendar then limits a room's rows, however many devices it has.
     """
-    slices = in_slices(readings, "jptime", max_silence).groupBy("number", SLICE)
+    slices = readings.groupBy("number", slice_of("jptime", max_silence).alias(SLICE))
     spans = slices.agg(F.min("jptime").alias("gap_end"), F.max("jptime").alias("last"))
     in_order = Window.partitionBy("number").orderBy(SLICE)
     gaps = spans.select("number", F.lag("last").over(in_order).alias("gap_start"), "gap_end")
@@ -105,18 +105,22 @@ def resample_readings(
     slice_width: timedelta = SLICE_WIDTH,
 ) -> DataFrame:
     """Each room's CO2 at every ``step``, interpolated across silences up to ``max_silence``."""
-    sliced = in_overlapping_slices(ppm_series(readings), "jptime", max_silence, width=slice_width)
-    in_order = Window.partitionBy("number", SLICE).orderBy("end")
-    segments = sliced.withColumn("end", to_micros("jptime")).withColumns(
-        {"start": F.lag("end").over(in_order), "start_ppm": F.lag("ppm").over(in_order)}
-    )
+
+    def with_previous(series: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return series.withColumns(
+            {"start": F.lag("end").over(in_order), "start_ppm": F.lag("ppm").over(in_order)}
+        )
+
+    timed = ppm_series(readings).withColumn("end", to_micros("jptime"))
+    sliced = in_slices(timed, ["number"], "jptime", slice_width)
+    segments = over_neighbours(sliced, ["number"], ["end"], 1, with_previous)
 
     # A reading accounts for the marks after the reading before it, up to its own time.
     start, end, spacing = F.col("start"), F.col("end"), F.lit(step // MICROSECOND)
     earliest = F.when(end - start <= max_silence // MICROSECOND, start + 1).otherwise(end)
     first_mark = earliest + F.pmod(-earliest, spacing)
     marks = F.when(first_mark <= end, F.sequence(first_mark, end, spacing))
-    grid = segments.where("own").withColumn("mark", F.explode(marks))
+    grid = segments.withColumn("mark", F.explode(marks))
 
     mark, ppm, start_ppm = F.col("mark"), F.col("ppm"), F.col("start_ppm")
     between = start_ppm + (ppm - start_ppm) * ((mark - start) / (end - start))
@@ -146,7 +150,7 @@ def high_co2_episodes(
     )
     high = F.col("peak_ppm") > threshold
     runs = collapse_sliced_runs(
-        in_slices(single_readings, "first_jptime", slice_width),
+        in_slices(single_readings, ["number"], "first_jptime", slice_width),
         ["number"],
         ["first_jptime"],
         lambda previous: (
@@ -168,7 +172,7 @@ def high_co2_episodes(
 
 def flag_sensor_faults(readings: DataFrame, slice_width: timedelta = SLICE_WIDTH) -> DataFrame:
     """The CO2 readings that are ``stuck`` at one value, or a ``spike`` among their neighbours."""
-    sliced = in_slices(ppm_series(readings), "jptime", slice_width)
+    sliced = in_slices(ppm_series(readings), ["number"], "jptime", slice_width)
     reach = max(STUCK_READINGS - 1, NEIGHBOURS_EACH_WAY)
     examined = over_neighbours(sliced, ["number"], ["jptime"], reach, _examine)
     spike = F.coalesce(F.abs(F.col("ppm") - F.col("local_median")) > SPIKE_PPM, F.lit(False))

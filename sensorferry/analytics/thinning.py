@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sensorferry.functions.times import DAY, MICROSECOND, MINUTE, from_micros, to_micros
-from sensorferry.operators.ordered import SLICE, in_slices
+from sensorferry.operators.ordered import SLICE, slice_of
 from sensorferry.schema import LONG, record
 
 _BATCH_ROWS = 10_000
@@ -34,7 +34,7 @@ def thin_readings(
     """The keys to keep, each with the number of readings that it ``stands_for``."""
     gap = spacing // MICROSECOND
     day = ["number", SLICE]
-    sliced = in_slices(readings, "jptime", slice_width)
+    sliced = readings.withColumn(SLICE, slice_of("jptime", slice_width))
     times = sliced.select(*day, to_micros("jptime").alias("time"))
 
     shortcuts = _scan(times, day, [F.desc("time")], _shortcuts, gap, ["first", "last"])

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from sensorferry.functions.columns import column, named
 from sensorferry.functions.times import EPOCH, HOUR, SECOND, at
+from sensorferry.operators.skew import hot_keys, is_hot
 
 SLICE = "slice"
 SLICE_WIDTH = 6 * HOUR
 
+_FINE_SLICES = 64
+
 Previous = Callable[[str], Column]
 
 
@@ -31,13 +34,23 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _slice_of(time: Column | str, width: timedelta) -> Column:
-    return F.floor((column(time) - at(EPOCH)).cast("long") / (width / SECOND))
+def slice_of(time: Column | str, width: timedelta) -> Column:
+    """The number of the slice of that width into which a time falls."""
+    return F.floor(_seconds(time) / (width / SECOND))
+
 
+def _seconds(time: Column | str) -> Column:
+    return (column(time) - at(EPOCH)).cast("long")
 
-def in_slices(rows: DataFrame, time: str, width: timedelta = SLICE_WIDTH) -> DataFrame:
-    """Add the ``slice`` that each row's time falls into."""
-    return rows.withColumn(SLICE, _slice_of(time, width))
+
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], time: str, width: timedelta = SLICE_WIDTH
+) -> DataFrame:
+    """Add the ``slice`` of each row. Slices that a sample shows to be crowded are cut finer."""
+    fine = F.floor(_seconds(time) * _FINE_SLICES / (width / SECOND))
+    coarse = rows.withColumn(SLICE, fine - F.pmod(fine, F.lit(_FINE_SLICES)))
+    crowded = is_hot([*keys, SLICE], hot_keys(coarse, [*keys, SLICE]))
+    return coarse.withColumn(SLICE, F.when(crowded, fine).otherwise(F.col(SLICE)))
 
 
 def in_overlapping_slices(
@@ -51,10 +64,10 @@ def in_overlapping_slices(
 
     Rows near a cut are copied into the slices that need to see them; ``own`` is false for a copy.
     """
-    first = _slice_of(F.col(time) - F.lit(look_ahead), width)
-    last = _slice_of(F.col(time) + F.lit(look_back), width)
+    first = slice_of(F.col(time) - F.lit(look_ahead), width)
+    last = slice_of(F.col(time) + F.lit(look_back), width)
     copies = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
-    return copies.withColumn("own", F.col(SLICE) == _slice_of(time, width))
+    return copies.withColumn("own", F.col(SLICE) == slice_of(time, width))
 
 
 def over_neighbours(

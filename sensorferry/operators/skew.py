@@ -40,14 +40,15 @@ def salt_count(rows: DataFrame) -> int:
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is one of those that :func:`hot_keys` found."""
     return F.xxhash64(*keys).isin(list(hot))
 
 
 def salt(keys: Sequence[str], hot: Sequence[int], spread_by: Sequence[str], pieces: int) -> Column:
     """0 for an ordinary key; for a hot one, a piece from 1 to ``pieces`` that a retry repeats."""
     piece = F.pmod(F.hash(*spread_by), F.lit(pieces)) + 1
-    return F.when(_is_hot(keys, hot), piece).otherwise(0)
+    return F.when(is_hot(keys, hot), piece).otherwise(0)
 
 
 def salted_join(
@@ -68,7 +69,7 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     pieces = pieces or salt_count(rows)
-    every_salt = F.when(_is_hot(keys, hot), F.sequence(F.lit(1), F.lit(pieces)))
+    every_salt = F.when(is_hot(keys, hot), F.sequence(F.lit(1), F.lit(pieces)))
     copied = lookup.withColumn(SALT, F.explode(F.coalesce(every_salt, F.array(F.lit(0)))))
     salted = rows.withColumn(SALT, salt(keys, hot, spread_by, pieces))
     return salted.join(copied, [*keys, SALT], how).drop(SALT)
@@ -87,7 +88,7 @@ def with_group_aggregates(
     windowed = rows.withColumns({name: value.over(piece) for name, value in aggregates.items()})
     if not hot:
         return windowed
-    hot_groups = rows.where(_is_hot(keys, hot)).groupBy(*keys)
+    hot_groups = rows.where(is_hot(keys, hot)).groupBy(*keys)
     whole = F.broadcast(hot_groups.agg(F.struct(*named(aggregates)).alias("whole")))
     corrected = {name: F.coalesce(f"whole.{name}", name) for name in aggregates}
     return windowed.join(whole, list(keys), "left").withColumns(corrected).drop("whole")

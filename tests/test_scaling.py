@@ -1,16 +1,20 @@
 """The shapes of plans that must stay cheap, and the spreading of hot keys."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
+from sensorferry.functions.times import from_micros
 from sensorferry.operators.cleaning import clean_hits
 from sensorferry.operators.merging import merge_duplicates, upsert_fill_nulls
+from sensorferry.operators.ordered import SLICE, in_slices
 from sensorferry.operators.publishing import bulk_actions, route_constant
 from sensorferry.operators.skew import hot_keys, salted_join
 from sensorferry.plans import steps, verification
 from sensorferry.session import overridden
 from sensorferry.sources.tables import load
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows_of
 
 
 def test_cleaning_parses_each_time_once_and_merges_before_its_only_shuffle(spark, tables):
@@ -55,3 +59,12 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, how, row
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == rows_out
     assert max(sizes) < rows_out / 5
+
+
+def test_a_crowded_slice_is_cut_finer_without_losing_its_place_in_time(spark):
+    burst = spark.range(100_000).select(from_micros(F.col("id") * 200_000).alias("time"))
+    around = spark.range(-5, 5).select(from_micros(F.col("id") * 10**11).alias("time"))
+    sliced = in_slices(burst.union(around).withColumn("room", F.lit("A")), ["room"], "time")
+    slices = rows_of(sliced.groupBy(SLICE).agg(F.min("time"), F.max("time"), F.count("*")))
+    assert max(size for *_, size in slices) < 2_000
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(slices))

@@ -46,7 +46,7 @@ def thinned(keys):
         (repairs.recover_missing_rooms, "sensor_hits"),
     ],
 )
-def test_the_slice_width_changes_nothing(spark, awkward_tables, operator, source, width):
+def test_the_cuts_change_nothing(spark, awkward_tables, small_hot_keys, operator, source, width):
     result = operator(load(spark, awkward_tables, source), slice_width=width)
     assert_matches_sql(result, awkward_tables, getattr(series_sql, operator.__name__.upper()))
 
