@@ -12,7 +12,7 @@ from sensorferry.analytics.regression import is_plausible, ppm_percentile
 from sensorferry.functions.columns import has_text, named
 from sensorferry.functions.measurements import is_finite
 from sensorferry.functions.times import day_of
-from sensorferry.operators.ordered import SLICE, number_rows
+from sensorferry.operators.ordered import SLICE, running_totals
 from sensorferry.operators.skew import salted_join
 from sensorferry.storage.folders import materialize
 
@@ -29,9 +29,8 @@ UNUSUAL_SHARE_PER_POINT = 0.05
 
 
 def _night_quartiles() -> Column:
-    at_night = F.when(F.col("night") & is_plausible("ppm"), F.col("ppm"))
-    enough = F.count(at_night) >= MIN_NIGHT_READINGS
-    return F.when(enough, ppm_percentile(at_night, [0.25, 0.5, 0.75]))
+    enough = F.count("night_ppm") >= MIN_NIGHT_READINGS
+    return F.when(enough, ppm_percentile("night_ppm", [0.25, 0.5, 0.75]))
 
 
 def _normal() -> dict[str, Column]:
@@ -48,7 +47,8 @@ def _normal() -> dict[str, Column]:
 
 def _device_series(readings: DataFrame) -> DataFrame:
     usable = readings.where(has_text("ip") & is_finite("ppm"))
-    return usable.select("ip", "jptime", "ppm", F.hour("jptime").isin(NIGHT_HOURS).alias("night"))
+    night_ppm = F.when(F.hour("jptime").isin(NIGHT_HOURS) & is_plausible("ppm"), F.col("ppm"))
+    return usable.select("ip", "jptime", "ppm", night_ppm.alias("night_ppm"))
 
 
 def score_drifting_sensors(history: DataFrame, recent: DataFrame) -> DataFrame:
@@ -58,38 +58,39 @@ def score_drifting_sensors(history: DataFrame, recent: DataFrame) -> DataFrame:
     unusual readings, and is scaled down for a device with few readings. ``recent_trend`` is the
     baseline's slope in ppm per 30 days.
     """
-    past = _device_series(history)
-    fleet = past.agg(*named(_normal())).first().asDict()
-    normals = past.groupBy("ip").agg(*named(_normal()))
-
     history_end = history.agg(F.max("jptime")).scalar()
-    later = _device_series(recent.where(history_end.isNull() | (F.col("jptime") > history_end)))
-    compared = salted_join(later, normals, ["ip"], spread_by=["jptime"], how="left").withColumns(
-        {
-            "own_baseline": F.col("normal_baseline").isNotNull(),
-            **{name: F.coalesce(name, F.lit(value)) for name, value in fleet.items()},
-        }
-    )
-
-    ppm = F.col("ppm")
-    # A device that has never seen a full room is not at fault when it first does.
-    high = F.greatest("normal_high", F.lit(fleet["normal_high"]))
-    beyond_range = F.greatest(F.col("normal_low") - ppm, ppm - high)
-    unusual = ~is_plausible(ppm) | (beyond_range > RANGE_MARGIN_PPM)
-    night_ppm = F.when(F.col("night") & is_plausible(ppm), ppm)
-    devices = compared.groupBy("ip", "own_baseline", "normal_baseline", "normal_spread").agg(
-        _night_quartiles()[1].alias("recent_baseline"),
-        (F.regr_slope(night_ppm, F.unix_date(day_of("jptime"))) * 30).alias("recent_trend"),
-        F.count("*").alias("readings"),
-        (F.count_if(unusual) / F.count("*")).alias("unusual_share"),
-    )
+    later = recent.where(history_end.isNull() | (F.col("jptime") > history_end))
+    devices = _summarise(_with_normals(_device_series(later), _device_series(history)))
 
     shift = F.col("recent_baseline") - F.col("normal_baseline")
     drift = F.zeroifnull(F.abs(shift) / F.greatest("normal_spread", F.lit(NOISE_PPM)))
     evidence = F.least(F.col("readings") / MIN_READINGS, F.lit(1))
     score = evidence * (drift + F.col("unusual_share") / UNUSUAL_SHARE_PER_POINT)
     scored = devices.withColumns({"baseline_shift": shift, "score": score}).drop("normal_spread")
+
     # Baselines lie in the plausible range, which limits the score and so the number of slices.
     sliced = materialize(scored, "drift-scores").withColumn(SLICE, -F.floor(F.col("score") * 100))
-    ranked = number_rows(sliced, [], [F.desc("score"), "ip"], "place")
+    ranked = running_totals(sliced, [F.desc("score"), "ip"], {"place": F.lit(1)})
     return ranked.select("place", *scored.columns)
+
+
+def _with_normals(later: DataFrame, past: DataFrame) -> DataFrame:
+    fleet = past.agg(*named(_normal())).first().asDict()
+    own_or_fleet = {name: F.coalesce(name, F.lit(value)) for name, value in fleet.items()}
+    # A device that has never seen a full room is not at fault when it first does.
+    own_or_fleet["normal_high"] = F.greatest("normal_high", F.lit(fleet["normal_high"]))
+    normals = past.groupBy("ip").agg(*named(_normal()))
+    joined = salted_join(later, normals, ["ip"], spread_by=["jptime"], how="left")
+    return joined.withColumns({"own_baseline": F.col("normal_baseline").isNotNull()} | own_or_fleet)
+
+
+def _summarise(readings: DataFrame) -> DataFrame:
+    ppm = F.col("ppm")
+    beyond_range = F.greatest(F.col("normal_low") - ppm, ppm - F.col("normal_high"))
+    unusual = ~is_plausible(ppm) | (beyond_range > RANGE_MARGIN_PPM)
+    return readings.groupBy("ip", "own_baseline", "normal_baseline", "normal_spread").agg(
+        _night_quartiles()[1].alias("recent_baseline"),
+        (F.regr_slope("night_ppm", F.unix_date(day_of("jptime"))) * 30).alias("recent_trend"),
+        F.count("*").alias("readings"),
+        (F.count_if(unusual) / F.count("*")).alias("unusual_share"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorferry.functions.file_names import is_dump
 from sensorferry.operators.cleaning import clean_hits
-from sensorferry.operators.ordered import SLICE, carry_across_slices, earlier_rows, rows_so_far
+from sensorferry.operators.ordered import SLICE, rows_so_far, running_totals
 from sensorferry.schema import TIME_FIRST
 from sensorferry.sources.dumps import is_blank
 from sensorferry.storage.folders import materialize
@@ -91,7 +91,12 @@ def choose_dumps_to_keep(hits: DataFrame) -> DataFrame:
 
 
 def _revise_gains(holdings: DataFrame, gains: DataFrame) -> DataFrame:
-    """Each file's greatest gain that is made up of sets which it would then get to first."""
+    """Each file's gain, supposing that the gains of all other files are right.
+
+    A file gets a set's keys only if it is picked before the set's best other holder, its rival,
+    which takes a certain gain. Going through its sets from the easiest to the hardest, its gain is
+    the greatest total that is enough for all the sets in that total.
+    """
     pick_order = Window.partitionBy("set_id").orderBy(F.desc("new_keys"), "file_name")
     holder = F.struct("file_name", "new_keys")
     is_ahead = F.row_number().over(pick_order) == 1
@@ -111,20 +116,8 @@ def _revise_gains(holdings: DataFrame, gains: DataFrame) -> DataFrame:
 
 
 def _in_greedy_order(picks: DataFrame) -> DataFrame:
-    """Number and add up the picks. Sixteen slices per doubling make under 1,024 slices."""
-    carried = carry_across_slices(
-        picks.withColumn(SLICE, -F.floor(F.log2("new_keys") * 16)),
-        [],
-        {"picks": F.count("*"), "keys": F.sum("new_keys")},
-        lambda slices: {
-            "picks_before": F.sum("picks").over(earlier_rows(slices)),
-            "keys_before": F.sum("keys").over(earlier_rows(slices)),
-        },
-    )
-    so_far = rows_so_far(Window.partitionBy(SLICE).orderBy(F.desc("new_keys"), "file_name"))
-    return carried.select(
-        (F.zeroifnull("picks_before") + F.count("*").over(so_far)).alias("pick_no"),
-        "file_name",
-        "new_keys",
-        (F.zeroifnull("keys_before") + F.sum("new_keys").over(so_far)).alias("covered_keys"),
-    )
+    # Sixteen slices per doubling of the gain make fewer than 1,024 slices.
+    sliced = picks.withColumn(SLICE, -F.floor(F.log2("new_keys") * 16))
+    amounts = {"pick_no": F.lit(1), "covered_keys": F.col("new_keys")}
+    totals = running_totals(sliced, [F.desc("new_keys"), "file_name"], amounts)
+    return totals.select("pick_no", "file_name", "new_keys", "covered_keys")

@@ -24,7 +24,10 @@ def _per_reading(hits: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def merge_lineage(hits: DataFrame) -> DataFrame:
-    """For each merged reading, the hits and files that went into it and supplied its values."""
+    """For each merged reading, the hits and files that went into it and supplied its values.
+
+    Of a reading's hits only their distinct file names are gathered, however many copies it has.
+    """
     readings = _per_reading(
         hits, F.count("*").alias("hits"), F.size(F.collect_set("file_name")).alias("file_count")
     )

@@ -224,6 +224,13 @@ def stream(
     _choose(STREAMS, name)(spark, folder, output, Pace(interval)).awaitTermination()
 
 
+@command
+def list_queries(spark: SparkSession) -> None:
+    """Print the name and the purpose of every named query."""
+    for name, function in named_queries().items():
+        print(f"{name:30}{function.__doc__}")
+
+
 @command
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
     """Run a named query on a folder of tables, and write its result or show how it begins."""

@@ -12,8 +12,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensorferry.functions.columns import column, named
-from sensorferry.functions.times import EPOCH, HOUR, SECOND, at
+from sensorferry.functions.columns import named
+from sensorferry.functions.times import HOUR, MICROSECOND, to_micros
 from sensorferry.operators.skew import hot_keys, is_hot
 
 SLICE = "slice"
@@ -35,22 +35,18 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
 
 
 def slice_of(time: Column | str, width: timedelta) -> Column:
-    """The number of the slice of that width into which a time falls."""
-    return F.floor(_seconds(time) / (width / SECOND))
-
-
-def _seconds(time: Column | str) -> Column:
-    return (column(time) - at(EPOCH)).cast("long")
+    """The slice of that width into which a time falls, given by its start in microseconds."""
+    return to_micros(time) - F.pmod(to_micros(time), F.lit(width // MICROSECOND))
 
 
 def in_slices(
     rows: DataFrame, keys: Sequence[str], time: str, width: timedelta = SLICE_WIDTH
 ) -> DataFrame:
     """Add the ``slice`` of each row. Slices that a sample shows to be crowded are cut finer."""
-    fine = F.floor(_seconds(time) * _FINE_SLICES / (width / SECOND))
-    coarse = rows.withColumn(SLICE, fine - F.pmod(fine, F.lit(_FINE_SLICES)))
+    fine_width = width // _FINE_SLICES
+    coarse = rows.withColumn(SLICE, slice_of(time, fine_width * _FINE_SLICES))
     crowded = is_hot([*keys, SLICE], hot_keys(coarse, [*keys, SLICE]))
-    return coarse.withColumn(SLICE, F.when(crowded, fine).otherwise(F.col(SLICE)))
+    return coarse.withColumn(SLICE, F.coalesce(F.when(crowded, slice_of(time, fine_width)), SLICE))
 
 
 def in_overlapping_slices(
@@ -66,7 +62,7 @@ def in_overlapping_slices(
     """
     first = slice_of(F.col(time) - F.lit(look_ahead), width)
     last = slice_of(F.col(time) + F.lit(look_back), width)
-    copies = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
+    copies = rows.withColumn(SLICE, F.explode(F.sequence(first, last, F.lit(width // MICROSECOND))))
     return copies.withColumn("own", F.col(SLICE) == slice_of(time, width))
 
 
@@ -157,15 +153,17 @@ def carry_across_slices(
     return sliced.join(per_slice.select(*keys, SLICE, *columns), [*keys, SLICE])
 
 
-def number_rows(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+def running_totals(
+    sliced: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Number each key's rows from 1."""
+    """Add the sum of each of ``amounts`` over all rows up to each row, without one global sort."""
     offsets = carry_across_slices(
         sliced,
-        keys,
-        {"size": F.count("*")},
-        lambda slices: {"rows_before": F.sum("size").over(earlier_rows(slices))},
+        [],
+        {name: F.sum(amount) for name, amount in amounts.items()},
+        lambda slices: {name: F.sum(name).over(earlier_rows(slices)) for name in amounts},
+    )
+    so_far = rows_so_far(Window.partitionBy(SLICE).orderBy(*order))
+    return offsets.withColumns(
+        {name: F.zeroifnull(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
     )
-    place = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    return offsets.withColumn(name, F.zeroifnull("rows_before") + place).drop(SLICE, "rows_before")

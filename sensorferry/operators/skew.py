@@ -14,6 +14,7 @@ from sensorferry.functions.columns import named
 SALT = "salt"
 HOT_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
+MAX_PIECES = 8_192
 
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 
@@ -36,8 +37,8 @@ def hot_keys(
 
 
 def salt_count(rows: DataFrame) -> int:
-    """How many pieces to cut a hot key into, so that every shuffle partition gets a few."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many pieces to cut a hot key into, so that shuffle partitions get even shares."""
+    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
@@ -80,8 +81,8 @@ def with_group_aggregates(
 ) -> DataFrame:
     """Give each row the ``aggregates`` of its group, in one shuffle. Keys must not be null.
 
-    Ordinary groups get them from a window. Hot ones are aggregated apart and broadcast, which
-    makes at most ``MAX_HOT_KEYS`` rows, and pass through the window in pieces.
+    Ordinary groups get them from a window. Hot ones pass through the window in pieces; their
+    aggregates are computed apart and broadcast, one row for each of at most ``MAX_HOT_KEYS``.
     """
     hot = hot_keys(rows, keys)
     piece = Window.partitionBy(*keys, salt(keys, hot, spread_by, salt_count(rows)))

@@ -1,10 +1,11 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
-from sensorferry.audits.files import choose_dumps_to_keep
+from sensorferry.audits.files import choose_dumps_to_keep, dump_overlap
 from sensorferry.audits.reconciliation import room_day_digests
 from sensorferry.plans import dumps, shared_sql, verification
 from tests.helpers import assert_same_rows, hits, minutes, readings, rows_of, sql_rows
@@ -40,6 +41,13 @@ def test_the_greedy_order_holds_across_sites_and_ties(spark, seed):
     assert_same_rows(choose_dumps_to_keep(hits(spark, *rows)), greedy_cover(holdings))
 
 
+def test_a_reading_that_lies_in_many_files_pairs_each_two_of_them_once(spark):
+    names = [f"{n:03}.json" for n in range(150)]
+    rows = ({"file_name": name, "number": "a", "jptime": "2023-01-01T00:00:00"} for name in names)
+    overlap = rows_of(dump_overlap(hits(spark, *rows)), "file_a", "file_b", "shared_keys")
+    assert overlap == [(*pair, 1) for pair in combinations(names, 2)]
+
+
 def test_days_are_in_sync_exactly_when_their_contents_are_equal(spark, any_tables):
     stored, published = defaultdict(Counter), defaultdict(Counter)
     for days, source in [(stored, "stored_readings"), (published, shared_sql.TARGET_DOCUMENTS)]:

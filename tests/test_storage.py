@@ -24,6 +24,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
+    folders = []
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: folders[-1] if folders else None,
+        setCheckpointDir=folders.append,
+    )
+    paths = {scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x") for _ in range(2)}
+    (own_folder,) = folders
+    assert len(paths) == 2 and all(path.startswith(own_folder) for path in paths)
+
+
 def test_a_json_file_is_never_overwritten(spark, tmp_path):
     write_json(spark, f"{tmp_path}/new/facts", {"room": "会議室"})
     with pytest.raises(FileExistsError):
