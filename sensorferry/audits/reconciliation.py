@@ -9,6 +9,7 @@ from sensorferry.functions.columns import all_labels, first_label
 from sensorferry.functions.measurements import nan_to_null
 from sensorferry.functions.times import day_of, month_of
 from sensorferry.operators.publishing import reading_id
+from sensorferry.operators.skew import salted_join
 from sensorferry.schema import KEY, MEASUREMENTS, VALUES
 
 # Publishing overwrites index_name, so that field is not expected to arrive as stored.
@@ -58,8 +59,8 @@ def reconcile_daily_counts(expected: DataFrame, documents: DataFrame) -> DataFra
 
 def verify_published_values(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """Each field in which a document has lost, invented or altered its reading's stored value."""
-    # Both sides come straight from a shuffle, so adaptive execution splits a much repeated key.
-    pairs = _packed(documents, "sent", "seq_no").join(_packed(stored, "kept"), KEY)
+    published = _packed(documents, "sent", "seq_no")
+    pairs = salted_join(published, _packed(stored, "kept"), KEY, spread_by=["seq_no"])
 
     def finding(name: str) -> Column:
         kept, sent = F.col(f"kept.{name}"), F.col(f"sent.{name}")

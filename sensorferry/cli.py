@@ -23,7 +23,6 @@ from sensorferry.operators.publishing import route_by_year
 from sensorferry.plans.catalog import named_queries
 from sensorferry.schema import BULK_ERROR, DOCUMENT, SENSOR_HIT, TARGET_READING
 from sensorferry.session import build_session
-from sensorferry.sinks.cluster import BulkSender
 from sensorferry.sinks.delivery import Delivery
 from sensorferry.sources.cluster import first_upload, scan_cluster
 from sensorferry.sources.tables import scan_readings
@@ -175,9 +174,9 @@ def reindex_dumps(spark: SparkSession, dump: str, output: str) -> None:
 
 @command
 def send(spark: SparkSession, requests: str, target: str, output: str) -> None:
-    """Send a folder of bulk requests to a cluster."""
-    sender = BulkSender(_cluster(target, "TARGET"))
-    _require_delivered(publish.send_requests(spark, requests, sender, output), output)
+    """Send the bulk requests in any job's output to a cluster."""
+    delivery = publish.send_requests(spark, requests, _cluster(target, "TARGET"), output)
+    _require_delivered(delivery, output)
 
 
 @command

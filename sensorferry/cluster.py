@@ -28,11 +28,15 @@ def over_http(request: urllib.request.Request, timeout: float) -> tuple[int, str
 
 @dataclass(frozen=True)
 class Cluster:
-    """Where a cluster is, who calls it and how patiently. Times are in seconds."""
+    """Where a cluster is, who calls it and how patiently. Times are in seconds.
+
+    At most ``connections`` tasks talk to it at once, however many cores Spark has.
+    """
 
     url: str
     username: str | None = None
     password: str = field(default="", repr=False)
+    connections: int = 256
     timeout: float = 120.0
     retries: int = 5
     first_pause: float = 0.5

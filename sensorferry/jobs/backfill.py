@@ -17,7 +17,7 @@ from sensorferry.operators.cutover import (
 )
 from sensorferry.operators.target import in_index
 from sensorferry.settings import LIVE_FLOOR, TARGET_INDEX
-from sensorferry.storage.folders import write_table
+from sensorferry.storage.folders import materialize
 
 
 def backfill_gap(
@@ -55,7 +55,7 @@ def backfill_gap_per_room(
 
     Requests go to ``<folder>/actions``, and each room's bounds and count to ``<folder>/rooms``.
     """
-    bounds = write_table(room_bounds(migrated, in_index(target, index), floor), f"{folder}/bounds")
+    bounds = materialize(room_bounds(migrated, in_index(target, index), floor), "room-bounds")
     gap = select_room_gaps(candidates, bounds)
     gap_rows = write_readings_as_bulk(gap, f"{folder}/actions", index)
     counts = gap.groupBy("number").agg(F.count("*").alias("gap_rows"))

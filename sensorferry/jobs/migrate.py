@@ -28,7 +28,7 @@ from sensorferry.settings import (
 from sensorferry.sinks.bulk import read_bulk, write_bulk
 from sensorferry.sinks.cluster import BulkSender
 from sensorferry.sinks.delivery import Delivery, deliver
-from sensorferry.sources.cluster import DOCUMENTS_PER_TASK, scan_cluster
+from sensorferry.sources.cluster import DOCUMENTS_PER_SLICE, scan_cluster
 from sensorferry.sources.dumps import exported_documents, exported_hits
 from sensorferry.sources.tables import scan_readings
 from sensorferry.storage.folders import write_table
@@ -100,20 +100,20 @@ def transfer_between_clusters(
     pattern: str,
     folder: str,
     since: datetime | None = None,
-    documents_per_task: int = DOCUMENTS_PER_TASK,
+    documents_per_slice: int = DOCUMENTS_PER_SLICE,
 ) -> Delivery:
     """Copy the matching indices from one running cluster to another, with no dump in between.
 
     Documents keep their index and id, so a retried task or a second run doubles nothing.
     """
-    documents = scan_cluster(spark, source, pattern, since, documents_per_task=documents_per_task)
+    documents = scan_cluster(spark, source, pattern, since, documents_per_slice=documents_per_slice)
     actions = documents.select(
         F.lit("create").alias("op_type"),
         F.col("hit_index").alias("target_index"),
         F.col("hit_id").alias("doc_id"),
         on_one_line("body").alias("body"),
     )
-    return deliver(actions, BulkSender(target), folder)
+    return deliver(actions.coalesce(target.connections), BulkSender(target), folder)
 
 
 def _begin(spark: SparkSession, folder: str, **settings: object) -> Journal:

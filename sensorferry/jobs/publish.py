@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorferry.cluster import Cluster
 from sensorferry.jobs.reports import report
 from sensorferry.operators.publishing import bulk_actions, route_constant
 from sensorferry.operators.target import (
@@ -18,6 +19,7 @@ from sensorferry.operators.target import (
 )
 from sensorferry.settings import TARGET_INDEX
 from sensorferry.sinks.bulk import read_bulk, write_bulk
+from sensorferry.sinks.cluster import BulkSender
 from sensorferry.sinks.delivery import Delivery, Sender, deliver
 from sensorferry.sources.tables import scan_readings
 from sensorferry.storage.folders import write_table
@@ -51,9 +53,10 @@ def deliver_readings(
     return deliver(bulk_actions(route_constant(readings, index)), sender, folder)
 
 
-def send_requests(spark: SparkSession, requests: str, sender: Sender, folder: str) -> Delivery:
-    """Hand the requests that any job has written to ``sender``, and record the results."""
-    return deliver(read_bulk(spark, requests), sender, folder)
+def send_requests(spark: SparkSession, requests: str, cluster: Cluster, folder: str) -> Delivery:
+    """Send the requests in any job's output to a cluster, and record the results in ``folder``."""
+    actions = read_bulk(spark, requests).coalesce(cluster.connections)
+    return deliver(actions, BulkSender(cluster), folder)
 
 
 def resume_publish(

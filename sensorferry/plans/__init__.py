@@ -4,5 +4,5 @@
 with the default settings and returns the result. What a job writes goes to a new folder under
 ``spark.checkpoint.dir``; call the job itself to choose the place.
 
-Each module has a ``_sql`` twin that states the same results in DuckDB SQL, for the tests.
+Where SQL can state a result, the module's ``_sql`` twin does so in DuckDB SQL, for the tests.
 """

@@ -1,4 +1,4 @@
-"""Reading the indices of a running cluster, with one sliced scroll per task."""
+"""Reading the indices of a running cluster, in sliced scrolls that tasks share out."""
 
 import json
 import math
@@ -19,7 +19,7 @@ from sensorferry.functions.times import instant
 from sensorferry.schema import DOCUMENT
 from sensorferry.settings import CURSOR_LIFETIME, PAGE_SIZE
 
-DOCUMENTS_PER_TASK = 1_000_000
+DOCUMENTS_PER_SLICE = 1_000_000
 
 # Clusters refuse to cut one scroll into more slices than this, unless they are set up to.
 MAX_SLICES = 1_024
@@ -33,7 +33,7 @@ def scan_cluster(
     pattern: str,
     since: datetime | None = None,
     page_size: int = PAGE_SIZE,
-    documents_per_task: int = DOCUMENTS_PER_TASK,
+    documents_per_slice: int = DOCUMENTS_PER_SLICE,
 ) -> DataFrame:
     """``hit_id``, ``hit_index`` and the ``body``, as stored, of the indices that match ``pattern``.
 
@@ -43,7 +43,7 @@ def scan_cluster(
     listing = json.loads(cluster.call("GET", "/_cat/indices?format=json&h=index,docs.count"))
     sizes = {entry["index"]: int(entry["docs.count"] or 0) for entry in listing}
     cuts = [
-        (index, min(max(math.ceil(size / documents_per_task), 1), MAX_SLICES))
+        (index, min(max(math.ceil(size / documents_per_slice), 1), MAX_SLICES))
         for index, size in sizes.items()
         if re.search(pattern, index)
     ]
@@ -52,12 +52,13 @@ def scan_cluster(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for task in batch.to_pylist():
-                yield from _scroll(cluster, search, **task)
+            for scroll in batch.to_pylist():
+                yield from _scroll(cluster, search, **scroll)
 
     indices = spark.createDataFrame(cuts, "index string, slices int").coalesce(1)
-    tasks = indices.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return tasks.repartition(sum(slices for _, slices in cuts) or 1).mapInArrow(read, DOCUMENT)
+    scrolls = indices.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    readers = min(sum(slices for _, slices in cuts) or 1, cluster.connections)
+    return scrolls.repartition(readers).mapInArrow(read, DOCUMENT)
 
 
 def first_upload(spark: SparkSession, cluster: Cluster, index: str, floor: datetime) -> DataFrame:

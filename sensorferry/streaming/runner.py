@@ -30,7 +30,7 @@ class Pace:
     """How a stream is run.
 
     Without an ``interval``, such as ``"5 minutes"``, it works off the files that are there and
-    stops. ``partitions`` defaults to one per core and is fixed by a stateful job's first run.
+    stops. A stateful job keeps the number of ``partitions`` of its first run.
     """
 
     interval: str | None = None
@@ -55,10 +55,17 @@ def watch_dumps(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     return chosen_lines(_reader(spark, TEXT_FILE, pace).text(folder), folder)
 
 
+def _default_partitions(spark: SparkSession) -> int:
+    """One per core, unless cores come and go; then as many as the session shuffles into."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.sparkContext.defaultParallelism
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint in ``output``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    partitions = pace.partitions or spark.sparkContext.defaultParallelism
+    partitions = pace.partitions or _default_partitions(spark)
     # A query copies the session's settings when it starts, so the caller's can be put back.
     with overridden(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")

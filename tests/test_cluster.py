@@ -4,8 +4,12 @@ The addresses and the login are made up for the tests.
 """
 
 import json
+from dataclasses import replace
 from datetime import datetime
+from io import BytesIO
+from urllib.error import HTTPError
 from urllib.parse import unquote
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.errors import PythonException
@@ -57,6 +61,19 @@ def source_with(sizes, page_size=2, stride=2, failed_shards=0):
     return Cluster("http://a.invalid", transport=transport)
 
 
+def test_an_http_refusal_is_an_answer_like_any_other(monkeypatch):
+    def urlopen(request, timeout):
+        if request.selector == "/locked":
+            raise HTTPError(request.full_url, 403, "Forbidden", {}, BytesIO(b"not you"))
+        return addinfourl(BytesIO(f"日 {timeout}".encode()), {}, request.full_url, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    cluster = Cluster("http://a.invalid", timeout=7)
+    assert cluster.call("GET", "/open") == "日 7"
+    with pytest.raises(ClusterError, match="403 not you"):
+        cluster.call("GET", "/locked")
+
+
 def test_calls_carry_the_login_and_outlast_passing_trouble():
     cluster, requests = scripted(
         TimeoutError(), (503, "busy"), (200, "fine"), username="ann", password="made-up"
@@ -87,8 +104,10 @@ def test_only_the_actions_that_met_overload_are_posted_again():
 
 def test_every_page_of_every_slice_is_read_verbatim(spark):
     source = source_with({"a+leaf/日": 11, "leaf_empty": 0, "solar": 3})
-    documents = scan_cluster(spark, source, "leaf", documents_per_task=4)
+    documents = scan_cluster(spark, source, "leaf", documents_per_slice=4)
     assert rows_of(documents) == sorted((str(n), "a+leaf/日", BODY) for n in range(11))
+    limited = scan_cluster(spark, replace(source, connections=2), "leaf", documents_per_slice=4)
+    assert limited.rdd.getNumPartitions() == 2 and rows_of(limited) == rows_of(documents)
     assert scan_cluster(spark, source, "nothing").count() == 0
 
 

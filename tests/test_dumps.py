@@ -34,6 +34,14 @@ def test_allow_and_deny_lists(spark, tmp_path):
     assert scan_documents(spark, folder, allow=[]).count() == 0
 
 
+def test_files_that_are_not_chosen_are_not_opened(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.json": LINE, "denied.json": LINE, "notes.txt": "x"})
+    chosen = scan_documents(spark, folder, deny=["denied.json"])
+    for name in ("denied.json", "notes.txt"):
+        (tmp_path / name).unlink()
+    assert chosen.count() == 1
+
+
 def test_files_that_spark_hides_are_named_in_a_warning(spark, tmp_path, caplog):
     scan_lines(spark, write_files(tmp_path, {".monitor.json": LINE, "a.json": LINE}))
     assert ".monitor.json" in caplog.text

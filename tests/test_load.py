@@ -7,9 +7,11 @@ import pytest
 
 from sensorferry.errors import BadInputError
 from sensorferry.jobs import load
+from sensorferry.plans import shared_sql as sql
 from sensorferry.schema import MEMBERS
+from sensorferry.session import overridden
 from sensorferry.storage.keyed_table import KeyedTable
-from tests.helpers import filled_rows, hits, rows_of, write_files
+from tests.helpers import assert_matches_sql, filled_rows, hits, rows_of, sql_rows, write_files
 
 DIRTY = [
     {
@@ -158,3 +160,13 @@ def test_a_load_by_file_survives_a_crash_and_skips_finished_files(spark, tmp_pat
     assert rows_of(table.read(), "ppm", "rh", "ms") == [(1, 2, "3")]
     assert rows_of(load.finished_files(table)) == [("a.json", 2), ("b.json", 2), ("c.json", 1)]
     assert rows_of(load.rejects(table), "line_no") == [(4,), (5,)]
+
+
+@pytest.mark.parametrize("split_bytes", ["20k", "128m"])
+def test_plain_files_load_the_same_however_they_are_split(spark, tables, tmp_path, split_bytes):
+    files = """SELECT file_name, string_agg(line, chr(10) ORDER BY line_no)
+        FROM dump_lines GROUP BY file_name"""
+    folder = write_files(tmp_path / "dump", dict(sql_rows(tables, files)))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        table = load.load_dump_folder(spark, folder, f"{tmp_path}/table")
+    assert_matches_sql(table.read(), tables, sql.merged(sql.cleaned(sql.LINE_HITS)))
