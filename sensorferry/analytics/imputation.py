@@ -14,7 +14,7 @@ from sensorferry.analytics.regression import LinearModel, daily_waves, is_plausi
 from sensorferry.analytics.series import SPIKE_PPM
 from sensorferry.functions.measurements import finite
 from sensorferry.functions.times import HOUR, MICROSECOND, to_micros
-from sensorferry.operators.ordered import SLICE, SLICE_WIDTH, in_overlapping_slices
+from sensorferry.operators.ordered import SLICE_WIDTH, in_slices, with_nearest
 from sensorferry.schema import KEY
 from sensorferry.storage.folders import materialize
 
@@ -75,32 +75,31 @@ def _estimates(split: DataFrame, estimate: Column) -> DataFrame:
 
 
 def _with_bridges(split: DataFrame, slice_width: timedelta) -> DataFrame:
-    timed = split.withColumns(
-        {"time": to_micros("jptime"), "value": F.when(is_plausible("known"), F.col("known"))}
-    )
-    timed = timed.withColumn("value_time", F.when(F.col("value").isNotNull(), F.col("time")))
-    sliced = in_overlapping_slices(timed, "jptime", MAX_DISTANCE, MAX_DISTANCE, slice_width)
-    in_room = sliced.withColumn("room_bridge", _bridge(f"number, {SLICE}"))
-    on_device = in_room.withColumn("device_bridge", _bridge(f"number, {SLICE}, ip"))
-    return on_device.where("own").select(
-        *split.columns,
-        "room_bridge",
-        F.when(F.col("ip").isNotNull(), F.col("device_bridge")).alias("device_bridge"),
+    timed = split.withColumn("time", to_micros("jptime"))
+    points = timed.withColumns(
+        {
+            "point": F.when(is_plausible("known"), F.struct("time", "known")),
+            "device": F.coalesce("ip", F.lit("")),
+        }
     )
+    rows = in_slices(points, ["number"], "jptime", slice_width)
+    for name, series in [("room_bridge", ["number"]), ("device_bridge", ["number", "device"])]:
+        rows = with_nearest(rows, series, "time", "point")
+        rows = rows.withColumn(name, _bridge()).drop("before", "after")
+    if_device_known = F.when(F.col("device") != "", F.col("device_bridge"))
+    return rows.select(*split.columns, "room_bridge", if_device_known.alias("device_bridge"))
 
 
-def _bridge(series: str) -> Column:
+def _bridge() -> Column:
     """The value on the line between the row's known neighbours, or the only one in reach.
 
     If they are a spike apart, one of them is that spike, and the lower one is taken.
     """
 
-    def neighbour(direction: str) -> tuple[Column, Column]:
-        nearest = f"{direction}({{}}) ignore nulls over (partition by {series} order by time)"
-        distance = F.abs(F.expr(nearest.format("value_time")) - F.col("time"))
-        in_reach = distance <= MAX_DISTANCE // MICROSECOND
-        return F.when(in_reach, F.expr(nearest.format("value"))), distance
+    def neighbour(side: str) -> tuple[Column, Column]:
+        distance = F.abs(F.col(f"{side}.time") - F.col("time"))
+        return F.when(distance <= MAX_DISTANCE // MICROSECOND, F.col(f"{side}.known")), distance
 
-    (before, since), (after, until) = neighbour("lag"), neighbour("lead")
+    (before, since), (after, until) = neighbour("before"), neighbour("after")
     on_line = F.try_divide(before * until + after * since, since + until)
     return F.when(F.abs(before - after) <= SPIKE_PPM, on_line).otherwise(F.least(before, after))

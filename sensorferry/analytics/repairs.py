@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from sensorferry.functions.columns import has_text
 from sensorferry.functions.measurements import nan_to_null
-from sensorferry.functions.times import HOUR, SECOND, jst_to_utc
+from sensorferry.functions.times import HOUR, SECOND, jst_to_utc, to_micros
 from sensorferry.operators.cleaning import normalize_room, parse_times
 from sensorferry.operators.merging import first_values
 from sensorferry.operators.ordered import (
     SLICE,
     SLICE_WIDTH,
+    carry_across_slices,
     collapse_sliced_runs,
-    in_overlapping_slices,
+    earlier_rows,
     in_slices,
-    rows_so_far,
 )
 from sensorferry.operators.skew import salted_join
 from sensorferry.schema import ARRIVAL, FIELDS, KEY
+from sensorferry.storage.folders import materialize
 
 
 def _times_agree() -> Column:
@@ -53,18 +54,13 @@ def recover_missing_rooms(
 ) -> DataFrame:
     """For each hit that lacks only a room, the last one its device named within ``max_age``."""
     timed = parse_times(normalize_room(hits)).dropna(subset="event_time")
-    timed = timed.select(*ARRIVAL, "ip", "number", F.col("event_time").alias("jptime"))
     roomless = F.col("number").isNull()
+    place_if_needed = (F.when(roomless, F.col(name)).alias(name) for name in ARRIVAL)
+    timed = timed.select(*place_if_needed, "ip", "number", F.col("event_time").alias("jptime"))
+    timed = materialize(timed, "timed-hits")
 
-    usable = timed.where(has_text("ip") & (roomless | has_text("number")))
-    sightings = usable.select("ip", "jptime", "number").distinct()
-    # Among equal times the least room sorts last, just before the hit that is looking for one.
-    in_order = Window.partitionBy("ip", SLICE).orderBy("jptime", F.desc_nulls_last("number"))
-    donor = F.last(F.when(~roomless, F.struct(*KEY)), ignorenulls=True).over(rows_so_far(in_order))
-    sliced = in_overlapping_slices(sightings, "jptime", max_age, width=slice_width)
-    fresh = F.col("jptime") - F.col("donor.jptime") <= F.lit(max_age)
-    donors = sliced.withColumn("donor", donor).where(F.col("own") & roomless & fresh)
-
+    donors = _latest_donors(timed.where(has_text("ip")), slice_width)
+    donors = donors.where(roomless & (F.col("jptime") - F.col("donor.jptime") <= F.lit(max_age)))
     moment = ["ip", "jptime"]
     recovered = salted_join(
         timed.where(roomless), donors.select(*moment, "donor"), moment, ARRIVAL, how="left"
@@ -77,6 +73,21 @@ def recover_missing_rooms(
     )
 
 
+def _latest_donors(hits: DataFrame, slice_width: timedelta) -> DataFrame:
+    """Each distinct device, time and room, with the device's latest named room up to that time."""
+    sightings = in_slices(hits.select("ip", *KEY), ["ip"], "jptime", slice_width).distinct()
+    # The least offer is the latest, and among equally late ones it has the least room.
+    offer = F.when(has_text("number"), F.struct((-to_micros("jptime")).alias("age"), *KEY))
+    carried = carry_across_slices(
+        sightings,
+        ["ip"],
+        {"best": F.min(offer)},
+        lambda slices: {"earlier_best": F.min("best").over(earlier_rows(slices))},
+    )
+    up_to_this_time = Window.partitionBy("ip", SLICE).orderBy("jptime")
+    return carried.withColumn("donor", F.least("earlier_best", F.min(offer).over(up_to_this_time)))
+
+
 def merge_near_duplicates(
     readings: DataFrame, closer_than: timedelta = SECOND, slice_width: timedelta = SLICE_WIDTH
 ) -> DataFrame:

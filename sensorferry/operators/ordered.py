@@ -49,23 +49,6 @@ def in_slices(
     return coarse.withColumn(SLICE, F.coalesce(F.when(crowded, slice_of(time, fine_width)), SLICE))
 
 
-def in_overlapping_slices(
-    rows: DataFrame,
-    time: str,
-    look_back: timedelta,
-    look_ahead: timedelta = timedelta(0),
-    width: timedelta = SLICE_WIDTH,
-) -> DataFrame:
-    """Slice the rows for work that looks a limited time back and ahead.
-
-    Rows near a cut are copied into the slices that need to see them; ``own`` is false for a copy.
-    """
-    first = slice_of(F.col(time) - F.lit(look_ahead), width)
-    last = slice_of(F.col(time) + F.lit(look_back), width)
-    copies = rows.withColumn(SLICE, F.explode(F.sequence(first, last, F.lit(width // MICROSECOND))))
-    return copies.withColumn("own", F.col(SLICE) == slice_of(time, width))
-
-
 def over_neighbours(
     sliced: DataFrame,
     keys: Sequence[str],
@@ -153,6 +136,31 @@ def carry_across_slices(
     return sliced.join(per_slice.select(*keys, SLICE, *columns), [*keys, SLICE])
 
 
+def with_nearest(sliced: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Add a key's nearest non-null ``value`` on each side of a row, as ``before`` and ``after``."""
+
+    def nearest(direction: str, name: str, window: WindowSpec) -> Column:
+        return F.expr(f"{direction}({name}) ignore nulls").over(window)
+
+    place = F.when(F.col(value).isNotNull(), F.col(order))
+    carried = carry_across_slices(
+        sliced,
+        keys,
+        {"opening": F.min_by(value, place), "closing": F.max_by(value, place)},
+        lambda slices: {
+            "before": nearest("lag", "closing", slices),
+            "after": nearest("lead", "opening", slices),
+        },
+    )
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
+    return carried.withColumns(
+        {
+            "before": F.coalesce(nearest("lag", value, in_slice), "before"),
+            "after": F.coalesce(nearest("lead", value, in_slice), "after"),
+        }
+    )
+
+
 def running_totals(
     sliced: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:

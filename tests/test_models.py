@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from sensorferry.analytics.drift import score_drifting_sensors
 from sensorferry.analytics.forecasting import forecast_levels
+from sensorferry.analytics.imputation import hold_out, impute_ppm
 from sensorferry.analytics.regression import LinearModel
 from sensorferry.analytics.rooms import cluster_room_profiles
-from sensorferry.functions.times import at
+from sensorferry.functions.times import DAY, at
 from sensorferry.jobs.models import forecast_hourly_co2, impute_missing_ppm
 from sensorferry.plans import models
 from sensorferry.schema import KEY
@@ -48,6 +49,14 @@ def test_imputation_beats_the_median_without_seeing_held_out_values(spark, table
     assert rows_of(again, *KEY, "estimate") == rows_of(estimates, *KEY, "estimate")
 
 
+def test_estimates_do_not_depend_on_where_slices_are_cut(spark, awkward_tables, small_hot_keys):
+    split = hold_out(load(spark, awkward_tables, "stored_readings"))
+    narrow, wide = (
+        rows_of(impute_ppm(split, 500.0, width)[0]) for width in (timedelta(minutes=7), 400 * DAY)
+    )
+    assert narrow == wide
+
+
 @pytest.mark.parametrize("training, rows", [([], 0), ([0.0], 2), ([500.0], 2), ([500.0, 600.0], 2)])
 def test_imputation_with_hardly_any_training_rows(spark, tmp_path, training, rows):
     known = ({"jptime": minutes(n + 1), "ppm": ppm} for n, ppm in enumerate(training))
