@@ -1,5 +1,6 @@
 """Each room's series: its state, summaries, holes, a regular grid, episodes and sensor faults."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -172,7 +173,8 @@ def high_co2_episodes(
 
 def flag_sensor_faults(readings: DataFrame, slice_width: timedelta = SLICE_WIDTH) -> DataFrame:
     """The CO2 readings that are ``stuck`` at one value, or a ``spike`` among their neighbours."""
-    sliced = in_slices(ppm_series(readings), ["number"], "jptime", slice_width)
+    timed = ppm_series(readings).withColumn("time", to_micros("jptime"))
+    sliced = in_slices(timed, ["number"], "jptime", slice_width)
     reach = max(STUCK_READINGS - 1, NEIGHBOURS_EACH_WAY)
     examined = over_neighbours(sliced, ["number"], ["jptime"], reach, _examine)
     spike = F.coalesce(F.abs(F.col("ppm") - F.col("local_median")) > SPIKE_PPM, F.lit(False))
@@ -182,8 +184,10 @@ def flag_sensor_faults(readings: DataFrame, slice_width: timedelta = SLICE_WIDTH
 
 def _examine(series: DataFrame, in_order: WindowSpec) -> DataFrame:
     def neighbour(offset: int) -> Column:
-        distance = F.abs(F.lag("jptime", offset).over(in_order) - F.col("jptime"))
-        return F.when(distance <= F.lit(NEIGHBOUR_DISTANCE), F.lag("ppm", offset).over(in_order))
+        """The value that many rows back, or NaN if that row is missing or too far away."""
+        distance = F.abs(F.lag("time", offset).over(in_order) - F.col("time"))
+        in_reach = distance <= NEIGHBOUR_DISTANCE // MICROSECOND
+        return F.when(in_reach, F.lag("ppm", offset).over(in_order)).otherwise(math.nan)
 
     offsets = [n for n in range(-NEIGHBOURS_EACH_WAY, NEIGHBOURS_EACH_WAY + 1) if n != 0]
     run = in_order.rowsBetween(1 - STUCK_READINGS, 0)
@@ -191,7 +195,7 @@ def _examine(series: DataFrame, in_order: WindowSpec) -> DataFrame:
     looked = series.withColumns(
         {
             "ends_run": level & (F.count("*").over(run) == STUCK_READINGS),
-            "nearby": F.sort_array(F.array_compact(F.array(*map(neighbour, offsets)))),
+            "nearby": F.sort_array(F.array_remove(F.array(*map(neighbour, offsets)), math.nan)),
         }
     )
     count = F.size("nearby")

@@ -81,22 +81,32 @@ def _contested_values(hits: DataFrame) -> DataFrame:
         return F.when(differs | (F.col(SALT) != 0), value.cast("string")).alias(name)
 
     contested = cleaned.select(*KEY, *ARRIVAL, *map(if_contested, VALUES))
-    values = contested.dropna("all", subset=VALUES).unpivot(KEY + ARRIVAL, VALUES, "field", "value")
-    return values.dropna(subset="value")
+    contested = contested.dropna("all", subset=VALUES)
+    return contested.unpivot(KEY + ARRIVAL, VALUES, "field_name", "value").dropna(subset="value")
 
 
 def merge_conflicts(hits: DataFrame) -> DataFrame:
     """Each field on which the hits of a reading disagree, with the hit that wins the merge."""
-    field = [*KEY, F.col("field").alias("field_name")]
-    values = _contested_values(hits).groupBy(*field, "value")
-    claims = values.agg(F.count("*").alias("hits"), F.min(F.struct(*ARRIVAL)).alias("first"))
-    fields = claims.groupBy(*KEY, "field_name").agg(
+    field = [*TIME_FIRST, "field_name"]
+    # Within a file the first hit is a plain minimum, so copies are combined without being sorted.
+    per_file = _contested_values(hits).groupBy(*field, "value", "file_name")
+    per_file = per_file.agg(F.count("*").alias("hits"), F.min("line_no").alias("line_no"))
+    claims = per_file.groupBy(*field, "value").agg(
+        F.sum("hits").alias("hits"), F.min(F.struct(*ARRIVAL)).alias("first")
+    )
+    fields = claims.groupBy(*field).agg(
         F.count("*").alias("distinct_values"),
-        F.min("first")["file_name"].alias("winner_file"),
-        F.min("first")["line_no"].alias("winner_line"),
+        F.min("first").alias("winner"),
         (F.sum("hits") - F.min_by("hits", "first")).alias("overruled"),
     )
-    return fields.where(F.col("distinct_values") > 1)
+    return fields.where(F.col("distinct_values") > 1).select(
+        *KEY,
+        "field_name",
+        "distinct_values",
+        F.col("winner.file_name").alias("winner_file"),
+        F.col("winner.line_no").alias("winner_line"),
+        "overruled",
+    )
 
 
 def rank_unparsed_measurements(hits: DataFrame, top: int = 10) -> DataFrame:
