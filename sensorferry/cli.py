@@ -312,5 +312,6 @@ def _target_table(spark: SparkSession, location: str) -> DataFrame:
 
 def _require_delivered(delivery: Delivery, output: str) -> None:
     refused = delivery.dead_letters.count()
+    log.info("%d documents were delivered", delivery.results.count() - refused)
     if refused:
         raise MigrationError(f"{refused} documents were refused; they are in {output}/dead_letters")

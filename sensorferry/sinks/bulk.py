@@ -45,7 +45,7 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     Where the job makes commits, as migrations and streams do, only committed requests count.
     """
     journal = Journal(spark, folder)
-    folders = journal.outputs("actions") if journal.latest() else [folder]
+    folders = journal.outputs("actions") if journal.was_started() else [folder]
     reader = spark.read.schema(TEXT_FILE).options(**SCAN_OPTIONS)
     requests = reader.text(folders, lineSep="\n\n", pathGlobFilter="*.txt")
     return requests.select(F.array_remove(F.split("value", "\n"), "").alias("lines"))

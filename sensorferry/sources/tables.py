@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorferry import schema
+from sensorferry.errors import MigrationError
 from sensorferry.storage.keyed_table import KeyedTable
 
 # What a folder of migration tables holds, each as <name>.parquet.
@@ -38,4 +39,8 @@ def load_all(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
 def scan_readings(spark: SparkSession, location: str) -> DataFrame:
     """The clean readings at a location, which holds a keyed table or plain Parquet."""
     table = KeyedTable(spark, location)
-    return table.read() if table.exists() else spark.read.schema(schema.READING).parquet(location)
+    if table.exists():
+        return table.read()
+    if table.journal.was_started():
+        raise MigrationError(f"no load into {location} has finished")
+    return spark.read.schema(schema.READING).parquet(location)

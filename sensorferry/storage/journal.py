@@ -18,6 +18,10 @@ from sensorferry.storage.folders import count_names, list_names, read_json, writ
 
 log = logging.getLogger(__name__)
 
+# A commit's folder and its marker are both called <number>-<attempt>-<label>.
+_ANY_NUMBER = "[0-9]" * 8
+_ANY_ATTEMPT = "[0-9a-f]" * 8
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -64,6 +68,11 @@ class Journal:
             raise ConcurrentCommitError(f"the commits of {self.location} are not one sequence")
         return self._load(names[0])
 
+    def was_started(self) -> bool:
+        """Whether any commit has been made or tried at this location."""
+        tried = count_names(self.spark, self.location, f"{_ANY_NUMBER}-{_ANY_ATTEMPT}-*")
+        return tried > 0 or self._count() > 0
+
     def outputs(self, output: str) -> list[str]:
         """The folder named ``output`` of every commit that wrote one."""
         commits = (f"{self.location}/{name}" for name in self._names())
@@ -74,10 +83,11 @@ class Journal:
         return self.spark.read.schema(schema).parquet(*self.outputs(output))
 
     def _count(self) -> int:
-        return count_names(self.spark, f"{self.location}/_commits", "[0-9]*")
+        return count_names(self.spark, f"{self.location}/_commits", f"{_ANY_NUMBER}-*")
 
-    def _names(self, label: str = "*", number: str = "[0-9]???????") -> list[str]:
-        return list_names(self.spark, f"{self.location}/_commits", f"{number}-????????-{label}")
+    def _names(self, label: str = "*", number: str = _ANY_NUMBER) -> list[str]:
+        pattern = f"{number}-{_ANY_ATTEMPT}-{label}"
+        return list_names(self.spark, f"{self.location}/_commits", pattern)
 
     def _marker(self, name: str) -> str:
         return f"{self.location}/_commits/{name}"

@@ -5,6 +5,8 @@ import pytest
 
 from sensorferry.errors import ConcurrentCommitError, MigrationError
 from sensorferry.jobs.load import upsert_table
+from sensorferry.jobs.publish import write_readings_as_bulk
+from sensorferry.sinks.bulk import read_bulk
 from sensorferry.sources.tables import scan_readings
 from sensorferry.storage.folders import read_json, scratch_folder, write_json
 from sensorferry.storage.journal import Journal
@@ -58,6 +60,18 @@ def test_the_output_of_a_failed_commit_stays_unseen(spark, tmp_path):
     assert rows_of(journal.read("numbers", "id long")) == [(0,), (1,)]
 
 
+def test_what_a_first_commit_left_unfinished_is_not_read_as_plain_files(spark, tmp_path):
+    def write_then_fail(folder):
+        write_readings_as_bulk(readings(spark, {}), f"{folder}/actions")
+        raise OSError
+
+    with pytest.raises(OSError):
+        Journal(spark, str(tmp_path)).commit("first", write_then_fail)
+    assert read_bulk(spark, str(tmp_path)).count() == 0
+    with pytest.raises(MigrationError, match="no load"):
+        scan_readings(spark, str(tmp_path))
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     with pytest.raises(ConcurrentCommitError):
