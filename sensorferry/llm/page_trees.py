@@ -1,6 +1,6 @@
 """A page's tree of block elements, and the alignment of two such trees.
 
-A page is reduced to its *shape*, in which a run of like siblings is one node, and its *blocks* of
+A page is reduced to its *shape*, in which siblings that are alike are one node, and its *blocks* of
 text, each with the path of its node in the shape, such as ``0/2/``.
 """
 
@@ -42,6 +42,8 @@ _ENDED_BY = {
 }
 # As in browsers, deeper elements become siblings. Their text is kept.
 _MAX_DEPTH = 100
+# Containers without a name differ by their place alone. Beyond so many they are a list, not a layout.
+_LAYOUT_PLACES = 16
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -57,7 +59,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 
 
 class Shape(NamedTuple):
-    """An element: its tag, the words of its class, id and role, and its distinct runs of children."""
+    """An element: its tag, the words of its class, id and role, and its distinct children."""
 
     tag: str
     name: str
@@ -158,20 +160,22 @@ def _in_article(shape: Shape, path: str) -> bool:
 
 
 def _outline(element: _Element, spare_wrappers: bool) -> tuple[Shape, list[Block]]:
-    runs, blocks = [], []
+    children, places, blocks = [], {}, []
     for child in element.children:
         if isinstance(child, Block):
             blocks.append(child)
             continue
         shape, inner = _outline(child, spare_wrappers)
-        # Containers without a name differ by their place alone, so they never form a run.
-        if not runs or runs[-1] != shape or (child.tag in CONTAINERS and not child.name):
-            runs.append(shape)
+        by_place = child.tag in CONTAINERS and not child.name and len(children) < _LAYOUT_PLACES
+        if by_place or shape not in places:
+            places[shape] = len(children)
+            children.append(shape)
         if child.furniture and not (spare_wrappers and _may_wrap_page(child)):
             is_headed = element.tag == "article" and "header" in f"{child.tag} {child.name}"
             inner = [block for block in inner if is_headed and shape.at(block.path).tag == "h1"]
-        blocks += [Block(f"{len(runs) - 1}/{path}", text, chars) for path, text, chars in inner]
-    return Shape(element.tag, element.name, tuple(runs)), blocks
+        step = f"{places[shape]}/"
+        blocks += [Block(step + path, text, chars) for path, text, chars in inner]
+    return Shape(element.tag, element.name, tuple(children)), blocks
 
 
 def _may_wrap_page(element: _Element) -> bool:
