@@ -4,9 +4,7 @@ Each language is a zstandard raw-content dictionary: plain text in that language
 compressor may refer back to. A text is in the language whose dictionary makes it smallest.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import partial
 
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -19,40 +17,49 @@ from sensorferry.storage.folders import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_LEVEL = 3
+# The preset levels skip short matches and index only part of a dictionary, which costs accuracy.
+_COMPRESSION = {
+    "strategy": zstandard.STRATEGY_LAZY,
+    "min_match": 4,
+    "search_log": 3,
+    "hash_log": 16,
+    "chain_log": 16,
+    "window_log": 18,
+}
 # Texts are compressed in blocks, because a long text soon is a better dictionary for itself.
-_BLOCK_BYTES = 4096
+_BLOCK_BYTES = 2048
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
 def train_dictionaries(
     labelled: DataFrame, sample_texts: int = 256, dictionary_chars: int = 1 << 16
 ) -> dict[str, bytes]:
-    """A dictionary for each ``lang``, from that column and ``text`` alone.
+    """A dictionary for each ``lang``, the commonest first, from that column and ``text`` alone.
 
     The sample is bounded: the ``sample_texts`` distinct texts of each language that have the lowest
     hashes, each giving an equal share of ``dictionary_chars`` from its middle. Repeated texts count
     once. Rows without a language or a letter teach nothing, so the result may be empty. More than
     ``MAX_LANGUAGES`` labels are an error.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull())
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    parts = {language: [] for language, _ in counts.take(MAX_LANGUAGES + 1)}
+    if len(parts) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} languages to learn")
+
+    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
     texts = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     ranked = texts.select("lang", "hash").distinct().withColumn("rank", rank)
     sample = materialize(ranked.where(F.col("rank") <= sample_texts), "language-sample")
 
-    if sample.where(F.col("rank") == 1).count() > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages to learn")
-
     share = F.ceil(dictionary_chars / F.count("*").over(Window.partitionBy("lang"))).cast("int")
     chosen = texts.join(F.broadcast(sample.withColumn("share", share)), ["lang", "hash"])
     start = F.greatest((F.length("text") - F.col("share")) / 2, F.lit(0)).cast("int") + 1
     excerpts = chosen.select("lang", "rank", F.col("text").substr(start, F.col("share")))
-
-    by_language = defaultdict(list)
     for language, _, excerpt in sorted(excerpts.distinct().collect()):
-        by_language[language].append(_normalized(excerpt))
-    return {language: b" ".join(parts) for language, parts in by_language.items()}
+        parts[language].append(_normalized(excerpt))
+    return {language: b" ".join(found) for language, found in parts.items() if found}
 
 
 def identify_language(
@@ -62,7 +69,7 @@ def identify_language(
 
     ``score`` is the margin: the share of the runner-up's compressed size that the best language
     saves. A text is ``rejected`` if that is below ``min_margin``; ``lang_pred`` still names the
-    best language, and of tied ones the first by name. A text that is null or has no letter, and
+    best language, and of tied ones the first. A text that is null or has no letter, and
     any text if there is no dictionary, is ``und`` with score 0 and rejected. A lone language
     competes with compression that has no dictionary.
 
@@ -80,17 +87,17 @@ def _normalized(text: str) -> bytes:
 
 def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callable[[str], tuple]:
     compressors = {language: _compressor(content) for language, content in dictionaries.items()}
-    plain = zstandard.ZstdCompressor(level=_LEVEL).compress
+    plain = _compressor(b"\0")
 
     def classify(text: str) -> tuple[str, float, bool]:
         if not compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         data = memoryview(_normalized(text))
         blocks = [data[at : at + _BLOCK_BYTES] for at in range(0, len(data), _BLOCK_BYTES)]
-        size_under = partial(_compressed_size, blocks)
-        ranking = sorted((size_under(compress), name) for name, compress in compressors.items())
-        best, language = ranking[0]
-        runner_up = ranking[1][0] if len(ranking) > 1 else size_under(plain)
+        sizes = {name: _compressed_size(blocks, one) for name, one in compressors.items()}
+        language = min(sizes, key=sizes.get)
+        best = sizes.pop(language)
+        runner_up = min(sizes.values()) if sizes else _compressed_size(blocks, plain)
         margin = max(0.0, 1 - best / runner_up)
         return language, margin, margin < min_margin
 
@@ -99,8 +106,9 @@ def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callabl
 
 def _compressor(content: bytes) -> Callable[[memoryview], bytes]:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary).compress
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary).compress
 
 
 def _compressed_size(blocks: list[memoryview], compress: Callable[[memoryview], bytes]) -> int:
