@@ -30,6 +30,7 @@ _SAME_ARTICLE_SHARE = 0.8
 _CACHED_ALIGNMENTS = 1024
 
 _OUTLINE = "shape string, blocks array<struct<path: string, hash: long, chars: int>>"
+_SLOTTED = "array<struct<slot: string, hash: long, chars: int>>"
 _WRAPPER = "content string, template array<struct<slot: string, hash: long>>"
 
 
@@ -58,11 +59,8 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.9, min_pages: in
     pivots = materialize(shapes.agg(commonest.alias("pivot"), F.sum("count").alias("pages")), "pivots")
 
     paired = outlines.join(broadcast_if_small(pivots, 96 + F.octet_length("pivot")), "host")
-    paired = paired.withColumns({name: F.col("blocks")[name] for name in ("path", "hash", "chars")})
-    aligned = map_values(F.struct("shape", "pivot", "path"), _slot_finder, "array<string>")
-    placed = paired.withColumn("slot", aligned).select(
-        "host", "pages", F.inline(F.array_distinct(F.arrays_zip("slot", "hash", "chars")))
-    )
+    aligned = map_values(F.struct("shape", "pivot", "blocks"), _slot_filler, _SLOTTED)
+    placed = paired.select("host", "pages", F.inline(aligned))
     texts = placed.groupBy("host", "pages", "slot", "hash", "chars").count()
 
     constant = F.col("count") >= F.greatest(constant_share * F.col("pages"), F.lit(2))
@@ -116,21 +114,17 @@ def _ancestry(path: str) -> Iterator[str]:
         yield path
 
 
-def _slot(path: str, matched: dict[str, str]) -> str:
-    """A node that matches nothing belongs to the slot of its nearest ancestor that does."""
-    return next(matched[ancestor] for ancestor in _ancestry(path) if ancestor in matched)
-
-
-def _slot_finder() -> Callable[[dict], list[str]]:
+def _slot_filler() -> Callable[[dict], list[tuple]]:
     @lru_cache(_CACHED_ALIGNMENTS)
     def matching(shape: str, pivot: str) -> dict[str, str]:
         return align(_stored_shape(shape), _stored_shape(pivot))
 
-    def slots(page: dict) -> list[str]:
+    def fill(page: dict) -> list[tuple]:
         matched = matching(page["shape"], page["pivot"])
-        return [_slot(path, matched) for path in page["path"]]
+        blocks = (block.values() for block in page["blocks"] if block["path"] in matched)
+        return sorted({(matched[path], text, chars) for path, text, chars in blocks})
 
-    return slots
+    return fill
 
 
 def _wrapper(host: dict) -> tuple[str, list[tuple[str, int]]]:
@@ -145,8 +139,9 @@ def _wrapper(host: dict) -> tuple[str, list[tuple[str, int]]]:
 
 def _content_path(shape: Shape, varying: Iterable[tuple[str, int]]) -> str:
     """The fullest ``<article>``, or else the deepest container with the bulk of the varying text."""
-    below = Counter()
+    own, below = Counter(), Counter()
     for path, chars in varying:
+        own[path] += chars
         for ancestor in _ancestry(path):
             below[ancestor] += chars
     if articles := [path for path in sorted(+below) if shape.at(path).tag == "article"]:
@@ -154,11 +149,15 @@ def _content_path(shape: Shape, varying: Iterable[tuple[str, int]]) -> str:
 
     path = ""
     while True:
-        children = {f"{path}{index}/": child for index, child in enumerate(shape.at(path).children)}
+        node = shape.at(path)
+        children = {f"{path}{index}/": child for index, child in enumerate(node.children)}
         containers = [at for at, child in children.items() if child.tag in CONTAINERS]
         fullest = max(containers, key=below.__getitem__, default=None)
-        paragraphs = sum(below[at] for at, child in children.items() if child.tag == "p")
-        if below[fullest] <= _BULK * below[path] or paragraphs > _PARAGRAPH_SHARE * below[path]:
+        beside = own[path] + sum(below[at] for at, child in children.items() if child.tag == "p")
+        if below[fullest] <= _BULK * below[path] or beside > _PARAGRAPH_SHARE * below[path]:
+            return path
+        # Text that runs on into an element like its own has merely not been closed.
+        if own[path] and children[fullest][:2] == node[:2]:
             return path
         path = fullest
 
@@ -191,7 +190,7 @@ def _extractor() -> Callable[[dict], str]:
             matched = matching(shape, wrapper["pivot"])
             content = next((at for at, slot in matched.items() if slot == wrapper["content"]), None)
             if template := {(text["slot"], text["hash"]) for text in wrapper["template"]}:
-                blocks = [b for b in blocks if (_slot(b.path, matched), _hash(b.text)) not in template]
+                blocks = [b for b in blocks if (matched.get(b.path), _hash(b.text)) not in template]
         if content is None or not any(block.path.startswith(content) for block in blocks):
             content = _content_path(shape, ((block.path, block.prose_chars) for block in blocks))
         return "\n".join(block.text for block in _content_blocks(shape, blocks, content))
