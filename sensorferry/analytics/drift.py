@@ -1,17 +1,19 @@
 """Ranking devices by how badly they need recalibration.
 
 At night rooms are empty and settle near the outdoor level, so a device's night-time median is its
-baseline. What is normal for a device is learned from its history, or from all devices together if
-its history is too short, and its later readings are scored against that.
+baseline. What is normal for a device is learned from its earlier readings, and its later ones are
+scored against that. No device's score depends on the readings of another.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorferry.analytics.regression import is_plausible, ppm_percentile
+from sensorferry.analytics.regression import LOWEST_PPM, is_plausible, ppm_percentile
 from sensorferry.functions.columns import has_text, named
 from sensorferry.functions.measurements import is_finite
-from sensorferry.functions.times import day_of
+from sensorferry.functions.times import HOUR, MICROSECOND, at, day_of, to_micros
 from sensorferry.operators.ordered import SLICE, running_totals
 from sensorferry.operators.skew import salted_join
 from sensorferry.storage.folders import materialize
@@ -20,6 +22,10 @@ NIGHT_HOURS = [0, 1, 2, 3, 4, 5]
 MIN_NIGHT_READINGS = 10
 MIN_READINGS = 100
 
+# What is taken as normal for a device with too little history: a baseline near the outdoor level.
+USUAL_BASELINE_PPM, USUAL_SPREAD_PPM = 450.0, 150.0
+# A device that has never seen a full room is not at fault when it first does.
+FULL_ROOM_PPM = 2_000.0
 # Differences below this are sensor noise, however steady a device has been.
 NOISE_PPM = 20.0
 # A reading is unusual if it lies this far outside the range that the device has shown.
@@ -51,16 +57,16 @@ def _device_series(readings: DataFrame) -> DataFrame:
     return usable.select("ip", "jptime", "ppm", night_ppm.alias("night_ppm"))
 
 
-def score_drifting_sensors(history: DataFrame, recent: DataFrame) -> DataFrame:
-    """Every device with readings after the end of ``history``, ranked by ``score`` from 1 on.
+def score_drifting_sensors(readings: DataFrame, split_at: datetime | None = None) -> DataFrame:
+    """Every device that has a finite CO2 value, ranked by ``score`` from 1 on.
 
+    A device's later ``readings`` are those from ``split_at`` on, or else from its own median hour.
     The score adds the shift of the baseline, in units of its normal spread, to the share of
     unusual readings, and is scaled down for a device with few readings. ``recent_trend`` is the
     baseline's slope in ppm per 30 days.
     """
-    history_end = history.agg(F.max("jptime")).scalar()
-    later = recent.where(history_end.isNull() | (F.col("jptime") > history_end))
-    devices = _summarise(_with_normals(_device_series(later), _device_series(history)))
+    series = _with_later(_device_series(readings), split_at)
+    devices = _summarise(_with_normals(materialize(series, "device-series")))
 
     shift = F.col("recent_baseline") - F.col("normal_baseline")
     drift = F.zeroifnull(F.abs(shift) / F.greatest("normal_spread", F.lit(NOISE_PPM)))
@@ -74,23 +80,36 @@ def score_drifting_sensors(history: DataFrame, recent: DataFrame) -> DataFrame:
     return ranked.select("place", *scored.columns)
 
 
-def _with_normals(later: DataFrame, past: DataFrame) -> DataFrame:
-    fleet = past.agg(*named(_normal())).first().asDict()
-    own_or_fleet = {name: F.coalesce(name, F.lit(value)) for name, value in fleet.items()}
-    # A device that has never seen a full room is not at fault when it first does.
-    own_or_fleet["normal_high"] = F.greatest("normal_high", F.lit(fleet["normal_high"]))
-    normals = past.groupBy("ip").agg(*named(_normal()))
-    joined = salted_join(later, normals, ["ip"], spread_by=["jptime"], how="left")
-    return joined.withColumns({"own_baseline": F.col("normal_baseline").isNotNull()} | own_or_fleet)
+def _with_later(series: DataFrame, split_at: datetime | None) -> DataFrame:
+    if split_at is not None:
+        return series.withColumn("later", F.col("jptime") >= at(split_at))
+    hour = F.floor(to_micros("jptime") / (HOUR // MICROSECOND))
+    middles = series.groupBy("ip").agg(F.median(hour).alias("middle"))
+    joined = salted_join(series, middles, ["ip"], spread_by=["jptime"])
+    return joined.withColumn("later", hour >= F.col("middle")).drop("middle")
+
+
+def _with_normals(series: DataFrame) -> DataFrame:
+    normals = series.where(~F.col("later")).groupBy("ip").agg(*named(_normal()))
+    return salted_join(series, normals, ["ip"], spread_by=["jptime"], how="left").withColumns(
+        {
+            "own_baseline": F.col("normal_baseline").isNotNull(),
+            "normal_baseline": F.coalesce("normal_baseline", F.lit(USUAL_BASELINE_PPM)),
+            "normal_spread": F.coalesce("normal_spread", F.lit(USUAL_SPREAD_PPM)),
+            "normal_low": F.coalesce("normal_low", F.lit(LOWEST_PPM)),
+            "normal_high": F.greatest("normal_high", F.lit(FULL_ROOM_PPM)),
+        }
+    )
 
 
 def _summarise(readings: DataFrame) -> DataFrame:
-    ppm = F.col("ppm")
+    ppm, later = F.col("ppm"), F.col("later")
     beyond_range = F.greatest(F.col("normal_low") - ppm, ppm - F.col("normal_high"))
-    unusual = ~is_plausible(ppm) | (beyond_range > RANGE_MARGIN_PPM)
-    return readings.groupBy("ip", "own_baseline", "normal_baseline", "normal_spread").agg(
+    unusual = later & (~is_plausible(ppm) | (beyond_range > RANGE_MARGIN_PPM))
+    recent = readings.withColumn("night_ppm", F.when(later, F.col("night_ppm")))
+    return recent.groupBy("ip", "own_baseline", "normal_baseline", "normal_spread").agg(
         _night_quartiles()[1].alias("recent_baseline"),
         (F.regr_slope("night_ppm", F.unix_date(day_of("jptime"))) * 30).alias("recent_trend"),
-        F.count("*").alias("readings"),
-        (F.count_if(unusual) / F.count("*")).alias("unusual_share"),
+        F.count_if(later).alias("readings"),
+        F.zeroifnull(F.try_divide(F.count_if(unusual), F.count_if(later))).alias("unusual_share"),
     )

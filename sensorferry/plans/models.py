@@ -1,12 +1,15 @@
 """Queries that learn from the readings."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorferry.analytics import drift, rooms
 from sensorferry.jobs import models
+from sensorferry.operators.merging import upsert_fill_nulls
 from sensorferry.settings import LIVE_FLOOR
 from sensorferry.sources.tables import load, load_all
-from sensorferry.storage.folders import scratch_folder
+from sensorferry.storage.folders import materialize, scratch_folder
 
 
 def calibrate_temperature_fields(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,5 +36,6 @@ def cluster_room_profiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_drifting_sensors(spark: SparkSession, tables: str) -> DataFrame:
     """Devices ranked by how far they have strayed from their own normal behaviour."""
-    stored, recent = load_all(spark, tables, "stored_readings", "recent_readings")
-    return drift.score_drifting_sensors(stored, recent)
+    keyed = load_all(spark, tables, "stored_readings", "recent_readings", "aging_readings")
+    history = reduce(upsert_fill_nulls, keyed).select("ip", "jptime", "ppm")
+    return drift.score_drifting_sensors(materialize(history, "history"))

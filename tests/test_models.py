@@ -15,7 +15,7 @@ from sensorferry.analytics.regression import LinearModel
 from sensorferry.analytics.rooms import cluster_room_profiles
 from sensorferry.functions.times import DAY, at
 from sensorferry.jobs.models import forecast_hourly_co2, impute_missing_ppm
-from sensorferry.plans import models
+from sensorferry.plans import models, shared_sql
 from sensorferry.schema import KEY
 from sensorferry.sources.tables import load, load_all
 from tests.helpers import assert_same_rows, minutes, readings, rows_of, sql_rows
@@ -143,7 +143,7 @@ def test_drifting_and_faulty_devices_lead_the_ranking(spark):
     for ip, offset in later_offsets.items():
         history += series(ip, range(-300, 0) if ip != "new" else [], lambda hour: 0)
         recent += series(ip, range(300), offset)
-    ranking = score_drifting_sensors(readings(spark, *history), readings(spark, *recent))
+    ranking = score_drifting_sensors(readings(spark, *history, *recent), split_at=JUNE)
     devices = {row.ip: row for row in ranking.collect()}
     assert (devices["drifting"].place, devices["spiking"].place) == (1, 2)
     assert devices["drifting"].recent_trend == pytest.approx(360, rel=0.1)
@@ -151,11 +151,27 @@ def test_drifting_and_faulty_devices_lead_the_ranking(spark):
     assert devices["steady"].own_baseline and not devices["new"].own_baseline
 
 
-def test_every_recent_device_gets_one_place(spark, any_tables):
+def test_every_device_gets_one_place(spark, any_tables):
     ranking = rows_of(models.score_drifting_sensors(spark, any_tables), "place", "score", "ip")
-    devices = """SELECT DISTINCT ip FROM recent_readings
-        WHERE ip <> '' AND isfinite(ppm) AND jptime > (SELECT max(jptime) FROM stored_readings)"""
+    devices = f"""SELECT DISTINCT ip FROM (
+            SELECT ip, ppm FROM {shared_sql.upserted("recent_readings")}
+            UNION ALL SELECT ip, ppm FROM aging_readings)
+        WHERE ip <> '' AND isfinite(ppm)"""
     places, scores, ips = zip(*ranking)
     assert places == tuple(range(1, len(ranking) + 1))
     assert list(scores) == sorted(scores, reverse=True)
     assert sorted(zip(ips)) == sorted(sql_rows(any_tables, devices))
+
+
+def test_a_planted_drift_leads_and_neither_it_nor_a_future_reading_affects_others(spark, tables):
+    history = load(spark, tables, "aging_readings")
+    before = {row.ip: row for row in score_drifting_sensors(history).collect()}
+    steadiest = min((row for row in before.values() if row.own_baseline), key=lambda row: row.score)
+    days = F.datediff("jptime", F.lit("2022-11-01"))
+    creep = F.when(F.col("ip") == steadiest.ip, F.greatest(days - 140, F.lit(0)) * 20).otherwise(0)
+    future = readings(spark, {"ip": steadiest.ip, "jptime": datetime(2030, 1, 1), "ppm": 400.0})
+    altered = history.withColumn("ppm", F.col("ppm") + creep).union(future)
+
+    after = {row.ip: row for row in score_drifting_sensors(altered).collect()}
+    assert after.pop(steadiest.ip).place == 1
+    assert after and all(row.score == before[ip].score for ip, row in after.items())
