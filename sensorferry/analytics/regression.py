@@ -54,6 +54,8 @@ class LinearModel:
 
     intercept: float = 0.0
     weights: dict[str, float] = field(default_factory=dict)
+    fitted_rows: int = 0
+    trimmed_rows: int = 0
 
     @classmethod
     def fit(
@@ -62,15 +64,18 @@ class LinearModel:
         """Ridge regression by the normal equations, which tasks sum up in one pass.
 
         A few spikes would outweigh all other rows, so labels beyond ``max_label`` are not fitted.
+        The model says how many rows that concerns.
         """
         vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
         credible = rows.where(F.abs(label) <= max_label)
         examples = credible.select(vector.alias("features"), label.alias("label"))
-        if examples.isEmpty():
-            return cls()
+        within = F.abs(label) <= max_label
+        used, trimmed = rows.agg(F.count_if(within), F.count_if(~within)).first()
+        if not used:
+            return cls(trimmed_rows=trimmed)
         fitted = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(examples)
         weights = dict(zip(features, map(_steady, fitted.coefficients)))
-        return cls(_steady(fitted.intercept), weights)
+        return cls(_steady(fitted.intercept), weights, used, trimmed)
 
     def predict(self, features: Mapping[str, Column]) -> Column:
         """The prediction as a plain column expression."""
