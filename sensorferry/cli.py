@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorferry import settings
 from sensorferry.cluster import Cluster
 from sensorferry.errors import MigrationError
-from sensorferry.jobs import backfill, export, load, migrate, publish, reindex, screen
+from sensorferry.jobs import backfill, export, load, migrate, publish, reindex, retire, screen
 from sensorferry.operators.publishing import route_by_year
 from sensorferry.plans.catalog import named_queries
 from sensorferry.schema import BULK_ERROR, DOCUMENT, SENSOR_HIT, TARGET_READING
@@ -68,6 +68,12 @@ def validate_dump(spark: SparkSession, dump: str, output: str) -> None:
     screen.validate_dump_folder(spark, dump, output).groupBy("reason").count().show()
 
 
+@command
+def manifest(spark: SparkSession, dump: str, output: str) -> None:
+    """Write the lines and bytes of each file of a dump folder, and show how that begins."""
+    screen.write_manifest(spark, dump, output).show()
+
+
 @command
 def load_dump(
     spark: SparkSession,
@@ -167,9 +173,25 @@ def dedupe_target(spark: SparkSession, target_table: str, output: str) -> None:
 
 
 @command
-def reindex_dumps(spark: SparkSession, dump: str, output: str) -> None:
+def reindex_dumps(spark: SparkSession, dump: str, output: str, strict: bool = False) -> None:
     """Write bulk requests that copy each dump file to the index named after it."""
-    reindex.reindex_dumps(spark, dump, output)
+    reindex.reindex_dumps(spark, dump, output, strict)
+
+
+@command
+def restore_dumps(spark: SparkSession, dumps: list, output: str, strict: bool = False) -> None:
+    """Write bulk requests for those files of the dump folders that have no damaged line."""
+    reindex.restore_dump_folders(spark, {folder: folder for folder in dumps}, output, strict)
+
+
+@command
+def retire_source(
+    spark: SparkSession, source: str, target_table: str, copies: str, output: str
+) -> None:
+    """Archive every document of the old cluster that has not arrived in the target."""
+    logs = _documents(spark, copies, settings.DRIVING_LOG_INDICES, role="TARGET")
+    readings = _target_table(spark, target_table)
+    retire.retire_source_cluster(_documents(spark, source, ".*"), readings, logs, output)
 
 
 @command
@@ -293,10 +315,14 @@ def _cluster(url: str, role: str) -> Cluster:
 
 
 def _documents(
-    spark: SparkSession, source: str, pattern: str, since: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    pattern: str,
+    since: datetime | None = None,
+    role: str = "SOURCE",
 ) -> DataFrame:
     if _is_url(source):
-        return scan_cluster(spark, _cluster(source, "SOURCE"), pattern, since)
+        return scan_cluster(spark, _cluster(source, role), pattern, since)
     return spark.read.schema(DOCUMENT).parquet(source)
 
 

@@ -9,6 +9,10 @@ from sensorferry.functions.columns import column
 
 DUMP_SUFFIX = ".json"
 
+# File systems allow 255 bytes for a name. No escaped name holds the mark of an abridged one.
+_LONGEST_NAME = 240
+_ABRIDGED = "!"
+
 
 def is_dump(
     file_name: Column | str, allow: Collection[str] | None = None, deny: Collection[str] = ()
@@ -42,6 +46,18 @@ def escape_name(name: Column | str) -> Column:
     return F.replace(encoded, F.lit("%"), F.lit("~"))
 
 
+def folder_name(name: Column | str) -> Column:
+    """The escaped name if it fits a file system, and else its hash followed by its ending."""
+    escaped = escape_name(name)
+    abridged = F.concat(F.lit(_ABRIDGED), F.md5(name), escape_name(F.right(name, F.lit(16))))
+    return F.when(F.length(escaped) <= _LONGEST_NAME, escaped).otherwise(abridged)
+
+
+def is_abridged(folder: Column) -> Column:
+    """Whether a :func:`folder_name` cannot be turned back into its name."""
+    return folder.startswith(_ABRIDGED)
+
+
 def unescape_name(escaped: Column | str) -> Column:
     """The inverse of :func:`escape_name`."""
     return F.url_decode(F.replace(column(escaped), F.lit("~"), F.lit("%")))

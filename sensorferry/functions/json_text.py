@@ -1,85 +1,67 @@
-"""Strict JSON parsing and exact JSON slicing with built-in expressions.
-
-``from_json`` stops after the first value, so it would read two glued lines as one good line and
-lose the other. The parsers here put the text into a frame with an end mark behind it, and accept
-it only if exactly one value comes before that mark.
-"""
+"""Strict and exact reading of JSON text columns."""
 
+import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from sensorferry.functions.columns import column, using
+from sensorferry.functions.json_reader import JsonReader
+from sensorferry.functions.tasks import map_values
 from sensorferry.schema import TEXT, record
 
+# Spark's parsers stop after one value, and so take two glued documents for a good one. They are
+# therefore given the text in a frame, and must arrive at this mark, which no text can foresee.
+END_MARK = uuid.uuid4().hex
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "__error__",
+    "columnNameOfCorruptRecord": "error",
 }
-_END = "__end__"
-
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_PLAIN_TEXT = r'[^"{}\[\]]++'
-_SLICE_DEPTH = 32
-
-
-def _parse_framed(
-    text: Column | str, kind: DataType, end_mark: str, is_end: Callable[[Column], Column]
-) -> Column:
-    def only_value(frame: Column) -> Column:
-        values = frame["__frame__"]
-        whole = frame["__error__"].isNull() & (F.size(values) == 2) & is_end(F.get(values, 1))
-        return F.when(whole, F.get(values, 0))
-
-    framed = F.concat(F.lit('{"__frame__":['), text, F.lit(f",{end_mark}]}}"))
-    schema = record(__frame__=ArrayType(kind), __error__=TEXT)
-    return using(F.from_json(framed, schema, _STRICT), only_value)
 
 
 def parse_object(text: Column | str, members: StructType) -> Column:
-    """The declared members, by exact case; null unless the text is one object that fits them.
+    """The declared members, by exact case; null unless the text is exactly one JSON object.
 
-    A member declared as a string takes any value: a string's content, or else compact JSON text.
+    A string gives its content, and any other value its text as written.
     """
-    kind = StructType([*members.fields, StructField(_END, TEXT)])
-    return _parse_framed(text, kind, f'{{"{_END}":""}}', lambda mark: mark[_END].isNotNull())
+    names = members.names
+    return map_values(column(text), lambda: partial(JsonReader().fields, names=names), members)
 
 
-def is_object(text: Column | str) -> Column:
-    """True if the text is exactly one complete JSON object; never null."""
-    return parse_object(text, StructType()).isNotNull()
+def parse_array(text: Column | str) -> Column:
+    """The elements as written; null unless the text is exactly one complete JSON array."""
+    return map_values(column(text), lambda: JsonReader().elements, ArrayType(TEXT))
 
 
-def parse_array(text: Column | str) -> Column:
-    """The elements as JSON texts; null unless the text is exactly one complete JSON array."""
-    return _parse_framed(text, ArrayType(TEXT), f'["{_END}"]', lambda mark: F.get(mark, 0) == _END)
+def is_object(text: Column | str) -> Column:
+    """True if the text is exactly one complete JSON object; never null.
 
+    Spark's own parser settles nearly all texts. Only those that it refuses, which includes valid
+    ones beyond its limits, are handed to the exact reader.
+    """
 
-def _container_pattern(depth: int) -> str:
-    inner = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
-    return rf"[{{\[](?:{_PLAIN_TEXT}|{_STRING}{inner})*+[}}\]]"
+    def prepare() -> Callable[[str | None], bool]:
+        reader = JsonReader()
+        return lambda doubtful: doubtful is None or reader.members(doubtful) is not None
 
+    text = F.coalesce(text, F.lit(""))
+    return map_values(F.when(~_spark_accepts(text), text), prepare, "boolean")
 
-def member_text(document: Column | str, name: str) -> Column:
-    """The text of a valid document's object member, exactly as written.
 
-    Parsing and writing the value again would respell numbers and escapes, so it is cut out. A
-    member that comes last and follows no other object is simply the rest of the document. Any
-    other is found by matching brackets, which gives null beyond 32 levels of nesting.
-    """
-    label = rf'"{name}"\s*:\s*'
-    container = _container_pattern(_SLICE_DEPTH)
-    skipped = rf"{_PLAIN_TEXT}|(?!{label}){_STRING}|{container}"
-    as_rest = rf"(?s)^\s*\{{(?:[^{{]*,)?\s*{label}(.*\}})\s*\}}\s*\z"
-    by_brackets = rf"^\s*\{{(?:{skipped})*+{label}({container})"
-    matched = using(F.regexp_extract(document, by_brackets, 1), lambda cut: F.when(cut != "", cut))
-    return using(
-        F.regexp_extract(document, as_rest, 1),
-        lambda rest: F.when(is_object(rest), rest).otherwise(matched),
-    )
+def _spark_accepts(text: Column) -> Column:
+    def is_whole(frame: Column) -> Column:
+        values = frame[END_MARK]
+        ends = F.get(values, 1)[END_MARK].isNotNull()
+        return ends & frame["error"].isNull() & (F.size(values) == 2)
+
+    framed = F.concat(F.lit(f'{{"{END_MARK}":['), text, F.lit(f',{{"{END_MARK}":""}}]}}'))
+    schema = record(**{END_MARK: ArrayType(record(**{END_MARK: TEXT}))}, error=TEXT)
+    return text.startswith("{") & using(F.from_json(framed, schema, _STRICT), is_whole)
 
 
 def on_one_line(document: Column | str) -> Column:

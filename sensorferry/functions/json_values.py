@@ -11,7 +11,7 @@ import json
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from typing import Any, NoReturn
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType
 
+from sensorferry.functions.json_reader import storable
 from sensorferry.schema import TEXT, record
 
 _IDENTITY = record(key=TEXT, digest=BinaryType())
@@ -69,22 +70,10 @@ def member_differences(original: Column | str, copy: Column | str) -> Column:
     return F.arrow_udf(compare, _DIFFERENCES)(original, copy)
 
 
-def member_types(texts: Iterable[str]) -> Iterator[tuple[str, str]]:
-    """The name and JSON type of each top-level member, in those texts that are one JSON object."""
-    parse = json.JSONDecoder(parse_constant=_refuse_constant).decode
-    for text in texts:
-        try:
-            document = parse(text or "")
-        except (ValueError, RecursionError):
-            continue
-        if isinstance(document, dict):
-            yield from zip(document, map(_JSON_TYPES.get, map(type, document.values())))
-
-
 def field_kinds(documents: Iterable[str]) -> Iterator[tuple[str, str]]:
     """The dotted path and the kind of each non-null value, at any depth. Arrays add no level."""
     for document in documents:
-        pending = list(json.loads(document).items())
+        pending = list(json.loads(document, parse_int=len).items())
         while pending:
             path, value = pending.pop()
             if isinstance(value, list):
@@ -95,15 +84,6 @@ def field_kinds(documents: Iterable[str]) -> Iterator[tuple[str, str]]:
                     pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
 
 
-def storable(text: str) -> str:
-    """The text with any lone surrogate spelled out, as JSON can escape what UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
-
-
-def _refuse_constant(name: str) -> NoReturn:
-    raise ValueError(f"{name} is not JSON")
-
-
 def _exact_number(text: str) -> int | tuple[float, str]:
     value = decimal.Decimal(text).normalize(_EXACT)
     if value == value.to_integral_value() and value.adjusted() < _MAX_INTEGER_DIGITS:
@@ -113,7 +93,8 @@ def _exact_number(text: str) -> int | tuple[float, str]:
 
 
 def _exact_parser() -> Callable[[str], Any]:
-    return json.JSONDecoder(parse_float=cache(_exact_number)).decode
+    number = cache(_exact_number)
+    return json.JSONDecoder(parse_float=number, parse_int=number).decode
 
 
 def _canonical_writer() -> Callable[[Any], str]:

@@ -1,7 +1,10 @@
 """Cleaning sensor hits and merging them into a keyed table.
 
 Each load is one commit of the table, which also holds the rows that it set aside. A load that
-fails changes nothing, and one that is repeated changes no reading.
+fails changes nothing, and one that is repeated changes no reading and no reject.
+
+The input is read and parsed once. Hits without a key are filtered out at the scan, and the rest are
+merged into a staged table, from which the rejects, the periods to rewrite and the new rows all come.
 """
 
 from collections.abc import Collection, Sequence
@@ -10,13 +13,16 @@ from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorferry.errors import BadInputError
-from sensorferry.operators.cleaning import project_readings, set_aside, triage
-from sensorferry.operators.merging import merge_duplicates, upsert_fill_nulls
-from sensorferry.schema import ARRIVAL, FIELDS, LONG, TEXT, record
-from sensorferry.sources.dumps import LINE_ORDER, decode_hits, scan_lines
-from sensorferry.storage.folders import computed_once, materialize, write_table
+from sensorferry.functions.columns import named
+from sensorferry.operators.cleaning import triage, typed_fields, without_dropped
+from sensorferry.operators.merging import first_values, upsert_fill_nulls
+from sensorferry.schema import ARRIVAL, FIELDS, LONG, TEXT, TIME_FIRST, record
+from sensorferry.sources.dumps import LINE_ORDER, scan_lines
+from sensorferry.sources.envelopes import decode_hits
+from sensorferry.storage.folders import materialize, write_table
 from sensorferry.storage.keyed_table import KeyedTable
 
 # A rejected row has a line_no if it came from a table of hits, and its line if it came from a file.
@@ -41,13 +47,13 @@ def load_hits(
 ) -> KeyedTable:
     """Merge decoded hits into the table, which is created if it is absent.
 
-    With ``strict``, a malformed time fails the run before anything is written.
+    With ``strict``, a malformed time fails the run before the table is touched.
     """
     table = KeyedTable.for_writing(hits.sparkSession, table_location)
-    triaged = triage(hits)
+    staged = materialize(merged_and_rejected(hits, order, zero_is_missing), "staged-load")
     if strict:
-        _refuse_damage(triaged)
-    table.journal.commit("load", partial(_merge, table, triaged, order, zero_is_missing))
+        _refuse_damage(staged)
+    table.journal.commit("load", partial(_merge, table, staged))
     return table
 
 
@@ -62,20 +68,25 @@ def load_dump_folder(
 ) -> KeyedTable:
     """Merge the chosen files of a dump folder into the table, which is created if it is absent.
 
-    With ``strict``, a bad line or a malformed time fails the run before anything is written.
+    With ``strict``, a bad line or a malformed time fails the run before the table is touched.
     """
-    table = KeyedTable.for_writing(spark, table_location)
-    with computed_once(triage_lines(scan_lines(spark, dump_folder, allow, deny))) as triaged:
-        if strict:
-            _refuse_damage(triaged)
-        table.journal.commit("load", partial(_merge, table, triaged, LINE_ORDER, zero_is_missing))
-    return table
+    hits = decode_hits(scan_lines(spark, dump_folder, allow, deny))
+    return load_hits(hits, table_location, strict, zero_is_missing, LINE_ORDER)
 
 
-def triage_lines(lines: DataFrame) -> DataFrame:
-    """Decode and triage dump lines. Only those that are left out keep their ``line``."""
-    triaged = triage(decode_hits(lines))
-    return triaged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+def merged_and_rejected(
+    hits: DataFrame, order: Sequence[str] = ARRIVAL, zero_is_missing: bool = True
+) -> DataFrame:
+    """One row per reading, and one per damaged hit with its ``reject`` and number of ``copies``.
+
+    Both kinds pass through the same aggregate, so that one scan and one shuffle serve them.
+    """
+    triaged = triage(without_dropped(hits))
+    raw = F.struct(*(name for name in REJECT.names if name in triaged.columns))
+    marked = triaged.withColumn("reject", F.when(F.col("reason").isNotNull(), raw))
+    typed = typed_fields(marked, zero_is_missing).withColumn("arrival", F.struct(*order))
+    merged = first_values(F.col("arrival")) | {"copies": F.count("*")}
+    return typed.groupBy(*TIME_FIRST, "reject").agg(*named(merged))
 
 
 def load_hits_by_file(
@@ -101,8 +112,9 @@ def load_hits_by_file(
             raise ValueError("every hit needs a file_name, and every commit at least one file")
         # The range lets the scan skip the rows of other files.
         in_range = hits.where(F.col("file_name").between(first, last))
-        triaged = triage(in_range.join(chosen, "file_name", "left_semi"))
-        return _merge(table, triaged, ARRIVAL, zero_is_missing, folder)
+        own = in_range.join(chosen, "file_name", "left_semi")
+        staged = materialize(merged_and_rejected(own, ARRIVAL, zero_is_missing), "staged-load")
+        return _merge(table, staged, folder)
 
     for _ in islice(count(), max_commits):
         pending = files.join(finished_files(table), "file_name", "left_anti")
@@ -121,8 +133,13 @@ def upsert_table(readings: DataFrame, table_location: str) -> DataFrame:
 
 
 def rejects(table: KeyedTable) -> DataFrame:
-    """The rows that all loads into the table have set aside, each with its file and reason."""
-    return table.journal.read("rejects", REJECT)
+    """The rows that all loads into the table have set aside, each with its file and reason.
+
+    A row is listed as often as its file holds it, however often the file was loaded.
+    """
+    recorded = table.journal.read("rejects", StructType([*REJECT, *record(copies=LONG)]))
+    distinct = recorded.fillna(1, "copies").groupBy(*REJECT.names).agg(F.max("copies").alias("n"))
+    return distinct.withColumn("n", F.explode(F.sequence(F.lit(1), "n"))).drop("n")
 
 
 def finished_files(table: KeyedTable) -> DataFrame:
@@ -130,18 +147,17 @@ def finished_files(table: KeyedTable) -> DataFrame:
     return table.journal.read("files", FINISHED_FILE)
 
 
-def _refuse_damage(triaged: DataFrame) -> None:
-    damaged = set_aside(triaged).first()
+def _damaged(staged: DataFrame) -> DataFrame:
+    return staged.where(F.col("reject.reason").isNotNull()).select("reject.*", "copies")
+
+
+def _refuse_damage(staged: DataFrame) -> None:
+    damaged = _damaged(staged).first()
     if damaged is not None:
         raise BadInputError(f"{damaged['reason']} in {damaged['file_name']}: {damaged}")
 
 
-def _merge(
-    table: KeyedTable, triaged: DataFrame, order: Sequence[str], zero_is_missing: bool, folder: str
-) -> dict:
-    set_aside(triaged).write.parquet(f"{folder}/rejects")
-    return table.merge(
-        folder,
-        project_readings(triaged, zero_is_missing),
-        lambda stored, readings: upsert_fill_nulls(stored, merge_duplicates(readings, order)),
-    )
+def _merge(table: KeyedTable, staged: DataFrame, folder: str) -> dict:
+    _damaged(staged).write.parquet(f"{folder}/rejects")
+    readings = staged.where(F.col("reject.reason").isNull()).select(*FIELDS)
+    return table.merge(folder, readings, upsert_fill_nulls)

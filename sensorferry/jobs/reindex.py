@@ -1,8 +1,12 @@
 """Copying dumps of any documents, unchanged, to the indices that their files are named after."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sensorferry.errors import BadInputError
 from sensorferry.jobs.reports import report
 from sensorferry.operators.reindexing import (
     index_actions,
@@ -10,31 +14,61 @@ from sensorferry.operators.reindexing import (
     sendable_hits,
     undelivered_hits,
 )
-from sensorferry.sinks.bulk import write_bulk
-from sensorferry.sources.dumps import decode_documents, scan_lines
-from sensorferry.storage.folders import computed_once, write_table
+from sensorferry.sinks.bulk import read_bulk, write_bulk
+from sensorferry.sources.dumps import is_exported, scan_lines, with_line_numbers
+from sensorferry.sources.envelopes import decode_documents
+from sensorferry.storage.folders import materialize, write_table
 
 
-def reindex_dumps(spark: SparkSession, dump_folder: str, folder: str) -> dict:
-    """Write requests that copy a dump folder. See :func:`reindex_lines` for the outputs."""
-    return reindex_lines(scan_lines(spark, dump_folder), folder)
+def reindex_dumps(
+    spark: SparkSession,
+    dump_folder: str,
+    folder: str,
+    strict: bool = False,
+    keep_space: bool = False,
+) -> dict:
+    """Write requests that copy a dump folder. See :func:`reindex_lines` for the rest."""
+    return reindex_lines(scan_lines(spark, dump_folder), folder, strict, keep_space)
 
 
-def reindex_lines(lines: DataFrame, folder: str) -> dict:
+def reindex_lines(
+    lines: DataFrame, folder: str, strict: bool = False, keep_space: bool = False
+) -> dict:
     """Write requests, split by index, to ``<folder>/actions``.
 
     Lines without a body go to ``<folder>/quarantine``, and counts per file to ``<folder>/files``.
+    With ``strict``, such a line, or a blank one, fails the run before anything is written. White
+    space around a body is sent along for this library's exports, and for all with ``keep_space``.
+    """
+    hits = _decoded(lines, is_exported() | F.lit(keep_space), strict)
+    routed = route_by_filename(with_line_numbers(hits).dropna(subset="body"))
+    sent = write_bulk(index_actions(routed), f"{folder}/actions", split_by_index=True)
+
+    set_aside = Observation()
+    bad = hits.dropna(subset="line").select("file_name", "line", "reason")
+    bad.observe(set_aside, F.count("*").alias("set_aside")).write.parquet(f"{folder}/quarantine")
+    counts = F.count("body").alias("documents"), F.count("line").alias("set_aside")
+    hits.groupBy("file_name").agg(*counts).write.parquet(f"{folder}/files")
+    return report(lines.sparkSession, folder, sent=sent, **set_aside.get)
+
+
+def restore_dump_folders(
+    spark: SparkSession, dump_folders: Mapping[str, str], folder: str, strict: bool = False
+) -> DataFrame:
+    """Reindex named backup folders, all or nothing for each file, and account for every file.
+
+    A file with a damaged or blank line sends nothing; with ``strict`` it fails the run before
+    anything is written. Requests go to ``<folder>/actions``. The table returned,
+    ``<folder>/files``, takes what was sent from the written requests.
     """
-    reason = F.col("reason")
-    decoded = decode_documents(lines).withColumnRenamed("fault", "reason")
-    bad_line = F.when(reason != "blank", F.col("line")).alias("line")
-    with computed_once(decoded.select("file_name", "body", bad_line, reason)) as hits:
-        actions = index_actions(route_by_filename(hits.where(reason.isNull())))
-        sent = write_bulk(actions, f"{folder}/actions", split_by_index=True)
-        hits.dropna(subset="line").drop("body").write.parquet(f"{folder}/quarantine")
-        counts = F.count("body").alias("documents"), F.count("line").alias("set_aside")
-        hits.groupBy("file_name").agg(*counts).write.parquet(f"{folder}/files")
-    return report(lines.sparkSession, folder, sent=sent)
+    decoded = {
+        name: _decoded(scan_lines(spark, path), False, strict) for name, path in dump_folders.items()
+    }
+    accounts = [
+        _restore(hits, f"{folder}/actions/{number}").select(F.lit(name).alias("folder"), "*")
+        for number, (name, hits) in enumerate(decoded.items())
+    ]
+    return write_table(reduce(DataFrame.union, accounts), f"{folder}/files")
 
 
 def resume_reindex(dump: DataFrame, copies: DataFrame, folder: str) -> DataFrame:
@@ -46,3 +80,32 @@ def resume_reindex(dump: DataFrame, copies: DataFrame, folder: str) -> DataFrame
     sent = write_bulk(index_actions(remaining), f"{folder}/actions", split_by_index=True)
     report(dump.sparkSession, folder, sent=sent)
     return remaining
+
+
+def _decoded(lines: DataFrame, keep_space: Column | bool, strict: bool) -> DataFrame:
+    """Parse the lines once, into the shared folder. Only the damaged ones keep their ``line``."""
+    decoded = decode_documents(lines, keep_space).withColumnRenamed("fault", "reason")
+    bad_line = F.when(F.col("reason") != "blank", F.col("line")).alias("line")
+    hits = materialize(decoded.select("file_name", "position", "body", bad_line, "reason"), "hits")
+    if strict:
+        damaged = with_line_numbers(hits).dropna(subset="reason").orderBy("file_name", "line_no")
+        for file_name, line_no, reason in damaged.select("file_name", "line_no", "reason").take(1):
+            raise BadInputError(f"{reason} in line {line_no} of {file_name}")
+    return hits
+
+
+def _restore(hits: DataFrame, actions_folder: str) -> DataFrame:
+    numbered = with_line_numbers(hits)
+    files = numbered.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count("reason").alias("damaged_lines"),
+        F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_damaged"),
+    )
+    files = materialize(files, "restored-files")
+    intact = numbered.join(files.where(F.col("damaged_lines") > 0), "file_name", "left_anti")
+    write_bulk(index_actions(route_by_filename(intact)), actions_folder, split_by_index=True)
+
+    written = read_bulk(hits.sparkSession, actions_folder).groupBy("target_index")
+    sent = written.agg(F.count("*").alias("sent"), F.sum(F.octet_length("body")).alias("sent_bytes"))
+    account = route_by_filename(files).join(sent, "target_index", "left").drop("target_index")
+    return account.fillna(0, ["sent", "sent_bytes"])

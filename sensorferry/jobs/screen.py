@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorferry.audits.files import count_per_file
 from sensorferry.errors import BadInputError
 from sensorferry.jobs.reports import report
 from sensorferry.session import overridden
@@ -17,6 +18,11 @@ def validate_dump_folder(spark: SparkSession, dump_folder: str, quarantine: str)
     return write_table(bad_lines(scan_lines(spark, dump_folder)), quarantine)
 
 
+def write_manifest(spark: SparkSession, dump_folder: str, location: str) -> DataFrame:
+    """Write the lines, blank lines and bytes of every dump file in a folder that has any."""
+    return write_table(count_per_file(scan_lines(spark, dump_folder)), location)
+
+
 def read_array_dumps(
     spark: SparkSession,
     dump_folder: str,

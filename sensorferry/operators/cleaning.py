@@ -36,6 +36,12 @@ def require_room(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("number").isNotNull())
 
 
+def without_dropped(hits: DataFrame) -> DataFrame:
+    """The hits that have a room and a time, and of decoded lines also the damaged ones."""
+    keyed = _has_time() & F.col("number").isNotNull()
+    return hits.where(keyed | (F.col("fault") != "blank") if "fault" in hits.columns else keyed)
+
+
 def normalize_room(rows: DataFrame) -> DataFrame:
     """Upper-case the room, without trimming it."""
     return rows.withColumn("number", F.upper("number"))
@@ -93,14 +99,18 @@ def reconcile_temperature(readings: DataFrame, zero_is_missing: bool = True) ->
     return readings.withColumn("temp", reconciled_temp("temp", "temperature", zero_is_missing))
 
 
-def project_readings(triaged: DataFrame, zero_is_missing: bool = True) -> DataFrame:
-    """The kept hits with their eleven fields typed. Other columns pass through."""
-    kept = triaged.where(F.col("reason").isNull())
-    timed = kept.withColumns({"jptime": F.col("event_time"), "utctime": F.col("utc_clock")})
+def typed_fields(triaged: DataFrame, zero_is_missing: bool = True) -> DataFrame:
+    """All rows with their eleven fields typed, whatever their reason. Other columns pass through."""
+    timed = triaged.withColumns({"jptime": F.col("event_time"), "utctime": F.col("utc_clock")})
     typed = coerce_measurements(normalize_room(timed.drop("reason", *_PARSED_TIMES)))
     return reconcile_temperature(typed, zero_is_missing)
 
 
+def project_readings(triaged: DataFrame, zero_is_missing: bool = True) -> DataFrame:
+    """The kept hits with their eleven fields typed. Other columns pass through."""
+    return typed_fields(triaged.where(F.col("reason").isNull()), zero_is_missing)
+
+
 def clean_hits(hits: DataFrame, zero_is_missing: bool = True) -> DataFrame:
     """One typed reading per usable hit. Duplicates are still there."""
-    return project_readings(triage(require_timestamp(require_room(hits))), zero_is_missing)
+    return project_readings(triage(without_dropped(hits)), zero_is_missing)

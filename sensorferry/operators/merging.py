@@ -31,6 +31,20 @@ def merge_duplicates(readings: DataFrame, order: Sequence[str] = ARRIVAL) -> Dat
     return ordered.groupBy(*TIME_FIRST).agg(*named(first_values(F.col("arrival")))).select(*FIELDS)
 
 
+def traced(readings: DataFrame) -> DataFrame:
+    """Cleaned hits as traced readings, in which each value says where it is from."""
+    place = F.struct(*ARRIVAL)
+    origins = {f"{name}_from": F.when(F.col(name).isNotNull(), place) for name in VALUES}
+    return readings.select(*FIELDS, *named(origins))
+
+
+def merge_traced(readings: DataFrame) -> DataFrame:
+    """One traced reading per room and time. Merging in steps, in any order, gives the same."""
+    values = {name: F.min_by(name, f"{name}_from") for name in VALUES}
+    origins = {f"{name}_from": F.min(f"{name}_from") for name in VALUES}
+    return readings.groupBy(*TIME_FIRST).agg(*named(values | origins)).select(*FIELDS, *origins)
+
+
 def _outcome(was_stored: Column, filled: Sequence[Column]) -> Column:
     return (
         F.when(~was_stored, "inserted")

@@ -21,15 +21,22 @@ def route_by_filename(hits: DataFrame) -> DataFrame:
 
 def sendable_hits(dump: DataFrame) -> DataFrame:
     """The routed hits of a dump table that reindexing sends: object bodies in dump files."""
-    return route_by_filename(dump.where(is_dump("file_name") & is_object("body")))
+    checked = evaluate_once(dump.where(is_dump("file_name")), sound=is_object("body"))
+    return route_by_filename(checked.where("sound").drop("sound"))
 
 
 def index_actions(routed: DataFrame) -> DataFrame:
-    """One ``index`` action per routed hit, under a new id, so that repeated hits stay repeated."""
+    """One ``index`` action per routed hit, under an id that every run over the dump repeats.
+
+    The id is a hash of the index, the body and the hit's ``line_no``, or its ``hit_id`` where lines
+    have no numbers. So repeated hits stay repeated, and sending a rerun doubles nothing.
+    """
+    place = "line_no" if "line_no" in routed.columns else "hit_id"
+    source = F.concat_ws("\n", "target_index", F.col(place).cast("string"), "body")
     return routed.select(
         F.lit("index").alias("op_type"),
         "target_index",
-        F.uuid().alias("doc_id"),
+        F.md5(source).alias("doc_id"),
         on_one_line("body").alias("body"),
     )
 

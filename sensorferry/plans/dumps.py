@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from sensorferry.audits import fields, files
 from sensorferry.functions.file_names import is_dump
-from sensorferry.jobs import export
+from sensorferry.jobs import export, retire
 from sensorferry.operators import cleaning, exporting
 from sensorferry.settings import CATCH_UP_START, DRIVING_LOG_INDICES, SENSOR_INDICES
 from sensorferry.sources.arrays import array_hits, split_arrays
-from sensorferry.sources.dumps import decode_hits, exported_documents
-from sensorferry.sources.tables import load
+from sensorferry.sources.dumps import exported_documents
+from sensorferry.sources.envelopes import decode_hits
+from sensorferry.sources.tables import load, load_all
 from sensorferry.storage.folders import materialize, scratch_folder
 
 
@@ -39,6 +40,12 @@ def export_driving_logs(spark: SparkSession, tables: str) -> DataFrame:
     return _export(spark, tables, DRIVING_LOG_INDICES)
 
 
+def retire_source_cluster(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive every document of the old cluster that has not arrived in the target."""
+    inputs = load_all(spark, tables, "source_docs", "target_readings", "drive_copies")
+    return retire.retire_source_cluster(*inputs, scratch_folder(spark, "retirement"))
+
+
 def union_dumps(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of the decoded, the line and the array dump in one table, with their origin."""
     lines = decode_hits(load(spark, tables, "dump_lines").where(is_dump("file_name")))

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorferry.functions import times
-from sensorferry.functions.columns import evaluate_once, named
-from sensorferry.functions.json_text import parse_object
+from sensorferry.functions.columns import named
 from sensorferry.functions.measurements import nan_to_null
 from sensorferry.jobs import export, publish
 from sensorferry.jobs.load import upsert_table
 from sensorferry.operators import cleaning, cutover, exporting, merging, publishing, reindexing
 from sensorferry.operators.target import in_index, keyed_documents
-from sensorferry.schema import ARRIVAL, FIELDS, KEY, SENSOR_BODY
+from sensorferry.schema import ARRIVAL, FIELDS, KEY
 from sensorferry.settings import CATCH_UP_START, DRIVING_LOG_INDICES, LIVE_FLOOR, SENSOR_INDICES
 from sensorferry.sinks.bulk import read_bulk, write_bulk
 from sensorferry.sinks.delivery import rehearse
-from sensorferry.sources import dumps
+from sensorferry.sources import dumps, envelopes
 from sensorferry.sources import tables as sources
 from sensorferry.sources.tables import load, load_all
 from sensorferry.storage.folders import scratch_folder
@@ -44,8 +43,7 @@ def export_indices(spark: SparkSession, tables: str) -> DataFrame:
 def unwrap_source(spark: SparkSession, tables: str) -> DataFrame:
     """The eleven raw fields of each sensor document."""
     documents = scan_indices_matching(spark, tables)
-    parsed = evaluate_once(documents, source=parse_object("body", SENSOR_BODY))
-    return parsed.select("hit_index", "hit_id", *dumps.unwrap_source(F.col("source")))
+    return envelopes.unwrap_source(documents.select("hit_index", "hit_id", "body"))
 
 
 def require_timestamp(spark: SparkSession, tables: str) -> DataFrame:

@@ -50,6 +50,11 @@ _RAW = dict.fromkeys(FIELDS, TEXT)
 _TYPED = _RAW | dict.fromkeys(TIMES, TIME) | dict.fromkeys(MEASUREMENTS, DOUBLE)
 
 READING = record(**_TYPED)
+# A reading that says, for each value, the file and line of the hit that supplied it.
+TRACED_READING = record(
+    **_TYPED,
+    **{f"{name}_from": record(file_name=TEXT, line_no=LONG) for name in VALUES},
+)
 SENSOR_BODY = record(**dict.fromkeys(MEMBERS.values(), TEXT))
 SENSOR_HIT = record(file_name=TEXT, line_no=LONG, hit_index=TEXT, hit_id=TEXT, **_RAW)
 TARGET_READING = record(seq_no=LONG, hit_id=TEXT, hit_index=TEXT, **_TYPED)

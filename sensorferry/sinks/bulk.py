@@ -10,7 +10,7 @@ of the data while requests stay small.
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sensorferry.functions.file_names import escape_name
+from sensorferry.functions.file_names import folder_name
 from sensorferry.settings import REQUEST_SIZE
 from sensorferry.sources.dumps import SCAN_OPTIONS, TEXT_FILE
 from sensorferry.storage.journal import Journal
@@ -25,7 +25,7 @@ def write_bulk(
     address = F.struct(F.col("target_index").alias("_index"), F.col("doc_id").alias("_id"))
     body = ["body"] if "body" in actions.columns else []
     text = F.concat_ws("\n", F.to_json(F.create_map("op_type", address)), *body)
-    split = [escape_name("target_index").alias("index")] if split_by_index else []
+    split = [folder_name("target_index").alias("index")] if split_by_index else []
 
     written = Observation()
     rows = actions.select(*split, text.alias("text"))

@@ -1,34 +1,26 @@
 """Writing dump folders that :mod:`sensorferry.sources.dumps` reads."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.functions.columns import named
-from sensorferry.functions.file_names import escape_name
+from sensorferry.functions.file_names import folder_name
 from sensorferry.functions.json_text import on_one_line
-from sensorferry.sources.dumps import PARTS_COLUMN
-
+from sensorferry.sources.dumps import PARTS_COLUMN, SOURCE_LABEL
 
-def envelope_line(index: Column, hit_id: Column, body: Column) -> Column:
-    """One dump line. ``body`` is JSON text and is pasted in, not parsed and written again.
 
-    A JSON reader skips the space around a value, so a body that has some gets it as ``_padding``.
-    """
-    spaces = [F.regexp_extract(body, pattern, 0) for pattern in (r"^\s*", r"\s*\z")]
-    padding = F.when(~(body.startswith("{") & body.endswith("}")), F.array(*spaces))
-    labels = F.to_json(F.struct(*named({"_index": index, "_id": hit_id, "_padding": padding})))
-    source_label = F.when(labels == "{}", '"_source":').otherwise(',"_source":')
-    return F.concat(F.rtrim(labels, F.lit("}")), source_label, on_one_line(body), F.lit("}"))
+def envelope_line(index: Column, hit_id: Column, body: Column, **notes: Column) -> Column:
+    """One dump line. ``body`` is JSON text and is pasted in last, not parsed and written again."""
+    labels = F.struct(*named({"_index": index, "_id": hit_id, **notes}))
+    opening = F.rtrim(F.to_json(labels, {"ignoreNullFields": "false"}), F.lit("}"))
+    return F.concat(opening, F.lit(SOURCE_LABEL), on_one_line(body), F.lit("}"))
 
 
-def write_dumps(lines: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
-    """Write each ``line`` to the dump called ``file_name``, by ``order`` within each part.
+def write_dumps(lines: DataFrame, folder: str) -> None:
+    """Write each ``line`` to the dump called ``file_name``, which is named after its index.
 
     Nothing is shuffled: every task writes its own part of each dump, so an index that holds most
     of the documents is written by most of the tasks.
     """
-    parts = lines.withColumn(PARTS_COLUMN, escape_name("file_name"))
-    parts = parts.sortWithinPartitions(PARTS_COLUMN, *order).select(PARTS_COLUMN, "line")
+    parts = lines.select(folder_name("file_name").alias(PARTS_COLUMN), "line")
     parts.write.partitionBy(PARTS_COLUMN).text(folder)

@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 from sensorferry.functions.columns import evaluate_once
 from sensorferry.functions.file_names import is_dump
 from sensorferry.functions.json_text import parse_array
-from sensorferry.schema import SENSOR_BODY, TEXT, record
-from sensorferry.sources.dumps import (
-    SCAN_OPTIONS,
-    file_name_within,
-    literal_name,
-    unwrap_source,
-    warn_of_hidden_dumps,
-)
+from sensorferry.schema import FIELDS, TEXT
+from sensorferry.sources.dumps import SCAN_OPTIONS, path_within, plain_name
+from sensorferry.sources.envelopes import decode_hits
+from sensorferry.sources.odd_names import is_odd, scan_odd_files
 from sensorferry.storage.folders import listed_paths
 
-_ELEMENT = record(_id=TEXT, _source=SENSOR_BODY)
-
 
 def scan_files(
     spark: SparkSession, folder: str, exclude: Collection[str] = ()
@@ -31,14 +25,17 @@ def scan_files(
 
     A scan has no row for an empty file, so only the first of the two tables is complete.
     """
-    warn_of_hidden_dumps(spark, folder)
+    chosen = is_dump("file_name", deny=exclude)
+    ordinary = chosen & ~is_odd(F.col("file_name"))
     scan = spark.read.format("binaryFile").options(**SCAN_OPTIONS).load(folder)
-    names = listed_paths(scan, folder).select(literal_name(F.col("path")).alias("file_name"))
-    contents = scan.select(
-        file_name_within(spark, folder).alias("file_name"), F.col("content").cast(TEXT)
+    listed = listed_paths(scan, folder).select(plain_name(F.col("path")).alias("file_name"))
+    read = scan.select(
+        plain_name(path_within(spark, folder)).alias("file_name"), F.col("content").cast(TEXT)
     )
-    chosen = is_dump("file_name", deny=exclude)
-    return names.where(chosen), contents.where(chosen)
+    names, contents = listed.where(ordinary), read.where(ordinary)
+    if (odd := scan_odd_files(spark, folder, chosen)) is None:
+        return names, contents
+    return names.union(odd.select("file_name")), contents.union(odd)
 
 
 def split_arrays(files: DataFrame) -> DataFrame:
@@ -48,8 +45,5 @@ def split_arrays(files: DataFrame) -> DataFrame:
 
 def array_hits(arrays: DataFrame) -> DataFrame:
     """``file_name``, ``hit_id`` and the raw reading fields of each element of the split arrays."""
-    elements = arrays.select("file_name", F.explode("elements").alias("element"))
-    parsed = evaluate_once(elements, hit=F.from_json("element", _ELEMENT))
-    return parsed.select(
-        "file_name", F.col("hit._id").alias("hit_id"), *unwrap_source(F.col("hit._source"))
-    )
+    elements = arrays.select("file_name", F.explode("elements").alias("line"))
+    return decode_hits(elements).select("file_name", "hit_id", *FIELDS)

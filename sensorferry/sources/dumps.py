@@ -1,74 +1,79 @@
 """Dump folders: newline-delimited JSON with one ``{_index, _id, _source}`` envelope per line.
 
 A dump file is either a plain ``<name>.json``, as export tools write it, or a folder
-``dump=<name>.json`` of numbered parts, as :mod:`sensorferry.sinks.dumps` writes it. One scan reads
-both kinds under their literal names and splits large files between tasks.
-
-Spark's JSON reader would take two glued lines for one good one, so it only reads back this
-library's own exports. Any other dump is read as text and checked line by line.
+``dump=<name>.json`` of numbered parts, as :mod:`sensorferry.sinks.dumps` exports it. One scan reads
+both kinds under their literal names, whatever those are, and splits large files between tasks.
 """
 
-import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
-
-from sensorferry.functions.columns import evaluate_once, first_label
-from sensorferry.functions.file_names import DUMP_SUFFIX, is_dump, unescape_name
-from sensorferry.functions.json_text import is_object, member_text, parse_object
-from sensorferry.schema import MEMBERS, SENSOR_BODY, TEXT, record
-from sensorferry.storage.folders import list_names, uri_of
 
-log = logging.getLogger(__name__)
+from sensorferry.functions.columns import evaluate_once
+from sensorferry.functions.file_names import (
+    DUMP_SUFFIX,
+    dump_name,
+    is_abridged,
+    is_dump,
+    unescape_name,
+)
+from sensorferry.schema import TEXT, record
+from sensorferry.sources.envelopes import decode_documents, unwrap_source
+from sensorferry.sources.odd_names import is_odd, scan_odd_lines
+from sensorferry.storage.folders import uri_of
 
 PARTS_COLUMN = "dump"
+SOURCE_LABEL = ',"_source":'
 TEXT_FILE = record(value=TEXT)
 SCAN_OPTIONS = {"recursiveFileLookup": "true"}
 
 # Text scans have no line numbers, but these two columns sort the lines of a folder the same way.
 LINE_ORDER = ["file_name", "position"]
 
+_NO_PART = -1
 
-def literal_name(path: Column) -> Column:
-    """The name of the dump file at a URL-encoded path within a dump folder."""
-    prefix = f"{PARTS_COLUMN}="
-    parts_folder = F.substr(F.substring_index(path, "/", 1), F.lit(len(prefix) + 1))
-    plain_name = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.when(path.startswith(prefix), unescape_name(parts_folder)).otherwise(plain_name)
 
+def path_within(spark: SparkSession, folder: str) -> Column:
+    """The URL-encoded path, relative to ``folder``, of the file that a scanned row comes from.
 
-def file_name_within(spark: SparkSession, folder: str) -> Column:
-    """The literal name of the file that a scanned row comes from, relative to ``folder``.
-
-    It depends on the path alone, so a filter on it skips whole files without opening them.
+    A filter on it skips whole files without opening them.
     """
-    root = uri_of(spark, folder).rstrip("/")
-    return literal_name(F.substr("_metadata.file_path", F.lit(len(f"{root}/") + 1)))
+    return F.substr("_metadata.file_path", F.lit(len(uri_of(spark, folder).rstrip("/")) + 2))
 
 
-def warn_of_hidden_dumps(spark: SparkSession, folder: str) -> None:
-    """Log the dump files that Spark skips because their names start with a dot or underscore."""
-    hidden = list_names(spark, folder, f"[._]*{DUMP_SUFFIX}")
-    if hidden:
-        log.warning("rename these files in %s to have them read: %s", folder, ", ".join(hidden))
+def plain_name(path: Column) -> Column:
+    """The literal name of a plain file at a URL-encoded path."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def chosen_lines(
     text_scan: DataFrame,
+    odd_lines: DataFrame | None,
     folder: str,
-    allow: Collection[str] | None = None,
-    deny: Collection[str] = (),
+    choose: Callable[[Column], Column] = is_dump,
 ) -> DataFrame:
-    """``file_name``, ``split`` and ``line`` from a batch or streaming text scan of ``folder``."""
-    warn_of_hidden_dumps(text_scan.sparkSession, folder)
-    file_name = file_name_within(text_scan.sparkSession, folder)
-    part = F.lpad(F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)), 8, "0")
-    split = F.struct(part.alias("part"), F.col("_metadata.file_block_start").alias("block"))
-    return text_scan.where(is_dump(file_name, allow, deny)).select(
-        file_name.alias("file_name"), split.alias("split"), F.col("value").alias("line")
+    """``file_name``, ``split`` and ``line`` from batch or streaming scans of ``folder``."""
+    path = path_within(text_scan.sparkSession, folder)
+    is_part = path.startswith(f"{PARTS_COLUMN}=") & path.contains("/")
+    parts_folder = F.substr(F.substring_index(path, "/", 1), F.lit(len(PARTS_COLUMN) + 2))
+    # A name that is too long for a folder is not in the path, but every line has its index.
+    abridged = is_part & is_abridged(parts_folder)
+    by_path = F.when(is_part, unescape_name(parts_folder)).otherwise(plain_name(path))
+    by_line = dump_name(F.get_json_object(_labels(F.col("value")), "$._index"))
+    part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).try_cast("int")
+
+    opened = text_scan.where(abridged | (choose(by_path) & (is_part | ~is_odd(by_path))))
+    lines = opened.where(~abridged | choose(by_line)).select(
+        F.when(abridged, by_line).otherwise(by_path).alias("file_name"),
+        F.when(is_part, part).otherwise(_NO_PART).alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
+    if odd_lines is not None:
+        lines = lines.unionByName(odd_lines.withColumn("part", F.lit(_NO_PART)))
+    return lines.select("file_name", F.struct("part", "block").alias("split"), "line")
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -77,6 +82,20 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", position.alias("position"), "line")
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Turn ``position`` into ``line_no``, from 1, in a written table of whole files.
+
+    Only one row for each split is sorted, to find how many lines come before it.
+    """
+    split = ["file_name", "part", "block"]
+    placed = lines.select("*", "position.*").drop("position")
+    sizes = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("part", "block"))
+    offsets = sizes.select(*split, (so_far - F.col("last_row")).alias("offset"))
+    numbered = placed.join(offsets, split).withColumn("line_no", F.col("row") + F.col("offset"))
+    return numbered.drop("part", "block", "row", "offset")
+
+
 def scan_lines(
     spark: SparkSession,
     folder: str,
@@ -84,8 +103,10 @@ def scan_lines(
     deny: Collection[str] = (),
 ) -> DataFrame:
     """``file_name``, ``position`` and ``line`` for every line of the chosen dump files."""
+    choose = partial(is_dump, allow=allow, deny=deny)
     text_scan = spark.read.schema(TEXT_FILE).options(**SCAN_OPTIONS).text(folder)
-    return with_positions(chosen_lines(text_scan, folder, allow, deny))
+    odd_lines = scan_odd_lines(spark, folder, choose("file_name"))
+    return with_positions(chosen_lines(text_scan, odd_lines, folder, choose))
 
 
 def is_blank(line: str) -> Column:
@@ -93,51 +114,9 @@ def is_blank(line: str) -> Column:
     return F.col(line).rlike(r"^[ \t]*+\z")
 
 
-def _envelope(source: DataType) -> StructType:
-    return record(_index=TEXT, _id=TEXT, _padding=ArrayType(TEXT), _source=source)
-
-
-def _padded(body: Column, padding: Column) -> Column:
-    before, after = F.get(padding, 0), F.get(padding, 1)
-    return F.when(F.size(padding) == 2, F.concat(before, body, after)).otherwise(body)
-
-
-def _open_envelopes(lines: DataFrame, source: StructType) -> DataFrame:
-    fault = first_label(
-        {
-            "blank": is_blank("line"),
-            "malformed": ~is_object("line"),
-            "no_source": parse_object("line", record(_source=TEXT))["_source"].isNull(),
-            "source_not_object": F.lit(True),
-        }
-    )
-    return evaluate_once(lines, envelope=parse_object("line", _envelope(source))).withColumns(
-        {
-            "fault": F.when(F.col("envelope._source").isNull(), fault),
-            "hit_index": F.col("envelope._index"),
-            "hit_id": F.col("envelope._id"),
-        }
-    )
-
-
-def unwrap_source(source: Column) -> list[Column]:
-    """The eleven reading fields of a parsed sensor body, as raw text under their column names."""
-    return [source[member].alias(name) for name, member in MEMBERS.items()]
-
-
-def decode_hits(lines: DataFrame) -> DataFrame:
-    """Add ``hit_index``, ``hit_id`` and the raw reading fields, or the ``fault`` of a bad line."""
-    opened = _open_envelopes(lines, SENSOR_BODY)
-    return opened.select("*", *unwrap_source(F.col("envelope._source"))).drop("envelope")
-
-
-def decode_documents(lines: DataFrame) -> DataFrame:
-    """Add ``hit_index``, ``hit_id`` and the ``body`` as written, or the ``fault`` of a bad line."""
-    text = F.when(F.col("fault").isNull(), member_text("line", "_source"))
-    opened = evaluate_once(_open_envelopes(lines, StructType()), body=text)
-    body = _padded(F.col("body"), F.col("envelope._padding"))
-    fault = F.coalesce("fault", F.when(F.col("body").isNull(), "source_unreadable"))
-    return opened.withColumns({"body": body, "fault": fault}).drop("envelope")
+def is_exported() -> Column:
+    """Whether a scanned line is from one of this library's exports, which add no white space."""
+    return F.col("position.part") != _NO_PART
 
 
 def scan_documents(
@@ -145,39 +124,48 @@ def scan_documents(
     folder: str,
     allow: Collection[str] | None = None,
     deny: Collection[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
-    """``file_name``, ``hit_index``, ``hit_id`` and ``body`` of the chosen files' good lines."""
-    decoded = decode_documents(scan_lines(spark, folder, allow, deny))
-    return decoded.dropna(subset="body").select("file_name", "hit_index", "hit_id", "body")
+    """``file_name``, ``hit_index``, ``hit_id`` and ``body`` of the chosen files' good lines.
+
+    The other lines are exactly the :func:`bad_lines`. With ``strict``, reading one fails the scan.
+    """
+    decoded = decode_documents(scan_lines(spark, folder, allow, deny), is_exported())
+    complaint = F.raise_error(F.concat_ws(" ", "fault", F.lit("line in"), "file_name"))
+    good = F.when(F.col("fault").isNull(), True).otherwise(complaint if strict else False)
+    return decoded.where(good).select("file_name", "hit_index", "hit_id", "body")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """``file_name``, ``line`` and ``reason`` for every line that yields no hit."""
-    faulty = _open_envelopes(lines, StructType()).where(F.col("envelope._source").isNull())
+    faulty = decode_documents(lines).dropna(subset="fault")
     return faulty.select("file_name", "line", F.col("fault").alias("reason"))
 
 
-def exported_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`scan_documents`, for a folder that this library wrote."""
-    body = _padded(F.col("_source"), F.col("_padding"))
-    return _scan_export(spark, folder, TEXT, body.alias("body"))
+def exported_documents(spark: SparkSession, folder: str, notes: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`scan_documents`, for a folder that this library wrote, with any ``notes``.
+
+    Its lines are known to be sound and to end in their body, which is so cut out without parsing.
+    """
+    path, line = path_within(spark, folder), F.col("value")
+    text_scan = spark.read.schema(TEXT_FILE).options(**SCAN_OPTIONS).text(folder)
+    lines = text_scan.where(F.substring_index(path, "/", 1).endswith(DUMP_SUFFIX))
+    rest = F.substr(line, F.instr(line, SOURCE_LABEL) + len(SOURCE_LABEL))
+    labels = F.from_json(_labels(line), record(**dict.fromkeys(["_index", "_id", *notes], TEXT)))
+    return evaluate_once(lines, labels=labels).select(
+        dump_name("labels._index").alias("file_name"),
+        F.col("labels._index").alias("hit_index"),
+        F.col("labels._id").alias("hit_id"),
+        F.left(rest, F.length(rest) - 1).alias("body"),
+        *(f"labels.{note}" for note in notes),
+    )
 
 
 def exported_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The raw sensor hits of a folder that this library wrote."""
-    return _scan_export(spark, folder, SENSOR_BODY, *unwrap_source(F.col("_source")))
-
-
-def _scan_export(spark: SparkSession, folder: str, source: DataType, *columns: Column) -> DataFrame:
-    file_name = file_name_within(spark, folder)
-    reader = spark.read.schema(_envelope(source)).options(**SCAN_OPTIONS)
-    return (
-        reader.json(folder, mode="FAILFAST")
-        .where(file_name.endswith(DUMP_SUFFIX))
-        .select(
-            file_name.alias("file_name"),
-            F.col("_index").alias("hit_index"),
-            F.col("_id").alias("hit_id"),
-            *columns,
-        )
-    )
+    return unwrap_source(exported_documents(spark, folder))
+
+
+def _labels(exported_line: Column) -> Column:
+    """The envelope without its body."""
+    return F.concat(F.substring_index(exported_line, SOURCE_LABEL, 1), F.lit("}"))

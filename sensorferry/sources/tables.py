@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorferry import schema
 from sensorferry.errors import MigrationError
+from sensorferry.operators.merging import merge_traced
 from sensorferry.storage.keyed_table import KeyedTable
+from sensorferry.storage.layered_table import LayeredTable
 
 # What a folder of migration tables holds, each as <name>.parquet.
 TABLES = {
@@ -14,6 +16,7 @@ TABLES = {
     "array_files": schema.ARRAY_FILE,
     "stored_readings": schema.READING,
     "recent_readings": schema.READING,
+    "aging_readings": schema.READING,
     "target_readings": schema.TARGET_READING,
     "bulk_errors": schema.BULK_ERROR,
     "drive_dump": schema.DUMPED_DOCUMENT,
@@ -36,10 +39,18 @@ def load_all(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
     return [load(spark, tables, name) for name in names]
 
 
+def streamed_readings(spark: SparkSession, location: str) -> LayeredTable:
+    """The table of readings that a stream keeps at a location."""
+    return LayeredTable(spark, location, schema.TRACED_READING, "jptime", merge_traced)
+
+
 def scan_readings(spark: SparkSession, location: str) -> DataFrame:
-    """The clean readings at a location, which holds a keyed table or plain Parquet."""
+    """The clean readings at a location: a keyed table, a stream's table or plain Parquet."""
     table = KeyedTable(spark, location)
-    if table.exists():
+    latest = table.journal.latest()
+    if latest and "layers" in latest.facts:
+        return streamed_readings(spark, location).read().select(*schema.FIELDS)
+    if latest:
         return table.read()
     if table.journal.was_started():
         raise MigrationError(f"no load into {location} has finished")

@@ -3,19 +3,16 @@
 Nothing here overwrites or removes a path that a caller names.
 """
 
-import atexit
 import json
-import shutil
-import tempfile
+import os
+import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Any
 from urllib.parse import urlsplit
 
-import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorferry.errors import MigrationError
 
@@ -51,12 +48,35 @@ def count_names(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(_entries(spark, folder, pattern))
 
 
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The size of each file in a folder whose name matches a glob pattern."""
+    entries = _entries(spark, folder, pattern)
+    return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+
+def folders_holding(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The names of those folders within ``folder`` that have an entry called ``name``."""
+    files, path = _open(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + f"/*/{name}")
+    return {entry.getPath().getParent().getName() for entry in files.globStatus(path) or ()}
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it is there."""
+    files, path = _open(spark, folder)
+    files.mkdirs(path)
+
+
 def listed_paths(scan: DataFrame, folder: str) -> DataFrame:
-    """The URL-encoded ``path`` within ``folder`` of each file that Spark has listed for a scan."""
-    spark = scan.sparkSession
+    """The URL-encoded ``path`` within ``folder`` of each file that Spark has listed for a scan.
+
+    Spark's own listing is handed to the tasks as it is. It is neither repeated nor fetched.
+    """
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, java.org.apache.spark.sql.Encoders.STRING())
     root = urlsplit(uri_of(spark, folder)).path.rstrip("/")
-    paths = [urlsplit(uri).path.removeprefix(f"{root}/") for uri in scan.inputFiles()]
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    path = F.substr(F.regexp_replace("value", "^[^:/]+:(//[^/]*)?", ""), F.lit(len(root) + 2))
+    return DataFrame(uris.toDF(), spark).select(path.alias("path"))
 
 
 def write_json(spark: SparkSession, location: str, content: dict) -> None:
@@ -68,8 +88,14 @@ def write_json(spark: SparkSession, location: str, content: dict) -> None:
         stream.write(json.dumps(content, indent=2, default=str).encode())
     finally:
         stream.close()
-    if files.exists(path) or not files.rename(draft, path):
-        raise FileExistsError(location)
+    try:
+        if files.getScheme() == "file":
+            # A local rename replaces its target, but a link is refused, and atomically so.
+            os.link(draft.toUri().getPath(), path.toUri().getPath())
+        elif not files.rename(draft, path):
+            raise FileExistsError(location)
+    finally:
+        files.delete(draft, False)
 
 
 def read_json(spark: SparkSession, location: str) -> dict:
@@ -98,15 +124,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors' disks for a block. What is lost there is computed again."""
-    try:
-        yield rows.persist(StorageLevel.DISK_ONLY)
-    finally:
-        rows.unpersist()
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -114,7 +131,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise MigrationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="sensorferry-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"

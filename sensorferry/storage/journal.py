@@ -2,11 +2,12 @@
 
 A commit writes into a folder of its own and then publishes a marker under ``_commits``. Readers
 follow markers only, so what a failed attempt leaves behind is never seen and need not be removed.
-A location takes one writer at a time.
+A marker is named by the commit's number alone, so of two writers only one can publish it.
 """
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,11 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sensorferry.errors import ConcurrentCommitError
-from sensorferry.storage.folders import count_names, list_names, read_json, write_json
+from sensorferry.storage.folders import (
+    count_names,
+    folders_holding,
+    list_names,
+    make_folder,
+    read_json,
+    write_json,
+)
 
 log = logging.getLogger(__name__)
 
-# A commit's folder and its marker are both called <number>-<attempt>-<label>.
+# A commit's folder is called <number>-<attempt>-<label>.
 _ANY_NUMBER = "[0-9]" * 8
 _ANY_ATTEMPT = "[0-9a-f]" * 8
 
@@ -40,14 +48,17 @@ class Journal:
 
     def commit(self, label: str, work: Callable[[str], dict | None]) -> Commit:
         """Call ``work`` with a new folder to write into, and publish it with the facts returned."""
-        earlier = self._count()
-        name = f"{earlier + 1:08d}-{uuid.uuid4().hex[:8]}-{label}"
+        number = f"{self._count() + 1:08d}"
+        name = f"{number}-{uuid.uuid4().hex[:8]}-{label}"
         facts = work(f"{self.location}/{name}") or {}
-        if self._count() != earlier:
-            raise ConcurrentCommitError(f"{self.location} changed while {label} was being written")
-        write_json(self.spark, self._marker(name), facts)
+        make_folder(self.spark, f"{self.location}/{name}")
+        try:
+            write_json(self.spark, self._marker(number), {"folder": name, "facts": facts})
+        except FileExistsError as error:
+            problem = f"{self.location} changed while {label} was being written"
+            raise ConcurrentCommitError(problem) from error
         log.info("committed %s/%s", self.location, name)
-        return self._load(name)
+        return self._load(number)
 
     def once(self, label: str, work: Callable[[str], dict | None]) -> Commit:
         """Like :meth:`commit`, but if the label is committed already, return that commit."""
@@ -56,41 +67,44 @@ class Journal:
     def find(self, label: str) -> Commit | None:
         """The newest commit with that label, if there is one."""
         names = self._names(label)
-        return self._load(names[-1]) if names else None
+        return self._load(names[-1][:8]) if names else None
 
     def latest(self) -> Commit | None:
         """The newest commit, if there is one."""
         count = self._count()
-        if count == 0:
-            return None
-        names = self._names(number=f"{count:08d}")
-        if len(names) != 1:
-            raise ConcurrentCommitError(f"the commits of {self.location} are not one sequence")
-        return self._load(names[0])
+        return self._load(f"{count:08d}") if count else None
 
     def was_started(self) -> bool:
         """Whether any commit has been made or tried at this location."""
-        tried = count_names(self.spark, self.location, f"{_ANY_NUMBER}-{_ANY_ATTEMPT}-*")
-        return tried > 0 or self._count() > 0
+        return count_names(self.spark, self.location, f"{_ANY_NUMBER}-{_ANY_ATTEMPT}-*") > 0
 
     def outputs(self, output: str) -> list[str]:
         """The folder named ``output`` of every commit that wrote one."""
-        commits = (f"{self.location}/{name}" for name in self._names())
-        return [f"{path}/{output}" for path in commits if list_names(self.spark, path, output)]
+        names, holding = self._names(), folders_holding(self.spark, self.location, output)
+        return [f"{self.location}/{name}/{output}" for name in names if name in holding]
 
     def read(self, output: str, schema: StructType | str) -> DataFrame:
         """All rows that commits appended to the Parquet table named ``output``."""
         return self.spark.read.schema(schema).parquet(*self.outputs(output))
 
     def _count(self) -> int:
-        return count_names(self.spark, f"{self.location}/_commits", f"{_ANY_NUMBER}-*")
+        return count_names(self.spark, f"{self.location}/_commits", _ANY_NUMBER)
 
-    def _names(self, label: str = "*", number: str = _ANY_NUMBER) -> list[str]:
-        pattern = f"{number}-{_ANY_ATTEMPT}-{label}"
-        return list_names(self.spark, f"{self.location}/_commits", pattern)
+    def _names(self, label: str = "*") -> list[str]:
+        """The folders of the commits. A marker is read only if a failed attempt may share it."""
+        count = self._count()
+        names = list_names(self.spark, self.location, f"{_ANY_NUMBER}-{_ANY_ATTEMPT}-{label}")
+        attempts = Counter(name[:8] for name in names)
+
+        def is_committed(name: str) -> bool:
+            only_attempt = label == "*" and attempts[name[:8]] == 1
+            return only_attempt or self._load(name[:8]).folder.endswith(name)
+
+        return [name for name in names if int(name[:8]) <= count and is_committed(name)]
 
-    def _marker(self, name: str) -> str:
-        return f"{self.location}/_commits/{name}"
+    def _marker(self, number: str) -> str:
+        return f"{self.location}/_commits/{number}"
 
-    def _load(self, name: str) -> Commit:
-        return Commit(f"{self.location}/{name}", read_json(self.spark, self._marker(name)))
+    def _load(self, number: str) -> Commit:
+        marker = read_json(self.spark, self._marker(number))
+        return Commit(f"{self.location}/{marker['folder']}", marker["facts"])

@@ -1,8 +1,9 @@
-"""A Parquet table that batches can be merged into.
+"""A Parquet table of readings that batches can be merged into.
 
 Rows are partitioned by the period of a time that is part of their key, so the rows that a batch
 can collide with all lie in the batch's own periods. A merge rewrites those periods in a new commit
 and points at the earlier files for the others. Readers see the previous table until it is done.
+Each file holds its own stretch of time, in order, so a filter on time skips files within a period.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,7 +14,7 @@ from pyspark.sql.types import DataType, StructType
 
 from sensorferry.errors import MigrationError
 from sensorferry.functions.times import day_of, month_of
-from sensorferry.schema import READING, record
+from sensorferry.schema import READING, TIME_FIRST, record
 from sensorferry.storage.folders import list_names, uri_of
 from sensorferry.storage.journal import Journal
 
@@ -27,18 +28,9 @@ class KeyedTable:
     tables that small batches are merged into often.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType = READING,
-        time_column: str = "jptime",
-        grain: str = "month",
-    ):
+    def __init__(self, spark: SparkSession, location: str, grain: str = "month"):
         self.spark = spark
         self.journal = Journal(spark, location)
-        self.schema = schema
-        self.time_column = time_column
         self.grain = grain
 
     @classmethod
@@ -66,7 +58,7 @@ class KeyedTable:
 
     def last_written(self, **extra_columns: DataType) -> DataFrame:
         """The periods that the latest merge wrote, with any further columns that it gave them."""
-        schema = StructType([*self.schema, *record(**extra_columns)])
+        schema = StructType([*READING, *record(**extra_columns)])
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(f"{self.journal.latest().folder}/rows")
 
@@ -78,12 +70,13 @@ class KeyedTable:
         ``combine`` is given the stored rows of the batch's periods, and must keep all their keys.
         """
         state = self._state()
-        period = GRAINS[state["grain"]](self.time_column)
+        period = GRAINS[state["grain"]]("jptime")
         touched = []
         if state["periods"]:
             touched = [row[0] for row in batch.select(period.cast("string")).distinct().collect()]
-        merged = combine(self._scan(state, touched), batch)
-        merged.withColumn("period", period).write.partitionBy("period").parquet(f"{folder}/rows")
+        merged = combine(self._scan(state, touched), batch).repartitionByRange(*TIME_FIRST)
+        in_order = merged.withColumn("period", period).sortWithinPartitions("period", "jptime")
+        in_order.write.partitionBy("period").parquet(f"{folder}/rows")
         written = list_names(self.spark, f"{folder}/rows", "period=*")
         commit_name = folder.rsplit("/", 1)[1]
         moved = {name.removeprefix("period="): commit_name for name in written}
@@ -108,12 +101,14 @@ class KeyedTable:
 
     def _state(self) -> dict:
         latest = self.journal.latest()
+        if latest and "periods" not in latest.facts:
+            raise MigrationError(f"{self.journal.location} holds something other than a keyed table")
         return latest.facts if latest else {"grain": self.grain, "periods": {}}
 
     def _scan(self, state: dict, periods: Iterable[str]) -> DataFrame:
         if "adopted" in state:
-            return self.spark.read.schema(self.schema).parquet(state["adopted"])
+            return self.spark.read.schema(READING).parquet(state["adopted"])
         folders = self._folders(state, periods)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        rows = self.spark.read.schema(READING).parquet(*folders)
         # A side that is known to be empty lets Spark drop the join with it from the plan.
         return rows if folders else rows.limit(0)

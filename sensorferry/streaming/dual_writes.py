@@ -11,15 +11,28 @@ from pyspark.sql.types import BooleanType
 
 from sensorferry.functions.measurements import nan_to_null
 from sensorferry.operators.cutover import filter_since
-from sensorferry.operators.skew import hot_keys, salt_count, salted_join
+from sensorferry.operators.skew import salted_join
 from sensorferry.operators.target import keyed_documents
-from sensorferry.schema import KEY, LONG, MEASUREMENTS, READING, TARGET_READING, TEXT, TIME, record
+from sensorferry.schema import (
+    DOUBLE,
+    KEY,
+    LONG,
+    MEASUREMENTS,
+    READING,
+    TARGET_READING,
+    TEXT,
+    TIME,
+    record,
+)
 from sensorferry.settings import LIVE_FLOOR, TARGET_INDEX
-from sensorferry.sources.dumps import SCAN_OPTIONS
+from sensorferry.storage.folders import materialize
 from sensorferry.storage.journal import Journal
-from sensorferry.streaming.runner import Pace, start, watch_table
+from sensorferry.storage.layered_table import LayeredTable
+from sensorferry.streaming.runner import Pace, commit_each_batch, watch_table
 
 _PAIR = record(seq_no=LONG, number=TEXT, jptime=TIME, agrees=BooleanType())
+# A row of either feed. Only the target's documents have a seq_no.
+_SEEN = record(seq_no=LONG, number=TEXT, jptime=TIME, **dict.fromkeys(MEASUREMENTS, DOUBLE))
 
 
 def match_dual_writes(
@@ -33,34 +46,37 @@ def match_dual_writes(
 ) -> StreamingQuery:
     """Append a row for each live document once the reading with its key has been seen too.
 
-    The two agree unless a measurement has different values on both sides. Keys that flood the feed
-    when the job first starts are spread over the join's state; that choice is part of the state's
-    layout, so it is recorded and kept.
+    The two agree unless a measurement has different values on both sides. What both feeds have
+    brought is kept as a table, of which a batch reads only its own span of time. Hot keys are
+    looked for in every batch, so one that starts to flood the feed later is spread as well.
     """
 
-    def live_documents(target: DataFrame) -> DataFrame:
-        return filter_since(keyed_documents(target, index), floor)
+    def pair_batch(batch: DataFrame, folder: str) -> dict:
+        seen = LayeredTable(batch.sparkSession, output, _SEEN, "jptime", lambda rows: rows)
+        new = materialize(batch, "dual-writes")
+        first, last = (new.agg(end("jptime")).scalar() for end in (F.min, F.max))
+        earlier = seen.read().where(F.col("jptime").between(first, last))
+        pairs = _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new))
+        pairs.write.parquet(f"{folder}/pairs")
+        return seen.append(new, folder)
 
-    def choose_salting(_: str) -> dict:
-        backlog = spark.read.schema(TARGET_READING).options(**SCAN_OPTIONS).parquet(target_feed)
-        return {"hot": hot_keys(backlog, KEY, live_documents), "pieces": salt_count(backlog)}
-
-    documents = live_documents(watch_table(spark, target_feed, TARGET_READING, pace))
+    target = watch_table(spark, target_feed, TARGET_READING, pace)
     readings = watch_table(spark, readings_feed, READING, pace)
-    pairs = salted_join(
-        nan_to_null(documents).select("seq_no", *KEY, F.struct(*MEASUREMENTS).alias("new")),
-        nan_to_null(readings).select(*KEY, F.struct(*MEASUREMENTS).alias("old")),
-        KEY,
-        spread_by=["seq_no"],
-        **Journal(spark, output).once("salting", choose_salting).facts,
-    )
-    old, new = F.col("old"), F.col("new")
-    clash = reduce(operator.or_, (old[name] != new[name] for name in MEASUREMENTS))
-    checked = pairs.select("seq_no", *KEY, (~clash.eqNullSafe(True)).alias("agrees"))
-    writer = checked.writeStream.format("parquet").option("path", f"{output}/pairs")
-    return start(spark, writer, output, pace)
+    documents = filter_since(keyed_documents(target, index), floor)
+    both = nan_to_null(documents.unionByName(readings, allowMissingColumns=True))
+    return commit_each_batch(both.select(*_SEEN.names), output, pair_batch, pace)
 
 
 def matched_pairs(spark: SparkSession, output: str) -> DataFrame:
     """All pairs that :func:`match_dual_writes` has found so far."""
-    return spark.read.schema(_PAIR).parquet(f"{output}/pairs")
+    return Journal(spark, output).read("pairs", _PAIR)
+
+
+def _pairs(with_documents: DataFrame, with_readings: DataFrame) -> DataFrame:
+    values = F.struct(*MEASUREMENTS)
+    documents = with_documents.dropna(subset="seq_no").select("seq_no", *KEY, values.alias("new"))
+    readings = with_readings.where(F.col("seq_no").isNull()).select(*KEY, values.alias("old"))
+    old, new = F.col("old"), F.col("new")
+    clash = reduce(operator.or_, (old[name] != new[name] for name in MEASUREMENTS))
+    joined = salted_join(documents, readings, KEY, spread_by=["seq_no"])
+    return joined.select("seq_no", *KEY, (~clash.eqNullSafe(True)).alias("agrees"))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorferry.jobs.load import triage_lines
 from sensorferry.jobs.reindex import reindex_lines
-from sensorferry.operators.cleaning import BAD_TIME, DROPPED, project_readings, set_aside
+from sensorferry.operators.cleaning import BAD_TIME, DROPPED, project_readings, set_aside, triage
 from sensorferry.schema import LONG, TEXT, TIME, record
 from sensorferry.sources.dumps import with_positions
-from sensorferry.storage.folders import computed_once
+from sensorferry.sources.envelopes import decode_hits
+from sensorferry.storage.folders import materialize
 from sensorferry.storage.journal import Journal
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_dumps
 
@@ -33,15 +33,21 @@ def ingest_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 
 def reindex_arriving_dumps(
-    spark: SparkSession, dump_folder: str, output: str, pace: Pace = Pace()
+    spark: SparkSession, dump_folder: str, output: str, pace: Pace = Pace(), keep_space: bool = False
 ) -> StreamingQuery:
     """Append requests that copy each new dump, and quarantine its lines without a body."""
-    return commit_each_batch(watch_dumps(spark, dump_folder, pace), output, reindex_lines, pace)
+
+    def reindex(lines: DataFrame, folder: str) -> dict:
+        return reindex_lines(with_positions(lines), folder, keep_space=keep_space)
+
+    return commit_each_batch(watch_dumps(spark, dump_folder, pace), output, reindex, pace)
 
 
 def _land(lines: DataFrame, folder: str) -> None:
     reason = F.col("reason")
-    triaged = triage_lines(with_positions(lines))
+    triaged = triage(decode_hits(with_positions(lines)))
+    bad_line = F.when(reason.isNotNull(), F.col("line"))
+    triaged = materialize(triaged.withColumn("line", bad_line), "triaged-lines")
     classes = {
         "records": ~reason.eqNullSafe("blank"),
         "bad_lines": ~reason.isin("blank", *DROPPED, *BAD_TIME),
@@ -53,7 +59,6 @@ def _land(lines: DataFrame, folder: str) -> None:
         *(F.count_if(classes[name]).alias(name) for name in _COUNTS),
         F.max(F.when(reason.isNull(), F.col("event_time"))).alias("last_jptime"),
     )
-    with computed_once(triaged):
-        project_readings(triaged).drop("line").write.parquet(f"{folder}/landing")
-        set_aside(triaged).write.parquet(f"{folder}/quarantine")
-        ledger.write.parquet(f"{folder}/ledger")
+    project_readings(triaged).drop("line").write.parquet(f"{folder}/landing")
+    set_aside(triaged).write.parquet(f"{folder}/quarantine")
+    ledger.write.parquet(f"{folder}/ledger")

@@ -1,42 +1,34 @@
 """Keeping the keyed table up to date, and publishing from it, as rows stream in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from sensorferry.jobs.publish import write_readings_as_bulk
-from sensorferry.operators.cleaning import project_readings, set_aside, triage
-from sensorferry.schema import ARRIVAL, KEY, READING, SENSOR_HIT, TIME_FIRST, VALUES, record
+from sensorferry.operators.cleaning import clean_hits, set_aside, triage, without_dropped
+from sensorferry.operators.merging import traced
+from sensorferry.schema import KEY, READING, SENSOR_HIT
 from sensorferry.settings import TARGET_INDEX
-from sensorferry.storage.keyed_table import KeyedTable
+from sensorferry.sources.tables import streamed_readings
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_table
 
-_SUPPLIERS = {f"{name}_{part}": SENSOR_HIT[part].dataType for name in VALUES for part in ARRIVAL}
-_TRACED_READING = StructType([*READING, *record(**_SUPPLIERS)])
-
 
 def clean_arriving_hits(
-    spark: SparkSession,
-    hits_folder: str,
-    table_location: str,
-    pace: Pace = Pace(),
-    grain: str = "month",
+    spark: SparkSession, hits_folder: str, table_location: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Merge each batch of hits into a keyed table, which ends up as one load of them all would.
+    """Add each batch of hits to a table, which reads as one load of them all would.
 
     Batches need not come in arrival order, so the table remembers which hit supplied each value
     and an earlier hit can still take its place. The table is the job's only state.
     """
 
-    def merge_batch(hits: DataFrame, folder: str) -> dict:
-        table = KeyedTable(hits.sparkSession, table_location, _TRACED_READING, grain=grain)
-        triaged = triage(hits)
-        set_aside(triaged).write.parquet(f"{folder}/rejects")
-        return table.merge(folder, project_readings(triaged), _earliest_values)
+    def add_batch(hits: DataFrame, folder: str) -> dict:
+        set_aside(triage(without_dropped(hits))).write.parquet(f"{folder}/rejects")
+        table = streamed_readings(hits.sparkSession, table_location)
+        return table.append(traced(clean_hits(hits)), folder)
 
     hits = watch_table(spark, hits_folder, SENSOR_HIT, pace)
-    return commit_each_batch(hits, table_location, merge_batch, pace)
+    return commit_each_batch(hits, table_location, add_batch, pace)
 
 
 def publish_arriving_readings(
@@ -57,21 +49,3 @@ def publish_arriving_readings(
 
     readings = watch_table(spark, readings_folder, READING, pace)
     return commit_each_batch(readings, output, publish_batch, pace)
-
-
-def _earliest_values(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    def claim(name: str, prefix: str = "") -> Column:
-        """A value behind the place of its hit, so that the least claim is the earliest."""
-        place = (F.col(prefix + part).alias(part) for part in ARRIVAL)
-        return F.when(F.col(name).isNotNull(), F.struct(*place, F.col(name).alias("value")))
-
-    new_claims = (F.min(claim(name)).alias(f"new_{name}") for name in VALUES)
-    both = stored.join(readings.groupBy(*TIME_FIRST).agg(*new_claims), TIME_FIRST, "full")
-    winners = both.select(
-        *KEY, *(F.least(claim(name, f"{name}_"), f"new_{name}").alias(name) for name in VALUES)
-    )
-    return winners.select(
-        *KEY,
-        *(F.col(f"{name}.value").alias(name) for name in VALUES),
-        *(F.col(f"{name}.{part}").alias(f"{name}_{part}") for name in VALUES for part in ARRIVAL),
-    )

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from sensorferry.session import overridden
 from sensorferry.sources.dumps import SCAN_OPTIONS, TEXT_FILE, chosen_lines
+from sensorferry.sources.odd_names import watch_odd_lines
 from sensorferry.storage.journal import Journal
 
 # No row is ever too late, so state is never evicted. It has to live on disk, not on the heap.
@@ -21,8 +22,9 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# Lets a query with a source written in Python work off a backlog in several batches.
+_TRIGGER_SETTINGS = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,8 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType, pace: Pace
 
 def watch_dumps(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     """The lines of the dump files that appear in a folder. A file must appear complete."""
-    return chosen_lines(_reader(spark, TEXT_FILE, pace).text(folder), folder)
+    text_scan = _reader(spark, TEXT_FILE, pace).text(folder)
+    return chosen_lines(text_scan, watch_odd_lines(spark, folder), folder)
 
 
 def _default_partitions(spark: SparkSession) -> int:
@@ -65,9 +68,9 @@ def _default_partitions(spark: SparkSession) -> int:
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint in ``output``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    partitions = pace.partitions or _default_partitions(spark)
+    partitions = {"spark.sql.shuffle.partitions": str(pace.partitions or _default_partitions(spark))}
     # A query copies the session's settings when it starts, so the caller's can be put back.
-    with overridden(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
+    with overridden(spark, _STATE_SETTINGS | _TRIGGER_SETTINGS | partitions):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
 
 
@@ -81,7 +84,8 @@ def commit_each_batch(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         journal, label = Journal(batch.sparkSession, output), f"batch-{batch_id}"
-        if journal.find(label) is None:
+        latest = journal.latest()
+        if latest is None or not latest.folder.endswith(f"-{label}"):
             journal.commit(label, lambda folder: write(batch, folder))
         else:
             # A replayed batch is not written again, but it has to run for its state to be saved.

@@ -1,6 +1,5 @@
 """Jobs over the feed of documents that reach the target, which may repeat and come in any order."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +16,8 @@ from sensorferry.operators.ordered import collapse_runs
 from sensorferry.operators.target import in_index, keyed_documents
 from sensorferry.schema import DOUBLE, LONG, MEASUREMENTS, TARGET_READING, TEXT, TIME, record
 from sensorferry.settings import LIVE_FLOOR, TARGET_INDEX
-from sensorferry.storage.folders import computed_once
 from sensorferry.storage.journal import Journal
-from sensorferry.storage.keyed_table import KeyedTable
+from sensorferry.storage.layered_table import LayeredTable
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_table
 
 WINDOW_LENGTH, WINDOW_STEP = "60 minutes", "15 minutes"
@@ -65,7 +63,6 @@ def track_sliding_co2(
     pace: Pace = Pace(),
     floor: datetime = LIVE_FLOOR,
     index: str = TARGET_INDEX,
-    grain: str = "month",
 ) -> StreamingQuery:
     """Keep a table of each room's distinct live CO2 readings per sliding window."""
     live = filter_since(in_index(watch_table(spark, feed, TARGET_READING, pace), index), floor)
@@ -77,14 +74,20 @@ def track_sliding_co2(
         F.col("ppm").alias("ppm_sum"),
         F.col("ppm").alias("ppm_max"),
     )
-    totals = {name: F.sum(name) for name in ("readings", "ppm_sum")} | {"ppm_max": F.max("ppm_max")}
-    table = KeyedTable(spark, output, _WINDOW, "window_start", grain)
-    return _keep_totals(contributions, table, ["number", "window_start"], totals, pace)
+    return commit_each_batch(contributions, output, _windows(spark, output).append, pace)
+
+
+def _windows(spark: SparkSession, output: str) -> LayeredTable:
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("readings", "ppm_sum"))
+        return rows.groupBy("number", "window_start").agg(*sums, F.max("ppm_max").alias("ppm_max"))
+
+    return LayeredTable(spark, output, _WINDOW, "window_start", add_up)
 
 
 def sliding_co2(spark: SparkSession, output: str) -> DataFrame:
     """The count, mean and maximum of every window that :func:`track_sliding_co2` knows so far."""
-    windows = KeyedTable(spark, output, _WINDOW).read()
+    windows = _windows(spark, output).read()
     mean = (F.col("ppm_sum") / F.col("readings")).alias("ppm_mean")
     return windows.select("number", "window_start", "readings", mean, "ppm_max")
 
@@ -104,7 +107,6 @@ def track_device_activity(
     pace: Pace = Pace(),
     floor: datetime = LIVE_FLOOR,
     index: str = TARGET_INDEX,
-    grain: str = "month",
 ) -> StreamingQuery:
     """Keep a table of each device's live uploads per slot of time, for :func:`device_sessions`.
 
@@ -119,33 +121,22 @@ def track_device_activity(
         F.col("utctime").alias("last_utctime"),
         F.lit(1).alias("uploads"),
     )
-    table = KeyedTable(spark, output, _ACTIVITY, "slot", grain)
-    return _keep_totals(contributions, table, ["ip", "slot"], _activity_totals(), pace)
+    return commit_each_batch(contributions, output, _activity(spark, output).append, pace)
+
+
+def _activity(spark: SparkSession, output: str) -> LayeredTable:
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ip", "slot").agg(*named(_activity_totals()))
+
+    return LayeredTable(spark, output, _ACTIVITY, "slot", add_up)
 
 
 def device_sessions(spark: SparkSession, output: str) -> DataFrame:
     """Each device's unbroken periods of uploading, as far as they are known."""
     return collapse_runs(
-        KeyedTable(spark, output, _ACTIVITY).read(),
+        _activity(spark, output).read(),
         ["ip"],
         ["slot"],
         lambda previous: F.col("first_utctime") - previous("last_utctime") <= F.lit(MAX_SILENCE),
         _activity_totals(),
     )
-
-
-def _keep_totals(
-    contributions: DataFrame,
-    table: KeyedTable,
-    keys: Sequence[str],
-    totals: dict[str, Column],
-    pace: Pace,
-) -> StreamingQuery:
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*named(totals))
-
-    def merge_batch(batch: DataFrame, folder: str) -> dict:
-        with computed_once(add_up(batch)) as changes:
-            return table.merge(folder, changes, lambda old, new: add_up(new.unionByName(old)))
-
-    return commit_each_batch(contributions, table.journal.location, merge_batch, pace)

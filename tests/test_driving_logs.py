@@ -7,10 +7,13 @@ from fractions import Fraction
 import pytest
 
 from sensorferry.audits.fields import profile_document_fields
-from sensorferry.jobs.reindex import reindex_dumps
+from sensorferry.errors import BadInputError
+from sensorferry.jobs.export import export_indices
+from sensorferry.jobs.reindex import reindex_dumps, restore_dump_folders
 from sensorferry.plans import driving_logs
 from sensorferry.plans.shared_sql import SENDABLE_LOGS
 from sensorferry.schema import DOCUMENT
+from sensorferry.session import overridden
 from sensorferry.sinks.bulk import read_bulk
 from tests.helpers import assert_same_rows, rows_of, sql_rows, write_files
 
@@ -141,7 +144,8 @@ def test_dumps_are_copied_verbatim_to_the_index_of_their_file(spark, tmp_path):
     line = f'{{"_index":"other","_id":"1","_source":{body},"sort":[1]}}\n'
     files = {"a+b c.json.json": line * 2 + '\n{"_id":"2"}', "skipped.JSON": line}
     output = f"{tmp_path}/out"
-    assert reindex_dumps(spark, write_files(tmp_path / "dump", files), output) == {"sent": 2}
+    folder = write_files(tmp_path / "dump", files)
+    assert reindex_dumps(spark, folder, output) == {"sent": 2, "set_aside": 1}
 
     actions = read_bulk(spark, output)
     assert rows_of(actions.drop("doc_id")) == [("index", "a+b c.json", body)] * 2
@@ -150,3 +154,36 @@ def test_dumps_are_copied_verbatim_to_the_index_of_their_file(spark, tmp_path):
     counts = spark.read.parquet(f"{output}/files")
     assert rows_of(quarantine) == [("a+b c.json.json", '{"_id":"2"}', "no_source")]
     assert rows_of(counts) == [("a+b c.json.json", 2, 1)]
+
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        reindex_dumps(spark, folder, f"{tmp_path}/again")
+    assert rows_of(read_bulk(spark, f"{tmp_path}/again")) == rows_of(actions)
+    with pytest.raises(BadInputError, match="blank in line 3 of a"):
+        reindex_dumps(spark, folder, f"{tmp_path}/strict", strict=True)
+    assert not (tmp_path / "strict").exists()
+
+
+def test_indices_with_long_names_survive_export_and_reindex(spark, tmp_path):
+    rows = [("1", f"{first}{'走' * 79}", "{}") for first in "日月"]
+    export_indices(spark.createDataFrame(rows, DOCUMENT), "", f"{tmp_path}/dump")
+    reindex_dumps(spark, f"{tmp_path}/dump", f"{tmp_path}/out")
+    actions = read_bulk(spark, f"{tmp_path}/out")
+    assert rows_of(actions, "target_index", "body") == [row[1:] for row in rows]
+
+
+def test_a_restore_sends_whole_files_or_nothing(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    line = '{"_source": {"é":1} }\n'
+    folders = {
+        "old": write_files(tmp_path / "old", {"_a:.json": line * 2, "b.json": f"{line}\n{line}{{"}),
+        "new": write_files(tmp_path / "new", {"b.json": line}),
+    }
+    assert rows_of(restore_dump_folders(spark, folders, f"{tmp_path}/out")) == [
+        ("new", "b.json", 1, 0, None, 1, 8),
+        ("old", "_a:.json", 2, 0, None, 2, 16),
+        ("old", "b.json", 4, 2, 2, 0, 0),
+    ]
+    assert read_bulk(spark, f"{tmp_path}/out").count() == 3
+    with pytest.raises(BadInputError, match="line 2 of b.json"):
+        restore_dump_folders(spark, dict(reversed(folders.items())), f"{tmp_path}/no", strict=True)
+    assert not (tmp_path / "no").exists()

@@ -4,15 +4,25 @@ import json
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from sensorferry.errors import BadInputError
 from sensorferry.jobs.export import export_indices
-from sensorferry.jobs.screen import read_array_dumps, validate_dump_folder
+from sensorferry.jobs.screen import read_array_dumps, validate_dump_folder, write_manifest
 from sensorferry.operators.exporting import union_dumps
 from sensorferry.schema import DOCUMENT
 from sensorferry.session import overridden
-from sensorferry.sources.dumps import LINE_ORDER, exported_documents, scan_documents, scan_lines
+from sensorferry.sources import odd_names
+from sensorferry.sources.dumps import (
+    LINE_ORDER,
+    exported_documents,
+    exported_hits,
+    scan_documents,
+    scan_lines,
+    with_line_numbers,
+)
+from sensorferry.sources.envelopes import decode_hits
+from sensorferry.storage.folders import materialize
 from tests.helpers import filled_rows, rows_of, write_files
 
 LINE = '{"_index":"i","_id":"1","_source":{"b":1.50, "a":null}}'
@@ -42,9 +52,69 @@ def test_files_that_are_not_chosen_are_not_opened(spark, tmp_path):
     assert chosen.count() == 1
 
 
-def test_files_that_spark_hides_are_named_in_a_warning(spark, tmp_path, caplog):
-    scan_lines(spark, write_files(tmp_path, {".monitor.json": LINE, "a.json": LINE}))
-    assert ".monitor.json" in caplog.text
+def test_names_that_spark_hides_or_cannot_open_are_read_too(spark, tmp_path):
+    names = [".ds-co2.json", "_a=b.json", "_b.json", "a.json", "co2_12:00 日+%.json", "dump=c.json"]
+    lines = write_files(tmp_path / "li nes+%日", dict.fromkeys([*names, "_no.json", "_.txt"], LINE))
+    found = scan_documents(spark, lines, deny=["_no.json"], strict=True)
+    assert rows_of(found, "file_name", "hit_id") == [(name, "1") for name in names]
+
+    arrays = write_files(tmp_path / "arrays", dict.fromkeys(names, f"[{LINE}]") | {"_e.json": ""})
+    found = read_array_dumps(spark, arrays, f"{tmp_path}/broken")
+    assert rows_of(found, "file_name", "hit_id") == [(name, "1") for name in names]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/broken")) == [("_e.json",)]
+
+
+def test_a_hidden_file_that_cannot_be_read_fails_the_scan(spark, tmp_path):
+    scan = scan_documents(spark, write_files(tmp_path, {"_a.json": LINE}))
+    (tmp_path / "_a.json").unlink()
+    with pytest.raises(PySparkException, match="_a.json"):
+        scan.collect()
+
+
+def test_lines_are_numbered_alike_however_a_file_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(odd_names, "RANGE_BYTES", 50)
+    lines = ["é" * (n * 7 % 60) for n in range(1, 20)] + ["", "last"]
+    text = "\ufeff" + "\r\n".join(lines[:5]) + "\n" + "\n".join(lines[5:])
+    folder = write_files(tmp_path / "dump", {"_a.json": text, "a.json": text})
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        numbered = with_line_numbers(materialize(scan_lines(spark, folder), "lines"))
+    assert rows_of(numbered, "line_no", "line") == sorted([*enumerate(lines, 1)] * 2)
+    manifest = write_manifest(spark, folder, f"{tmp_path}/manifest")
+    assert rows_of(manifest, "line_count", "blank_lines") == [(21, 1)] * 2
+
+
+def test_every_line_is_either_cut_exactly_or_reported(spark, tmp_path):
+    deep, long = '{"a":' * 20_000 + "1" + "}" * 20_000, '{"a":' + "9" * 5_000 + "}"
+    bodies = {
+        f'{{"_id":"{{","_source":{deep},"sort":[1]}}': deep,
+        f'{{"_source":{long}}}': long,
+        '{"_padding":["x","y"],"_source":{"a":1}}': '{"a":1}',
+        '{"_padding":"x","_source": {"a":2} }': '{"a":2}',
+        '{"\\u005fsource":{"a":3}}': '{"a":3}',
+        '{"_source":{"a":0},"_source":{"a":4}}': '{"a":4}',
+    }
+    forged = '{"_source":{"a":1}},{"__end__":""}]} junk'
+    folder = write_files(tmp_path / "dump", {"a.json": "\n".join([*bodies, forged])})
+    assert rows_of(scan_documents(spark, folder), "body") == sorted(zip(bodies.values()))
+    found = validate_dump_folder(spark, folder, f"{tmp_path}/quarantine")
+    assert rows_of(found, "line", "reason") == [(forged, "malformed")]
+    with pytest.raises(PySparkException, match="malformed line in a.json"):
+        scan_documents(spark, folder, strict=True).collect()
+
+
+def test_a_document_gives_the_same_fields_through_lines_arrays_and_exports(spark, tmp_path):
+    deep, long = "[" * 2_000 + "]" * 2_000, "1234567890" * 500 + ".5"
+    written = {"number": "1.10", "PPM": "1e999", "data": '{"v": 1e3}', "ms": long, "ip": deep}
+    body = "{" + ", ".join(f'"{name}": {text}' for name, text in written.items()) + "}"
+    line = f'{{"_source":{body}}}'
+    export_indices(spark.createDataFrame([("1", "i", body)], DOCUMENT), "i", f"{tmp_path}/export")
+    arrays = write_files(tmp_path / "arrays", {"a.json": f"[{line}]"})
+    for hits in (
+        decode_hits(scan_lines(spark, write_files(tmp_path / "lines", {"a.json": line}))),
+        read_array_dumps(spark, arrays, f"{tmp_path}/broken"),
+        exported_hits(spark, f"{tmp_path}/export"),
+    ):
+        assert rows_of(hits, *written) == [tuple(written.values())]
 
 
 def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
@@ -97,17 +167,19 @@ def test_an_export_is_valid_json_that_reads_back_unchanged(spark, tmp_path):
         ("a+leaf.v1", "1", '{"b":1.50,"a":null,"n":9007199254740993,"s":"\\u00e9"}'),
         ("leaf_日誌.json", '"}', ' { "_source" : [ {} ] }\t'),
         ("leaf_日誌.json", "1", "{}"),
+        ("leaf" + "走" * 80, ',"_source":', "{}"),
     ]
     others = [("LEAF", "1", "{}"), ("leaf", "2", "[1]"), ("leaf", "3", '{"a":\n')]
     documents = spark.createDataFrame(exported + others, ["hit_index", "hit_id", "body"])
     folder = f"{tmp_path}/dump"
 
-    assert export_indices(documents, "leaf", folder) == {"exported": 3, "set_aside": 2}
+    assert export_indices(documents, "leaf", folder) == {"exported": 4, "set_aside": 2}
     for read in (exported_documents, scan_documents):
         assert rows_of(read(spark, folder), *documents.columns) == exported
     parts = (tmp_path / "dump").glob("*.json/part-*")
     lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert sorted((line["_index"], line["_id"]) for line in lines) == [row[:2] for row in exported]
+    assert {tuple(line) for line in lines} == {("_index", "_id", "_source")}
     with pytest.raises(AnalysisException, match="already exists"):
         export_indices(documents, "leaf", folder)
 

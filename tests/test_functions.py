@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from sensorferry.functions import times
 from sensorferry.functions.file_names import escape_name, index_of_dump, is_dump, unescape_name
-from sensorferry.functions.json_text import is_object, member_text, parse_array, parse_object
+from sensorferry.functions.json_text import is_object, parse_array, parse_object
 from sensorferry.functions.json_values import identity
 from sensorferry.functions.measurements import to_number
 from sensorferry.schema import TEXT, TIME, record
+from sensorferry.sources.envelopes import decode_documents
 from tests.helpers import table
 
 JSON_VALUES = st.recursive(
@@ -28,6 +29,11 @@ def evaluate(spark, function, values, kind=TEXT):
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
+def bodies_of(spark, lines):
+    rows = table(spark, record(line=TEXT), ({"line": line} for line in lines))
+    return [row.body for row in decode_documents(rows).collect()]
+
+
 def assert_maps(spark, function, cases, kind=TEXT):
     assert dict(zip(cases, evaluate(spark, function, cases, kind))) == cases
 
@@ -134,7 +140,7 @@ def test_members_are_matched_by_case_and_read_as_text(spark):
 
 
 def test_only_exactly_one_array_is_an_array(spark):
-    cases = {"[]": [], '[\n{"a":1},\nnull]\n': ['{"a":1}', None]}
+    cases = {"[]": [], '[\n{"a":1},\nnull]\n': ['{"a":1}', "null"]}
     others = ["", "{}", "[1", "[][]", "[],[]", "[1,]"]
     assert_maps(spark, parse_array, cases | dict.fromkeys(others))
 
@@ -149,13 +155,13 @@ def test_a_member_is_cut_out_wherever_it_stands(spark, cases):
         bodies.append(json.dumps(body, ensure_ascii=False))
         rest = "" if last else f', "z":{json.dumps(after)}'
         texts.append(f'{{"y":{json.dumps(before)} , "_source" : {bodies[-1]} {rest}}}')
-    assert evaluate(spark, lambda text: member_text(text, "_source"), texts) == bodies
+    assert bodies_of(spark, texts) == bodies
 
 
 def test_long_and_deep_members_are_cut_out_whole(spark):
     long, deep = json.dumps({"memo": '"\\' * 200_000}), '{"a":' * 200 + "1.50" + "}" * 200
     cases = {f'{{"_source":{long},"sort":[1]}}': long, f'{{"_id":"1","_source":{deep}}}': deep}
-    assert_maps(spark, lambda text: member_text(text, "_source"), cases)
+    assert bodies_of(spark, cases) == list(cases.values())
 
 
 def test_documents_are_equal_by_exact_value(spark):
@@ -166,6 +172,7 @@ def test_documents_are_equal_by_exact_value(spark):
         ["9007199254740993", "9007199254740993.0"],
         ["9007199254740992"],
         ["1e99999", "10e99998"],
+        ["1e5000", "1" + "0" * 5_000],
         ["0.1"],
         ["0.1000000000000000000000000000000000000000001"],
         ["true"],

@@ -114,15 +114,15 @@ def test_strict_mode_fails_without_output_but_ignores_dropped_hits(spark, tmp_pa
 
 
 def test_a_dump_folder_gives_the_same_table_however_often_it_is_loaded(spark, tmp_path):
-    files = {"B.json": dump_of(*DIRTY[:3], BAD_TIME) + "\n{\n", "a.json": dump_of(*DIRTY[3:])}
+    files = {"B.json": dump_of(*DIRTY[:3], BAD_TIME) + "\n{\n{", "a.json": dump_of(*DIRTY[3:])}
     folder, location = write_files(tmp_path / "dump", files), f"{tmp_path}/table"
     table = load.load_dump_folder(spark, folder, location)
     assert filled_rows(table.read()) == CLEAN
-    assert rows_of(load.rejects(table), "file_name", "reason", "line") == [
-        ("B.json", "bad_utctime", dump_of(BAD_TIME).strip()),
-        ("B.json", "malformed", "{"),
-    ]
+    rejects = [("B.json", "bad_utctime", dump_of(BAD_TIME).strip())]
+    rejects += [("B.json", "malformed", "{")] * 2
+    assert rows_of(load.rejects(table), "file_name", "reason", "line") == rejects
     assert filled_rows(load.load_dump_folder(spark, folder, location).read()) == CLEAN
+    assert rows_of(load.rejects(table), "file_name", "reason", "line") == rejects
 
 
 def test_a_strict_load_of_a_bad_line_leaves_the_table_as_it_was(spark, tmp_path):

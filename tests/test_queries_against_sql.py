@@ -26,6 +26,7 @@ WITHOUT_SQL = {
     "impute_missing_ppm",
     "infer_target_mapping",
     "resume_reindex",
+    "retire_source_cluster",
     "score_drifting_sensors",
     "thin_readings",
     "verify_reindex",

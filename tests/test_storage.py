@@ -1,4 +1,7 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +11,7 @@ from sensorferry.jobs.load import upsert_table
 from sensorferry.jobs.publish import write_readings_as_bulk
 from sensorferry.sinks.bulk import read_bulk
 from sensorferry.sources.tables import scan_readings
+from sensorferry.storage import layered_table
 from sensorferry.storage.folders import read_json, scratch_folder, write_json
 from sensorferry.storage.journal import Journal
 from sensorferry.storage.keyed_table import KeyedTable
@@ -26,16 +30,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
 
 
-def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
-    folders = []
-    context = SimpleNamespace(
-        master="local[2]",
-        getCheckpointDir=lambda: folders[-1] if folders else None,
-        setCheckpointDir=folders.append,
-    )
-    paths = {scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x") for _ in range(2)}
-    (own_folder,) = folders
-    assert len(paths) == 2 and all(path.startswith(own_folder) for path in paths)
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=context)
+    assert scratch_folder(session, "x").startswith("file:/w/scratch/x-")
 
 
 def test_a_json_file_is_never_overwritten(spark, tmp_path):
@@ -79,6 +77,36 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert journal.latest().folder.endswith("fast")
 
 
+def test_of_writers_that_finish_together_one_wins_and_the_table_stays_readable(spark, tmp_path):
+    journal, together = Journal(spark, str(tmp_path)), Barrier(4, timeout=120)
+
+    def work(folder):
+        spark.range(1).write.parquet(f"{folder}/numbers")
+        together.wait()
+
+    with ThreadPoolExecutor(4) as pool:
+        attempts = [pool.submit(journal.commit, "race", work) for _ in range(4)]
+    (winner,) = [one for one in attempts if type(one.exception()) is not ConcurrentCommitError]
+    assert journal.latest() == journal.find("race") == winner.result()
+    assert journal.read("numbers", "id long").count() == 1
+
+
+def test_small_batches_are_combined_without_rewriting_a_large_layer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered_table, "LAYERS_PER_TIER", 2)
+    location, large = str(tmp_path), spark.range(1_000)
+    table = layered_table.LayeredTable(spark, location, large.schema, "id", type(large).distinct)
+    first = Journal(spark, location).commit("batch", partial(table.append, large))
+    for start in range(999, 1_003):
+        last = Journal(spark, location).commit(
+            "batch", partial(table.append, spark.range(start, start + 1))
+        )
+    assert first.facts["layers"].items() < last.facts["layers"].items()
+    assert sorted(last.facts["layers"].values()) == [4, 1_000]
+    assert table.read().count() == 1_003
+    with pytest.raises(MigrationError):
+        upsert_table(readings(spark), location)
+
+
 def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
     location = str(tmp_path)
     upsert_table(readings(spark, {"jptime": JANUARY}, {"jptime": FEBRUARY}), location)

@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 from sensorferry.jobs.load import rejects
+from sensorferry.operators import skew
 from sensorferry.operators.publishing import describe_actions
 from sensorferry.sinks.bulk import read_bulk
 from sensorferry.sources.tables import scan_readings
@@ -62,6 +63,7 @@ def test_a_late_hit_from_an_earlier_file_wins(spark, run, feed, output):
         run(clean_arriving_hits, feed)
     assert rows_of(scan_readings(spark, output), "ppm", "rh", "ms") == [(None,) * 3, (1, 2, "3")]
     assert rows_of(rejects(KeyedTable(spark, output)), "reason") == [("bad_utctime",)]
+    assert list(Journal(spark, output).latest().facts["layers"].values()) == [1, 2, 1]
 
 
 def test_arriving_files_are_landed_and_counted_once(spark, run, tmp_path, feed, output):
@@ -82,12 +84,12 @@ def test_arriving_files_are_landed_and_counted_once(spark, run, tmp_path, feed,
 
 
 def test_no_dump_is_reindexed_twice(spark, run, tmp_path, feed, output):
-    for name in ("a.json", "b.json"):
+    for name in ("_a.json", "b.json", "c:.json"):
         write_files(tmp_path / "feed", {name: '{"_source":{"km":1.50}}\n' * 2 + "{}"})
         run(dumps.reindex_arriving_dumps, feed)
     actions = rows_of(read_bulk(spark, output), "target_index", "body")
-    assert actions == [(index, '{"km":1.50}') for index in "aabb"]
-    assert Journal(spark, output).read("quarantine", "line string").count() == 2
+    assert actions == [(index, '{"km":1.50}') for index in sorted(["_a", "b", "c:"] * 2)]
+    assert Journal(spark, output).read("quarantine", "line string").count() == 3
 
 
 def test_only_readings_beyond_the_migration_are_published(spark, run, feed, output):
@@ -131,17 +133,22 @@ def test_a_late_upload_joins_two_sessions(spark, run, feed, output):
     assert sessions == [[1, 1, 1], [4, 1]]
 
 
-def test_dual_writes_are_paired_whichever_comes_first(spark, run, feed, output, small_hot_keys):
+def test_dual_writes_are_paired_whichever_comes_first(
+    spark, run, feed, output, small_hot_keys, monkeypatch
+):
+    salted, salt = [], skew.salt
+    monkeypatch.setattr(skew, "salt", lambda *given: salted.append(given) or salt(*given))
+
     def document(seq_no, number, ppm):
         return {"seq_no": seq_no, "number": number, "jptime": NOON, "utctime": JULY_END, "ppm": ppm}
 
     flood = [document(n, "a", 1.0) for n in range(6)]
-    batches = [("B", flood), ("A", [document(6, "b", 2.0), document(7, "a", math.nan)])]
-    for room, documents in batches:
+    late = [document(6, "b", 2.0), document(7, "a", math.nan)]
+    for room, documents in [("C", []), ("B", flood), ("A", late)]:
         arrive(readings(spark, {"number": room, "ppm": 1.0}), f"{feed}/old")
         arrive(target(spark, *documents, document(9, "unmatched", 1.0)), f"{feed}/new")
         run(dual_writes.match_dual_writes, f"{feed}/old", f"{feed}/new")
-    assert Journal(spark, output).latest().facts["hot"]
+        assert bool(salted) == (room != "C")
     pairs = rows_of(dual_writes.matched_pairs(spark, output), "seq_no", "agrees")
     assert pairs == [(seq_no, seq_no != 6) for seq_no in range(8)]
 
