@@ -1,106 +1,91 @@
 """Thinning each room's history to readings that are a minimum time apart.
 
 Whether a reading is kept depends on the last one kept, so the rule runs through a room's whole
-history. It still splits by day, because all that a day needs to know is that one time:
+history. It still splits into slices of time, because all that a slice needs to know is that one time:
 
-1. Each day works out where it would leave off, for every reading that it might keep first.
-2. Each room follows these shortcuts from day to day and notes what each day starts from.
-3. Each day applies the rule from there.
+1. Each slice works out where it would leave off, for every reading that it might keep first.
+2. Each room follows these shortcuts from slice to slice and notes what each slice starts from.
+3. Each slice applies the rule from there.
 
-Every step streams sorted rows, and holds at most one ``spacing`` of one room's times in memory.
+A slice is a day, or less where a room is crowded. Its times are sorted once into an array, in which
+all steps move by binary search.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from datetime import timedelta
-from itertools import chain, groupby, islice
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from sensorferry.functions.tasks import map_rows
 from sensorferry.functions.times import DAY, MICROSECOND, MINUTE, from_micros, to_micros
-from sensorferry.operators.ordered import SLICE, slice_of
-from sensorferry.schema import LONG, record
-
-_BATCH_ROWS = 10_000
+from sensorferry.operators.ordered import SLICE, in_slices
+from sensorferry.storage.folders import materialize
 
 
 def thin_readings(
     readings: DataFrame, spacing: timedelta = 15 * MINUTE, slice_width: timedelta = DAY
 ) -> DataFrame:
     """The keys to keep, each with the number of readings that it ``stands_for``."""
-    gap = spacing // MICROSECOND
-    day = ["number", SLICE]
-    sliced = readings.withColumn(SLICE, slice_of("jptime", slice_width))
-    times = sliced.select(*day, to_micros("jptime").alias("time"))
-
-    shortcuts = _scan(times, day, [F.desc("time")], _shortcuts, gap, ["first", "last"])
-    starts = _scan(shortcuts, ["number"], ["first"], _starting_points, gap, [SLICE, "time"])
-    weighted = times.withColumn("rows", F.lit(1)).unionByName(starts.withColumn("rows", F.lit(0)))
-    kept = _scan(weighted, day, ["time"], _keep, gap, ["time", "rows"])
-
+    gap, keys = max(spacing // MICROSECOND, 1), ["number", SLICE]
+    sliced = in_slices(readings, ["number"], "jptime", slice_width).groupBy(*keys)
+    times = F.sort_array(F.collect_list(to_micros("jptime"))).alias("times")
+    slices = materialize(sliced.agg(times), "slice-times")
+
+    @F.arrow_udf("array<struct<first: long, last: long>>")
+    def shortcuts(times: pa.Array) -> pa.Array:
+        return _lists([_shortcuts(one.values.to_numpy(), gap) for one in times], "first", "last")
+
+    @F.arrow_udf("array<struct<time: long, rows: long>>")
+    def keep(times: pa.Array, before: pa.Array) -> pa.Array:
+        pairs = zip(times, before.to_pylist())
+        return _lists([_keep(one.values.to_numpy(), at, gap) for one, at in pairs], "time", "rows")
+
+    options = slices.select(*keys, F.inline(shortcuts("times"))).repartition("number")
+    starts = map_rows(
+        options.sortWithinPartitions("number", "first"),
+        partial(_starting_points, gap=gap),
+        f"number string, {SLICE} long, before long",
+    )
+    kept = slices.join(starts, keys).select("number", F.inline(keep("times", "before")))
     totals = kept.groupBy("number", "time").agg(F.sum("rows").alias("stands_for"))
     return totals.select("number", from_micros("time").alias("jptime"), "stands_for")
 
 
-def _shortcuts(latest_first: Iterable[tuple], gap: int) -> Iterator[tuple[int, int]]:
-    """Pairs (first, last): if the day's first kept time is up to ``first``, it ends on ``last``."""
-    ahead = deque()
-    for _, _, time in latest_first:
-        while len(ahead) > 1 and ahead[1][0] >= time + gap:
-            ahead.popleft()
-        has_successor = ahead and ahead[0][0] >= time + gap
-        ahead.append((time, ahead[0][1] if has_successor else time))
-    return (next(same_end) for _, same_end in groupby(ahead, key=itemgetter(1)))
-
-
-def _starting_points(shortcuts: Iterable[tuple], gap: int) -> Iterator[tuple[int, int]]:
-    """Pairs (day, the last time kept before it) for all days of a room but its first."""
-    kept = None
-    for day, options in groupby(shortcuts, key=itemgetter(1)):
-        if kept is not None:
-            yield day, kept
-        ends = (last for _, _, first, last in options if kept is None or first >= kept + gap)
-        kept = next(ends, kept)
-
-
-def _keep(rows: Iterable[tuple], gap: int) -> Iterator[tuple[int, int]]:
-    """Pairs (kept time, rows it stands for), starting with the first time."""
-    kept, count = None, 0
-    for _, _, time, weight in rows:
-        if kept is None or time >= kept + gap:
-            if count:
-                yield kept, count
-            kept, count = time, 0
-        count += weight
-    yield kept, count
-
-
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    step: Callable[[Iterable[tuple], int], Iterator[tuple[int, int]]],
-    gap: int,
-    outputs: Sequence[str],
-) -> DataFrame:
-    """Stream each group of ``keys``, which are the leading columns, through ``step`` in order."""
-    key_types = {name: rows.schema[name].dataType for name in keys}
-    schema = record(**key_types, **dict.fromkeys(outputs, LONG))
-    arrow_schema, key_of = to_arrow_schema(schema), itemgetter(slice(len(keys)))
-
-    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = chain.from_iterable(
-            zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in batch.columns))
-            for batch in batches
-        )
-        groups = groupby(tuples, key_of)
-        results = (key + pair for key, group in groups for pair in step(group, gap))
-        while chunk := list(islice(results, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return in_order.mapInArrow(over_partition, schema)
+def _shortcuts(times: np.ndarray, gap: int) -> np.ndarray:
+    """Pairs (first, last): a slice whose first kept time is up to ``first`` ends on ``last``."""
+    following = np.searchsorted(times, times + gap)
+    last = np.where(following < len(times), following, np.arange(len(times)))
+    while not np.array_equal(last, further := last[last]):
+        last = further
+    latest_of_their_end = np.flatnonzero(np.diff(last, append=-1))
+    return np.column_stack([times[latest_of_their_end], times[last[latest_of_their_end]]])
+
+
+def _starting_points(shortcuts: Iterator[dict], gap: int) -> Iterator[tuple]:
+    """Each slice with the last time that its room kept before it."""
+    for number, of_room in groupby(shortcuts, itemgetter("number")):
+        kept = None
+        for slice_no, options in groupby(of_room, itemgetter(SLICE)):
+            yield number, slice_no, kept
+            ends = (one["last"] for one in options if kept is None or one["first"] >= kept + gap)
+            kept = next(ends, kept)
+
+
+def _keep(times: np.ndarray, before: int | None, gap: int) -> np.ndarray:
+    """Pairs (kept time, rows of this slice that it stands for)."""
+    pairs, kept, done = [], times[0] if before is None else before, 0
+    while (following := times.searchsorted(kept + gap)) < len(times):
+        pairs.append((kept, following - done))
+        kept, done = times[following], following
+    return np.array([*pairs, (kept, len(times) - done)])
+
+
+def _lists(pairs: list[np.ndarray], *names: str) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, pairs)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(np.vstack(pairs).T, names))

@@ -19,7 +19,8 @@ from sensorferry.operators.skew import hot_keys, is_hot
 SLICE = "slice"
 SLICE_WIDTH = 6 * HOUR
 
-_FINE_SLICES = 64
+# A crowded slice is cut into 64, and so on three times: six hours come down to 82 milliseconds.
+_FINE_SLICES, _REFINEMENTS = 64, 3
 
 Previous = Callable[[str], Column]
 
@@ -43,10 +44,14 @@ def in_slices(
     rows: DataFrame, keys: Sequence[str], time: str, width: timedelta = SLICE_WIDTH
 ) -> DataFrame:
     """Add the ``slice`` of each row. Slices that a sample shows to be crowded are cut finer."""
-    fine_width = width // _FINE_SLICES
-    coarse = rows.withColumn(SLICE, slice_of(time, fine_width * _FINE_SLICES))
-    crowded = is_hot([*keys, SLICE], hot_keys(coarse, [*keys, SLICE]))
-    return coarse.withColumn(SLICE, F.coalesce(F.when(crowded, slice_of(time, fine_width)), SLICE))
+    finest = max(width // _FINE_SLICES**_REFINEMENTS, MICROSECOND)
+    sliced = rows.withColumn(SLICE, slice_of(time, finest * _FINE_SLICES**_REFINEMENTS))
+    for level in reversed(range(_REFINEMENTS)):
+        if not (crowded := hot_keys(sliced, [*keys, SLICE])):
+            break
+        finer = F.when(is_hot([*keys, SLICE], crowded), slice_of(time, finest * _FINE_SLICES**level))
+        sliced = sliced.withColumn(SLICE, F.coalesce(finer, SLICE))
+    return sliced
 
 
 def over_neighbours(
