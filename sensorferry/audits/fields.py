@@ -1,32 +1,70 @@
 """The fields that schemaless documents really have."""
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sensorferry.functions.json_values import field_kinds, member_types, storable
+from sensorferry.functions.columns import evaluate_once, using
+from sensorferry.functions.json_reader import JsonReader, storable
+from sensorferry.functions.json_text import END_MARK
+from sensorferry.functions.json_values import field_kinds
+from sensorferry.functions.tasks import map_values
 from sensorferry.schema import LONG, MEMBERS, TEXT, record
 
 _TALLY = record(index=TEXT, field=TEXT, kind=TEXT, count=LONG)
+# The JSON type of a value by its first character. Any other starts a number.
+_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def profile_document_fields(documents: DataFrame) -> DataFrame:
     """How many documents of each index have each top-level member, by JSON type.
 
-    ``known`` is false for the members that cleaning drops.
+    ``known`` is false for the members that cleaning drops. Bodies are scanned once and parsed as
+    variants. Only those that Spark refuses, as for a repeated name, go to the exact reader.
     """
-    counts = _tally(documents.select("hit_index", "body"), member_types)
-    counts = counts.toDF("hit_index", "member_name", "json_type", "doc_count")
-    sizes = documents.groupBy("hit_index").count()
-    return counts.join(sizes, "hit_index").select(
-        *counts.columns,
-        (F.col("doc_count") / F.col("count")).alias("doc_share"),
-        F.col("member_name").isin(*MEMBERS.values()).alias("known"),
+    parsed = evaluate_once(documents, initials=_variant_initials(F.col("body")))
+    refused = F.when(F.col("initials").isNull(), F.col("body"))
+    initials = F.coalesce("initials", map_values(refused, _exact_initials, "map<string, string>"))
+    members = parsed.select("hit_index", F.posexplode_outer(initials))
+
+    types = F.create_map(*(F.lit(text) for pair in _TYPES.items() for text in pair))
+    json_type = F.coalesce(types[F.col("value")], F.lit("number")).alias("json_type")
+    counts = members.groupBy("hit_index", F.col("key").alias("member_name"), json_type).agg(
+        F.count("*").alias("doc_count"), F.count_if(F.zeroifnull("pos") == 0).alias("firsts")
     )
+    index_size = F.sum("firsts").over(Window.partitionBy("hit_index"))
+    added = {
+        "doc_share": F.col("doc_count") / index_size,
+        "known": F.col("member_name").isin(*MEMBERS.values()),
+    }
+    return counts.withColumns(added).dropna(subset="member_name").drop("firsts")
+
+
+def _variant_initials(body: Column) -> Column:
+    """The first character of each member's value; null unless Spark reads exactly one object."""
+
+    def initials(frame: Column) -> Column:
+        members = F.try_variant_get(frame, "$[0]", "map<string, variant>")
+        firsts = F.transform_values(
+            members, lambda _, value: F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
+        )
+        return F.when(F.try_variant_get(frame, "$[1]", "string") == END_MARK, firsts)
+
+    return using(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]'))), initials)
+
+
+def _exact_initials() -> Callable[[str | None], dict[str, str]]:
+    reader = JsonReader()
+
+    def initials(body: str | None) -> dict[str, str]:
+        members = (body and reader.members(body)) or {}
+        return {storable(name): value.text[0] for name, value in members.items()}
+
+    return initials
 
 
 def infer_target_mapping(routed: DataFrame) -> DataFrame:
@@ -35,7 +73,7 @@ def infer_target_mapping(routed: DataFrame) -> DataFrame:
     Whole and fractional numbers share ``double``, and other plain values share ``text``. No type
     holds both an object and a plain value, so that is a ``conflict``.
     """
-    counts = _tally(routed.select("target_index", "body"), field_kinds)
+    counts = _tally(routed.select("target_index", "body"))
     counts = counts.toDF("target_index", "field_path", "kind", "values")
     fields = counts.groupBy("target_index", "field_path").agg(
         F.sum("values").alias("value_count"), F.sort_array(F.collect_set("kind")).alias("kinds")
@@ -50,9 +88,7 @@ def infer_target_mapping(routed: DataFrame) -> DataFrame:
     return fields.withColumns({"kinds": kinds, "mapped_type": mapped_type})
 
 
-def _tally(
-    indexed_bodies: DataFrame, fields_of: Callable[[list[str]], Iterable[tuple[str, str]]]
-) -> DataFrame:
+def _tally(indexed_bodies: DataFrame) -> DataFrame:
     """Count the (field, kind) pairs of each index. Only a batch's counts leave Python."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +99,7 @@ def _tally(
             rows = [
                 {"index": index, "field": storable(field), "kind": kind, "count": times}
                 for index, texts in bodies.items()
-                for (field, kind), times in Counter(fields_of(texts)).items()
+                for (field, kind), times in Counter(field_kinds(texts)).items()
             ]
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_TALLY))
 

@@ -1,11 +1,18 @@
 """Dump files as wholes: their sizes, how far they repeat each other and which could be retired."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import groupby
+from operator import itemgetter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.functions.file_names import is_dump
+from sensorferry.functions.tasks import map_rows
 from sensorferry.operators.cleaning import clean_hits
-from sensorferry.operators.ordered import SLICE, rows_so_far, running_totals
+from sensorferry.operators.components import connected_components
+from sensorferry.operators.ordered import SLICE, running_totals
 from sensorferry.schema import TIME_FIRST
 from sensorferry.sources.dumps import is_blank
 from sensorferry.storage.folders import materialize
@@ -76,43 +83,37 @@ def dump_overlap(hits: DataFrame) -> DataFrame:
 def choose_dumps_to_keep(hits: DataFrame) -> DataFrame:
     """A greedy cover of all readings: always the file that adds the most, by name on a tie.
 
-    Picking one file at a time would take a Spark job per file. But files are picked in the order of
-    what they add, so each file's gain follows from the gains of the files that it overlaps. All are
-    revised at once, starting from the file sizes, until none changes. That leaves exactly the
-    greedy gains: the first pick is right from the start, which puts the second right, and so on.
+    A pick changes only what the files that overlap it can add. So each connected group of files is
+    solved on its own, from its sets of holders rather than its readings. What a group's picks add
+    never rises, and sorting all picks by that gives the order of one greedy loop over all files.
     """
     holder_sets = _holder_sets(hits)
-    gains = _keys_per_file(holder_sets).toDF("file_name", "new_keys")
-    while True:
-        revised = materialize(_revise_gains(_holdings(holder_sets), gains), "cover-gains")
-        gains = revised.select("file_name", "new_keys")
-        if revised.where("changed").isEmpty():
-            return _in_greedy_order(gains.where(F.col("new_keys") > 0))
-
-
-def _revise_gains(holdings: DataFrame, gains: DataFrame) -> DataFrame:
-    """Each file's gain, supposing that the gains of all other files are right.
-
-    A file gets a set's keys only if it is picked before the set's best other holder, its rival,
-    which takes a certain gain. Going through its sets from the easiest to the hardest, its gain is
-    the greatest total that is enough for all the sets in that total.
-    """
-    pick_order = Window.partitionBy("set_id").orderBy(F.desc("new_keys"), "file_name")
-    holder = F.struct("file_name", "new_keys")
-    is_ahead = F.row_number().over(pick_order) == 1
-    rival = F.when(is_ahead, F.lead(holder).over(pick_order)).otherwise(
-        F.first(holder).over(pick_order)
-    )
-    contested = holdings.join(gains, "file_name").withColumn("rival", rival)
-
-    loses_tie = (F.col("rival.file_name") < F.col("file_name")).cast("long")
-    needed = F.zeroifnull(F.col("rival.new_keys") + loses_tie).alias("needed")
-    stakes = contested.groupBy("file_name", "new_keys", needed).agg(F.sum("keys").alias("keys"))
-    won = F.sum("keys").over(rows_so_far(Window.partitionBy("file_name").orderBy("needed")))
-    options = stakes.withColumn("gain", F.when(won >= F.col("needed"), won).otherwise(0))
-    return options.groupBy("file_name").agg(
-        F.max("gain").alias("new_keys"), (F.max("gain") != F.max("new_keys")).alias("changed")
-    )
+    links = holder_sets.select(F.col("files")[0].alias("a"), F.explode("files").alias("b"))
+    groups = connected_components(links).toDF("file_name", "group")
+    holdings = _holdings(holder_sets).join(groups, "file_name", "left")
+    grouped = holdings.withColumn("group", F.coalesce("group", "file_name")).repartition("group")
+    in_order = grouped.sortWithinPartitions("group", "file_name")
+    picks = map_rows(in_order, _greedy_picks, "file_name string, new_keys long")
+    return _in_greedy_order(materialize(picks, "cover-picks"))
+
+
+def _greedy_picks(holdings: Iterator[dict]) -> Iterator[tuple[str, int]]:
+    """Gains only fall, so a file at the top of the heap whose gain still holds is the best."""
+    for _, group in groupby(holdings, itemgetter("group")):
+        sets_of = {
+            file_name: {row["set_id"]: row["keys"] for row in rows}
+            for file_name, rows in groupby(group, itemgetter("file_name"))
+        }
+        heap, covered = [(-sum(sets.values()), name) for name, sets in sets_of.items()], set()
+        heapify(heap)
+        while heap:
+            bound, name = heappop(heap)
+            gain = sum(keys for set_id, keys in sets_of[name].items() if set_id not in covered)
+            if gain == -bound:
+                covered.update(sets_of[name])
+                yield name, gain
+            elif gain:
+                heappush(heap, (-gain, name))
 
 
 def _in_greedy_order(picks: DataFrame) -> DataFrame:

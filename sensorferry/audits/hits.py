@@ -1,5 +1,7 @@
 """What cleaning and merging do to the hits of a sensor dump, and what they pass over in silence."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,28 +15,31 @@ from sensorferry.schema import ARRIVAL, KEY, MEASUREMENTS, TIME_FIRST, VALUES
 CLOCK_TOLERANCE = SECOND
 
 
-def _per_reading(hits: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per reading: its ``first`` hit, the hit that supplies each field, and all ``suppliers``."""
+def _first_hits(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of cleaned hits: their number, the ``first``, and the first that has each field."""
     arrival = F.col("arrival")
     suppliers = [F.min(F.when(F.col(name).isNotNull(), arrival)).alias(name) for name in VALUES]
-    cleaned = clean_hits(hits).withColumn("arrival", F.struct(*ARRIVAL))
-    first = F.min(arrival).alias("first")
-    readings = cleaned.groupBy(*TIME_FIRST).agg(first, *suppliers, *aggregates)
+    cleaned = clean_hits(hits).withColumn("arrival", F.struct(*ARRIVAL)).groupBy(*keys)
+    return cleaned.agg(F.count("*").alias("hits"), F.min(arrival).alias("first"), *suppliers)
+
+
+def _with_suppliers(readings: DataFrame) -> DataFrame:
     return readings.withColumn("suppliers", F.array_distinct(F.array_compact(F.array(*VALUES))))
 
 
 def merge_lineage(hits: DataFrame) -> DataFrame:
     """For each merged reading, the hits and files that went into it and supplied its values.
 
-    Of a reading's hits only their distinct file names are gathered, however many copies it has.
+    Hits are summed up by reading and file, and then by reading, so nothing is gathered.
     """
-    readings = _per_reading(
-        hits, F.count("*").alias("hits"), F.size(F.collect_set("file_name")).alias("file_count")
-    )
+    by_file = _first_hits(hits, [*TIME_FIRST, "file_name"]).groupBy(*TIME_FIRST)
+    firsts = (F.min(name).alias(name) for name in ("first", *VALUES))
+    counts = F.sum("hits").alias("hits"), F.count("*").alias("file_count")
+    readings = _with_suppliers(by_file.agg(*counts, *firsts))
     return readings.select(
         *KEY,
         "hits",
-        F.col("file_count").cast("long"),
+        "file_count",
         F.col("first.file_name").alias("first_file"),
         F.col("first.line_no").alias("first_line"),
         *(F.col(f"{name}.file_name").alias(f"{name}_file") for name in ("temp", "rh", "ppm")),
@@ -54,7 +59,7 @@ def cleaning_funnel(hits: DataFrame) -> DataFrame:
         F.count_if(reason.isNull()).alias("kept"),
     )
     useful_hit = F.explode(F.array_union(F.array("first"), "suppliers")).alias("hit")
-    useful = _per_reading(hits).select("first", useful_hit).groupBy("hit.file_name")
+    useful = _with_suppliers(_first_hits(hits, TIME_FIRST)).select("first", useful_hit).groupBy("hit.file_name")
     uses = useful.agg(
         F.count_if(F.col("hit") == F.col("first")).alias("inserted"),
         F.count_if(F.col("hit") != F.col("first")).alias("filled"),

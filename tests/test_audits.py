@@ -41,6 +41,16 @@ def test_the_greedy_order_holds_across_sites_and_ties(spark, seed):
     assert_same_rows(choose_dumps_to_keep(hits(spark, *rows)), greedy_cover(holdings))
 
 
+def test_a_chain_of_files_takes_far_fewer_jobs_than_it_has_files(spark):
+    holdings = [(f"{n:04}.json", str(n + step)) for n in range(1_000) for step in (0, 1)]
+    time = "2023-01-01T00:00:00"
+    rows = ({"file_name": name, "number": room, "jptime": time} for name, room in holdings)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    assert_same_rows(choose_dumps_to_keep(hits(spark, *rows)), greedy_cover(holdings))
+    assert scheduler.numTotalJobs() - jobs_before < 120
+
+
 def test_a_reading_that_lies_in_many_files_pairs_each_two_of_them_once(spark):
     names = [f"{n:03}.json" for n in range(150)]
     rows = ({"file_name": name, "number": "a", "jptime": "2023-01-01T00:00:00"} for name in names)

@@ -5,24 +5,67 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from sensorferry.analytics.thinning import thin_readings
 from sensorferry.functions.times import from_micros
+from sensorferry.jobs.load import load_hits, merged_and_rejected
 from sensorferry.operators.cleaning import clean_hits
 from sensorferry.operators.merging import merge_duplicates, upsert_fill_nulls
 from sensorferry.operators.ordered import SLICE, in_slices
 from sensorferry.operators.publishing import bulk_actions, route_constant
 from sensorferry.operators.skew import hot_keys, salted_join
-from sensorferry.plans import steps, verification
+from sensorferry.plans import cleaning, dumps, steps, verification
 from sensorferry.session import overridden
+from sensorferry.sources.arrays import scan_files
 from sensorferry.sources.tables import load
-from tests.helpers import plan_of, rows_of
+from tests.helpers import plan_of, rows_of, write_files
 
 
 def test_cleaning_parses_each_time_once_and_merges_before_its_only_shuffle(spark, tables):
-    plan = plan_of(merge_duplicates(clean_hits(load(spark, tables, "sensor_hits"))))
-    assert plan.count("Exchange") == 1
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(merged_and_rejected(load(spark, tables, "sensor_hits")))
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+    assert "IsNotNull(number)" in plan.partition("PushedFilters")[2]
     assert plan.index("Exchange") < plan.index("partial_min_by")
     assert sum("regexp_extract" in node for node in plan.splitlines()) == 1
-    assert "Python" not in plan and "hit_id" not in plan
+    assert "Python" not in plan
+
+
+def test_a_load_reads_its_input_once_and_gives_each_file_its_own_times(spark, tables, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    hits = load(spark, tables, "sensor_hits")
+    load_hits(hits.limit(10), str(tmp_path))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = load_hits(hits.mapInArrow(count, hits.schema), str(tmp_path))
+    assert seen.value == hits.count()
+    files = table.read().groupBy(F.input_file_name().alias("file"))
+    spans = rows_of(files.agg(F.min("jptime"), F.max("jptime")).drop("file"))
+    assert len(spans) >= 8 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
+def test_lineage_gathers_nothing(spark, tables):
+    assert "collect_" not in plan_of(cleaning.merge_lineage(spark, tables))
+
+
+def test_a_profile_scans_once_and_parses_in_spark(spark, tables):
+    plan = plan_of(dumps.profile_document_fields(spark, tables))
+    assert plan.count("FileScan") == plan.count("parseJson") == 1
+
+
+def test_thinning_hands_python_whole_slices_and_reads_the_table_once(spark, tables):
+    plan = plan_of(thin_readings(load(spark, tables, "stored_readings")))
+    assert "jptime:" not in plan and plan.count("times:array<bigint>") == 2
+
+
+def test_a_listing_of_array_files_does_not_pass_through_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    names, _ = scan_files(spark, write_files(tmp_path, {"a b.json": "", "c.json": "[]"}))
+    assert rows_of(names) == [("a b.json",), ("c.json",)]
 
 
 def test_an_upsert_reuses_the_shuffle_of_the_merge(spark, tables):
@@ -61,8 +104,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, how, row
     assert max(sizes) < rows_out / 5
 
 
-def test_a_crowded_slice_is_cut_finer_without_losing_its_place_in_time(spark):
-    burst = spark.range(100_000).select(from_micros(F.col("id") * 200_000).alias("time"))
+@pytest.mark.parametrize("micros_apart", [200_000, 3_000])
+def test_a_crowded_slice_is_cut_finer_without_losing_its_place_in_time(spark, micros_apart):
+    burst = spark.range(100_000).select(from_micros(F.col("id") * micros_apart).alias("time"))
     around = spark.range(-5, 5).select(from_micros(F.col("id") * 10**11).alias("time"))
     sliced = in_slices(burst.union(around).withColumn("room", F.lit("A")), ["room"], "time")
     slices = rows_of(sliced.groupBy(SLICE).agg(F.min("time"), F.max("time"), F.count("*")))
