@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorferry.functions.tasks import map_rows, map_values
 from sensorferry.llm.frames import broadcast_if_small
 from sensorferry.llm.hashing import shingle_hashes
-from sensorferry.llm.tasks import map_rows, map_values
 from sensorferry.storage.folders import materialize
 
 _DIGIT_BYTES = 2

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.functions.columns import using
+from sensorferry.functions.tasks import map_rows, map_values
 from sensorferry.llm import bwt
 from sensorferry.llm.frames import (
     broadcast_if_small,
@@ -31,7 +32,6 @@ from sensorferry.llm.frames import (
     whole_text,
 )
 from sensorferry.llm.hashing import run_starts, window_hashes
-from sensorferry.llm.tasks import map_rows, map_values
 from sensorferry.storage.folders import materialize
 
 CROWDED_BYTES = 512 << 10

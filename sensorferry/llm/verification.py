@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorferry.functions.tasks import map_rows, map_values
 from sensorferry.llm.frames import broadcast_if_small, shuffle_partitions
 from sensorferry.llm.hashing import run_starts, shingle_hashes
-from sensorferry.llm.tasks import map_rows, map_values
 from sensorferry.storage.folders import materialize
 
 BLOCK_TEXTS = 512
