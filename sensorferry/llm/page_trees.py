@@ -42,7 +42,7 @@ _ENDED_BY = {
 }
 # As in browsers, deeper elements become siblings. Their text is kept.
 _MAX_DEPTH = 100
-# Containers without a name differ by their place alone. Beyond so many they are a list, not a layout.
+# Containers without a name differ by their place alone. So many of them are a list, not a layout.
 _LAYOUT_PLACES = 16
 
 _MARKUP = re.compile(
@@ -92,6 +92,7 @@ class _Element:
     name: str = ""
     furniture: bool = False
     holds_article: bool = False
+    holds_main: bool = False
     children: list = field(default_factory=list)
 
 
@@ -180,7 +181,7 @@ def _outline(element: _Element, spare_wrappers: bool) -> tuple[Shape, list[Block
 
 def _may_wrap_page(element: _Element) -> bool:
     is_layout = element.tag == "form" or any(w in element.name for w in ("layout", "page", "wrap"))
-    return element.holds_article and is_layout
+    return (element.holds_main and element.tag != "header") or (element.holds_article and is_layout)
 
 
 class _TreeBuilder:
@@ -239,9 +240,12 @@ class _TreeBuilder:
         name, furniture = _described(attributes) if attributes else ("", False)
         element = _Element(tag, name, furniture or tag in _FURNITURE_BLOCKS)
         self.open[min(len(self.open), _MAX_DEPTH) - 1].children.append(element)
-        if tag in ("article", "main") and not element.furniture:
+        if tag == "article" and not element.furniture:
             for ancestor in self.open[:_MAX_DEPTH]:
                 ancestor.holds_article = True
+        if tag == "main" or (tag == "h1" and self.open_tags["article"]):
+            for ancestor in [*self.open[:_MAX_DEPTH], element]:
+                ancestor.holds_article = ancestor.holds_main = True
         self.open.append(element)
         self.open_tags[tag] += 1
 

@@ -1,11 +1,12 @@
 """Main-text extraction by wrapper induction.
 
-The commonest tree among a host's pages is its pivot. Every page is aligned with it, which puts each
-block of text into a slot of the pivot. Text that nearly all pages have in the same slot is template.
-The part of the pivot that holds the bulk of the varying text is the content.
+The commonest tree among a host's pages is its pivot. Every page is aligned with it, which puts its
+blocks of text into slots of the pivot. Text that nearly all pages have in one slot is template, and
+so is a slot that only rotates through a stock of texts, as adverts do. The part of the pivot that
+holds the bulk of the varying text is the content.
 
-Adverts and reader comments vary too. They are left out because they lie outside that part, or
-because the markup names them (:mod:`.page_trees`).
+Reader comments vary too. They are left out because they lie outside that part, or because the
+markup names them (:mod:`.page_trees`).
 """
 
 import json
@@ -22,8 +23,7 @@ from sensorferry.llm.frames import broadcast_if_small, spare_names, whole_text,
 from sensorferry.llm.page_trees import CONTAINERS, Block, Shape, align, parse
 from sensorferry.storage.folders import materialize
 
-# The content narrows to a child with this share of the varying text, unless paragraphs lie beside it.
-_BULK = 2 / 3
+# Paragraphs with this share of an element's varying text keep the content from narrowing past them.
 _PARAGRAPH_SHARE = 0.1
 # If more of the content than this is constant, the pages are versions of one article.
 _SAME_ARTICLE_SHARE = 0.8
@@ -41,11 +41,12 @@ def host_of(url: Column | str = "url") -> Column:
 
 
 def induce_wrappers(pages: DataFrame, constant_share: float = 0.9, min_pages: int = 4) -> DataFrame:
-    """Learn from all ``pages`` a row for each ``host``: its ``pivot``, ``content`` and ``template``.
+    """Learn from all ``pages`` each ``host``'s ``pivot``, ``content`` and ``template``.
 
     A text is constant if ``constant_share`` of the host's distinct pages, and two at least, have it
-    in one slot. Constant text does not count when the content is located. Within the content it is
-    listed as template only on the evidence of ``min_pages`` pages.
+    in one slot. Constant text does not count when the content is located. It is listed as template
+    on the evidence of ``min_pages`` pages, by its slot and hash. A whole slot is listed, with a
+    null hash, if it was filled twice as often and ``constant_share`` of its texts recur.
 
     Only shapes and hashes are shuffled, and they are counted by partial aggregates. No task sees
     all pages of a host.
@@ -56,23 +57,19 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.9, min_pages: in
 
     commonest = F.max(F.struct("count", F.length("shape"), "shape"))["shape"]
     shapes = outlines.groupBy("host", "shape").count().groupBy("host")
-    pivots = materialize(shapes.agg(commonest.alias("pivot"), F.sum("count").alias("pages")), "pivots")
+    pivots = shapes.agg(commonest.alias("pivot"), F.sum("count").alias("pages"))
+    pivots = materialize(pivots, "pivots")
 
     paired = outlines.join(broadcast_if_small(pivots, 96 + F.octet_length("pivot")), "host")
     aligned = map_values(F.struct("shape", "pivot", "blocks"), _slot_filler, _SLOTTED)
     placed = paired.select("host", "pages", F.inline(aligned))
     texts = placed.groupBy("host", "pages", "slot", "hash", "chars").count()
 
-    constant = F.col("count") >= F.greatest(constant_share * F.col("pages"), F.lit(2))
-    slots = texts.groupBy("host", "slot").agg(
-        F.sum(F.when(constant, 0).otherwise(F.col("chars"))).alias("varying"),
-        F.sum(F.when(constant, F.col("chars") * F.col("count")).otherwise(0)).alias("constant"),
-        F.collect_list(F.when(constant & (F.col("pages") >= min_pages), F.col("hash"))).alias("hashes"),
-    )
+    slots = _slot_summaries(texts, constant_share, min_pages)
     summary = F.collect_list(F.struct("slot", "varying", "constant", "hashes")).alias("slots")
     hosts = slots.groupBy("host").agg(summary).join(pivots, "host")
-    wrappers = with_fields(hosts, map_values(F.struct("pivot", "slots"), lambda: _wrapper, _WRAPPER))
-    return materialize(wrappers.select("host", "pages", "pivot", "content", "template"), "wrappers")
+    induced = map_values(F.struct("pivot", "slots"), lambda: _wrapper, _WRAPPER)
+    return materialize(with_fields(hosts, induced).drop("slots"), "wrappers")
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -93,6 +90,23 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     return paired.withColumn("text", map_values(page, _extractor, "string")).drop(host, wrapper)
 
 
+def _slot_summaries(texts: DataFrame, constant_share: float, min_pages: int) -> DataFrame:
+    """Each slot's ``varying`` and ``constant`` characters, and its template ``hashes``."""
+    count, chars, pages = F.col("count"), F.col("chars"), F.col("pages")
+    constant = count >= F.greatest(constant_share * pages, F.lit(2))
+    recurring = F.sum(F.when(count > 1, count).otherwise(0))
+    rotates = (F.sum(count) >= 2 * min_pages) & (recurring >= constant_share * F.sum(count))
+    hashes = F.collect_list(F.when(constant & (pages >= min_pages), F.col("hash")))
+    choices = {
+        "varying": (F.lit(0), F.sum(F.when(constant, 0).otherwise(chars))),
+        "constant": (F.sum(chars * count), F.sum(F.when(constant, chars * count).otherwise(0))),
+        "hashes": (F.array(F.lit(None).cast("long")), hashes),
+    }
+    return texts.groupBy("host", "slot").agg(
+        *(F.when(rotates, a).otherwise(b).alias(name) for name, (a, b) in choices.items())
+    )
+
+
 def _outline(page: str) -> tuple[str, list[tuple]]:
     shape, blocks = parse(page)
     return json.dumps(shape), [(path, _hash(text), chars) for path, text, chars in blocks]
@@ -138,7 +152,10 @@ def _wrapper(host: dict) -> tuple[str, list[tuple[str, int]]]:
 
 
 def _content_path(shape: Shape, varying: Iterable[tuple[str, int]]) -> str:
-    """The fullest ``<article>``, or else the deepest container with the bulk of the varying text."""
+    """The fullest ``<article>``, or else the deepest container with the bulk of the varying text.
+
+    The bulk is more than half of its parent's, and twice as much as any sibling's.
+    """
     own, below = Counter(), Counter()
     for path, chars in varying:
         own[path] += chars
@@ -152,9 +169,10 @@ def _content_path(shape: Shape, varying: Iterable[tuple[str, int]]) -> str:
         node = shape.at(path)
         children = {f"{path}{index}/": child for index, child in enumerate(node.children)}
         containers = [at for at, child in children.items() if child.tag in CONTAINERS]
-        fullest = max(containers, key=below.__getitem__, default=None)
+        fullest, second, *_ = [*sorted(containers, key=below.__getitem__, reverse=True), None, None]
+        is_bulk = below[fullest] > max(below[path] / 2, 2 * below[second])
         beside = own[path] + sum(below[at] for at, child in children.items() if child.tag == "p")
-        if below[fullest] <= _BULK * below[path] or beside > _PARAGRAPH_SHARE * below[path]:
+        if not is_bulk or beside > _PARAGRAPH_SHARE * below[path]:
             return path
         # Text that runs on into an element like its own has merely not been closed.
         if own[path] and children[fullest][:2] == node[:2]:

@@ -13,8 +13,10 @@ from tests.llm.corpus import assert_clashes_kept, frame, prose, stored_rows, wit
 
 
 def texts_of(spark, markup, host="site.example"):
-    pages = frame(spark, "pages", ((n, f"http://{host}/{n}", page) for n, page in enumerate(markup)))
-    return [text for _, text in rows_of(extract_text(pages, induce_wrappers(pages)), "page_id", "text")]
+    rows = ((n, f"http://{host}/{n}", page) for n, page in enumerate(markup))
+    pages = frame(spark, "pages", rows)
+    extracted = extract_text(pages, induce_wrappers(pages))
+    return [text for _, text in rows_of(extracted, "page_id", "text")]
 
 
 def paragraphs(texts):
@@ -37,7 +39,7 @@ def test_alignment_alone_finds_the_content_where_the_markup_names_nothing(spark,
     markup = [
         f"<div><ul><li>Home<li>About</ul></div><div>{prose(900 + n % 2, 20)}</div>"
         + "<section>Only today!</section>" * (n == 4)
-        + f"<div>{paragraphs(article)}<p>Thank you for reading.</div>"
+        + f"<div>{paragraphs(article)}<div>Buy item {n % 3}</div><p>Thanks for reading.</div>"
         + f"<div><h3>Terms</h3>{prose(999, 400)}</div>"
         for n, article in enumerate(articles)
     ]
@@ -67,10 +69,11 @@ def test_a_page_with_another_layout_is_its_own_pivot(spark):
         ('<article>a<div id="commentList"><article>c</article></div></article>', ["a"]),
         ("<header><h1>s</h1></header><article><header><h1>t</h1>by</header>a", ["t", "a"]),
         ('<form><div class="has-sidebar"><main>a</main></div></form>', ["a"]),
+        ('<article class="post comments-open"><h1>t</h1>a<aside>s</aside></article>', ["t", "a"]),
         ("<div>" * 5_000 + "a" + "</b>" * 5_000 + "<p x='", ["a"]),
         ("&#" + "9" * 5_000 + ";<script>cut off", ["�"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_and_furniture_are_left_out(markup, expected):
     assert [block.text for block in parse(markup)[1]] == expected
