@@ -1,10 +1,10 @@
 """Merging Burrows-Wheeler transforms by interleave refinement (Holt and McMillan, 2014).
 
 Each shard's suffixes are sorted once, on their own. The merged order is then only a matter of how
-the shards' rows interleave. Rows that agree on their first h symbols form a block, and a pass splits
-each block by the block of the row h symbols further on, which the transforms themselves lead to. So
-the depth doubles with each pass, no text is compared, and the rows of a shard never change order.
-The blocks of all passes give the common prefixes (as in Egidi and Manzini, 2017).
+the shards' rows interleave. Rows that agree on their first h symbols form a block, and a pass
+splits each block by the block of the row h symbols further on, which the transforms themselves lead
+to. So the depth doubles with each pass, no text is compared, and the rows of a shard never change
+order. The blocks of all passes give the common prefixes (as in Egidi and Manzini, 2017).
 """
 
 from collections.abc import Sequence

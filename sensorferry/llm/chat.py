@@ -1,8 +1,8 @@
 """Chat formatting, with loss masks that are aligned to tokens by their offsets.
 
 A turn is rendered as ``<turn>role<text>content</turn>``. The conversation is encoded once, and the
-sorted spans of the assistant's texts are found among the tokens' offsets by binary search. The three
-markers are tokens of their own, so no token straddles the edge of a text.
+sorted spans of the assistant's texts are found among the tokens' offsets by binary search. The
+three markers are tokens of their own, so no token straddles the edge of a text.
 """
 
 import base64
@@ -105,10 +105,10 @@ def format_conversations(
 def audit_conversations(formatted: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     """Decode formatted conversations from their tokens and masks, and summarize each in one row.
 
-    ``turns_sha256`` digests each turn's role and text, each followed by a line feed. ``loss_sha256``
-    and ``loss_chars`` describe the unescaped text under the mask. A digest cannot be taken in
-    pieces, so the decoded parts of a conversation that has several, and only those, are shuffled
-    and streamed through it.
+    ``turns_sha256`` digests each turn's role and text, each followed by a line feed.
+    ``loss_sha256`` and ``loss_chars`` describe the unescaped text under the mask. A digest cannot
+    be taken in pieces, so the decoded parts of a conversation that has several, and only those, are
+    shuffled and streamed through it.
     """
     shared = formatted.sparkSession.sparkContext.broadcast(_Tokenizer(vocabulary))
 
@@ -141,7 +141,7 @@ def _join_parts(rows: Iterator[dict]) -> Iterator[tuple]:
 
 
 def _render(turns: list[dict], trained_roles: Sequence[str]) -> tuple[str, list[int]]:
-    """The conversation's text, and the alternating starts and ends, in bytes, of what is trained."""
+    """The rendered text, and the byte offsets at which its trained spans start and end."""
     pieces, edges, size = [], [], 0
     for turn in turns:
         head, content = f"{TURN}{escape(turn['role'])}{TEXT}", escape(turn["text"])

@@ -15,8 +15,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """
     links = links.select("node", "root").where(F.col("root") < F.col("node"))
     while True:
-        extremes = links.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        extremes = materialize(extremes, "component-roots")
+        low, high = F.min("root").alias("low"), F.max("root").alias("high")
+        extremes = materialize(links.groupBy("node").agg(low, high), "component-roots")
         onward = extremes.select(F.col("node").alias("low"), F.col("low").alias("lower"))
         steps = materialize(extremes.join(onward, "low", "left"), "component-steps")
         if steps.where((F.col("low") != F.col("high")) | F.col("lower").isNotNull()).isEmpty():

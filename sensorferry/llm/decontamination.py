@@ -75,8 +75,9 @@ def find_leaks(
     its passages that occur. Null or empty texts, on either side, match nothing. Repeated documents
     stay repeated, and repeated items count once. Other columns are kept, but for ``leaks``.
 
-    The benchmark is measured and sent to the tasks in blocks of about ``block_chars``, with one scan
-    of the documents for each. Of all blocks but the last, only the findings are kept and joined.
+    The benchmark is measured and sent to the tasks in blocks of about ``block_chars``, with one
+    scan of the documents for each. Of all blocks but the last, only the findings are kept and
+    joined.
     """
     items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))

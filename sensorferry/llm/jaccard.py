@@ -34,7 +34,8 @@ def jaccard_classes(
     and repeated rows are linked to each other and get equal results. Other columns are kept,
     unless they bear the name of an added one. An empty table gives an empty result.
     """
-    rows = docs.select("doc_id", whole_text().alias("text"), digest_of(whole_text()).alias("digest"))
+    text = whole_text()
+    rows = docs.select("doc_id", text.alias("text"), digest_of(text).alias("digest"))
     signed = rows.withColumn("signature", forest.signature(F.col("text"), shingle_words))
     texts = signed.groupBy("digest", "signature").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")

@@ -1,10 +1,10 @@
 """Candidate search in an LSH forest of MinHash signatures (Bawa, Condie and Ganesan, 2005).
 
-Each tree labels a text with a few MinHash digits, and its sorted labels are a prefix trie. Two texts
-of similarity s share a node at depth d with probability s ** d. The search starts at the leaves and
-shortens the matched prefixes, one tree at a time, until a pair at the threshold is found with the
-target recall. It always takes the step that buys recall with the fewest new candidates, so a tree
-in which boilerplate crowds the shallow nodes keeps its long prefixes.
+Each tree labels a text with a few MinHash digits, and its sorted labels are a prefix trie. Two
+texts of similarity s share a node at depth d with probability s ** d. The search starts at the
+leaves and shortens the matched prefixes, one tree at a time, until a pair at the threshold is found
+with the target recall. It always takes the step that buys recall with the fewest new candidates, so
+a tree in which boilerplate crowds the shallow nodes keeps its long prefixes.
 """
 
 import math
@@ -46,7 +46,7 @@ class Forest:
         return map_values(text, prepare, "binary")
 
     def candidate_groups(self, texts: DataFrame, threshold: float, recall: float) -> DataFrame:
-        """For each ``digest`` whose ``signature`` shares a node, the sorted ``groups`` that it is in.
+        """For each ``digest`` whose ``signature`` shares a node, its sorted ``groups``.
 
         Texts that share a node share a group. No pairs are formed: a node joins the group of its
         leading text, so that texts which meet in many trees are still compared once.

@@ -137,7 +137,7 @@ def _source_index(names: Sequence[Source]) -> Column:
 
 
 def _with_rank(rows: DataFrame, source: str, rank: str, order: Column) -> DataFrame:
-    """Number the rows of each source from 0 by the hash ``order``, without sorting any source whole.
+    """Number the rows of each source from 0 by the hash ``order``, sorting no source whole.
 
     A source is cut into ranges of that hash. Only the ranges' counts meet, to give each an offset.
     """

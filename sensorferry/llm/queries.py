@@ -28,7 +28,7 @@ def language_id(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's place in a mix that damps the large sources, and whether the mix reaches it."""
+    """Each document's place in a mix that damps the large sources, and whether it is reached."""
     docs = load(spark, tables, "documents").select("doc_id", "source")
     return mix_sources(docs, damped_weights(source_sizes(docs)))
 

@@ -86,8 +86,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
         )
 
     located = uses.join(found, "digest").select("owner", "start", F.explode("spans").alias("span"))
-    moved = F.struct(*((F.col("start") + F.col("span")[end]).alias(end) for end in ("start", "end")))
-    gathered = located.groupBy(F.col("owner").alias("digest")).agg(F.collect_set(moved).alias("all"))
+    moved = ((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end"))
+    owners = located.groupBy(F.col("owner").alias("digest"))
+    gathered = owners.agg(F.collect_set(F.struct(*moved)).alias("all"))
     edges = gathered.select(
         "digest", F.sort_array("all.start").alias("starts"), F.sort_array("all.end").alias("ends")
     )
@@ -133,7 +134,8 @@ def _merge_by_anchor(segments: DataFrame, window: int) -> DataFrame:
             yield from ((_digest(row["data"]), spans) for row, spans in zip(dealt, found) if spans)
 
     together = segments.repartition(shuffle_partitions(segments), "anchor")
-    return map_rows(together.sortWithinPartitions("anchor"), search, f"digest binary, spans {_SPANS}")
+    in_order = together.sortWithinPartitions("anchor")
+    return map_rows(in_order, search, f"digest binary, spans {_SPANS}")
 
 
 def _packs(rows: Iterator[dict]) -> Iterator[list[dict]]:

@@ -41,8 +41,8 @@ def test_escaping_hides_every_marker_and_is_reversible(text):
 
 
 def test_the_mask_covers_the_answer_and_nothing_else(spark, vocabulary):
-    turns = frame(spark, "conversations", [(1, 1, "assistant", "Hello there"), (1, 0, "user", "Hi")])
-    (row,) = chat.format_conversations(turns, vocabulary).collect()
+    turns = [(1, 1, "assistant", "Hello there"), (1, 0, "user", "Hi")]
+    (row,) = chat.format_conversations(frame(spark, "conversations", turns), vocabulary).collect()
     turn, text, end = range(len(vocabulary), len(vocabulary) + 3)
     user, hi, hello, there = (vocabulary[word] for word in (b"user", b"Hi", b"Hello", b" there"))
     assert row.text == "<turn>user<text>Hi</turn><turn>assistant<text>Hello there</turn>"

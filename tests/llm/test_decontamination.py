@@ -61,8 +61,9 @@ def test_odd_rows_and_tables(spark):
     item, filler = prose(1, 40), prose(2, 90_000, "bb")
     items = [(1, item), (1, item), (None, "z" * 200), (3, None), (4, ""), (5, "yes")]
     benchmark = frame(spark, "benchmark", items)
-    texts = [None, "", "yes", f"{filler} {item} {filler}", item.upper().replace(" ", ",\n"), "z" * 9_000]
-    checked = find_leaks(with_clashes(documents(spark, [*texts, item[:110]])), benchmark)
+    texts = [None, "", "yes", f"{filler} {item} {filler}", item.upper().replace(" ", ",\n")]
+    texts += ["z" * 9_000, item[:110]]
+    checked = find_leaks(with_clashes(documents(spark, texts)), benchmark)
     leaks = [[tuple(leak) for leak in row[1]] for row in rows_of(checked, "doc_id", "leaks")]
     assert leaks[:6] == [[], [], [], [(1, 0, 1.0)], [(1, 0, 1.0)], [(None, 0, 1.0)]]
     assert 0 < leaks[6][0][2] < 0.5

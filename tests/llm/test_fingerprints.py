@@ -7,7 +7,8 @@ from tests.llm.corpus import documents, prose
 
 
 def fingerprints(spark, texts, **options):
-    return [row[0] for row in documents(spark, texts).select(fingerprint("text", **options)).collect()]
+    printed = documents(spark, texts).select(fingerprint("text", **options))
+    return [row[0] for row in printed.collect()]
 
 
 def compare(spark, left, right, *measures):
@@ -37,7 +38,8 @@ def test_fingerprints_of_overlapping_halves_merge_into_that_of_the_whole(spark):
 
 
 def test_odd_texts_have_fingerprints_of_their_own(spark):
-    null, empty, *others = fingerprints(spark, [None, "", "?!", "…", "One", "one.", "one two", "日誌"])
+    texts = [None, "", "?!", "…", "One", "one.", "one two", "日誌"]
+    null, empty, *others = fingerprints(spark, texts)
     assert null == empty and others[2] == others[3]
     assert len({tuple(hashes) for hashes in [empty, *others]}) == 6
     assert compare(spark, "", "", resemblance) == (1.0,)

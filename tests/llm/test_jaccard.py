@@ -58,8 +58,8 @@ def test_crowded_groups_lose_no_link_and_count_none_twice(spark, monkeypatch):
     quoting = [f"{prose(3, 100)} {prose(100 + n, 25)}" for n in range(60)]
     texts = variants + chain + quoting + [quoting[0] + " more"]
     dice.shuffle(texts)
-    classified = jaccard_classes(documents(spark, texts))
-    assert rows_of(classified, "doc_id", "class_id", "n_links") == brute_force(dict(enumerate(texts)))
+    classified = jaccard_classes(documents(spark, texts)).select("doc_id", "class_id", "n_links")
+    assert rows_of(classified) == brute_force(dict(enumerate(texts)))
 
 
 def test_odd_rows_and_the_threshold_itself(spark):

@@ -35,8 +35,10 @@ def test_held_out_documents_are_recognised(spark, tables):
 
 
 def test_training_ignores_repeats_ids_and_unusable_rows(spark, dictionaries):
-    noise = [(None, *LABELLED[0][1:])] * 50 + [(1, None, "aa"), (2, "12 34", "dd"), (3, "text", None)]
-    assert train_dictionaries(with_clashes(frame(spark, "documents", noise + LABELLED))) == dictionaries
+    noise = [(None, *LABELLED[0][1:])] * 50
+    noise += [(1, None, "aa"), (2, "12 34", "dd"), (3, "text", None)]
+    labelled = with_clashes(frame(spark, "documents", noise + LABELLED))
+    assert train_dictionaries(labelled) == dictionaries
 
 
 def test_the_sample_is_bounded(spark, monkeypatch):

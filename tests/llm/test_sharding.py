@@ -48,7 +48,8 @@ def test_a_huge_group_of_copies_is_split_and_small_ones_are_not(spark):
 
 
 def test_skewed_keys_are_sorted_across_shards(spark):
-    key = F.when(F.col("doc_id") < 990, F.col("doc_id") + -(2**63)).otherwise(F.col("doc_id") * 2**53)
+    doc_id = F.col("doc_id")
+    key = F.when(doc_id < 990, doc_id + -(2**63)).otherwise(doc_id * 2**53)
     rows = assign_shards(documents(spark, ["x"] * 1_000), 7, key).collect()
     assert_balanced(rows, 7)
     assert [row.doc_id for row in sorted(rows, key=lambda r: (r.shard, r.slot))] == [*range(1_000)]
