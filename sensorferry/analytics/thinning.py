@@ -1,7 +1,8 @@
 """Thinning each room's history to readings that are a minimum time apart.
 
 Whether a reading is kept depends on the last one kept, so the rule runs through a room's whole
-history. It still splits into slices of time, because all that a slice needs to know is that one time:
+history. It still splits into slices of time, because all that a slice needs to know is that one
+time:
 
 1. Each slice works out where it would leave off, for every reading that it might keep first.
 2. Each room follows these shortcuts from slice to slice and notes what each slice starts from.

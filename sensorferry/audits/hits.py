@@ -59,7 +59,8 @@ def cleaning_funnel(hits: DataFrame) -> DataFrame:
         F.count_if(reason.isNull()).alias("kept"),
     )
     useful_hit = F.explode(F.array_union(F.array("first"), "suppliers")).alias("hit")
-    useful = _with_suppliers(_first_hits(hits, TIME_FIRST)).select("first", useful_hit).groupBy("hit.file_name")
+    readings = _with_suppliers(_first_hits(hits, TIME_FIRST))
+    useful = readings.select("first", useful_hit).groupBy("hit.file_name")
     uses = useful.agg(
         F.count_if(F.col("hit") == F.col("first")).alias("inserted"),
         F.count_if(F.col("hit") != F.col("first")).alias("filled"),

@@ -4,7 +4,8 @@ Each load is one commit of the table, which also holds the rows that it set asid
 fails changes nothing, and one that is repeated changes no reading and no reject.
 
 The input is read and parsed once. Hits without a key are filtered out at the scan, and the rest are
-merged into a staged table, from which the rejects, the periods to rewrite and the new rows all come.
+merged into a staged table, from which the rejects, the periods to rewrite and the new rows all
+come.
 """
 
 from collections.abc import Collection, Sequence

@@ -62,7 +62,8 @@ def restore_dump_folders(
     ``<folder>/files``, takes what was sent from the written requests.
     """
     decoded = {
-        name: _decoded(scan_lines(spark, path), False, strict) for name, path in dump_folders.items()
+        name: _decoded(scan_lines(spark, path), keep_space=False, strict=strict)
+        for name, path in dump_folders.items()
     }
     accounts = [
         _restore(hits, f"{folder}/actions/{number}").select(F.lit(name).alias("folder"), "*")
@@ -106,6 +107,7 @@ def _restore(hits: DataFrame, actions_folder: str) -> DataFrame:
     write_bulk(index_actions(route_by_filename(intact)), actions_folder, split_by_index=True)
 
     written = read_bulk(hits.sparkSession, actions_folder).groupBy("target_index")
-    sent = written.agg(F.count("*").alias("sent"), F.sum(F.octet_length("body")).alias("sent_bytes"))
+    sent_bytes = F.sum(F.octet_length("body")).alias("sent_bytes")
+    sent = written.agg(F.count("*").alias("sent"), sent_bytes)
     account = route_by_filename(files).join(sent, "target_index", "left").drop("target_index")
     return account.fillna(0, ["sent", "sent_bytes"])

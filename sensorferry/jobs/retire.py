@@ -1,4 +1,4 @@
-"""The last step before the old cluster is shut down: archiving all that the target does not have."""
+"""The last step before the old cluster is shut down: archiving all that the target lacks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -100,7 +100,7 @@ def reconcile_temperature(readings: DataFrame, zero_is_missing: bool = True) ->
 
 
 def typed_fields(triaged: DataFrame, zero_is_missing: bool = True) -> DataFrame:
-    """All rows with their eleven fields typed, whatever their reason. Other columns pass through."""
+    """All rows, kept or not, with their eleven fields typed. Other columns pass through."""
     timed = triaged.withColumns({"jptime": F.col("event_time"), "utctime": F.col("utc_clock")})
     typed = coerce_measurements(normalize_room(timed.drop("reason", *_PARSED_TIMES)))
     return reconcile_temperature(typed, zero_is_missing)

@@ -49,8 +49,9 @@ def in_slices(
     for level in reversed(range(_REFINEMENTS)):
         if not (crowded := hot_keys(sliced, [*keys, SLICE])):
             break
-        finer = F.when(is_hot([*keys, SLICE], crowded), slice_of(time, finest * _FINE_SLICES**level))
-        sliced = sliced.withColumn(SLICE, F.coalesce(finer, SLICE))
+        finer = slice_of(time, finest * _FINE_SLICES**level)
+        refined = F.when(is_hot([*keys, SLICE], crowded), finer).otherwise(F.col(SLICE))
+        sliced = sliced.withColumn(SLICE, refined)
     return sliced
 
 

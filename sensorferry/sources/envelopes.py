@@ -1,4 +1,4 @@
-"""Opening ``{_index, _id, _source}`` envelopes: one exact pass validates a line and takes it apart."""
+"""Opening ``{_index, _id, _source}`` envelopes: one exact pass validates and splits a line."""
 
 from functools import partial
 

@@ -1,7 +1,7 @@
 """Reading the dump files that Spark's own file sources cannot.
 
-Spark hides names that start with ``.`` or ``_``, and Hadoop cannot open one with a ``:``. Indices do
-have such names, so tasks read these files through Arrow's file systems, large ones in several
+Spark hides names that start with ``.`` or ``_``, and Hadoop cannot open one with a ``:``. Indices
+do have such names, so tasks read these files through Arrow's file systems, large ones in several
 ranges. A file that cannot be read fails the job.
 """
 

@@ -102,7 +102,7 @@ class KeyedTable:
     def _state(self) -> dict:
         latest = self.journal.latest()
         if latest and "periods" not in latest.facts:
-            raise MigrationError(f"{self.journal.location} holds something other than a keyed table")
+            raise MigrationError(f"{self.journal.location} does not hold a keyed table")
         return latest.facts if latest else {"grain": self.grain, "periods": {}}
 
     def _scan(self, state: dict, periods: Iterable[str]) -> DataFrame:

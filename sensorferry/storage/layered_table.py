@@ -1,8 +1,9 @@
 """A Parquet table for streams, in which a batch costs what it holds.
 
 Each batch is written as a layer of its own, and readers combine the layers. Whenever several layers
-of about one size have gathered, they are combined into one. So there are logarithmically many, a row
-is rewritten logarithmically often, and a small batch never causes a large layer to be rewritten.
+of about one size have gathered, they are combined into one. So there are logarithmically many, a
+row is rewritten logarithmically often, and a small batch never causes a large layer to be
+rewritten.
 """
 
 import math

@@ -33,7 +33,11 @@ def ingest_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 
 def reindex_arriving_dumps(
-    spark: SparkSession, dump_folder: str, output: str, pace: Pace = Pace(), keep_space: bool = False
+    spark: SparkSession,
+    dump_folder: str,
+    output: str,
+    pace: Pace = Pace(),
+    keep_space: bool = False,
 ) -> StreamingQuery:
     """Append requests that copy each new dump, and quarantine its lines without a body."""
 

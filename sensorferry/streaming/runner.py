@@ -68,9 +68,10 @@ def _default_partitions(spark: SparkSession) -> int:
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint in ``output``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    partitions = {"spark.sql.shuffle.partitions": str(pace.partitions or _default_partitions(spark))}
+    partitions = str(pace.partitions or _default_partitions(spark))
+    settings = _STATE_SETTINGS | _TRIGGER_SETTINGS | {"spark.sql.shuffle.partitions": partitions}
     # A query copies the session's settings when it starts, so the caller's can be put back.
-    with overridden(spark, _STATE_SETTINGS | _TRIGGER_SETTINGS | partitions):
+    with overridden(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
 
 

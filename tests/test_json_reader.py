@@ -33,7 +33,9 @@ def test_it_accepts_and_splits_what_the_standard_parser_does(inner, frame):
         assert [json.loads(element) for element in elements] == value
 
 
-@pytest.mark.parametrize("core", ["", "1, 2", '{ "a" : [ ] ,"b":{}}', "1,", "{1}", '{"a"}', "[}", "1 2"])
+@pytest.mark.parametrize(
+    "core", ["", "1, 2", '{ "a" : [ ] ,"b":{}}', "1,", "{1}", '{"a"}', "[}", "1 2"]
+)
 def test_depth_changes_nothing(core):
     deep = "[" * DEPTH + core + "]" * DEPTH
     expected = None if parsed(f"[{core}]") is None else (deep, "1")
