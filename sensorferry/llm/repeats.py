@@ -108,7 +108,7 @@ def _possible_repeats(texts: DataFrame, window: int, anchor_size: int) -> DataFr
 
 
 def _distinct_segments(texts: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each segment's ``anchor``, ``data`` and total ``weight``; and the anchors that are crowded."""
+    """Each segment's ``anchor``, ``data`` and total ``weight``; and the crowded anchors."""
     distinct = uses.groupBy("anchor", "digest", "size").agg(
         F.sum("weight").alias("weight"), F.min(F.struct("owner", "start")).alias("place")
     )

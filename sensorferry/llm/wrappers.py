@@ -196,6 +196,16 @@ def _content_blocks(shape: Shape, blocks: list[Block], content: str) -> list[Blo
     return [block for block in blocks if block.path.startswith(roots)]
 
 
+def _without_template(
+    blocks: list[Block], matched: dict[str, str], template: list[dict]
+) -> Iterator[Block]:
+    listed = {(entry["slot"], entry["hash"]) for entry in template}
+    for block in blocks:
+        slot = matched.get(block.path)
+        if not listed or listed.isdisjoint([(slot, None), (slot, _hash(block.text))]):
+            yield block
+
+
 def _extractor() -> Callable[[dict], str]:
     @lru_cache(_CACHED_ALIGNMENTS)
     def matching(shape: Shape, pivot: str) -> dict[str, str]:
@@ -207,8 +217,7 @@ def _extractor() -> Callable[[dict], str]:
         if wrapper := page["wrapper"]:
             matched = matching(shape, wrapper["pivot"])
             content = next((at for at, slot in matched.items() if slot == wrapper["content"]), None)
-            if template := {(text["slot"], text["hash"]) for text in wrapper["template"]}:
-                blocks = [b for b in blocks if (matched.get(b.path), _hash(b.text)) not in template]
+            blocks = list(_without_template(blocks, matched, wrapper["template"]))
         if content is None or not any(block.path.startswith(content) for block in blocks):
             content = _content_path(shape, ((block.path, block.prose_chars) for block in blocks))
         return "\n".join(block.text for block in _content_blocks(shape, blocks, content))
