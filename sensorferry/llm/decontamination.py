@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sensorferry.functions.columns import evaluate_once
 from sensorferry.functions.tasks import map_values
 from sensorferry.llm.frames import broadcast_if_small, digest_of, spare_names, whole_text
-from sensorferry.llm.hashing import window_hashes, words_of
+from sensorferry.llm.hashing import code_points, spaced_words, window_hashes
 from sensorferry.storage.folders import materialize
 
 _LEAKS = "array<struct<item_id: long, edits: int, coverage: double>>"
@@ -60,7 +60,7 @@ class Matching:
 
 def normalized(text: str) -> str:
     """A text as it is compared."""
-    return " ".join(words_of(text))
+    return spaced_words(text).tobytes().decode("utf-32-le")
 
 
 def find_leaks(
@@ -121,7 +121,7 @@ class _Index:
         self.max_edits = matching.budget(matching.passage_chars)
         self.longest_match = matching.passage_chars + self.max_edits
 
-        codes = _codes("".join(passage.ljust(matching.passage_chars) for passage in passages))
+        codes = code_points("".join(one.ljust(matching.passage_chars) for one in passages))
         self.passages = codes.reshape(-1, matching.passage_chars)
         places = np.flatnonzero(np.arange(matching.passage_chars) <= self.lengths[:, None] - self.q)
         hashes = window_hashes(codes, self.q)[places]
@@ -137,7 +137,7 @@ class _Index:
 
     def leaks(self, text: str) -> list[tuple[int, int, float]]:
         found = defaultdict(dict)
-        for passage, edits in self._occurrences(_codes(normalized(text))):
+        for passage, edits in self._occurrences(spaced_words(text)):
             of_item = found[self.item_of[passage]]
             of_item[passage] = min(edits, of_item.get(passage, edits))
         return [
@@ -207,7 +207,3 @@ class _Index:
             if fewest[row].min() > self.max_edits:
                 break
         return fewest[lengths - 1, np.arange(len(passages))]
-
-
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -1,18 +1,24 @@
 """Words, and hashes of sliding windows, for use inside tasks."""
 
-import re
-
 import numpy as np
-import xxhash
 
-_WORD = re.compile(r"\w+")
+_SPACE, _UNDERSCORE = np.uint32(ord(" ")), np.uint32(ord("_"))
 # The odd number closest to 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_of(text: str) -> list[str]:
-    """The case-folded runs of letters, digits and underscores."""
-    return _WORD.findall(text.casefold())
+def code_points(text: str) -> np.ndarray:
+    """A text as an array."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def spaced_words(text: str) -> np.ndarray:
+    """The case-folded runs of letters, digits and underscores, as code points between spaces."""
+    codes = code_points(text.casefold() + " ")
+    in_word = np.strings.isalnum(codes.view("<U1")) | (codes == _UNDERSCORE)
+    kept = in_word.copy()
+    kept[1:] |= in_word[:-1]
+    return np.where(in_word, codes, _SPACE)[kept][:-1]
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
@@ -30,9 +36,17 @@ def shingle_hashes(text: str, shingle_words: int) -> np.ndarray:
 
     A text with too few words has them all as its one shingle. One without words is its own.
     """
-    words = words_of(text) or [text]
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64)
-    hashes = np.sort(window_hashes(codes, min(shingle_words, len(words))))
+    codes = spaced_words(text)
+    if len(codes):
+        codes = np.append(_SPACE, codes)
+        starts = np.flatnonzero(codes == _SPACE)
+    else:
+        codes, starts = code_points(" " + text), np.zeros(1, np.int64)
+    # A word's hash is the sum of those of its characters, each mixed with its place in the word.
+    places = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    characters = _scrambled(_scrambled(_scrambled((places << 32 | codes).view(np.uint64))))
+    words = np.add.reduceat(characters, starts)
+    hashes = np.sort(window_hashes(words, min(shingle_words, len(words))))
     return hashes[run_starts(hashes)]
 
 
