@@ -1,19 +1,26 @@
 """Exact Jaccard verification of groups of candidates, without a row for any pair.
 
-A group is checked by a matrix product in one task. A crowded one is cut into blocks, and each pair
-of blocks, a tile, goes to a task of its own. A tile returns at most one row for each of its texts.
+A group is checked by a matrix product in one task. A crowded one is first reduced in linear time,
+and exactly, by finding the shingles that only one of its texts has:
+
+- A text with too many of them can have no partner. That clears away texts that only share a
+passage. - Texts that agree in all their other shingles, and in their size, are *twins*: they are
+equally similar to any other text, so one is compared for all. That collapses filled-in templates.
+
+What is still crowded is cut into blocks, and each pair of blocks, a tile, goes to a task of its
+own. A tile returns at most one row for each of its texts.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorferry.functions.tasks import map_rows, map_values
+from sensorferry.functions.tasks import map_rows
 from sensorferry.llm.frames import broadcast_if_small, shuffle_partitions
 from sensorferry.llm.hashing import run_starts, shingle_hashes
 from sensorferry.storage.folders import materialize
@@ -32,26 +39,45 @@ def verify_groups(candidates: DataFrame, threshold: float, shingle_words: int) -
     groups counts in the first only, so the ``links`` of a node add up exactly.
     """
     members = candidates.withColumn("group", F.explode("groups"))
+    members = members.withColumn("earlier_groups", F.filter("groups", lambda g: g < F.col("group")))
     crowded = _crowded_groups(members)
-    if not crowded.isEmpty():
-        members = _without_strangers(members, crowded, threshold, shingle_words)
-        crowded = _crowded_groups(members)
+    if crowded.isEmpty():
+        return _compare_in_tiles(members, crowded, threshold, shingle_words).drop("group")
+
+    twins = _twins(members.join(crowded, "group", "semi"), threshold, shingle_words)
+    is_first = F.col("node") == F.col("first")
+    firsts = twins.where(is_first).select("node", "group", F.col("all_copies").alias("copies"))
+    reduced = members.join(crowded, "group", "anti").unionByName(
+        members.drop("copies").join(broadcast_if_small(firsts, 96), ["node", "group"])
+    )
+    compared = _compare_in_tiles(reduced, _crowded_groups(reduced), threshold, shingle_words)
+    compared = materialize(compared, "tile-links")
 
+    of_first = compared.groupBy(F.col("node").alias("first"), "group").sum("links")
+    inherited = F.when(is_first, 0).otherwise(F.zeroifnull("sum(links)"))
+    of_twins = twins.join(materialize(of_first, "first-links"), ["first", "group"], "left").select(
+        "node", "first", (inherited + F.col("linked_twins")).alias("links")
+    )
+    return compared.drop("group").union(of_twins.where(F.col("links") > 0))
+
+
+def _compare_in_tiles(
+    members: DataFrame, crowded: DataFrame, threshold: float, shingle_words: int
+) -> DataFrame:
     blocks = F.coalesce("blocks", F.lit(1))
     placed = members.join(crowded, "group", "left").withColumns(
         {"block": F.pmod(F.xxhash64("node"), blocks), "others": F.sequence(F.lit(0), blocks - 1)}
     )
     tiled = placed.withColumn("other", F.explode("others")).select(
         F.array("group", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
-        F.filter("groups", lambda group: group < F.col("group")).alias("earlier_groups"),
-        *("block", "node", "copies", "text"),
+        *("earlier_groups", "block", "node", "copies", "text"),
     )
     in_order = tiled.repartition(shuffle_partitions(tiled), "tile")
-    node = candidates.schema["node"].dataType.simpleString()
+    node = members.schema["node"].dataType.simpleString()
     return map_rows(
         in_order.sortWithinPartitions("tile", "node"),
         partial(_verify_tiles, threshold=threshold, shingle_words=shingle_words),
-        f"node {node}, root {node}, links long",
+        f"node {node}, root {node}, links long, group long",
     )
 
 
@@ -62,36 +88,59 @@ def _crowded_groups(members: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(sized.where(F.col("blocks") > 1), "crowded-groups"), 32)
 
 
-def _without_strangers(
-    members: DataFrame, crowded: DataFrame, threshold: float, shingle_words: int
-) -> DataFrame:
-    """Take those texts out of crowded groups that provably have no partner there.
+def _twins(crowd: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The members that may have a partner, each with the ``first`` and ``all_copies`` of its twins.
 
-    A text needs ``threshold`` of its shingles to occur in some other text. Texts that only share a
-    common passage fail this linear test, and so never reach the tiles, whose number is quadratic.
+    ``linked_twins`` counts the copies of other twins that it is linked to in this group.
     """
-    texts = members.join(crowded, "group", "semi").dropDuplicates(["node"])
-    hashes = map_values(
-        F.col("text"),
-        lambda: lambda text: shingle_hashes(text, shingle_words).view(np.int64),
-        "array<long>",
+    shared, size = F.col("shared"), F.col("size")
+    possible = _profiles(crowd, shingle_words).where(shared / size >= threshold)
+    kind = F.struct("group", "earlier_groups", "size", "shared", "checksum").alias("kind")
+    kinds = materialize(crowd.join(possible, "node").select("node", "copies", kind), "twin-kinds")
+    totals = F.min("node").alias("first"), F.sum("copies").alias("all_copies")
+    of_kind = broadcast_if_small(materialize(kinds.groupBy("kind").agg(*totals), "twin-sets"), 256)
+
+    alike = (shared / (2 * size - shared) >= threshold) & (F.size("earlier_groups") == 0)
+    linked = F.when(alike, F.col("all_copies") - F.col("copies")).otherwise(0)
+    twins = kinds.join(of_kind, "kind").select("*", "kind.*").withColumn("linked_twins", linked)
+    return twins.select("node", "group", "first", "all_copies", "linked_twins")
+
+
+def _profiles(crowd: DataFrame, shingle_words: int) -> DataFrame:
+    """Each node's ``size`` in shingles, how many of them are ``shared``, and their ``checksum``."""
+
+    def split(rows: Iterator[dict]) -> Iterator[tuple]:
+        """A shingle that several texts of a batch have is passed on once, as ``common``."""
+        for texts in batched(rows, BLOCK_TEXTS):
+            sets = [shingle_hashes(text["text"], shingle_words).view(np.int64) for text in texts]
+            hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
+            common = hashes[counts > 1]
+            for text, own in zip(texts, sets):
+                rare = own[counts[np.searchsorted(hashes, own)] == 1]
+                yield text["node"], len(own), int(np.bitwise_xor.reduce(own)), rare, common
+                common = []
+
+    node = crowd.schema["node"].dataType.simpleString()
+    schema = f"node {node}, size long, checksum long, rare array<long>, common array<long>"
+    texts = map_rows(crowd.select("node", "text").dropDuplicates(["node"]), split, schema)
+    texts = materialize(texts.withColumn("owner", F.monotonically_increasing_id()), "crowd")
+
+    uses = texts.select("owner", F.explode("rare").alias("hash"), F.lit(1).alias("texts")).union(
+        texts.select("owner", F.explode("common"), F.lit(2))
+    )
+    owned = uses.groupBy("hash").agg(F.min("owner").alias("owner"), F.sum("texts").alias("texts"))
+    unique = owned.where(F.col("texts") == 1).groupBy("owner")
+    unique = unique.agg(F.count("*").alias("unique"), F.bit_xor("hash").alias("of_unique"))
+    return texts.join(unique, "owner", "left").select(
+        "node",
+        "size",
+        (F.col("size") - F.zeroifnull("unique")).alias("shared"),
+        F.col("checksum").bitwiseXOR(F.zeroifnull("of_unique")).alias("checksum"),
     )
-    numbered = texts.select("node", hashes.alias("hashes"), F.monotonically_increasing_id())
-    numbered = materialize(numbered.toDF("node", "hashes", "number"), "crowded-shingles")
-
-    uses = numbered.select("number", F.explode("hashes").alias("hash")).groupBy("hash")
-    owners = uses.agg(F.min("number").alias("number"), F.count("*").alias("texts"))
-    unique = owners.where(F.col("texts") == 1).groupBy("number").count()
-    sizes = numbered.select("node", "number", F.size("hashes").alias("size")).join(unique, "number")
-    strangers = sizes.where((F.col("size") - F.col("count")) / F.col("size") < threshold)
-
-    leaving = members.join(crowded, "group", "semi").join(strangers, "node", "semi")
-    leaving = materialize(leaving.select("node", "group"), "strangers")
-    return members.join(broadcast_if_small(leaving, 96), ["node", "group"], "anti")
 
 
 def _verify_tiles(rows: Iterator[dict], threshold: float, shingle_words: int) -> Iterator[tuple]:
-    for (_, low, high), tile in groupby(rows, itemgetter("tile")):
+    for (group, low, high), tile in groupby(rows, itemgetter("tile")):
         texts = list(tile)
         shared = overlaps([shingle_hashes(text["text"], shingle_words) for text in texts])
         sizes = shared.diagonal()
@@ -107,7 +156,7 @@ def _verify_tiles(rows: Iterator[dict], threshold: float, shingle_words: int) ->
         links = linked @ np.array([text["copies"] for text in texts])
         for text, root, count in zip(texts, _first_connected(linked), links.tolist()):
             if count:
-                yield text["node"], texts[root]["node"], count
+                yield text["node"], texts[root]["node"], count, group
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:

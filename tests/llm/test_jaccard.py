@@ -2,13 +2,16 @@ import math
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sensorferry.llm import frames, queries, verification
 from sensorferry.llm.components import smallest_connected
+from sensorferry.llm.hashing import shingle_hashes, spaced_words
 from sensorferry.llm.jaccard import jaccard_classes, one_of_each_class
 from sensorferry.llm.lsh_forest import Forest
 from tests.helpers import rows_of
@@ -56,7 +59,11 @@ def test_crowded_groups_lose_no_link_and_count_none_twice(spark, monkeypatch):
     ]
     chain = [" ".join(road[at : at + 100]) for at in range(0, 300, 8)]
     quoting = [f"{prose(3, 100)} {prose(100 + n, 25)}" for n in range(60)]
-    texts = variants + chain + quoting + [quoting[0] + " more"]
+    forms = [f"{prose(4, size)} no{n} {prose(5, size)}" for size in (15, 60) for n in range(20)]
+    blank_form = f"{prose(4, 15)} {prose(5, 15)}"
+    stamped = [f"{' '.join(base)} {' '.join(f's{n}x{i}' for i in range(20))}" for n in range(12)]
+    texts = variants + chain + quoting + forms + forms[15:25] + stamped
+    texts += [quoting[0] + " more", blank_form]
     dice.shuffle(texts)
     classified = jaccard_classes(documents(spark, texts)).select("doc_id", "class_id", "n_links")
     assert rows_of(classified) == brute_force(dict(enumerate(texts)))
@@ -81,6 +88,18 @@ def test_an_empty_table(spark):
     assert one_of_each_class(jaccard_classes(documents(spark, []))).collect() == []
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.text())
+def test_words_are_what_the_regular_expression_finds(text):
+    assert "".join(map(chr, spaced_words(text))) == " ".join(re.findall(r"\w+", text.casefold()))
+
+
+def test_anagrams_and_reordered_words_have_distinct_hashes():
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=6)]
+    assert len(shingle_hashes(" ".join(words), 1)) == len(words)
+    assert len({shingle_hashes(" ".join(run), 5)[0] for run in product("abcde", repeat=5)}) == 5**5
+
+
 def test_prefixes_are_shortened_only_until_the_recall_and_not_in_crowded_trees():
     forest, pairs = Forest(), np.zeros((32, 9))
     pairs[:8, :8] = 10**6
