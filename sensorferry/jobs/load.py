@@ -21,6 +21,7 @@ from sensorferry.functions.columns import named
 from sensorferry.operators.cleaning import triage, typed_fields, without_dropped
 from sensorferry.operators.merging import first_values, upsert_fill_nulls
 from sensorferry.schema import ARRIVAL, FIELDS, LONG, TEXT, TIME_FIRST, record
+from sensorferry.session import side_by_side
 from sensorferry.sources.dumps import LINE_ORDER, scan_lines
 from sensorferry.sources.envelopes import decode_hits
 from sensorferry.storage.folders import materialize, write_table
@@ -159,6 +160,11 @@ def _refuse_damage(staged: DataFrame) -> None:
 
 
 def _merge(table: KeyedTable, staged: DataFrame, folder: str) -> dict:
-    _damaged(staged).write.parquet(f"{folder}/rejects")
     readings = staged.where(F.col("reject.reason").isNull()).select(*FIELDS)
-    return table.merge(folder, readings, upsert_fill_nulls)
+    combine = upsert_fill_nulls if table.exists() else lambda _, new: new
+    facts, _ = side_by_side(
+        table.spark,
+        lambda: table.merge(folder, readings, combine),
+        lambda: _damaged(staged).write.parquet(f"{folder}/rejects"),
+    )
+    return facts

@@ -14,6 +14,7 @@ from sensorferry.operators.reindexing import (
     sendable_hits,
     undelivered_hits,
 )
+from sensorferry.session import side_by_side
 from sensorferry.sinks.bulk import read_bulk, write_bulk
 from sensorferry.sources.dumps import is_exported, scan_lines, with_line_numbers
 from sensorferry.sources.envelopes import decode_documents
@@ -41,14 +42,19 @@ def reindex_lines(
     space around a body is sent along for this library's exports, and for all with ``keep_space``.
     """
     hits = _decoded(lines, is_exported() | F.lit(keep_space), strict)
-    routed = route_by_filename(with_line_numbers(hits).dropna(subset="body"))
-    sent = write_bulk(index_actions(routed), f"{folder}/actions", split_by_index=True)
-
     set_aside = Observation()
-    bad = hits.dropna(subset="line").select("file_name", "line", "reason")
-    bad.observe(set_aside, F.count("*").alias("set_aside")).write.parquet(f"{folder}/quarantine")
-    counts = F.count("body").alias("documents"), F.count("line").alias("set_aside")
-    hits.groupBy("file_name").agg(*counts).write.parquet(f"{folder}/files")
+
+    def write_actions() -> int:
+        routed = route_by_filename(with_line_numbers(hits).dropna(subset="body"))
+        return write_bulk(index_actions(routed), f"{folder}/actions", split_by_index=True)
+
+    def write_accounts() -> None:
+        bad = hits.dropna(subset="line").observe(set_aside, F.count("*").alias("set_aside"))
+        bad.select("file_name", "line", "reason").write.parquet(f"{folder}/quarantine")
+        counts = F.count("body").alias("documents"), F.count("line").alias("set_aside")
+        hits.groupBy("file_name").agg(*counts).write.parquet(f"{folder}/files")
+
+    sent, _ = side_by_side(lines.sparkSession, write_actions, write_accounts)
     return report(lines.sparkSession, folder, sent=sent, **set_aside.get)
 
 

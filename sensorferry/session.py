@@ -1,8 +1,10 @@
 """A Spark session with the settings that the jobs run best under."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results depend on none of these, so the jobs also run on a session made elsewhere.
@@ -38,3 +40,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *works: Callable[[], object]) -> list:
+    """Run independent writes at once, so that small ones use the cores that a large one leaves.
+
+    Returns their results in order. If one fails, the others are awaited before it is raised.
+    """
+    with ThreadPoolExecutor(len(works)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work)) for work in works]
+    return [one.result() for one in running]
