@@ -7,12 +7,11 @@ compressor may refer back to. A text is in the language whose dictionary makes i
 from collections.abc import Callable, Mapping
 
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.functions.tasks import map_values
 from sensorferry.llm.frames import whole_text, with_fields
-from sensorferry.storage.folders import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -41,25 +40,26 @@ def train_dictionaries(
     once. Rows without a language or a letter teach nothing, so the result may be empty. More than
     ``MAX_LANGUAGES`` labels are an error.
     """
-    labelled = labelled.where(F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    parts = {language: [] for language, _ in counts.take(MAX_LANGUAGES + 1)}
-    if len(parts) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages to learn")
-
-    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = texts.select("lang", "hash").distinct().withColumn("rank", rank)
-    sample = materialize(ranked.where(F.col("rank") <= sample_texts), "language-sample")
-
-    share = F.ceil(dictionary_chars / F.count("*").over(Window.partitionBy("lang"))).cast("int")
-    chosen = texts.join(F.broadcast(sample.withColumn("share", share)), ["lang", "hash"])
-    start = F.greatest((F.length("text") - F.col("share")) / 2, F.lit(0)).cast("int") + 1
-    excerpts = chosen.select("lang", "rank", F.col("text").substr(start, F.col("share")))
-    for language, _, excerpt in sorted(excerpts.distinct().collect()):
+    counted = texts.groupBy("lang").agg(F.count_distinct("hash").alias("texts"))
+    counts = dict(counted.orderBy(F.desc("texts"), "lang").take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} languages to learn")
+    if not counts:
+        return {}
+
+    # A threshold that lets twice the sample through finds the lowest hashes without any sorting.
+    count = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))[F.col("lang")]
+    lowest = texts.where(F.col("hash") / 2.0**64 + 0.5 <= (2 * sample_texts + 32) / count)
+    share = F.ceil(dictionary_chars / F.least(count, F.lit(sample_texts))).cast("int")
+    start = F.greatest((F.length("text") - share) / 2, F.lit(0)).cast("int") + 1
+    excerpts = lowest.select("lang", "hash", F.col("text").substr(start, share)).distinct()
+
+    parts = {language: [] for language in counts}
+    for language, _, excerpt in sorted(excerpts.collect()):
         parts[language].append(_normalized(excerpt))
-    return {language: b" ".join(found) for language, found in parts.items() if found}
+    return {language: b" ".join(found[:sample_texts]) for language, found in parts.items()}
 
 
 def identify_language(
