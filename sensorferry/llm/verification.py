@@ -11,6 +11,7 @@ What is still crowded is cut into blocks, and each pair of blocks, a tile, goes
 own. A tile returns at most one row for each of its texts.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby
@@ -29,6 +30,7 @@ BLOCK_TEXTS = 512
 BLOCK_BYTES = 4 << 20
 
 _COLUMNS_AT_ONCE = 2048
+_MAX_EXTRA_CUTS = 4
 
 
 def verify_groups(candidates: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -72,7 +74,10 @@ def _compare_in_tiles(
         F.array("group", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
         *("earlier_groups", "block", "node", "copies", "text"),
     )
-    in_order = tiled.repartition(shuffle_partitions(tiled), "tile")
+    # A group's tiles go to consecutive tasks, where a hash would pile some of them up.
+    tasks, (group, low, high) = shuffle_partitions(tiled), (F.col("tile")[i] for i in range(3))
+    task = F.pmod(F.hash(group) + F.shiftright(high * (high + 1), 1) + low, F.lit(tasks))
+    in_order = tiled.repartitionById(tasks, task.cast("int"))
     node = members.schema["node"].dataType.simpleString()
     return map_rows(
         in_order.sortWithinPartitions("tile", "node"),
@@ -82,9 +87,12 @@ def _compare_in_tiles(
 
 
 def _crowded_groups(members: DataFrame) -> DataFrame:
-    """Each ``group`` that needs several ``blocks``."""
-    load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
-    sized = members.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
+    """Each ``group`` that needs several ``blocks``. It gets enough to have a tile for each task."""
+    texts = F.count("*")
+    needed = F.ceil(F.greatest(texts / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+    for_all_tasks = F.lit(math.isqrt(2 * shuffle_partitions(members)))
+    wanted = F.greatest(needed, F.least(for_all_tasks, needed * _MAX_EXTRA_CUTS))
+    sized = members.groupBy("group").agg(F.when(needed > 1, F.least(wanted, texts)).alias("blocks"))
     return broadcast_if_small(materialize(sized.where(F.col("blocks") > 1), "crowded-groups"), 32)
 
 
