@@ -28,7 +28,7 @@ ROW_OVERHEAD_BYTES = 16
 # Keys that differ only in so many low bits form a group, which is cut only if it has to be.
 _MEMBER_BITS = 24
 _CELLS_PER_TASK = 4
-_PROBES_PER_SHARD = 64
+_PROBES_PER_BOUNDARY = 64
 
 
 class _Cell(NamedTuple):
@@ -107,11 +107,9 @@ def write_shards(sharded: DataFrame, location: str) -> None:
 
 def _refined_histogram(keys: DataFrame, shards: int, tolerance: float) -> list[_Cell]:
     wanted_cells = _CELLS_PER_TASK * shuffle_partitions(keys)
-    probes_per_pass = max(4 * wanted_cells, _PROBES_PER_SHARD * shards)
     cells = _histogram(keys, [])
     while coarse := _too_coarse(cells, shards, tolerance, wanted_cells):
-        pieces = max(4, probes_per_pass // len(coarse))
-        probes = {probe for cell in coarse for probe in _probes(cell, pieces)}
+        probes = {probe for cell, pieces in coarse.items() for probe in _probes(cell, pieces)}
         cells = _histogram(keys, sorted(probes.union(cell.low for cell in cells)))
     return cells
 
@@ -123,18 +121,24 @@ def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[_Cell]:
     return sorted(_Cell(*row) for row in counted.drop("cell").collect())
 
 
-def _too_coarse(cells: list[_Cell], shards: int, tolerance: float, wanted_cells: int) -> set[_Cell]:
-    """The divisible cells that hide a boundary, or that are too heavy for one task."""
+def _too_coarse(
+    cells: list[_Cell], shards: int, tolerance: float, wanted_cells: int
+) -> dict[_Cell, int]:
+    """Into how many pieces to cut each cell that hides a boundary or is too heavy for a task."""
     if not cells:
-        return set()
+        return {}
     edges = list(accumulate((cell.size for cell in cells), initial=0))
-    coarse = {cell for cell in cells if cell.size > edges[-1] / wanted_cells}
+    total, largest = edges[-1], max(cell.largest for cell in cells)
+    pieces = {cell: 4 * (cell.size * wanted_cells // total) for cell in cells}
     for shard, nearest in enumerate(_nearest_edges(cells, shards), start=1):
-        target = edges[-1] * shard / shards
-        if abs(edges[nearest] - target) > tolerance * edges[-1] / shards:
-            coarse.add(cells[bisect_left(edges, target) - 1])
-    largest = max(cell.largest for cell in cells)
-    return {c for c in coarse if c.low < c.high and not (_is_one_group(c) and c.size <= largest)}
+        target = total * shard / shards
+        if abs(edges[nearest] - target) > tolerance * total / shards:
+            pieces[cells[bisect_left(edges, target) - 1]] += _PROBES_PER_BOUNDARY
+
+    def is_divisible(cell: _Cell) -> bool:
+        return cell.low < cell.high and not (_is_one_group(cell) and cell.size <= largest)
+
+    return {cell: count for cell, count in pieces.items() if count and is_divisible(cell)}
 
 
 def _nearest_edges(cells: list[_Cell], shards: int) -> list[int]:
