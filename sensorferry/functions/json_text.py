@@ -29,13 +29,13 @@ def parse_object(text: Column | str, members: StructType) -> Column:
 
     A string gives its content, and any other value its text as written.
     """
-    names = members.names
-    return map_values(column(text), lambda: partial(JsonReader().fields, names=names), members)
+    text, names = F.try_validate_utf8(text), members.names
+    return map_values(text, lambda: partial(JsonReader().fields, names=names), members)
 
 
 def parse_array(text: Column | str) -> Column:
     """The elements as written; null unless the text is exactly one complete JSON array."""
-    return map_values(column(text), lambda: JsonReader().elements, ArrayType(TEXT))
+    return map_values(F.try_validate_utf8(text), lambda: JsonReader().elements, ArrayType(TEXT))
 
 
 def is_object(text: Column | str) -> Column:
@@ -49,7 +49,7 @@ def is_object(text: Column | str) -> Column:
         reader = JsonReader()
         return lambda doubtful: doubtful is None or reader.members(doubtful) is not None
 
-    text = F.coalesce(text, F.lit(""))
+    text = F.coalesce(F.try_validate_utf8(text), F.lit(""))
     return map_values(F.when(~_spark_accepts(text), text), prepare, "boolean")
 
 

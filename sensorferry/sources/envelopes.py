@@ -19,7 +19,7 @@ _DOCUMENT = record(**dict.fromkeys(["fault", "hit_index", "hit_id", "body"], TEX
 
 def decode_hits(lines: DataFrame) -> DataFrame:
     """Add ``hit_index``, ``hit_id`` and the raw reading fields, or the ``fault`` of a bad line."""
-    return _spread(lines, map_values(F.col("line"), lambda: partial(_hit, JsonReader()), _HIT))
+    return _spread(lines, map_values(_line(), lambda: partial(_hit, JsonReader()), _HIT))
 
 
 def decode_documents(lines: DataFrame, keep_space: Column | bool = False) -> DataFrame:
@@ -28,7 +28,7 @@ def decode_documents(lines: DataFrame, keep_space: Column | bool = False) -> Dat
     A body runs from brace to brace. With ``keep_space`` the white space around it is part of it,
     which is right for an envelope that was written without any of its own.
     """
-    given = F.struct("line", F.lit(keep_space).alias("keep_space"))
+    given = F.struct(_line().alias("line"), F.lit(keep_space).alias("keep_space"))
     return _spread(lines, map_values(given, lambda: partial(_document, JsonReader()), _DOCUMENT))
 
 
@@ -38,6 +38,11 @@ def unwrap_source(documents: DataFrame) -> DataFrame:
     return _spread(documents, fields).drop("body")
 
 
+def _line() -> Column:
+    """The line, or in place of one that is not UTF-8 a text that is malformed too."""
+    return F.coalesce(F.try_validate_utf8("line"), F.lit("?"))
+
+
 def _spread(rows: DataFrame, struct: Column) -> DataFrame:
     return evaluate_once(rows, decoded=struct).select(*rows.columns, "decoded.*")
 

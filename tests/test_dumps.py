@@ -102,6 +102,14 @@ def test_every_line_is_either_cut_exactly_or_reported(spark, tmp_path):
         scan_documents(spark, folder, strict=True).collect()
 
 
+def test_a_line_that_is_cut_inside_a_character_is_malformed(spark, tmp_path):
+    for name in ("a.json", "_b.json"):
+        (tmp_path / name).write_bytes('{"_source":{"a":"日'.encode()[:-1] + b"\n" + LINE.encode())
+    faults = rows_of(decode_hits(scan_lines(spark, str(tmp_path))), "fault")
+    assert faults == [(None,)] * 2 + [("malformed",)] * 2
+    assert scan_documents(spark, str(tmp_path)).count() == 2
+
+
 def test_a_document_gives_the_same_fields_through_lines_arrays_and_exports(spark, tmp_path):
     deep, long = "[" * 2_000 + "]" * 2_000, "1234567890" * 500 + ".5"
     written = {"number": "1.10", "PPM": "1e999", "data": '{"v": 1e3}', "ms": long, "ip": deep}
