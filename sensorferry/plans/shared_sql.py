@@ -70,12 +70,20 @@ def json_kind(text: str, path: str = "$") -> str:
 
 
 def raw_fields(text: str, path: str) -> str:
-    """A select list with the eleven fields of the JSON object at a path."""
+    """A select list with the eleven fields of the JSON object at a path.
+
+    DuckDB writes a fractional number anew, so its spelling is looked up in the text.
+    """
     document = f"CASE WHEN json_valid({text}) THEN {text} END"
-    return ", ".join(
-        f"json_extract_string({document}, '{path}.{member}') AS {name}"
-        for name, member in MEMBER_OF.items()
-    )
+
+    def field(member: str) -> str:
+        value = f"json_extract_string({document}, '{path}.{member}')"
+        spellings = rf"""regexp_extract_all({text}, '"{member}"\s*:\s*([-+.0-9eE]+)', 1)"""
+        return f"""if(json_type({document}, '{path}.{member}') = 'DOUBLE',
+            list_filter({spellings}, lambda written: written::DOUBLE = {value}::DOUBLE)[1],
+            {value})"""
+
+    return ", ".join(f"{field(member)} AS {name}" for name, member in MEMBER_OF.items())
 
 
 def coerced(hits: str) -> str:
