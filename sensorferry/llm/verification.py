@@ -3,9 +3,9 @@
 A group is checked by a matrix product in one task. A crowded one is first reduced in linear time,
 and exactly, by finding the shingles that only one of its texts has:
 
-- A text with too many of them can have no partner. That clears away texts that only share a
-passage. - Texts that agree in all their other shingles, and in their size, are *twins*: they are
-equally similar to any other text, so one is compared for all. That collapses filled-in templates.
+- A text with too many of them can have no partner. That rules out mere sharers of a passage.
+- Texts that agree in all their other shingles, and in their size, are *twins*: they are equally
+  similar to any other text, so one is compared for all. That collapses filled-in templates.
 
 What is still crowded is cut into blocks, and each pair of blocks, a tile, goes to a task of its
 own. A tile returns at most one row for each of its texts.

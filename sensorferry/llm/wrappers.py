@@ -27,6 +27,10 @@ from sensorferry.storage.folders import materialize
 _PARAGRAPH_SHARE = 0.1
 # If more of the content than this is constant, the pages are versions of one article.
 _SAME_ARTICLE_SHARE = 0.8
+# An <article> without the headline is a teaser, unless it has this share of the varying text.
+_ARTICLE_SHARE = 0.25
+# A slot rotates through a stock if its texts fill it this often each. A second crawl makes it two.
+_USES_OF_STOCK_TEXT = 3
 _CACHED_ALIGNMENTS = 1024
 
 _OUTLINE = "shape string, blocks array<struct<path: string, hash: long, chars: int>>"
@@ -95,7 +99,8 @@ def _slot_summaries(texts: DataFrame, constant_share: float, min_pages: int) ->
     count, chars, pages = F.col("count"), F.col("chars"), F.col("pages")
     constant = count >= F.greatest(constant_share * pages, F.lit(2))
     recurring = F.sum(F.when(count > 1, count).otherwise(0))
-    rotates = (F.sum(count) >= 2 * min_pages) & (recurring >= constant_share * F.sum(count))
+    well_used = (F.sum(count) >= 2 * min_pages) & (F.avg(count) >= _USES_OF_STOCK_TEXT)
+    rotates = well_used & (recurring >= constant_share * F.sum(count))
     hashes = F.collect_list(F.when(constant & (pages >= min_pages), F.col("hash")))
     choices = {
         "varying": (F.lit(0), F.sum(F.when(constant, 0).otherwise(chars))),
@@ -161,7 +166,9 @@ def _content_path(shape: Shape, varying: Iterable[tuple[str, int]]) -> str:
         own[path] += chars
         for ancestor in _ancestry(path):
             below[ancestor] += chars
-    if articles := [path for path in sorted(+below) if shape.at(path).tag == "article"]:
+    headed = {above for path in own if shape.at(path).tag == "h1" for above in _ancestry(path)}
+    weighty = {path for path, chars in below.items() if chars > _ARTICLE_SHARE * below[""]}
+    if articles := [path for path in sorted(headed | weighty) if shape.at(path).tag == "article"]:
         return max(articles, key=below.get)
 
     path = ""

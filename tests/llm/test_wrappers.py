@@ -53,6 +53,15 @@ def test_copies_and_versions_of_one_article_do_not_become_template(spark):
     assert texts_of(spark, markup) == ["\n".join(article) for article in articles]
 
 
+def test_a_second_crawl_and_teasers_do_not_displace_the_content(spark):
+    articles = [prose(n // 2, 100) for n in range(12)]
+    markup = [
+        f"<div><p>{text}</div><div><article>{prose(100 + n, 5)}</article></div>"
+        for n, text in enumerate(articles)
+    ]
+    assert texts_of(spark, markup) == articles
+
+
 def test_a_page_with_another_layout_is_its_own_pivot(spark):
     usual = [f'<div class="story"><p>{prose(n, 20)}</div>' for n in range(5)]
     other = f"<table><tr><td><a href=/>Home</a><td>{prose(7, 50)}<br>End</table>"
