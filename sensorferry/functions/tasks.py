@@ -1,7 +1,7 @@
 """The two ways in which Python runs inside tasks, both over Arrow batches."""
 
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -36,7 +36,7 @@ def map_rows(
     arrow_type = _arrow_type(schema)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = function(row for batch in batches for row in _objects(batch))
+        made = function(row for batch in batches for row in _objects(batch.to_struct_array()))
         for results in batched(made, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(results, arrow_type))
 
@@ -47,6 +47,21 @@ def _arrow_type(kind: DataType | str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(kind) if isinstance(kind, str) else kind)
 
 
-def _objects(batch: pa.Array | pa.RecordBatch) -> Iterator[Any]:
-    for start in range(0, len(batch), _ROWS_AT_ONCE):
-        yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+def _objects(values: pa.Array) -> Iterator[Any]:
+    for start in range(0, len(values), _ROWS_AT_ONCE):
+        yield from _as_list(values.slice(start, _ROWS_AT_ONCE))
+
+
+def _as_list(values: pa.Array) -> list:
+    """Like ``to_pylist``, but a column at a time where it can be, which is many times faster."""
+    kind, complete = values.type, values.null_count == 0
+    if complete and pa.types.is_struct(kind):
+        names = [field.name for field in kind]
+        return [dict(zip(names, row)) for row in zip(*map(_as_list, values.flatten()))]
+    if complete and pa.types.is_list(kind):
+        items, offsets = _as_list(values.flatten()), values.offsets.to_numpy()
+        return [items[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+    is_whole = pa.types.is_integer(kind) or pa.types.is_boolean(kind)
+    if kind in (pa.string(), pa.binary()) or (complete and is_whole):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    return values.to_pylist()

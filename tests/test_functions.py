@@ -12,6 +12,7 @@ from sensorferry.functions.file_names import escape_name, index_of_dump, is_dump
 from sensorferry.functions.json_text import is_object, parse_array, parse_object
 from sensorferry.functions.json_values import identity
 from sensorferry.functions.measurements import to_number
+from sensorferry.functions.tasks import map_rows
 from sensorferry.schema import TEXT, TIME, record
 from sensorferry.sources.envelopes import decode_documents
 from tests.helpers import table
@@ -198,3 +199,15 @@ def test_file_names(spark):
     assert_maps(spark, index_of_dump, {"a+b c.v1.json": "a+b c.v1", "😀.json.json": "😀.json"})
     odd = ["a b+c%41~41*.json", "日誌/😀:=", "_."]
     assert evaluate(spark, lambda name: unescape_name(escape_name(name)), odd) == odd
+
+
+def test_rows_pass_through_python_unchanged(spark):
+    rows = spark.range(1_200, numPartitions=1).selectExpr(
+        "id + 9007199254740993 AS big",
+        "if(id = 700, NULL, id) AS sparse",
+        "if(id = 1100, NULL, array_repeat(struct(id, id > 5 AS b), int(id % 3))) AS nested",
+        "if(id % 2 = 0, NULL, concat('é', id)) AS text",
+        "binary(string(id)) AS raw",
+    )
+    echoed = map_rows(rows, lambda dicts: (tuple(row.values()) for row in dicts), rows.schema)
+    assert echoed.collect() == rows.collect()
