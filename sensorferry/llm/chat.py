@@ -10,7 +10,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,7 +30,10 @@ _TO_ESCAPE = re.compile(rf"\\|<(?={'|'.join(marker[1:] for marker in MARKERS)})"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _RENDERED_TURN = re.compile(f"{TURN}(.*?){TEXT}(.*?){END}", re.DOTALL)
 # The encoder takes quadratic time in an unbroken run of characters, so such a run is cut.
-_ENDLESS_RUN = re.compile(r"[^\W_]{2048}(?=[^\W_]{8})|[\W_]{2048}(?=[\W_]{8})")
+_RUN_CHARS = 1024
+_ENDLESS_RUN = re.compile(
+    "|".join(f"{kind}{{{_RUN_CHARS}}}(?={kind}{{{len(END)}}})" for kind in (r"[^\W_]", r"[\W_]"))
+)
 
 _FORMATTED = """conv_id long, part long, n_parts long, text string,
     token_ids array<int>, loss_mask array<boolean>"""
@@ -114,7 +117,7 @@ def audit_conversations(formatted: DataFrame, vocabulary: dict[bytes, int]) -> D
 
     def decode(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
-            trained = [token for token, loss in zip(row["token_ids"], row["loss_mask"]) if loss]
+            trained = list(compress(row["token_ids"], row["loss_mask"]))
             text = shared.value.decode(row["token_ids"])
             turns, loss = parse_turns(text), unescape(shared.value.decode(trained))
             texts = ["".join(f"{role}\n{said}\n" for role, said in turns), loss]
@@ -173,9 +176,10 @@ class _Tokenizer:
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The token ids, and the byte offset at which each token starts."""
-        cuts = [0, *(run.end() for run in _ENDLESS_RUN.finditer(text)), len(text)]
+        runs = (_ENDLESS_RUN.match(text, at) for at in range(0, len(text), _RUN_CHARS))
+        cuts = [0, *(run.end() for run in runs if run), len(text)]
         encoded = [
-            self._encoder().encode(text[start:end], allowed_special="all")
+            self._encoder().encode_to_numpy(text[start:end], allowed_special="all")
             for start, end in zip(cuts, cuts[1:])
         ]
         token_ids = np.concatenate(encoded).astype(np.int32)
