@@ -24,7 +24,7 @@ from sensorferry.schema import ARRIVAL, FIELDS, LONG, TEXT, TIME_FIRST, record
 from sensorferry.session import side_by_side
 from sensorferry.sources.dumps import LINE_ORDER, scan_lines
 from sensorferry.sources.envelopes import decode_hits
-from sensorferry.storage.folders import materialize, write_table
+from sensorferry.storage.folders import materialize, staged, write_table
 from sensorferry.storage.keyed_table import KeyedTable
 
 # A rejected row has a line_no if it came from a table of hits, and its line if it came from a file.
@@ -52,10 +52,10 @@ def load_hits(
     With ``strict``, a malformed time fails the run before the table is touched.
     """
     table = KeyedTable.for_writing(hits.sparkSession, table_location)
-    staged = materialize(merged_and_rejected(hits, order, zero_is_missing), "staged-load")
-    if strict:
-        _refuse_damage(staged)
-    table.journal.commit("load", partial(_merge, table, staged))
+    with staged(merged_and_rejected(hits, order, zero_is_missing), "load") as outcomes:
+        if strict:
+            _refuse_damage(outcomes)
+        table.journal.commit("load", partial(_merge, table, outcomes))
     return table
 
 
@@ -115,8 +115,8 @@ def load_hits_by_file(
         # The range lets the scan skip the rows of other files.
         in_range = hits.where(F.col("file_name").between(first, last))
         own = in_range.join(chosen, "file_name", "left_semi")
-        staged = materialize(merged_and_rejected(own, ARRIVAL, zero_is_missing), "staged-load")
-        return _merge(table, staged, folder)
+        with staged(merged_and_rejected(own, ARRIVAL, zero_is_missing), "load") as outcomes:
+            return _merge(table, outcomes, folder)
 
     for _ in islice(count(), max_commits):
         pending = files.join(finished_files(table), "file_name", "left_anti")
@@ -149,22 +149,22 @@ def finished_files(table: KeyedTable) -> DataFrame:
     return table.journal.read("files", FINISHED_FILE)
 
 
-def _damaged(staged: DataFrame) -> DataFrame:
-    return staged.where(F.col("reject.reason").isNotNull()).select("reject.*", "copies")
+def _damaged(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("reject.reason").isNotNull()).select("reject.*", "copies")
 
 
-def _refuse_damage(staged: DataFrame) -> None:
-    damaged = _damaged(staged).first()
+def _refuse_damage(outcomes: DataFrame) -> None:
+    damaged = _damaged(outcomes).first()
     if damaged is not None:
         raise BadInputError(f"{damaged['reason']} in {damaged['file_name']}: {damaged}")
 
 
-def _merge(table: KeyedTable, staged: DataFrame, folder: str) -> dict:
-    readings = staged.where(F.col("reject.reason").isNull()).select(*FIELDS)
+def _merge(table: KeyedTable, outcomes: DataFrame, folder: str) -> dict:
+    readings = outcomes.where(F.col("reject.reason").isNull()).select(*FIELDS)
     combine = upsert_fill_nulls if table.exists() else lambda _, new: new
     facts, _ = side_by_side(
         table.spark,
         lambda: table.merge(folder, readings, combine),
-        lambda: _damaged(staged).write.parquet(f"{folder}/rejects"),
+        lambda: _damaged(outcomes).write.parquet(f"{folder}/rejects"),
     )
     return facts

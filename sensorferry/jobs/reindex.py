@@ -1,6 +1,7 @@
 """Copying dumps of any documents, unchanged, to the indices that their files are named after."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,11 +15,12 @@ from sensorferry.operators.reindexing import (
     sendable_hits,
     undelivered_hits,
 )
+from sensorferry.schema import ARRIVAL
 from sensorferry.session import side_by_side
 from sensorferry.sinks.bulk import read_bulk, write_bulk
-from sensorferry.sources.dumps import is_exported, scan_lines, with_line_numbers
+from sensorferry.sources.dumps import LINE_ORDER, is_exported, scan_lines, with_line_numbers
 from sensorferry.sources.envelopes import decode_documents
-from sensorferry.storage.folders import materialize, write_table
+from sensorferry.storage.folders import materialize, staged, write_table
 
 
 def reindex_dumps(
@@ -41,7 +43,6 @@ def reindex_lines(
     With ``strict``, such a line, or a blank one, fails the run before anything is written. White
     space around a body is sent along for this library's exports, and for all with ``keep_space``.
     """
-    hits = _decoded(lines, is_exported() | F.lit(keep_space), strict)
     set_aside = Observation()
 
     def write_actions() -> int:
@@ -54,7 +55,8 @@ def reindex_lines(
         counts = F.count("body").alias("documents"), F.count("line").alias("set_aside")
         hits.groupBy("file_name").agg(*counts).write.parquet(f"{folder}/files")
 
-    sent, _ = side_by_side(lines.sparkSession, write_actions, write_accounts)
+    with _decoded(lines, is_exported() | F.lit(keep_space), strict) as hits:
+        sent, _ = side_by_side(lines.sparkSession, write_actions, write_accounts)
     return report(lines.sparkSession, folder, sent=sent, **set_aside.get)
 
 
@@ -67,15 +69,16 @@ def restore_dump_folders(
     anything is written. Requests go to ``<folder>/actions``. The table returned,
     ``<folder>/files``, takes what was sent from the written requests.
     """
-    decoded = {
-        name: _decoded(scan_lines(spark, path), keep_space=False, strict=strict)
-        for name, path in dump_folders.items()
-    }
-    accounts = [
-        _restore(hits, f"{folder}/actions/{number}").select(F.lit(name).alias("folder"), "*")
-        for number, (name, hits) in enumerate(decoded.items())
-    ]
-    return write_table(reduce(DataFrame.union, accounts), f"{folder}/files")
+    with ExitStack() as tables:
+        decoded = {
+            name: tables.enter_context(_decoded(scan_lines(spark, path), False, strict))
+            for name, path in dump_folders.items()
+        }
+        accounts = [
+            _restore(hits, f"{folder}/actions/{number}").select(F.lit(name).alias("folder"), "*")
+            for number, (name, hits) in enumerate(decoded.items())
+        ]
+        return write_table(reduce(DataFrame.union, accounts), f"{folder}/files")
 
 
 def resume_reindex(dump: DataFrame, copies: DataFrame, folder: str) -> DataFrame:
@@ -89,16 +92,21 @@ def resume_reindex(dump: DataFrame, copies: DataFrame, folder: str) -> DataFrame
     return remaining
 
 
-def _decoded(lines: DataFrame, keep_space: Column | bool, strict: bool) -> DataFrame:
+@contextmanager
+def _decoded(lines: DataFrame, keep_space: Column | bool, strict: bool) -> Iterator[DataFrame]:
     """Parse the lines once, into the shared folder. Only the damaged ones keep their ``line``."""
     decoded = decode_documents(lines, keep_space).withColumnRenamed("fault", "reason")
     bad_line = F.when(F.col("reason") != "blank", F.col("line")).alias("line")
-    hits = materialize(decoded.select("file_name", "position", "body", bad_line, "reason"), "hits")
-    if strict:
-        damaged = with_line_numbers(hits).dropna(subset="reason").orderBy("file_name", "line_no")
-        for file_name, line_no, reason in damaged.select("file_name", "line_no", "reason").take(1):
-            raise BadInputError(f"{reason} in line {line_no} of {file_name}")
-    return hits
+    with staged(decoded.select(*LINE_ORDER, "body", bad_line, "reason"), "hits") as hits:
+        if strict:
+            _refuse_damage(hits)
+        yield hits
+
+
+def _refuse_damage(hits: DataFrame) -> None:
+    damaged = with_line_numbers(hits).dropna(subset="reason").orderBy(*ARRIVAL).first()
+    if damaged is not None:
+        raise BadInputError(f"{damaged.reason} in line {damaged.line_no} of {damaged.file_name}")
 
 
 def _restore(hits: DataFrame, actions_folder: str) -> DataFrame:

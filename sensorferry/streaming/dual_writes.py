@@ -25,7 +25,7 @@ from sensorferry.schema import (
     record,
 )
 from sensorferry.settings import LIVE_FLOOR, TARGET_INDEX
-from sensorferry.storage.folders import materialize
+from sensorferry.storage.folders import staged
 from sensorferry.storage.journal import Journal
 from sensorferry.storage.layered_table import LayeredTable
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_table
@@ -53,12 +53,12 @@ def match_dual_writes(
 
     def pair_batch(batch: DataFrame, folder: str) -> dict:
         seen = LayeredTable(batch.sparkSession, output, _SEEN, "jptime", lambda rows: rows)
-        new = materialize(batch, "dual-writes")
-        first, last = (new.agg(end("jptime")).scalar() for end in (F.min, F.max))
-        earlier = seen.read().where(F.col("jptime").between(first, last))
-        pairs = _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new))
-        pairs.write.parquet(f"{folder}/pairs")
-        return seen.append(new, folder)
+        with staged(batch, "dual-writes") as new:
+            first, last = (new.agg(end("jptime")).scalar() for end in (F.min, F.max))
+            earlier = seen.read().where(F.col("jptime").between(first, last))
+            pairs = _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new))
+            pairs.write.parquet(f"{folder}/pairs")
+            return seen.append(new, folder)
 
     target = watch_table(spark, target_feed, TARGET_READING, pace)
     readings = watch_table(spark, readings_feed, READING, pace)

@@ -9,7 +9,7 @@ from sensorferry.operators.cleaning import BAD_TIME, DROPPED, project_readings,
 from sensorferry.schema import LONG, TEXT, TIME, record
 from sensorferry.sources.dumps import with_positions
 from sensorferry.sources.envelopes import decode_hits
-from sensorferry.storage.folders import materialize
+from sensorferry.storage.folders import staged
 from sensorferry.storage.journal import Journal
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_dumps
 
@@ -48,10 +48,14 @@ def reindex_arriving_dumps(
 
 
 def _land(lines: DataFrame, folder: str) -> None:
-    reason = F.col("reason")
     triaged = triage(decode_hits(with_positions(lines)))
-    bad_line = F.when(reason.isNotNull(), F.col("line"))
-    triaged = materialize(triaged.withColumn("line", bad_line), "triaged-lines")
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+    with staged(triaged.withColumn("line", bad_line), "triaged-lines") as parsed_once:
+        _write_outcomes(parsed_once, folder)
+
+
+def _write_outcomes(triaged: DataFrame, folder: str) -> None:
+    reason = F.col("reason")
     classes = {
         "records": ~reason.eqNullSafe("blank"),
         "bad_lines": ~reason.isin("blank", *DROPPED, *BAD_TIME),

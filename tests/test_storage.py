@@ -12,7 +12,7 @@ from sensorferry.jobs.publish import write_readings_as_bulk
 from sensorferry.sinks.bulk import read_bulk
 from sensorferry.sources.tables import scan_readings
 from sensorferry.storage import layered_table
-from sensorferry.storage.folders import read_json, scratch_folder, write_json
+from sensorferry.storage.folders import list_names, read_json, scratch_folder, staged, write_json
 from sensorferry.storage.journal import Journal
 from sensorferry.storage.keyed_table import KeyedTable
 from tests.helpers import readings, rows_of
@@ -36,6 +36,15 @@ def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
     assert scratch_folder(session, "x").startswith("file:/w/scratch/x-")
 
 
+def test_a_staged_table_is_removed_after_its_block_and_nothing_else_is(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = list_names(spark, shared)
+    with pytest.raises(OSError), staged(spark.range(3), "numbers") as numbers:
+        assert numbers.count() == 3 and list_names(spark, shared) != before
+        raise OSError
+    assert list_names(spark, shared) == before
+
+
 def test_a_json_file_is_never_overwritten(spark, tmp_path):
     write_json(spark, f"{tmp_path}/new/facts", {"room": "会議室"})
     with pytest.raises(FileExistsError):
