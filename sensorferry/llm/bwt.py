@@ -2,9 +2,10 @@
 
 Each shard's suffixes are sorted once, on their own. The merged order is then only a matter of how
 the shards' rows interleave. Rows that agree on their first h symbols form a block, and a pass
-splits each block by the block of the row h symbols further on, which the transforms themselves lead
-to. So the depth doubles with each pass, no text is compared, and the rows of a shard never change
-order. The blocks of all passes give the common prefixes (as in Egidi and Manzini, 2017).
+splits each block by the blocks of the rows h, 2h and more symbols further on, which the transforms
+themselves lead to. So the depth multiplies with each pass, no text is compared, and the rows of a
+shard never change order. The blocks of all passes give the common prefixes (as in Egidi and
+Manzini, 2017).
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,9 @@ import numpy as np
 
 from sensorferry.llm.hashing import run_starts
 
+# Two ranks and a position must fit into one 63-bit sort key.
+MAX_SHARD_SYMBOLS = 2**21 - 1
+
 
 class _Level(NamedTuple):
     """For each row, its block at some depth, and the row that lies that many symbols further on."""
@@ -24,25 +28,36 @@ class _Level(NamedTuple):
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The suffixes of one shard in order, by prefix doubling. Its last symbol must be unique."""
+    """The suffixes of one shard in order. Its last symbol must be unique.
+
+    This is prefix doubling, but with as many ranks at a time as fit into a key.
+    """
+    if len(symbols) > MAX_SHARD_SYMBOLS:
+        raise ValueError(f"a shard may have {MAX_SHARD_SYMBOLS} symbols, not {len(symbols)}")
+    places, place_bits = np.arange(len(symbols)), len(symbols).bit_length()
     ranks, depth = symbols.astype(np.int64), 1
     while True:
-        keys = ranks << 32
-        keys[:-depth] |= ranks[depth:]
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
+        bits = int(ranks.max()).bit_length()
+        keys, factor = ranks.copy(), (63 - place_bits) // bits
+        for shift in range(depth, factor * depth, depth):
+            keys <<= bits
+            keys[:-shift] |= ranks[shift:]
+        keys = np.sort(keys << place_bits | places)
+        order, starts = keys & ((1 << place_bits) - 1), run_starts(keys >> place_bits)
         if starts.all():
             return order
         ranks[order] = np.cumsum(starts)
-        depth *= 2
+        depth *= factor
 
 
-def merge(transforms: Sequence[np.ndarray], limit: int) -> tuple[np.ndarray, np.ndarray]:
+def merge(
+    transforms: Sequence[np.ndarray], limit: int, floor: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of several transforms by their first ``limit`` symbols or more.
 
     Rows are numbered through all transforms. Returns them in merged order, and the length of the
-    common prefix of each with the next, up to ``limit``. Every string must end in a symbol that
-    occurs nowhere else.
+    common prefix of each with the next, up to ``limit``; for one below ``floor``, a lower bound.
+    Every string must end in a symbol that occurs nowhere else.
     """
     offsets = np.cumsum([0, *map(len, transforms)])
     onward = np.concatenate(
@@ -54,24 +69,34 @@ def merge(transforms: Sequence[np.ndarray], limit: int) -> tuple[np.ndarray, np.
 
     while levels[-1].depth < limit and blocks_in_order[-1] < len(interleave):
         depth, block, onward = levels[-1]
-        keys = (block << 32) | block[onward]
+        bits = int(block.max()).bit_length()
+        keys, further, factor = block, onward, min(63 // bits, -(-limit // depth))
+        for _ in range(factor - 1):
+            keys, further = keys << bits | block[further], onward[further]
         # Each shard's keys ascend already, so the stable sort only merges these runs.
         interleave = np.argsort(keys, kind="stable")
         blocks_in_order = np.cumsum(run_starts(keys[interleave]))
         refined = np.empty_like(block)
         refined[interleave] = blocks_in_order
-        levels.append(_Level(2 * depth, refined, onward[onward]))
-    return interleave, np.minimum(_common_prefixes(interleave, levels), limit)
+        levels.append(_Level(factor * depth, refined, further))
+    return interleave, _common_prefixes(interleave, levels, limit, floor)
 
 
-def _common_prefixes(interleave: np.ndarray, levels: list[_Level]) -> np.ndarray:
+def _common_prefixes(
+    interleave: np.ndarray, levels: list[_Level], limit: int, floor: int
+) -> np.ndarray:
+    """Neighbouring rows move on together while they share a block, in ever finer steps."""
     upper, lower = interleave[:-1].copy(), interleave[1:].copy()
-    lengths = np.zeros(len(upper), np.int64)
+    lengths, unsettled = np.zeros(len(upper), np.int64), np.arange(len(upper))
     for depth, block, onward in reversed(levels):
-        agree = np.flatnonzero(block[upper] == block[lower])
-        lengths[agree] += depth
-        upper[agree], lower[agree] = onward[upper[agree]], onward[lower[agree]]
-    return lengths
+        moving = unsettled
+        while len(moving := moving[block[upper[moving]] == block[lower[moving]]]):
+            lengths[moving] += depth
+            moving = moving[lengths[moving] < limit]
+            upper[moving], lower[moving] = onward[upper[moving]], onward[lower[moving]]
+        so_far = lengths[unsettled]
+        unsettled = unsettled[(so_far < limit) & (so_far + depth > floor)]
+    return np.minimum(lengths, limit)
 
 
 def repeated_spans(
@@ -95,7 +120,7 @@ def repeated_spans(
         transforms.append(symbols[start:end][order - 1])
         positions.append(order + start)
         start = end
-    interleave, common = merge(transforms, window)
+    interleave, common = merge(transforms, limit=window, floor=window)
 
     suffixes = np.concatenate(positions)[interleave]
     owners = np.repeat(np.arange(len(strings)), sizes)

@@ -35,6 +35,7 @@ from sensorferry.llm.hashing import run_starts, window_hashes
 from sensorferry.storage.folders import materialize
 
 CROWDED_BYTES = 512 << 10
+MAX_WINDOW = bwt.MAX_SHARD_SYMBOLS // 4
 
 _MERGE_BYTES = 16 << 10
 _SHARDS_PER_MERGE = 4
@@ -55,8 +56,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     columns are kept, unless they bear the name of an added one. An empty table gives an empty
     result.
     """
-    if min_bytes < 1:
-        raise ValueError(f"min_bytes must be positive, not {min_bytes}")
+    if not 0 < min_bytes <= MAX_WINDOW:
+        raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW}, not {min_bytes}")
     data = whole_text().cast("binary")
     texts = docs.select(data.alias("data"), F.lit(1).cast("long").alias("weight"))
     anchor_sizes = sorted({-(-min_bytes // 4), min_bytes - min_bytes // 12, min_bytes})
@@ -127,7 +128,8 @@ def _distinct_segments(texts: DataFrame, uses: DataFrame) -> tuple[DataFrame, Da
 def _merge_by_anchor(segments: DataFrame, window: int) -> DataFrame:
     def search(rows: Iterator[dict]) -> Iterator[tuple]:
         for pack in _packs(rows):
-            shards = [pack[shard::_SHARDS_PER_MERGE] for shard in range(_SHARDS_PER_MERGE)]
+            count = max(_SHARDS_PER_MERGE, 4 * window * len(pack) // bwt.MAX_SHARD_SYMBOLS + 1)
+            shards = [pack[shard::count] for shard in range(count)]
             dealt = [row for shard in shards for row in shard]
             strings = [[row["data"] for row in shard] for shard in shards]
             found = bwt.repeated_spans(strings, [row["weight"] for row in dealt], window)
