@@ -94,12 +94,13 @@ def format_conversations(
     parts = keyed.select("key").distinct().withColumn("n_parts", n_parts)
     grouped = keyed.repartition(shuffle_partitions(turns), "key").groupBy("key")
     conversations = grouped.agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    shared = turns.sparkSession.sparkContext.broadcast(_Tokenizer(vocabulary))
+    shared = turns.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(rows: Iterator[dict]) -> Iterator[tuple]:
+        tokenizer = _Tokenizer(shared.value)
         for row in rows:
             text, spans = _render(row["turns"], trained_roles)
-            token_ids, offsets = shared.value.encode(text)
+            token_ids, offsets = tokenizer.encode(text)
             yield *row["key"].values(), row["n_parts"], text, token_ids, _mask(offsets, spans)
 
     return map_rows(conversations.join(parts, "key"), encode, _FORMATTED)
@@ -113,13 +114,14 @@ def audit_conversations(formatted: DataFrame, vocabulary: dict[bytes, int]) -> D
     be taken in pieces, so the decoded parts of a conversation that has several, and only those, are
     shuffled and streamed through it.
     """
-    shared = formatted.sparkSession.sparkContext.broadcast(_Tokenizer(vocabulary))
+    shared = formatted.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(rows: Iterator[dict]) -> Iterator[tuple]:
+        tokenizer = _Tokenizer(shared.value)
         for row in rows:
             trained = list(compress(row["token_ids"], row["loss_mask"]))
-            text = shared.value.decode(row["token_ids"])
-            turns, loss = parse_turns(text), unescape(shared.value.decode(trained))
+            text = tokenizer.decode(row["token_ids"])
+            turns, loss = parse_turns(text), unescape(tokenizer.decode(trained))
             texts = ["".join(f"{role}\n{said}\n" for role, said in turns), loss]
             digests = [hashlib.sha256(whole.encode()).hexdigest() for whole in texts]
             counts = len(turns), len(loss), len(text), len(row["token_ids"]), len(trained)
@@ -163,7 +165,7 @@ def _mask(token_offsets: np.ndarray, edges: list[int]) -> np.ndarray:
 
 
 class _Tokenizer:
-    """A vocabulary with the markers added. Each worker builds the encoder on first use."""
+    """A vocabulary with the markers added. The encoder is built on first use."""
 
     def __init__(self, vocabulary: dict[bytes, int]):
         first = max(vocabulary.values()) + 1
