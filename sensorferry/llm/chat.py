@@ -15,11 +15,12 @@ from operator import itemgetter
 
 import numpy as np
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorferry.functions.tasks import map_rows
-from sensorferry.llm.frames import shuffle_partitions, whole_text
+from sensorferry.llm.frames import broadcast_if_small, shuffle_partitions, whole_text
+from sensorferry.storage.folders import materialize
 
 TURN, TEXT, END = MARKERS = ("<turn>", "<text>", "</turn>")
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -35,6 +36,7 @@ _ENDLESS_RUN = re.compile(
     "|".join(f"{kind}{{{_RUN_CHARS}}}(?={kind}{{{len(END)}}})" for kind in (r"[^\W_]", r"[\W_]"))
 )
 
+_PART = ("conv_id", "part", "n_parts")
 _FORMATTED = """conv_id long, part long, n_parts long, text string,
     token_ids array<int>, loss_mask array<boolean>"""
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
@@ -74,26 +76,18 @@ def format_conversations(
     """The rendered ``text``, ``token_ids`` and ``loss_mask`` of each ``conv_id``.
 
     The mask is true for exactly the tokens of the texts of ``trained_roles``. The markers take the
-    three ids after the vocabulary's. A conversation is one row, unless its ``turn`` numbers pass a
-    multiple of ``turns_per_part``: then it has ``n_parts`` rows, made by separate tasks, which
-    joined in the order of ``part`` are the very same text, tokens and mask.
+    three ids after the vocabulary's. A conversation is one row, unless it has more turns than
+    ``turns_per_part``, however they are numbered: then it has ``n_parts`` rows, made by separate
+    tasks, which joined in the order of ``part``, from 0, are the very same text, tokens and mask.
 
     A null role or text is empty. Null turns come last, and tied turns go by role and text. Repeated
     rows are repeated turns, and rows without a ``conv_id`` are one conversation. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    last = F.lit(2**63 - 1)
-    part = F.coalesce(F.call_function("div", F.col("turn"), F.lit(turns_per_part)), last)
-    said = F.struct(
-        F.coalesce("turn", last).alias("turn"),
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
-    keyed = turns.select(F.struct("conv_id", part.alias("part")).alias("key"), said.alias("said"))
-    n_parts = F.count("*").over(Window.partitionBy("key.conv_id"))
-    parts = keyed.select("key").distinct().withColumn("n_parts", n_parts)
-    grouped = keyed.repartition(shuffle_partitions(turns), "key").groupBy("key")
-    conversations = grouped.agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    if turns_per_part < 1:
+        raise ValueError(f"a part must hold at least one turn, not {turns_per_part}")
+    parts = _in_parts(turns, turns_per_part).repartition(shuffle_partitions(turns), *_PART)
+    conversations = parts.groupBy(*_PART).agg(F.sort_array(F.collect_list(_said())).alias("turns"))
     shared = turns.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -101,9 +95,9 @@ def format_conversations(
         for row in rows:
             text, spans = _render(row["turns"], trained_roles)
             token_ids, offsets = tokenizer.encode(text)
-            yield *row["key"].values(), row["n_parts"], text, token_ids, _mask(offsets, spans)
+            yield *itemgetter(*_PART)(row), text, token_ids, _mask(offsets, spans)
 
-    return map_rows(conversations.join(parts, "key"), encode, _FORMATTED)
+    return map_rows(conversations, encode, _FORMATTED)
 
 
 def audit_conversations(formatted: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
@@ -132,6 +126,65 @@ def audit_conversations(formatted: DataFrame, vocabulary: dict[bytes, int]) -> D
     return map_rows(in_order, _join_parts, _SUMMARY)
 
 
+def _said() -> Column:
+    """A turn as a value that sorts into its place in the conversation."""
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn with its ``part`` and ``n_parts``. Only long conversations are sorted for this."""
+    turns = turns.select(
+        "conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text")
+    )
+    # Within a struct, a null id joins like any other.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    lengths = keyed.groupBy("conversation").agg(F.count("*").alias("length"))
+    long = materialize(lengths.where(F.col("length") > turns_per_part), "long-conversations")
+    whole = {"part": F.lit(0), "n_parts": F.lit(1)}
+    if long.isEmpty():
+        return turns.withColumns(whole)
+
+    long = broadcast_if_small(long.drop("length"), 48)
+    ranked = _ranked(keyed.join(long, "conversation", "semi"), turns_per_part)
+    cut = {
+        "part": F.floor(F.col("rank") / turns_per_part),
+        "n_parts": F.ceil(F.col("length") / turns_per_part),
+    }
+    short = keyed.join(long, "conversation", "anti").drop("conversation").withColumns(whole)
+    return short.union(ranked.withColumns(cut).select(*short.columns))
+
+
+def _ranked(turns: DataFrame, run: int) -> DataFrame:
+    """Add each turn's ``rank`` from 0, and the ``length`` of its ``conversation``.
+
+    Turns are sorted across tasks, and only the counts of the tasks' stretches meet. Repeats of a
+    turn travel as counts of at most ``run``, so even they are spread.
+    """
+    counted = turns.groupBy(*turns.columns).count()
+    runs = counted.withColumn("left", F.explode(F.sequence("count", F.lit(1), F.lit(-run))))
+    order = "conversation", _said(), "left"
+    in_order = runs.repartitionByRange(shuffle_partitions(turns), *order)
+    repeats = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(run))))
+    listed = in_order.sortWithinPartitions(*order).withColumn("repeat", repeats)
+    places = {"stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(listed.select(*turns.columns).withColumns(places), "sorted-turns")
+
+    stretches = placed.groupBy("conversation", "stretch").agg(
+        F.max("place").alias("last"), F.count("*").alias("turns")
+    )
+    of_conversation = Window.partitionBy("conversation")
+    last_rank = F.sum("turns").over(of_conversation.orderBy("stretch")) - 1
+    offsets = stretches.select(
+        "conversation",
+        "stretch",
+        (last_rank - F.col("last")).alias("offset"),
+        F.sum("turns").over(of_conversation).alias("length"),
+    )
+    offsets = broadcast_if_small(materialize(offsets, "turn-offsets"), 72)
+    joined = placed.join(offsets, ["conversation", "stretch"])
+    return joined.withColumn("rank", F.col("place") + F.col("offset"))
+
+
 def _join_parts(rows: Iterator[dict]) -> Iterator[tuple]:
     for conv_id, parts in groupby(rows, itemgetter("conv_id")):
         running, counts = [hashlib.sha256(), hashlib.sha256()], [0] * len(_COUNTS)

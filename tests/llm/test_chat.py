@@ -1,13 +1,15 @@
 """All conversations here, those that forge markers included, are made up for the tests."""
 
 from hashlib import sha256
+from itertools import batched
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from sensorferry.llm import chat
-from tests.helpers import rows_of
+from sensorferry.llm import chat, frames
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpus import frame, with_clashes
 
 PIECES = [*chat.MARKERS, "<", "\\", "turn>", "/", "\n", " ", "é", "😀", "<|endoftext|>", "a"]
@@ -61,6 +63,37 @@ def test_hostile_turns_read_back_however_they_are_split(spark, vocabulary, turns
     ]
 
 
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark, vocabulary):
+    rows = [(1, turn, "user", str(turn)) for turn in (None, 2**63 - 1, 1_700_000_000, -5_000)]
+    formatted = chat.format_conversations(frame(spark, "conversations", rows), vocabulary)
+    assert "Join" not in plan_of(formatted)
+    (row,) = formatted.collect()
+    assert (row.part, row.n_parts) == (0, 1)
+    assert chat.parse_turns(row.text) == [turn[2:] for turn in reversed(rows)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
+def test_tied_unnumbered_and_repeated_turns_are_spread_over_bounded_parts(
+    spark, vocabulary, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    conversations = {
+        None: [(0, "user", f"{n:03}") for n in range(250)] + [(None, "assistant", "end")] * 5,
+        1: [(3, "assistant", "again")] * 333,
+        2: [(n, "user", "just fits") for n in range(20)],
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
+    turns = frame(spark, "conversations", rows[::-1])
+    formatted = chat.format_conversations(turns, vocabulary, turns_per_part=20)
+    parts = formatted.withColumn("task", F.spark_partition_id()).collect()
+    for conv_id, listed in conversations.items():
+        expected = [[turn[1:] for turn in some] for some in batched(listed, 20)]
+        own = sorted((row for row in parts if row.conv_id == conv_id), key=lambda row: row.part)
+        assert [(row.part, chat.parse_turns(row.text)) for row in own] == [*enumerate(expected)]
+        assert {row.n_parts for row in own} == {len(expected)}
+    assert len({row.task for row in parts if row.conv_id == 1}) > 3
+
+
 def test_very_long_unbroken_texts(spark, vocabulary):
     turns = [("assistant", run * 300_000) for run in ("a", " ", "_-", "word ")]
     rows = [(1, n, *turn) for n, turn in enumerate(turns)]
