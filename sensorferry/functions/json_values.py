@@ -2,15 +2,17 @@
 
 Spark's own JSON support cannot answer these questions exactly: ``from_json`` reads 1 and "1" alike,
 and the variant type refuses repeated names, loses digits of numbers with an exponent and forgets
-whether 1 was written as 1.0. So they go to Python's parser, one Arrow batch at a time.
+whether 1 was written as 1.0. So they go to Python's parser, one Arrow batch at a time. A document
+that is nested too deeply for its recursion is read and written in a loop, with the same result.
 """
 
 import decimal
 import hashlib
 import json
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +29,7 @@ _DIFFERENCES = ArrayType(record(member_name=TEXT, difference=TEXT))
 
 _EXACT = decimal.Context(prec=decimal.MAX_PREC, Emin=decimal.MIN_EMIN, Emax=decimal.MAX_EMAX)
 _MAX_INTEGER_DIGITS = 4_000
+_TOKEN_START = re.compile(r"[^\s,:]")
 
 _JSON_TYPES = {
     str: "string",
@@ -72,8 +75,9 @@ def member_differences(original: Column | str, copy: Column | str) -> Column:
 
 def field_kinds(documents: Iterable[str]) -> Iterator[tuple[str, str]]:
     """The dotted path and the kind of each non-null value, at any depth. Arrays add no level."""
+    decoder = json.JSONDecoder(parse_int=len)
     for document in documents:
-        pending = list(json.loads(document, parse_int=len).items())
+        pending = list(_parsed(decoder, document).items())
         while pending:
             path, value = pending.pop()
             if isinstance(value, list):
@@ -94,11 +98,65 @@ def _exact_number(text: str) -> int | tuple[float, str]:
 
 def _exact_parser() -> Callable[[str], Any]:
     number = cache(_exact_number)
-    return json.JSONDecoder(parse_float=number, parse_int=number).decode
+    return partial(_parsed, json.JSONDecoder(parse_float=number, parse_int=number))
 
 
 def _canonical_writer() -> Callable[[Any], str]:
-    return json.JSONEncoder(sort_keys=True, check_circular=False).encode
+    return partial(_written, json.JSONEncoder(sort_keys=True, check_circular=False))
+
+
+def _parsed(decoder: json.JSONDecoder, document: str) -> Any:
+    try:
+        return decoder.decode(document)
+    except RecursionError:
+        return _parsed_in_a_loop(decoder, document)
+
+
+def _parsed_in_a_loop(decoder: json.JSONDecoder, document: str) -> Any:
+    """The value of a document that is known to be valid."""
+    open_values, name, at = [[]], None, 0
+    while token := _TOKEN_START.search(document, at):
+        parent, at = open_values[-1], token.end()
+        if token[0] in "]}":
+            open_values.pop()
+            continue
+        if token[0] in "[{":
+            open_values.append(value := [] if token[0] == "[" else {})
+        else:
+            value, at = decoder.scan_once(document, token.start())
+        if isinstance(parent, list):
+            parent.append(value)
+        elif name is None:
+            name = value
+        else:
+            parent[name], name = value, None
+    return open_values[0][0]
+
+
+def _written(encoder: json.JSONEncoder, value: Any) -> str:
+    try:
+        return encoder.encode(value)
+    except RecursionError:
+        return "".join(_written_in_a_loop(encoder, value))
+
+
+def _written_in_a_loop(encoder: json.JSONEncoder, value: Any) -> Iterator[str]:
+    """The pieces of a value's text. A pending entry is a text and any value that follows it."""
+    pending = [("", value)]
+    while pending:
+        text, *following = pending.pop()
+        yield text
+        for value in following:
+            if isinstance(value, dict):
+                labels = [f"{encoder.encode(name)}: " for name in sorted(value)]
+                brackets, items = "{}", zip(labels, map(value.get, sorted(value)))
+            elif isinstance(value, list):
+                brackets, items = "[]", (("", element) for element in value)
+            else:
+                yield encoder.encode(value)
+                continue
+            inner = [(", " * bool(n) + label, item) for n, (label, item) in enumerate(items)]
+            pending += [(brackets[1],), *reversed(inner), (brackets[0],)]
 
 
 def _differences(original: dict, copy: dict) -> list[tuple[str, str]]:

@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sensorferry.functions import times
+from sensorferry.functions import json_values, times
 from sensorferry.functions.file_names import escape_name, index_of_dump, is_dump, unescape_name
 from sensorferry.functions.json_text import is_object, parse_array, parse_object
-from sensorferry.functions.json_values import identity
+from sensorferry.functions.json_values import field_kinds, identity, member_differences
 from sensorferry.functions.measurements import to_number
 from sensorferry.functions.tasks import map_rows
 from sensorferry.schema import TEXT, TIME, record
@@ -192,6 +192,24 @@ def test_documents_are_equal_by_exact_value(spark):
     assert len(set(digests)) == len(set(zip(digests, class_of.values()))) == len(classes)
 
 
+def test_values_are_compared_and_typed_at_any_depth(spark):
+    cores = ['{"a":1.0,"b":["]",null]}', '{ "b" : ["\\u005d", null], "a":0, "a":1 }', '{"a":2}']
+    one, same, other = (f'{{"k":"x","v":{"[" * 50_000}{core}{"]" * 50_000}}}' for core in cores)
+    found = evaluate(spark, lambda text: identity(text, "k"), [one, same, other])
+    assert found[0] == found[1] != found[2] and found[2].key == "x"
+    differences = evaluate(spark, lambda text: member_differences(F.lit(one), text), [same, other])
+    assert differences == [[], [("v", "value_changed")]]
+    assert dict(field_kinds([one])) == {"k": "text", "v": "object", "v.a": "double", "v.b": "text"}
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(JSON_VALUES)
+def test_the_loops_for_deep_values_agree_with_the_standard_library(value):
+    encoder, text = json.JSONEncoder(sort_keys=True), json.dumps(value, indent=1)
+    assert json_values._parsed_in_a_loop(json.JSONDecoder(), text) == value
+    assert "".join(json_values._written_in_a_loop(encoder, value)) == encoder.encode(value)
+
+
 def test_file_names(spark):
     names = ["a.json", "B.JSON", "a.json.bak", "sub/c.json", "b.json"]
     assert evaluate(spark, is_dump, names) == [True, False, False, False, True]
