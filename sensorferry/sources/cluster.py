@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import datetime
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sensorferry.cluster import Cluster
 from sensorferry.errors import ClusterError, LostDocumentsError
+from sensorferry.functions.json_reader import JsonReader
 from sensorferry.functions.times import instant
 from sensorferry.schema import DOCUMENT
 from sensorferry.settings import CURSOR_LIFETIME, PAGE_SIZE
@@ -24,7 +26,15 @@ DOCUMENTS_PER_SLICE = 1_000_000
 # Clusters refuse to cut one scroll into more slices than this, unless they are set up to.
 MAX_SLICES = 1_024
 
-_SOURCE_LABEL = re.compile(r'[{,]\s*"_source"\s*:\s*')
+_PAGE_MEMBERS = ("_scroll_id", "timed_out", "_shards", "hits")
+
+
+class Page(NamedTuple):
+    """An answer to a search: its cursor, the hits of all pages, and its own ids and bodies."""
+
+    cursor: str | None
+    total: int | None
+    hits: list[tuple[str, str]]
 
 
 def scan_cluster(
@@ -68,11 +78,38 @@ def first_upload(spark: SparkSession, cluster: Cluster, index: str, floor: datet
     """
     search = {"query": _from(floor), "sort": ["utctime"], "size": 1}
     page = cluster.call("POST", f"/{quote(index, safe='')}/_search", json.dumps(search))
-    times = [(index, hit["_source"]["utctime"]) for hit in _complete_hits(json.loads(page), index)]
+    bodies = [body for _, body in read_page(page, index).hits]
+    times = [(index, *JsonReader().fields(body, ["utctime"])) for body in bodies]
     found = spark.createDataFrame(times, "hit_index string, utctime string")
     return found.withColumn("utctime", instant("utctime", "utc"))
 
 
+def read_page(text: str, index: str) -> Page:
+    """Split an answer into its hits, whose bodies stay as written, at any depth.
+
+    A status of 200 does not vouch for it. An answer that is cut off or partial, or that has a hit
+    without an id or an object ``_source``, is a :class:`ClusterError`, as documents would be lost.
+    """
+    reader = JsonReader()
+    cursor, timed_out, shards, found = reader.fields(text, _PAGE_MEMBERS) or (None,) * 4
+    total, listed = reader.fields(found, ["total", "hits"]) or (None, None)
+    if (envelopes := reader.elements(listed)) is None:
+        raise ClusterError(f"the answer for {index} is cut off or is no page of hits")
+    if timed_out == "true" or json.loads(shards or "{}").get("failed"):
+        raise ClusterError(f"not all shards of {index} answered")
+    # Older clusters give the total as a number, and newer ones as an object.
+    (total,) = reader.fields(total, ["value"]) or (total,)
+    return Page(cursor, total and int(total), [_hit(reader, one, index) for one in envelopes])
+
+
+def _hit(reader: JsonReader, envelope: str, index: str) -> tuple[str, str]:
+    members = reader.members(envelope) or {}
+    hit_id, source = reader.content(members.get("_id")), members.get("_source")
+    if hit_id is None or source is None or source.text[0] != "{":
+        raise ClusterError(f"hit {hit_id!r} of {index} lacks an _id or an object _source")
+    return hit_id, source.text
+
+
 def _from(start: datetime) -> dict:
     return {"range": {"utctime": {"gte": start.isoformat()}}}
 
@@ -83,35 +120,20 @@ def _scroll(
     if slices > 1:
         search = search | {"slice": {"id": slice_no, "max": slices}}
     path = f"/{quote(index, safe='')}/_search?scroll={CURSOR_LIFETIME}"
-    text = cluster.call("POST", path, json.dumps(search))
-    page = json.loads(text)
-    expected, received = page["hits"]["total"]["value"], 0
+    page = read_page(cluster.call("POST", path, json.dumps(search)), index)
+    expected, received = page.total, 0
     try:
-        while hits := _complete_hits(page, index):
-            received += len(hits)
-            columns = [[hit["_id"] for hit in hits], [index] * len(hits), list(_sources(text))]
+        while page.hits:
+            received += len(page.hits)
+            ids, bodies = zip(*page.hits)
+            columns = [ids, [index] * len(ids), bodies]
             yield pa.record_batch(columns, schema=to_arrow_schema(DOCUMENT))
-            cursor = {"scroll_id": page["_scroll_id"], "scroll": CURSOR_LIFETIME}
-            text = cluster.call("POST", "/_search/scroll", json.dumps(cursor))
-            page = json.loads(text)
+            cursor = {"scroll_id": page.cursor, "scroll": CURSOR_LIFETIME}
+            page = read_page(cluster.call("POST", "/_search/scroll", json.dumps(cursor)), index)
     finally:
         with suppress(ClusterError):
-            cluster.call("DELETE", "/_search/scroll", json.dumps({"scroll_id": page["_scroll_id"]}))
+            cluster.call("DELETE", "/_search/scroll", json.dumps({"scroll_id": page.cursor}))
 
     # A cursor moves on even if its answer is lost. Failing makes Spark read the whole slice again.
     if received != expected:
         raise LostDocumentsError(f"slice {slice_no} of {index} gave {received} of {expected} hits")
-
-
-def _complete_hits(page: dict, index: str) -> list[dict]:
-    if page.get("timed_out") or page.get("_shards", {}).get("failed"):
-        raise ClusterError(f"not all shards of {index} answered")
-    return page["hits"]["hits"]
-
-
-def _sources(page_text: str) -> Iterator[str]:
-    """The text of each hit's ``_source``, cut out of the page so that nothing is respelled."""
-    decoder, end = json.JSONDecoder(), 0
-    while label := _SOURCE_LABEL.search(page_text, end):
-        _, end = decoder.raw_decode(page_text, label.end())
-        yield page_text[label.end() : end]

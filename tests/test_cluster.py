@@ -11,6 +11,7 @@ from urllib.error import HTTPError
 from urllib.parse import unquote
 from urllib.response import addinfourl
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -19,7 +20,8 @@ from sensorferry.errors import ClusterError
 from sensorferry.jobs.migrate import transfer_between_clusters
 from sensorferry.sinks.cluster import BulkSender
 from sensorferry.sinks.delivery import Action
-from sensorferry.sources.cluster import first_upload, scan_cluster
+from sensorferry.sources.cluster import first_upload, read_page, scan_cluster
+from sensorferry.sources.tables import table_location
 from tests.helpers import rows_of
 
 BODY = '{"km":1.50,\n "_source":{"_id":"x"}}'
@@ -119,8 +121,42 @@ def test_an_incomplete_scroll_fails(spark, trouble, message):
         scan_cluster(spark, source_with({"leaf": 6}, **trouble), "leaf").collect()
 
 
+def test_a_page_has_no_limit_of_depth_or_digits_and_either_kind_of_total():
+    body = f'{{"a":{"[" * 30_000}{"]" * 30_000},"b":{"9" * 5_000}}}'
+    hit = f'{{"inner_hits":{{"_source":{{}}}},"_id":"x","\\u005fsource": {body} }}'
+    for total in ("7", '{"value":7}'):
+        text = f'{{"_scroll_id":"c","hits":{{"total":{total},"hits":[{hit}]}}}}'
+        assert read_page(text, "leaf") == ("c", 7, [("x", body)])
+
+
+def test_a_recorded_answer_gives_its_stored_documents_or_is_refused(tables):
+    def sound_ids(text):
+        try:
+            page = json.loads(text)
+            hits = page["hits"]["hits"]
+            whole = not page["timed_out"] and not page["_shards"]["failed"]
+            ids = [hit["_id"] for hit in hits if hit["_id"] and type(hit["_source"]) is dict]
+        except (ValueError, KeyError):
+            return None
+        return ids if whole and len(ids) == len(hits) else None
+
+    stored, replies = (
+        pq.read_table(table_location(tables, name)).to_pylist()
+        for name in ("source_docs", "scroll_replies")
+    )
+    bodies = {(row["hit_index"], row["hit_id"]): row["body"].strip() for row in stored}
+    answers = [(reply["body"] or "", reply["hit_index"]) for reply in replies]
+    assert {sound_ids(text) is None for text, _ in answers} == {True, False}
+    for text, index in answers:
+        if (ids := sound_ids(text)) is None:
+            with pytest.raises(ClusterError):
+                read_page(text, index)
+        else:
+            assert read_page(text, index).hits == [(one, bodies[index, one]) for one in ids]
+
+
 def test_the_first_upload_is_asked_of_the_cluster(spark):
-    page = {"hits": {"hits": [{"_source": {"utctime": "2023-07-03T09:00:00+09:00"}}]}}
+    page = {"hits": {"hits": [{"_id": "a", "_source": {"utctime": "2023-07-03T09:00:00+09:00"}}]}}
     cluster, requests = scripted((200, json.dumps(page)))
     found = first_upload(spark, cluster, "co2", datetime(2023, 6, 1))
     assert rows_of(found) == [("co2", datetime(2023, 7, 3))]
