@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorferry.functions.columns import evaluate_once
 from sensorferry.functions.tasks import map_values
-from sensorferry.llm.frames import broadcast_if_small, digest_of, spare_names, whole_text
+from sensorferry.llm.frames import digest_of, join_lookup, spare_names, whole_text
 from sensorferry.llm.hashing import code_points, spaced_words, window_hashes
 from sensorferry.storage.folders import materialize
 
@@ -100,8 +100,8 @@ def find_leaks(
 
     leaks = leaks_of(0)
     if findings is not None:
-        findings = broadcast_if_small(findings, 64 + 40 * F.size(earlier))
-        docs = docs.join(findings, digest_of(whole_text()) == F.col(digest), "left")
+        keyed = docs.withColumn(digest, digest_of(whole_text()))
+        docs = join_lookup(keyed, findings, digest, 64 + 40 * F.size(earlier))
         leaks = F.concat(leaks, F.coalesce(earlier, F.array()))
     return docs.withColumn("leaks", F.sort_array(leaks)).drop(digest, earlier)
 

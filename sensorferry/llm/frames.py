@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.functions.columns import column, evaluate_once
+from sensorferry.storage.folders import materialize
 
 BROADCAST_BYTES = 32 << 20
 
+# Pieces are hashed to tasks, so they must be small for the tasks to come out even.
+_PIECES_PER_TASK = 16
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text, with null read as empty."""
@@ -47,8 +51,36 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
 
     A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
     """
-    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table, row_bytes) else table
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, key: str, row_bytes: Column | int, how: str = "left"
+) -> DataFrame:
+    """Join rows, of which one ``key`` may hold any share, to a written table with one for each.
+
+    A small table is broadcast. Otherwise the keys are counted, and each that would fill more than a
+    piece of a task is salted, null included. There are fewer such keys than pieces, which bounds
+    their broadcast. This does not rest on adaptive execution, which by default leaves a hot key
+    whole if an aggregate on that key follows.
+    """
+    if _is_small(table, row_bytes):
+        return rows.join(F.broadcast(table), key, how)
+
+    hashed, pieces, salt = spare_names(rows.join(table, key), "hashed", "pieces", "salt")
+    piece_rows = rows.count() // (_PIECES_PER_TASK * shuffle_partitions(rows)) + 1
+    needed = F.ceil(F.count("*") / piece_rows).alias(pieces)
+    counted = rows.groupBy(F.xxhash64(key).alias(hashed)).agg(needed)
+    hot = F.broadcast(materialize(counted.where(F.col(pieces) > 1), "hot-keys"))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(key) == F.col(hashed), "left")
+        return marked.withColumn(salt, value).drop(hashed, pieces)
+
+    # A partition's rows of a key stay together. Unlike a random salt, that survives a retry.
+    count = F.coalesce(pieces, F.lit(1))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted(rows, F.spark_partition_id() % count).join(copies, [key, salt], how).drop(salt)
 
 
 def long_array(values: Iterable[int]) -> Column:
@@ -66,3 +98,7 @@ def range_index(key: Column, bounds: Sequence[int]) -> Column:
         return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
 
     return F.aggregate(steps.cast("array<int>"), F.lit(0), advance)
+
+
+def _is_small(table: DataFrame, row_bytes: Column | int) -> bool:
+    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.llm.components import smallest_connected
-from sensorferry.llm.frames import broadcast_if_small, digest_of, spare_names, whole_text
+from sensorferry.llm.frames import (
+    broadcast_if_small,
+    digest_of,
+    join_lookup,
+    spare_names,
+    whole_text,
+)
 from sensorferry.llm.lsh_forest import Forest
 from sensorferry.llm.verification import verify_groups
 from sensorferry.storage.folders import materialize
@@ -58,8 +64,8 @@ def jaccard_classes(
     )
     digest, root, count = spare_names(docs, "digest", "root", "count")
     classes = evidence.agg(F.min("root"), F.sum("links")).toDF(digest, root, count)
-    classes = broadcast_if_small(materialize(classes, "classes"), 112)
-    joined = docs.withColumn(digest, digest_of(whole_text())).join(classes, digest, "left")
+    keyed = docs.withColumn(digest, digest_of(whole_text()))
+    joined = join_lookup(keyed, materialize(classes, "classes"), digest, 112)
     first = F.coalesce(root, _node(F.col(digest)))
     added = {
         "class_id": first["doc_id"],

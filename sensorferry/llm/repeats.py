@@ -27,6 +27,7 @@ from sensorferry.llm import bwt
 from sensorferry.llm.frames import (
     broadcast_if_small,
     digest_of,
+    join_lookup,
     shuffle_partitions,
     spare_names,
     whole_text,
@@ -64,8 +65,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     found = materialize(_repeated_spans(texts, min_bytes, anchor_sizes), "repeated-spans")
 
     digest, spans = spare_names(docs, "digest", "spans")
-    found = broadcast_if_small(found.toDF(digest, spans), 64 + 32 * F.size(spans))
-    joined = docs.join(found, digest_of(data) == F.col(digest), "left")
+    keyed = docs.withColumn(digest, digest_of(data))
+    joined = join_lookup(keyed, found.toDF(digest, spans), digest, 64 + 32 * F.size(spans))
     marked = joined.withColumn("removed", F.coalesce(spans, F.array())).drop(digest, spans)
     return marked.withColumn("kept", using(data, partial(_outside, F.col("removed"))))
 
@@ -104,8 +105,8 @@ def _possible_repeats(texts: DataFrame, window: int, anchor_size: int) -> DataFr
     segments = materialize(texts.select("owner", "weight", F.inline(cut)), "segment-places")
     occurrences = F.sum(F.col("weight") + F.col("periodic").cast("long")).alias("occurrences")
     shared = segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1)
-    shared = broadcast_if_small(materialize(shared.select("anchor"), "shared-anchors"), 24)
-    return materialize(segments.join(shared, "anchor", "semi"), "shared-places")
+    shared = materialize(shared.select("anchor"), "shared-anchors")
+    return materialize(join_lookup(segments, shared, "anchor", 24, "semi"), "shared-places")
 
 
 def _distinct_segments(texts: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -118,8 +119,9 @@ def _distinct_segments(texts: DataFrame, uses: DataFrame) -> tuple[DataFrame, Da
     loads = wanted.select(F.inline("wanted")).groupBy("anchor").agg(F.sum("size").alias("load"))
     crowded = materialize(loads.where(F.col("load") > CROWDED_BYTES), "crowded-anchors")
 
+    # Copies are combined before they meet in a join. Spark moves a broadcast one ahead of that.
     owners = broadcast_if_small(wanted.select("owner"), 48)
-    holding = texts.select("owner", "data").join(owners, "owner", "semi").dropDuplicates(["owner"])
+    holding = texts.select("owner", "data").dropDuplicates(["owner"]).join(owners, "owner", "semi")
     places = holding.join(wanted, "owner").select("data", F.inline("wanted"))
     cut_out = F.substring("data", F.col("start") + 1, F.col("size")).alias("data")
     return places.select("anchor", cut_out, "weight"), broadcast_if_small(crowded, 32)

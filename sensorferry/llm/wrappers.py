@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.functions.tasks import map_values
-from sensorferry.llm.frames import broadcast_if_small, spare_names, whole_text, with_fields
+from sensorferry.llm.frames import join_lookup, spare_names, whole_text, with_fields
 from sensorferry.llm.page_trees import CONTAINERS, Block, Shape, align, parse
 from sensorferry.storage.folders import materialize
 
@@ -64,7 +64,7 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.9, min_pages: in
     pivots = shapes.agg(commonest.alias("pivot"), F.sum("count").alias("pages"))
     pivots = materialize(pivots, "pivots")
 
-    paired = outlines.join(broadcast_if_small(pivots, 96 + F.octet_length("pivot")), "host")
+    paired = join_lookup(outlines, pivots, "host", 96 + F.octet_length("pivot"), "inner")
     aligned = map_values(F.struct("shape", "pivot", "blocks"), _slot_filler, _SLOTTED)
     placed = paired.select("host", "pages", F.inline(aligned))
     texts = placed.groupBy("host", "pages", "slot", "hash", "chars").count()
@@ -89,7 +89,7 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     host, wrapper = spare_names(pages, "host", "wrapper")
     packed = wrappers.select("host", F.struct("pivot", "content", "template")).toDF(host, wrapper)
     size = 128 + F.octet_length(F.col(wrapper)["pivot"]) + 64 * F.size(F.col(wrapper)["template"])
-    paired = pages.join(broadcast_if_small(packed, size), host_of() == F.col(host), "left")
+    paired = join_lookup(pages.withColumn(host, host_of()), packed, host, size)
     page = F.struct(whole_text("html").alias("html"), F.col(wrapper).alias("wrapper"))
     return paired.withColumn("text", map_values(page, _extractor, "string")).drop(host, wrapper)
 
