@@ -86,8 +86,6 @@ def format_conversations(
     """
     if turns_per_part < 1:
         raise ValueError(f"a part must hold at least one turn, not {turns_per_part}")
-    parts = _in_parts(turns, turns_per_part).repartition(shuffle_partitions(turns), *_PART)
-    conversations = parts.groupBy(*_PART).agg(F.sort_array(F.collect_list(_said())).alias("turns"))
     shared = turns.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -97,7 +95,7 @@ def format_conversations(
             token_ids, offsets = tokenizer.encode(text)
             yield *itemgetter(*_PART)(row), text, token_ids, _mask(offsets, spans)
 
-    return map_rows(conversations, encode, _FORMATTED)
+    return map_rows(_parts(turns, turns_per_part), encode, _FORMATTED)
 
 
 def audit_conversations(formatted: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
@@ -131,8 +129,13 @@ def _said() -> Column:
     return F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
 
 
-def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each turn with its ``part`` and ``n_parts``. Only long conversations are sorted for this."""
+def _gathered(turns: DataFrame, *key: str) -> DataFrame:
+    together = turns.repartition(shuffle_partitions(turns), *key).groupBy(*key)
+    return together.agg(F.sort_array(F.collect_list(_said())).alias("turns"))
+
+
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part with its ``turns`` in order. Short conversations take a single shuffle."""
     turns = turns.select(
         "conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text")
     )
@@ -142,7 +145,7 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     long = materialize(lengths.where(F.col("length") > turns_per_part), "long-conversations")
     whole = {"part": F.lit(0), "n_parts": F.lit(1)}
     if long.isEmpty():
-        return turns.withColumns(whole)
+        return _gathered(turns, "conv_id").withColumns(whole)
 
     long = broadcast_if_small(long.drop("length"), 48)
     ranked = _ranked(keyed.join(long, "conversation", "semi"), turns_per_part)
@@ -150,8 +153,8 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         "part": F.floor(F.col("rank") / turns_per_part),
         "n_parts": F.ceil(F.col("length") / turns_per_part),
     }
-    short = keyed.join(long, "conversation", "anti").drop("conversation").withColumns(whole)
-    return short.union(ranked.withColumns(cut).select(*short.columns))
+    short = _gathered(keyed.join(long, "conversation", "anti"), "conv_id").withColumns(whole)
+    return short.unionByName(_gathered(ranked.withColumns(cut), *_PART))
 
 
 def _ranked(turns: DataFrame, run: int) -> DataFrame:

@@ -66,7 +66,7 @@ def test_hostile_turns_read_back_however_they_are_split(spark, vocabulary, turns
 def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark, vocabulary):
     rows = [(1, turn, "user", str(turn)) for turn in (None, 2**63 - 1, 1_700_000_000, -5_000)]
     formatted = chat.format_conversations(frame(spark, "conversations", rows), vocabulary)
-    assert "Join" not in plan_of(formatted)
+    assert plan_of(formatted).count("Exchange") == 1
     (row,) = formatted.collect()
     assert (row.part, row.n_parts) == (0, 1)
     assert chat.parse_turns(row.text) == [turn[2:] for turn in reversed(rows)]
