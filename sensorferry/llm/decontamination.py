@@ -1,9 +1,10 @@
 """Finding benchmark passages in documents by q-gram filtering (Rasmussen, Stoye and Myers, 2006).
 
 A passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of its
-q-grams with the text, all on k + 1 neighbouring diagonals. Shared q-grams are counted in
-overlapping bands of diagonals, and only bands that reach this bound are aligned. The filter loses
-no occurrence, and the alignment is exact.
+q-grams with the text, all on k + 1 neighbouring diagonals. Each item's q-grams are indexed once.
+Shared ones are counted in a window that slides along overlapping bands of diagonals, and only the
+passages that reach this bound are aligned. The filter loses no occurrence, wherever in the item it
+starts, and the alignment is exact.
 """
 
 import math
@@ -24,39 +25,31 @@ from sensorferry.storage.folders import materialize
 _LEAKS = "array<struct<item_id: long, edits: int, coverage: double>>"
 # A text is searched in overlapping halves until each has no more characters and hits than this.
 _AT_ONCE = 1 << 20
+_ALIGNED_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak. Texts are compared as their case-folded words, joined by spaces.
 
-    Each item is cut into passages of ``passage_chars`` that start every ``stride`` characters, and
-    at its end; a shorter item is one passage. A passage may have ``error_rate`` edits for each
-    character, as far as that leaves one q-gram intact. Items under ``min_chars`` would match
-    innocent text, and are no evidence.
+    Every stretch of ``passage_chars`` of an item is a passage; a shorter item is one passage. A
+    passage may have ``error_rate`` edits for each character, as far as that leaves one q-gram
+    intact. Items under ``min_chars`` would match innocent text, and are no evidence.
     """
 
     passage_chars: int = 80
-    stride: int = 20
     error_rate: float = 0.08
     q: int = 10
     min_chars: int = 30
 
     def __post_init__(self):
-        if not 0 < self.q <= self.min_chars <= self.passage_chars or self.stride < 1:
-            raise ValueError("need 0 < q <= min_chars <= passage_chars, and a positive stride")
+        if not 0 < self.q <= self.min_chars <= self.passage_chars:
+            raise ValueError("need 0 < q <= min_chars <= passage_chars")
 
     def budget(self, chars: int) -> int:
         """The edits that a passage of this length may have."""
         return min(int(chars * self.error_rate), chars // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        """The passages of a benchmark item."""
-        item = normalized(item)
-        last = max(0, len(item) - self.passage_chars)
-        starts = [*range(0, last, self.stride), last] if len(item) >= self.min_chars else []
-        return [item[start : start + self.passage_chars] for start in starts]
-
 
 def normalized(text: str) -> str:
     """A text as it is compared."""
@@ -106,28 +99,34 @@ def find_leaks(
     return docs.withColumn("leaks", F.sort_array(leaks)).drop(digest, earlier)
 
 
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each of ``firsts`` on, in one array."""
+    return np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 class _Index:
-    """The q-grams of the passages of a block of benchmark items."""
+    """The q-grams of a block of benchmark items, laid end to end. A passage goes by its start."""
 
     def __init__(self, items: Sequence[tuple[int, str]], matching: Matching):
-        cut = [matching.passages(text) for _, text in items]
-        passages = [passage for of_item in cut for passage in of_item]
+        items = [(item_id, normalized(text)) for item_id, text in items]
+        items = [item for item in items if len(item[1]) >= matching.min_chars]
+        chars = np.array([len(text) for _, text in items], np.int64)
+        ends = np.cumsum(chars)
         self.q = matching.q
-        self.items = [(item_id, len(of_item)) for (item_id, _), of_item in zip(items, cut)]
-        self.item_of = [item for item, of_item in enumerate(cut) for _ in of_item]
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
-        self.budgets = np.array([matching.budget(len(passage)) for passage in passages], np.int64)
+        self.ids = [item_id for item_id, _ in items]
+        self.lengths = np.minimum(chars, matching.passage_chars)
+        self.first_passage, self.last_passage = ends - chars, ends - self.lengths
+        self.passage_counts = (chars - self.lengths + 1).tolist()
+        self.budgets = np.array([matching.budget(length) for length in self.lengths], np.int64)
         self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
         self.max_edits = matching.budget(matching.passage_chars)
         self.longest_match = matching.passage_chars + self.max_edits
 
-        codes = code_points("".join(one.ljust(matching.passage_chars) for one in passages))
-        self.passages = codes.reshape(-1, matching.passage_chars)
-        places = np.flatnonzero(np.arange(matching.passage_chars) <= self.lengths[:, None] - self.q)
-        hashes = window_hashes(codes, self.q)[places]
-        self.passage_at, self.offset_at = np.divmod(
-            places[np.argsort(hashes)], matching.passage_chars
-        )
+        self.codes = code_points("".join(text for _, text in items))
+        self.item_at = np.repeat(np.arange(len(items)), chars)
+        places = _ranges(self.first_passage, chars - self.q + 1)
+        hashes = window_hashes(self.codes, self.q)[places]
+        self.places = places[np.argsort(hashes)]
         self.grams, self.counts = np.unique(hashes, return_counts=True)
         self.firsts = np.cumsum(self.counts) - self.counts
         bits = (16 * len(self.grams) + 1).bit_length()
@@ -138,10 +137,10 @@ class _Index:
     def leaks(self, text: str) -> list[tuple[int, int, float]]:
         found = defaultdict(dict)
         for passage, edits in self._occurrences(spaced_words(text)):
-            of_item = found[self.item_of[passage]]
+            of_item = found[self.item_at[passage]]
             of_item[passage] = min(edits, of_item.get(passage, edits))
         return [
-            (self.items[item][0], min(edits.values()), len(edits) / self.items[item][1])
+            (self.ids[item], min(edits.values()), len(edits) / self.passage_counts[item])
             for item, edits in found.items()
         ]
 
@@ -153,12 +152,13 @@ class _Index:
             yield from self._occurrences(text[: len(text) // 2 + self.longest_match])
             yield from self._occurrences(text[len(text) // 2 :])
             return
-        passages, diagonals = self._dense_bands(len(text), *(shared or self._shared_grams(text)))
-        for start in range(0, len(passages), 4096):
-            some = passages[start : start + 4096]
-            edits = self._banded_edits(text, some, diagonals[start : start + 4096])
-            within = edits <= self.budgets[some]
-            yield from zip(some[within].tolist(), edits[within].tolist())
+        hits = self._dense_bands(len(text), *(shared or self._shared_grams(text)))
+        for passages, lowest, likeliest in self._dense_passages(*hits) if hits else ():
+            edits = np.zeros(len(passages), np.int64)
+            if (edited := self._differ(text, passages, likeliest)).any():
+                edits[edited] = self._banded_edits(text, passages[edited], lowest[edited])
+            within = edits <= self.budgets[self.item_at[passages]]
+            yield from zip(passages[within].tolist(), edits[within].tolist())
 
     def _shared_grams(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the text's q-grams that the index has, and their numbers there."""
@@ -170,32 +170,70 @@ class _Index:
 
     def _dense_bands(
         self, text_chars: int, positions: np.ndarray, grams: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band that has as many hits as the lemma asks.
+    ) -> tuple[np.ndarray, ...] | None:
+        """The hits of the bands that have, over a whole item, as many as the lemma asks, if any do.
 
-        A band is two neighbouring strips of k + 1 diagonals, so bands overlap by half.
+        Each hit has its band, that band's lowest diagonal, its own diagonal and its place among the
+        items. A band is two neighbouring strips of k + 1 diagonals, so bands overlap by half.
         """
         counts = self.counts[grams]
-        hits = np.repeat(self.firsts[grams] - np.cumsum(counts) + counts, counts)
-        hits += np.arange(len(hits))
-        diagonals = np.repeat(positions, counts) - self.offset_at[hits] + self.longest_match
-        width, per_passage = self.max_edits + 1, text_chars + self.longest_match + 1
-        strips = self.passage_at[hits] * per_passage + diagonals // width
-        strips, in_band = np.unique(strips, return_counts=True)
+        places = self.places[_ranges(self.firsts[grams], counts)]
+        diagonals = np.repeat(positions, counts) - places
+        width, per_item = self.max_edits + 1, text_chars + len(self.codes) + 1
+        strip_of = self.item_at[places] * per_item + (diagonals + len(self.codes)) // width
+        strips, in_band = np.unique(strip_of, return_counts=True)
         in_band[:-1] += in_band[1:] * (strips[1:] == strips[:-1] + 1)
-        dense = strips[in_band >= self.needed[strips // per_passage]]
-        return dense // per_passage, dense % per_passage * width - self.longest_match
+        dense = strips[in_band >= self.needed[strips // per_item]]
+        if not len(dense):
+            return None
+
+        bands = np.concatenate([strip_of, strip_of - 1])
+        kept = np.flatnonzero(dense.take(np.searchsorted(dense, bands), mode="clip") == bands)
+        kept = kept[np.lexsort((places[kept % len(places)], bands[kept]))]
+        bands, hits = bands[kept], kept % len(places)
+        return bands, bands % per_item * width - len(self.codes), diagonals[hits], places[hits]
+
+    def _dense_passages(
+        self, bands: np.ndarray, lowest: np.ndarray, diagonals: np.ndarray, places: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of the passages with enough hits in a band, from hits sorted by band and place.
+
+        A passage is listed by its first hit, with the band's lowest diagonal and that of the hit.
+        """
+        items = self.item_at[places]
+        last = np.arange(len(places)) + self.needed[items] - 1
+        enough = (last < len(places)) & (bands.take(last, mode="clip") == bands)
+        reaching = places.take(last, mode="clip") + self.q - self.lengths[items]
+        earliest = np.maximum(reaching, self.first_passage[items])
+        earliest[1:] = np.maximum(earliest[1:], (places[:-1] + 1) * (bands[1:] == bands[:-1]))
+        counts = np.minimum(places, self.last_passage[items]) - earliest + 1
+        leading = np.flatnonzero(enough & (counts > 0))
+        if not len(leading):
+            return
+        batches = np.cumsum(counts[leading]) // _ALIGNED_AT_ONCE
+        for some in np.split(leading, np.flatnonzero(np.diff(batches)) + 1):
+            hits = np.repeat(some, counts[some])
+            yield _ranges(earliest[some], counts[some]), lowest[hits], diagonals[hits]
+
+    def _differ(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Whether each passage differs from the text on its diagonal, and so must be aligned."""
+        lengths = self.lengths[self.item_at[passages]]
+        places = passages[:, None] + np.minimum(np.arange(lengths.max()), lengths[:, None] - 1)
+        columns = places + diagonals[:, None]
+        outside = (columns[:, 0] < 0) | (columns[:, -1] >= len(text))
+        return outside | (text.take(columns, mode="clip") != self.codes[places]).any(axis=1)
 
     def _banded_edits(
         self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> np.ndarray:
         """The fewest edits that turn each passage into a stretch of the text near its band."""
         band = np.arange(4 * self.max_edits + 2, dtype=np.int32)
-        lengths = self.lengths[passages]
-        columns = diagonals[:, None] - self.max_edits + np.arange(lengths.max() + len(band))
+        lengths = self.lengths[self.item_at[passages]]
+        starts = passages + diagonals - self.max_edits
+        columns = starts[:, None] + np.arange(lengths.max() + len(band))
         inside = (columns >= 0) & (columns < len(text))
         stretches = np.where(inside, text.take(columns, mode="clip"), 0)
-        wanted = self.passages[passages]
+        wanted = self.codes.take(passages[:, None] + np.arange(lengths.max()), mode="clip")
 
         costs = np.zeros((len(passages), len(band)), np.int32)
         fewest = np.full((lengths.max(), len(passages)), self.max_edits + 1)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from sensorferry.llm import queries
@@ -19,19 +20,32 @@ from tests.llm.corpus import (
 )
 
 
+def all_edits(passages, text):
+    """Each passage's distance to the closest stretch of the text, by whole alignment tables."""
+    letters, columns = np.array([*text]), np.arange(len(text) + 1)
+    costs = np.zeros((len(passages), len(columns)), int)
+    for wanted in np.array([[*passage] for passage in passages]).T:
+        reached = costs + 1
+        reached[:, 1:] = np.minimum(reached[:, 1:], costs[:, :-1] + (wanted[:, None] != letters))
+        costs = np.minimum.accumulate(reached - columns, axis=1) + columns
+    assert costs[0].min() == fewest_edits(passages[0], text, True)
+    return costs.min(axis=1).tolist()
+
+
 def brute_force(text, items, matching):
     leaks = []
-    for item_id, item in enumerate(items):
-        passages = matching.passages(item)
-        distances = [(fewest_edits(one, normalized(text), True), len(one)) for one in passages]
-        found = [edits for edits, chars in distances if edits <= matching.budget(chars)]
+    for item_id, item in enumerate(map(normalized, items)):
+        chars = min(len(item), matching.passage_chars)
+        passages = [item[start : start + chars] for start in range(len(item) - chars + 1)]
+        distances = all_edits(passages, normalized(text))
+        found = [edits for edits in distances if edits <= matching.budget(chars)]
         if found:
             leaks.append((item_id, min(found), len(found) / len(passages)))
     return leaks
 
 
 @pytest.mark.parametrize(
-    "matching, block_chars", [(Matching(), 10**6), (Matching(40, 30, 0.15, 4, 20), 120)]
+    "matching, block_chars", [(Matching(), 10**6), (Matching(40, 0.15, 4, 20), 120)]
 )
 def test_the_filter_loses_nothing_that_full_alignment_finds(spark, matching, block_chars):
     dice = random.Random(0)
@@ -47,6 +61,20 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(spark, matching, blo
     assert 20 < sum(map(bool, expected)) < len(texts)
 
 
+@pytest.mark.parametrize("chars, typos", [(80, 0), (80, 3), (90, 4)])
+def test_an_excerpt_is_found_wherever_in_the_item_it_starts(spark, chars, typos):
+    dice, items = random.Random(0), [prose(1, 30), "na no kata " * 14]
+    texts = [
+        f"{prose(start, start % 3, 'bb')} {mistyped(dice, item[start : start + chars], typos)}"
+        for item in items
+        for start in range(40)
+    ]
+    checked = find_leaks(documents(spark, texts), frame(spark, "benchmark", enumerate(items)))
+    leaks = [[tuple(leak) for leak in row[1]] for row in rows_of(checked, "doc_id", "leaks")]
+    assert all(leaks)
+    assert leaks == [brute_force(text, items, Matching()) for text in texts]
+
+
 def test_the_sample_documents_are_flagged_exactly_where_they_hold_an_item(spark, tables):
     items = [normalized(row["text"]) for row in stored_rows(tables, "benchmark")]
     texts = {row["doc_id"]: normalized(row["text"]) for row in stored_rows(tables, "documents")}
