@@ -5,26 +5,31 @@ floor(j / w) and is due at ceil((j + 1) / w). Giving each time step to the relea
 earliest deadline meets all deadlines, so every stretch from the start of the mix holds each
 source's share to within less than one block.
 
-Weights are whole quotas of a period, after which the interleaving repeats. One period is worked out
-from the weights alone and becomes a constant of the plan. Each document then gets its place by
-arithmetic on its rank, in built-in functions.
+Windows follow from the unrounded weights, and steps are given out in ranges of time
+(:mod:`.scheduling`). Each document finds its block by its rank. All of it uses built-in functions.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from heapq import heappop, heappush
-from itertools import accumulate, chain
+from itertools import accumulate
 from statistics import median_high
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorferry.llm.frames import long_array, shuffle_partitions, spare_names
+from sensorferry.llm.frames import (
+    broadcast_if_small,
+    long_array,
+    range_index,
+    shuffle_partitions,
+    spare_names,
+)
+from sensorferry.llm.scheduling import assign_steps
 
 MAX_SOURCES = 10_000
-# Weights that no shorter period states exactly are rounded to this many parts.
-RESOLUTION = 10_000
+_MAX_STEP = 1 << 62
 
 Source = str | None
 
@@ -53,11 +58,12 @@ def mix_sources(
 ) -> DataFrame:
     """Give each row its place in a mix in which each ``source`` has its weight of the documents.
 
-    Added are the source's ``weight`` as scheduled, the row's ``block`` of ``block_size`` documents
-    with its ``release`` and ``deadline``, the ``step`` that the block gets, and whether that is
+    Added are the source's share as ``weight``, the row's ``block`` of ``block_size`` documents with
+    its ``release`` and ``deadline``, the ``step`` that the block gets, and whether that is
     ``in_mix``. Ordering the rows in the mix by ``position`` gives the mix. It lasts for ``steps``
-    blocks, or until a source runs out. A source that runs out within ``steps``, or whose weight had
-    to be rounded up to one part, leaves its later steps empty. No document is repeated.
+    blocks, or else until the last block of a source is due; a source without documents ends it
+    before it is owed a whole block. A source that runs out within ``steps`` leaves steps empty. No
+    document is repeated. A weight so small that its deadlines overflow 62 bits is an error.
 
     Null is a source like any other. Rows of a source without a positive weight get nulls and are
     not in the mix. Within a source, rows are ordered by a hash of ``seed`` and the ``key`` columns,
@@ -65,44 +71,44 @@ def mix_sources(
     ``text``, if there is one. Other columns are kept, unless they bear the name of an added one. An
     empty table gives an empty result.
     """
-    quotas, rounded_up = _quotas(weights)
-    period = sum(quotas.values())
+    shares = _shares(weights)
+    index, rank, number = spare_names(docs, "index", "rank", "number")
+    indexed = docs.withColumn(index, _source_index(list(shares)))
+    sizes = dict(indexed.groupBy(index).count().collect())
+    counts = [-(-sizes.get(source, 0) // block_size) for source in range(len(shares))]
+    gaps = [1 / share for share in shares.values()]
+    ends = [math.ceil(count * gap) for count, gap in zip(counts, gaps)]
+    if (horizon := max(ends, default=0)) > _MAX_STEP:
+        raise ValueError("a weight is too small for its source's steps to be numbered")
     if steps is None:
-        sizes = source_sizes(docs)
-        lasts = (
-            -(-sizes.get(name, 0) // block_size) * period // quota
-            for name, quota in quotas.items()
-            if name not in rounded_up
-        )
-        steps = min(lasts, default=0)
-
-    index, rank, quota = spare_names(docs, "index", "rank", "quota")
-    indexed = docs.withColumn(index, _source_index(list(quotas)))
-    blocks = _with_rank(indexed, index, rank, F.xxhash64(F.lit(seed), *key)).withColumns(
-        {quota: F.get(long_array(quotas.values()), F.col(index))}
-    )
-    block = F.when(F.col(quota).isNotNull(), _quotient(F.col(rank), F.lit(block_size)))
-    blocks = blocks.withColumn("block", block)
-
-    block, share = F.col("block"), F.col(quota)
-    timetable = long_array(chain.from_iterable(earliest_deadline_first(list(quotas.values()))))
-    first_entry = F.get(long_array(accumulate(quotas.values(), initial=0)), F.col(index))
-    within_period = F.get(timetable, (first_entry + block % share).cast("int"))
-    scheduled = blocks.withColumns(
-        {
-            "weight": share / period,
-            "release": _quotient(block * period, share),
-            "deadline": _quotient((block + 1) * period + share - 1, share),
-            "step": _quotient(block, share) * period + within_period,
-        }
+        steps = min([horizon, *(end or math.ceil(gap) - 1 for end, gap in zip(ends, gaps))])
+
+    firsts = list(accumulate(counts, initial=0))
+    source, block = F.col(index), F.col("block")
+    first, windows = F.get(long_array(firsts), source), _windows(source, block, gaps, counts)
+    blocks = docs.sparkSession.range(firsts[-1], numPartitions=shuffle_partitions(docs))
+    blocks = blocks.withColumn(index, range_index(F.col("id"), firsts[1:]))
+    blocks = blocks.withColumn("block", F.col("id") - first).withColumns(windows)
+    timetable = assign_steps(blocks, horizon, len(shares)).toDF(number, "step")
+
+    ranked = _with_rank(indexed, index, rank, F.xxhash64(F.lit(seed), *key))
+    in_block = F.when(source < len(shares), _quotient(F.col(rank), F.lit(block_size)))
+    weight = F.get(F.lit([*map(float, shares.values())]).cast("array<double>"), source)
+    # Rows without a block get numbers that match nothing, since nulls would all meet in one task.
+    numbered = ranked.withColumn("block", in_block).withColumns(
+        {"weight": weight, **windows, number: F.coalesce(first + block, -1 - F.col(rank))}
     )
+    scheduled = numbered.drop("step").join(broadcast_if_small(timetable, 32), number, "left")
     in_mix = F.coalesce(F.col("step") < steps, F.lit(False))
     position = F.when(in_mix, F.col("step") * block_size + F.col(rank) % block_size)
-    return scheduled.withColumns({"in_mix": in_mix, "position": position}).drop(index, rank, quota)
+    return scheduled.withColumns({"in_mix": in_mix, "position": position}).drop(index, rank, number)
 
 
 def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
-    """For each quota, the steps of one period that its blocks get. The first quota wins ties."""
+    """For each quota, the steps of one period that its blocks get. The first quota wins ties.
+
+    This previews, without Spark, the order in which :func:`mix_sources` deals out whole weights.
+    """
     period = sum(quotas)
     taken = [[] for _ in quotas]
     waiting, released = [(0, source) for source in range(len(quotas))], []
@@ -116,16 +122,38 @@ def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
     return taken
 
 
-def _quotas(weights: Mapping[Source, float]) -> tuple[dict[Source, int], set[Source]]:
-    """Each source's whole number of blocks in a period, and those too light to earn even one."""
+def _shares(weights: Mapping[Source, float]) -> dict[Source, Fraction]:
+    """The exact share of each source with a positive weight, by name and with null last."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
     total = sum(Fraction(str(weights[name])) for name in names)
-    shares = {name: Fraction(str(weights[name])) / total for name in names}
-    parts = min(math.lcm(*(share.denominator for share in shares.values())), RESOLUTION)
-    quotas = {name: max(1, int(share * parts)) for name, share in shares.items()}
-    return quotas, {name for name, share in shares.items() if share * parts < 1}
+    return {name: Fraction(str(weights[name])) / total for name in names}
+
+
+def _windows(
+    source: Column, block: Column, gaps: Sequence[Fraction], counts: Sequence[int]
+) -> dict[str, Column]:
+    """A block's exact ``release`` and ``deadline``, from each source's steps per block and blocks.
+
+    A gap may have more digits than any column type. Its multiples up to n round as do those of the
+    nearest fraction with a denominator up to n, unless these are whole: then the side of the gap
+    on which that fraction lies decides.
+    """
+    near = [gap.limit_denominator(n) if n else Fraction(0) for gap, n in zip(gaps, counts)]
+    numerator, denominator, above, below = (
+        F.get(long_array(values), source).cast("decimal(19, 0)")
+        for values in (
+            [one.numerator for one in near],
+            [one.denominator for one in near],
+            [int(one > gap) for one, gap in zip(near, gaps)],
+            [int(one < gap) for one, gap in zip(near, gaps)],
+        )
+    )
+    return {
+        "release": _quotient(block * numerator - F.least(above, block), denominator),
+        "deadline": _quotient((block + 1) * numerator + below - 1, denominator) + 1,
+    }
 
 
 def _source_index(names: Sequence[Source]) -> Column:

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -44,6 +45,38 @@ def test_the_mix_holds_its_weights_until_a_source_runs_out(spark):
     assert all(row.release <= row.step < row.deadline for row in mixed)
 
 
+def test_a_small_source_beside_large_ones_keeps_its_documents(spark):
+    sizes = {**{str(n): 5_000 for n in range(20)}, "20": 19}
+    docs = spark.range(100_019).selectExpr("id AS doc_id", "string(id div 5000) AS source")
+    mixed = mix_sources(docs, damped_weights(sizes)).where("in_mix")
+    assert dict(mixed.groupBy("source").count().collect()) == sizes
+
+
+def test_long_tailed_sources_stay_within_a_block_of_the_requested_weights(spark):
+    weights = {str(n): 30_011 // n**4 for n in range(1, 13)}
+    mixed = mix_sources(sourced(spark, weights), weights, block_size=1)
+    order = rows_of(mixed.where("in_mix"), "position", "source")
+    assert_fair([source for _, source in order], weights)
+    names = sorted(weights)
+    timetable = earliest_deadline_first([weights[name] for name in names])
+    assert order == sorted((step, name) for name, taken in zip(names, timetable) for step in taken)
+
+
+def test_ranges_of_time_give_the_steps_of_one_loop(spark, monkeypatch):
+    monkeypatch.setattr("sensorferry.llm.scheduling._EVENTS_PER_RANGE", 64)
+    sizes = {"a": 900, "b": 300, "c": 700, "d": 40, "e": 9, "f": 3}
+    weights = dict(zip(sizes, [math.pi, math.e, 2**0.5, 0.1 / 3, 0.01 / 7, 0.001 / 9]))
+    mixed = mix_sources(sourced(spark, sizes), weights, block_size=1).collect()
+    total, taken = sum(Fraction(str(weight)) for weight in weights.values()), set()
+    for row in sorted(mixed, key=lambda row: (row.deadline, row.source)):
+        gap = total / Fraction(str(weights[row.source]))
+        assert row.release == math.floor(row.block * gap)
+        assert row.deadline == math.ceil((row.block + 1) * gap)
+        assert row.step == next(at for at in range(row.release, row.deadline) if at not in taken)
+        taken.add(row.step)
+    assert len(taken) == sum(sizes.values())
+
+
 def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
     docs, weights = sourced(spark, {"a": 200, "b": 100}), {"a": 2, "b": 1}
     expected = rows_of(mix_sources(docs, weights), "doc_id", "position")
