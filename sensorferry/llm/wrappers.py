@@ -1,9 +1,9 @@
 """Main-text extraction by wrapper induction.
 
 The commonest tree among a host's pages is its pivot. Every page is aligned with it, which puts its
-blocks of text into slots of the pivot. Text that nearly all pages have in one slot is template, and
-so is a slot that only rotates through a stock of texts, as adverts do. The part of the pivot that
-holds the bulk of the varying text is the content.
+blocks of text into slots of the pivot. Text that nearly all pages have in one slot is template. The
+part of the pivot that holds the bulk of the other distinct texts is the content. A slot beside that
+bulk may rotate through a stock of texts, as adverts do; those that recur are template too.
 
 Reader comments vary too. They are left out because they lie outside that part, or because the
 markup names them (:mod:`.page_trees`).
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorferry.functions.tasks import map_values
-from sensorferry.llm.frames import join_lookup, spare_names, whole_text, with_fields
+from sensorferry.llm.frames import digest_of, join_lookup, spare_names, whole_text, with_fields
 from sensorferry.llm.page_trees import CONTAINERS, Block, Shape, align, parse
 from sensorferry.storage.folders import materialize
 
@@ -29,13 +29,15 @@ _PARAGRAPH_SHARE = 0.1
 _SAME_ARTICLE_SHARE = 0.8
 # An <article> without the headline is a teaser, unless it has this share of the varying text.
 _ARTICLE_SHARE = 0.25
-# A slot rotates through a stock if its texts fill it this often each. A second crawl makes it two.
+# A slot rotates through a stock if its texts come with this many different articles each.
 _USES_OF_STOCK_TEXT = 3
 _CACHED_ALIGNMENTS = 1024
+# A longer template is joined to the pages text by text, instead of being handed whole to each.
+_ENTRIES_PER_PAGE = 256
 
 _OUTLINE = "shape string, blocks array<struct<path: string, hash: long, chars: int>>"
 _SLOTTED = "array<struct<slot: string, hash: long, chars: int>>"
-_WRAPPER = "content string, template array<struct<slot: string, hash: long>>"
+_LAYOUT = "content string, body array<string>, main string, same_article boolean"
 
 
 def host_of(url: Column | str = "url") -> Column:
@@ -48,9 +50,10 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.9, min_pages: in
     """Learn from all ``pages`` each ``host``'s ``pivot``, ``content`` and ``template``.
 
     A text is constant if ``constant_share`` of the host's distinct pages, and two at least, have it
-    in one slot. Constant text does not count when the content is located. It is listed as template
-    on the evidence of ``min_pages`` pages, by its slot and hash. A whole slot is listed, with a
-    null hash, if it was filled twice as often and ``constant_share`` of its texts recur.
+    in one slot. The content is located from the other texts, each counted once. Constant text is
+    listed as template on the evidence of ``min_pages`` pages, by its slot and hash. So are the
+    texts that recur with different articles, if they make ``constant_share`` of a slot that was
+    filled twice as often and does not hold the body. An article crawled again counts once.
 
     Only shapes and hashes are shuffled, and they are counted by partial aggregates. No task sees
     all pages of a host.
@@ -66,14 +69,20 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.9, min_pages: in
 
     paired = join_lookup(outlines, pivots, "host", 96 + F.octet_length("pivot"), "inner")
     aligned = map_values(F.struct("shape", "pivot", "blocks"), _slot_filler, _SLOTTED)
-    placed = paired.select("host", "pages", F.inline(aligned))
+    page = F.xxhash64("host", "shape", "blocks").alias("page")
+    placed = materialize(paired.select("host", "pages", page, F.inline(aligned)), "placed-texts")
+    constant = F.col("count") >= F.greatest(constant_share * F.col("pages"), F.lit(2))
     texts = placed.groupBy("host", "pages", "slot", "hash", "chars").count()
+    texts = materialize(texts.withColumn("constant", constant), "slot-texts")
 
-    slots = _slot_summaries(texts, constant_share, min_pages)
-    summary = F.collect_list(F.struct("slot", "varying", "constant", "hashes")).alias("slots")
-    hosts = slots.groupBy("host").agg(summary).join(pivots, "host")
-    induced = map_values(F.struct("pivot", "slots"), lambda: _wrapper, _WRAPPER)
-    return materialize(with_fields(hosts, induced).drop("slots"), "wrappers")
+    layouts = materialize(_layouts(texts, pivots), "layouts")
+    fixed = texts.where(F.col("constant") & (F.col("pages") >= min_pages))
+    stock = _stock_texts(_with_articles(placed, texts, layouts), constant_share, min_pages)
+    listed = fixed.select(*stock.columns).union(stock).groupBy("host")
+    templates = listed.agg(F.sort_array(F.collect_set(F.struct("slot", "hash"))).alias("template"))
+    template = F.coalesce(F.when(~F.col("same_article"), F.col("template")), F.array())
+    wrappers = layouts.join(templates, "host", "left").withColumn("template", template)
+    return materialize(wrappers.drop("body", "main", "same_article"), "wrappers")
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -86,30 +95,86 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     pivot. Null or empty markup gives an empty text, and repeated rows stay repeated. Other columns
     are kept, but for ``text``. An empty table gives an empty result.
     """
-    host, wrapper = spare_names(pages, "host", "wrapper")
-    packed = wrappers.select("host", F.struct("pivot", "content", "template")).toDF(host, wrapper)
+    host, wrapper, digest, own = spare_names(pages, "host", "wrapper", "digest", "own")
+    is_long = F.size("template") > _ENTRIES_PER_PAGE
+    template = F.when(is_long, F.array()).otherwise(F.col("template")).alias("template")
+    packed = wrappers.select("host", F.struct("pivot", "content", template)).toDF(host, wrapper)
     size = 128 + F.octet_length(F.col(wrapper)["pivot"]) + 64 * F.size(F.col(wrapper)["template"])
     paired = join_lookup(pages.withColumn(host, host_of()), packed, host, size)
+    if not wrappers.where(is_long).isEmpty():
+        entries = _own_entries(pages, wrappers.where(is_long)).toDF(digest, own)
+        keyed = paired.withColumn(digest, _page_digest())
+        paired = join_lookup(keyed, entries, digest, 64 + 64 * F.size(own))
+        template = F.coalesce(own, F.col(wrapper)["template"])
+        paired = paired.withColumn(wrapper, F.col(wrapper).withField("template", template))
     page = F.struct(whole_text("html").alias("html"), F.col(wrapper).alias("wrapper"))
-    return paired.withColumn("text", map_values(page, _extractor, "string")).drop(host, wrapper)
+    extracted = paired.withColumn("text", map_values(page, _extractor, "string"))
+    return extracted.drop(host, wrapper, digest, own)
+
+
+def _page_digest() -> Column:
+    return digest_of(F.concat_ws("/", host_of(), "html"))
+
+
+def _own_entries(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For the digest of each page, the entries of its host's template whose texts it holds."""
+    hosted = pages.select(host_of().alias("host"), _page_digest().alias("digest"), "html").dropna()
+    hosted = join_lookup(hosted, wrappers.select("host"), "host", 96, "inner")
+    hashes = map_values(F.col("html"), lambda: _outline, _OUTLINE)["blocks"]["hash"]
+    key = F.struct("host", "hash").alias("key")
+    held = hosted.select("digest", "host", F.explode(hashes).alias("hash")).select("digest", key)
+    entries = wrappers.select("host", F.inline("template")).groupBy(key)
+    entries = entries.agg(F.collect_list(F.struct("slot", "hash")).alias("entries"))
+    size = 96 + 64 * F.size("entries")
+    found = join_lookup(held, materialize(entries, "template-texts"), "key", size, "inner")
+    own = found.groupBy("digest").agg(F.flatten(F.collect_set("entries")).alias("entries"))
+    return materialize(own, "page-templates")
+
+
+def _layouts(texts: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Add to each pivot where its content lies, and whether all pages have the same article."""
+    constant, filled = F.col("constant"), F.col("chars") * F.col("count")
+    slots = texts.groupBy("host", "slot").agg(
+        F.sum(F.when(constant, 0).otherwise(F.col("chars"))).alias("varying"),
+        F.sum(F.when(constant, 0).otherwise(filled)).alias("filled"),
+        F.sum(F.when(constant, filled).otherwise(0)).alias("constant"),
+    )
+    summary = F.collect_list(F.struct("slot", "varying", "filled", "constant")).alias("slots")
+    hosts = pivots.join(slots.groupBy("host").agg(summary), "host")
+    located = map_values(F.struct("pivot", "slots"), lambda: _layout, _LAYOUT)
+    return with_fields(hosts, located).drop("slots")
+
 
+def _with_articles(placed: DataFrame, texts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The placed texts outside the body, each with a number for the ``article`` on its page.
 
-def _slot_summaries(texts: DataFrame, constant_share: float, min_pages: int) -> DataFrame:
-    """Each slot's ``varying`` and ``constant`` characters, and its template ``hashes``."""
-    count, chars, pages = F.col("count"), F.col("chars"), F.col("pages")
-    constant = count >= F.greatest(constant_share * pages, F.lit(2))
+    That is the hash of a long text in the main slot. Shared texts are preferred to edited ones, so
+    that near copies agree.
+    """
+    bodies = layouts.select("host", "body", "main")
+    placed = join_lookup(placed, bodies, "host", 128 + 64 * F.size("body"))
+    key = F.xxhash64("host", "slot", "hash", "chars").alias("key")
+    shared = texts.where(F.col("count") > 1).select(key, "count", "constant")
+    main = placed.where(F.col("slot") == F.col("main")).select("page", "hash", "chars", key)
+    main = join_lookup(main, shared, "key", 48).fillna({"count": 1, "constant": False})
+    telling = F.struct(F.col("chars") * F.least("count", F.lit(_USES_OF_STOCK_TEXT)), "hash")
+    varying = main.where(~F.col("constant")).groupBy("page")
+    articles = varying.agg(F.max(telling)["hash"].alias("article"))
+    beside = placed.where(~F.array_contains("body", F.col("slot"))).join(articles, "page", "left")
+    return beside.withColumn("article", F.coalesce("article", "page"))
+
+
+def _stock_texts(placed: DataFrame, constant_share: float, min_pages: int) -> DataFrame:
+    """The ``host``, ``slot`` and ``hash`` of the texts that recur in slots that rotate."""
+    count = F.col("count")
+    texts = placed.groupBy("host", "slot", "hash").agg(F.count_distinct("article").alias("count"))
     recurring = F.sum(F.when(count > 1, count).otherwise(0))
     well_used = (F.sum(count) >= 2 * min_pages) & (F.avg(count) >= _USES_OF_STOCK_TEXT)
-    rotates = well_used & (recurring >= constant_share * F.sum(count))
-    hashes = F.collect_list(F.when(constant & (pages >= min_pages), F.col("hash")))
-    choices = {
-        "varying": (F.lit(0), F.sum(F.when(constant, 0).otherwise(chars))),
-        "constant": (F.sum(chars * count), F.sum(F.when(constant, chars * count).otherwise(0))),
-        "hashes": (F.array(F.lit(None).cast("long")), hashes),
-    }
-    return texts.groupBy("host", "slot").agg(
-        *(F.when(rotates, a).otherwise(b).alias(name) for name, (a, b) in choices.items())
+    slots = texts.groupBy("host", "slot").agg(
+        (well_used & (recurring >= constant_share * F.sum(count))).alias("rotates"),
+        F.collect_list(F.when(count > 1, F.col("hash"))).alias("hashes"),
     )
+    return slots.where("rotates").select("host", "slot", F.explode("hashes").alias("hash"))
 
 
 def _outline(page: str) -> tuple[str, list[tuple]]:
@@ -146,14 +211,17 @@ def _slot_filler() -> Callable[[dict], list[tuple]]:
     return fill
 
 
-def _wrapper(host: dict) -> tuple[str, list[tuple[str, int]]]:
+def _layout(host: dict) -> tuple[str, list[str], str, bool]:
+    """The body is the slots with the bulk of the content. Its main slot fills the pages most."""
     varying = [(slot["slot"], slot["varying"]) for slot in host["slots"]]
     content = _content_path(_stored_shape(host["pivot"]), varying)
     inside = [slot for slot in host["slots"] if slot["slot"].startswith(content)]
     constant = sum(slot["constant"] for slot in inside)
-    if constant > _SAME_ARTICLE_SHARE * (constant + sum(slot["varying"] for slot in inside)):
-        return content, []
-    return content, sorted((slot["slot"], one) for slot in host["slots"] for one in slot["hashes"])
+    sizes = [slot["varying"] for slot in inside]
+    bulk = min(max(sizes), _ARTICLE_SHARE * sum(sizes))
+    body = {slot["slot"]: slot["filled"] for slot in inside if slot["varying"] >= bulk}
+    same_article = constant > _SAME_ARTICLE_SHARE * (constant + sum(sizes))
+    return content, sorted(body), max(sorted(body), key=body.get), same_article
 
 
 def _content_path(shape: Shape, varying: Iterable[tuple[str, int]]) -> str:
@@ -209,7 +277,7 @@ def _without_template(
     listed = {(entry["slot"], entry["hash"]) for entry in template}
     for block in blocks:
         slot = matched.get(block.path)
-        if not listed or listed.isdisjoint([(slot, None), (slot, _hash(block.text))]):
+        if not listed or (slot, _hash(block.text)) not in listed:
             yield block
 
 

@@ -62,6 +62,31 @@ def test_a_second_crawl_and_teasers_do_not_displace_the_content(spark):
     assert texts_of(spark, markup) == articles
 
 
+def test_a_third_crawl_loses_no_part_of_an_article(spark):
+    articles = [[f"Title {n // 3}", prose(n // 3, 100), f"Point {n // 3}"] for n in range(12)]
+    markup = [
+        f"<div><h1>{title}</h1><p>{text}<ul><li>{point}</ul><div>Buy item {n % 3}</div></div>"
+        f"<div><article>{prose(100 + n, 5)}</article></div>"
+        for n, (title, text, point) in enumerate(articles)
+    ]
+    assert texts_of(spark, markup) == ["\n".join(article) for article in articles]
+
+
+def test_a_host_of_mostly_near_copies_keeps_its_articles(spark):
+    shared = [prose(n, 40) for n in range(20)]
+    articles = [[*shared, f"Version {n}"] for n in range(19)] + [[prose(50, 200)]]
+    markup = [f"<div>{paragraphs(one)}</div><div>Day {n}</div>" for n, one in enumerate(articles)]
+    assert texts_of(spark, markup) == ["\n".join(article) for article in articles]
+
+
+@pytest.mark.parametrize("stock", [4, 300])
+def test_a_rotating_slot_loses_only_the_texts_that_recur(spark, stock):
+    articles = [prose(n, 50) for n in range(5 * stock)]
+    boxes = ["A correction.", *(f"Buy item {n % stock}" for n in range(1, len(articles)))]
+    markup = [f"<div><p>{text}<div>{box}</div></div>" for text, box in zip(articles, boxes)]
+    assert texts_of(spark, markup) == [f"{articles[0]}\nA correction.", *articles[1:]]
+
+
 def test_a_page_with_another_layout_is_its_own_pivot(spark):
     usual = [f'<div class="story"><p>{prose(n, 20)}</div>' for n in range(5)]
     other = f"<table><tr><td><a href=/>Home</a><td>{prose(7, 50)}<br>End</table>"
