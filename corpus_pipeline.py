@@ -41,9 +41,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table. Empty ones are clean."""
+    """Drop the documents that hold a passage or short item of ``benchmark``. Empty ones stay."""
     checked = find_leaks(docs.select(*DOCUMENT_COLUMNS), load(spark, sf_dir, "benchmark"))
-    return checked.where(F.size("leaks") == 0).select(*DOCUMENT_COLUMNS)
+    return checked.where(F.size("leaks") + F.size("short_leaks") == 0).select(*DOCUMENT_COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ starts, and the alignment is exact.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,11 @@ from sensorferry.llm.frames import digest_of, join_lookup, spare_names, whole_te
 from sensorferry.llm.hashing import code_points, spaced_words, window_hashes
 from sensorferry.storage.folders import materialize
 
-_LEAKS = "array<struct<item_id: long, edits: int, coverage: double>>"
+_LEAKS = "array<struct<item_id: long, edits: int, coverage: double, is_short: boolean>>"
+# A word may end at a space, and anywhere in the scripts that are written without spaces.
+_WORD_EDGE = regex.compile(
+    r"[ \p{scx=Han}\p{scx=Hiragana}\p{scx=Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+)
 # A text is searched in overlapping halves until each has no more characters and hits than this.
 _AT_ONCE = 1 << 20
 _ALIGNED_AT_ONCE = 4096
@@ -34,7 +40,8 @@ class Matching:
 
     Every stretch of ``passage_chars`` of an item is a passage; a shorter item is one passage. A
     passage may have ``error_rate`` edits for each character, as far as that leaves one q-gram
-    intact. Items under ``min_chars`` would match innocent text, and are no evidence.
+    intact. Items under ``min_chars`` would then match innocent text, so they must occur whole,
+    without edits and at word boundaries.
     """
 
     passage_chars: int = 80
@@ -65,8 +72,9 @@ def find_leaks(
     """Add ``leaks``: the benchmark items of which a passage occurs in the row's whole ``text``.
 
     Each has its ``item_id``, the fewest ``edits`` of any passage, and as ``coverage`` the share of
-    its passages that occur. Null or empty texts, on either side, match nothing. Repeated documents
-    stay repeated, and repeated items count once. Other columns are kept, but for ``leaks``.
+    its passages that occur. The ids of the items under ``min_chars`` that occur are added apart, as
+    ``short_leaks``. Null texts and those without a word, on either side, match nothing. Repeated
+    documents stay repeated, and repeated items count once. Columns of other names are kept.
 
     The benchmark is measured and sent to the tasks in blocks of about ``block_chars``, with one
     scan of the documents for each. Of all blocks but the last, only the findings are kept and
@@ -79,9 +87,9 @@ def find_leaks(
     def leaks_of(block: int) -> Column:
         listed = [tuple(item) for item in items.where(block_of_item == block).collect()]
         shared = docs.sparkSession.sparkContext.broadcast(listed)
-        return map_values(whole_text(), lambda: _Index(shared.value, matching).leaks, _LEAKS)
+        return map_values(whole_text(), lambda: _searcher(shared.value, matching), _LEAKS)
 
-    digest, earlier = spare_names(docs, "digest", "earlier")
+    digest, earlier, both = spare_names(docs, "digest", "earlier", "both")
     texts = docs.select(digest_of(whole_text()).alias(digest), "text")
     findings = None
     for block in range(1, blocks):
@@ -96,7 +104,40 @@ def find_leaks(
         keyed = docs.withColumn(digest, digest_of(whole_text()))
         docs = join_lookup(keyed, findings, digest, 64 + 40 * F.size(earlier))
         leaks = F.concat(leaks, F.coalesce(earlier, F.array()))
-    return docs.withColumn("leaks", F.sort_array(leaks)).drop(digest, earlier)
+    checked = evaluate_once(docs, **{both: F.sort_array(leaks)})
+    short = F.filter(both, lambda leak: leak["is_short"])["item_id"]
+    long = F.filter(both, lambda leak: ~leak["is_short"])
+    long = F.transform(long, lambda leak: leak.dropFields("is_short"))
+    return checked.withColumns({"short_leaks": short, "leaks": long}).drop(digest, earlier, both)
+
+
+def _searcher(items: Sequence[tuple[int, str]], matching: Matching) -> Callable[[str], list[tuple]]:
+    items = [(item_id, normalized(text)) for item_id, text in items]
+    index = _Index([item for item in items if len(item[1]) >= matching.min_chars], matching)
+    short_ids, automaton = defaultdict(list), ahocorasick.Automaton()
+    for item_id, item in items:
+        if 0 < len(item) < matching.min_chars:
+            short_ids[item].append(item_id)
+            automaton.add_word(item, item)
+    automaton.make_automaton()
+
+    def search(text: str) -> list[tuple]:
+        leaks = [(*leak, False) for leak in index.leaks(text)]
+        for item in _whole_items(automaton, normalized(text)) if short_ids else ():
+            leaks += [(item_id, 0, 1.0, True) for item_id in short_ids[item]]
+        return leaks
+
+    return search
+
+
+def _whole_items(automaton: ahocorasick.Automaton, text: str) -> set[str]:
+    """The automaton's items that occur in the text from one word boundary to another."""
+    text = f" {text} "
+    return {
+        item
+        for last, item in automaton.iter(text)
+        if all(_WORD_EDGE.search(text, at, at + 2) for at in (last - len(item), last))
+    }
 
 
 def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -108,8 +149,6 @@ class _Index:
     """The q-grams of a block of benchmark items, laid end to end. A passage goes by its start."""
 
     def __init__(self, items: Sequence[tuple[int, str]], matching: Matching):
-        items = [(item_id, normalized(text)) for item_id, text in items]
-        items = [item for item in items if len(item[1]) >= matching.min_chars]
         chars = np.array([len(text) for _, text in items], np.int64)
         ends = np.cumsum(chars)
         self.q = matching.q

@@ -48,15 +48,16 @@ def jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each document holds a benchmark passage, and of which items."""
+    """Whether each document holds a benchmark passage or a whole short item, and which."""
     checked = find_leaks(load(spark, tables, "documents"), load(spark, tables, "benchmark"))
     return checked.select(
         "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
+        (F.size("leaks") + F.size("short_leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_items"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
         F.array_min("leaks.edits").alias("edits"),
         F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_join(F.col("short_leaks").cast("array<string>"), ",").alias("short_items"),
     )
 
 

@@ -75,6 +75,16 @@ def test_an_excerpt_is_found_wherever_in_the_item_it_starts(spark, chars, typos)
     assert leaks == [brute_force(text, items, Matching()) for text in texts]
 
 
+@pytest.mark.parametrize("block_chars", [10**6, 20])
+def test_short_items_are_found_whole_and_reported_apart(spark, block_chars):
+    items = ["Who wrote Kanora?", "今日は雨が降る。", "who wrote kanora", "?!"]
+    texts = ["So: WHO wrote\nKanora", "彼は今日は雨が降ると言った", "who wrote kanoras", "?!", None]
+    benchmark = frame(spark, "benchmark", enumerate(items))
+    checked = find_leaks(documents(spark, texts), benchmark, block_chars=block_chars)
+    found = [row[1:] for row in rows_of(checked, "doc_id", "short_leaks", "leaks")]
+    assert found == [([0, 2], []), ([1], [])] + [([], [])] * 3
+
+
 def test_the_sample_documents_are_flagged_exactly_where_they_hold_an_item(spark, tables):
     items = [normalized(row["text"]) for row in stored_rows(tables, "benchmark")]
     texts = {row["doc_id"]: normalized(row["text"]) for row in stored_rows(tables, "documents")}

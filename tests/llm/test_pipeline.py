@@ -4,7 +4,7 @@ import corpus_pipeline
 from sensorferry.llm.tables import DOCUMENT_COLUMNS
 from sensorferry.storage.folders import materialize
 from tests.helpers import rows_of
-from tests.llm.corpus import SYLLABLES, frame, prose, with_clashes
+from tests.llm.corpus import SYLLABLES, documents, frame, prose, with_clashes
 
 ITEM = prose(-1_000, 30)
 
@@ -43,5 +43,14 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         assert Counter(order[start : start + 16]) == {"big": 8, "small": 4, None: 4}
 
 
+def test_a_copy_of_a_short_item_is_dropped(spark, tmp_path):
+    # The question is made up for the test.
+    benchmark = frame(spark, "benchmark", [(1, "Who wrote Kanora?")])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, ["Quiz: who wrote Kanora?", "Who wrote it?"])
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert rows_of(kept, "doc_id") == [(1,)]
+
+
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
