@@ -1,6 +1,7 @@
 """Dump files as wholes: their sizes, how far they repeat each other and which could be retired."""
 
 from collections.abc import Iterator
+from functools import reduce
 from heapq import heapify, heappop, heappush
 from itertools import groupby
 from operator import itemgetter
@@ -18,6 +19,8 @@ from sensorferry.sources.dumps import is_blank
 from sensorferry.storage.folders import materialize
 
 _FILES_PER_SHARE = 64
+# One task solves a group of files only if it has no more pairs of a file and a set of holders.
+_HOLDINGS_PER_TASK = 200_000
 
 
 def count_per_file(lines: DataFrame) -> DataFrame:
@@ -86,15 +89,48 @@ def choose_dumps_to_keep(hits: DataFrame) -> DataFrame:
     A pick changes only what the files that overlap it can add. So each connected group of files is
     solved on its own, from its sets of holders rather than its readings. What a group's picks add
     never rises, and sorting all picks by that gives the order of one greedy loop over all files.
+
+    A group that is measured as small is solved within a task. From a larger one, files are picked
+    in passes over all tasks, and what remains is split again, until it is small as a whole.
     """
-    holder_sets = _holder_sets(hits)
+    holder_sets, picks = _holder_sets(hits), []
+    while _holdings(holder_sets).count() > _HOLDINGS_PER_TASK:
+        holdings = materialize(_grouped_holdings(holder_sets), "holdings")
+        sizes = holdings.groupBy("group").count()
+        large = materialize(sizes.where(F.col("count") > _HOLDINGS_PER_TASK), "large-groups")
+        picks.append(_picks_within_tasks(holdings.join(large, "group", "anti")))
+        holdings = holdings.join(large, "group", "semi")
+        unbeaten = materialize(_unbeaten_files(holdings), "unbeaten-files")
+        picks = [materialize(reduce(DataFrame.union, picks, unbeaten), "cover-picks")]
+
+        covered = holdings.join(unbeaten, "file_name", "semi").select("set_id")
+        left = holdings.join(covered, "set_id", "anti")
+        holder_sets = materialize(holder_sets.join(left, "set_id", "semi"), "holders")
+    last = _picks_within_tasks(_holdings(holder_sets).withColumn("group", F.lit("")))
+    return _in_greedy_order(materialize(reduce(DataFrame.union, picks, last), "cover-picks"))
+
+
+def _grouped_holdings(holder_sets: DataFrame) -> DataFrame:
     links = holder_sets.select(F.col("files")[0].alias("a"), F.explode("files").alias("b"))
     groups = connected_components(links).toDF("file_name", "group")
     holdings = _holdings(holder_sets).join(groups, "file_name", "left")
-    grouped = holdings.withColumn("group", F.coalesce("group", "file_name")).repartition("group")
-    in_order = grouped.sortWithinPartitions("group", "file_name")
-    picks = map_rows(in_order, _greedy_picks, "file_name string, new_keys long")
-    return _in_greedy_order(materialize(picks, "cover-picks"))
+    return holdings.withColumn("group", F.coalesce("group", "file_name"))
+
+
+def _unbeaten_files(holdings: DataFrame) -> DataFrame:
+    """The files that beat all that they overlap. A greedy loop picks each before its gain falls."""
+    gains = holdings.groupBy("file_name").agg(
+        F.sum("keys").alias("new_keys"), F.count("*").alias("sets")
+    )
+    best = F.min(F.struct(-F.col("new_keys"), "file_name"))["file_name"].alias("file_name")
+    wins = holdings.join(gains, "file_name").groupBy("set_id").agg(best).groupBy("file_name")
+    unbeaten = gains.join(wins.count(), "file_name").where(F.col("count") == F.col("sets"))
+    return unbeaten.select("file_name", "new_keys")
+
+
+def _picks_within_tasks(holdings: DataFrame) -> DataFrame:
+    in_order = holdings.repartition("group").sortWithinPartitions("group", "file_name")
+    return map_rows(in_order, _greedy_picks, "file_name string, new_keys long")
 
 
 def _greedy_picks(holdings: Iterator[dict]) -> Iterator[tuple[str, int]]:

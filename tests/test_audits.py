@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from sensorferry.audits import files
 from sensorferry.audits.files import choose_dumps_to_keep, dump_overlap
 from sensorferry.audits.reconciliation import room_day_digests
 from sensorferry.plans import dumps, shared_sql, verification
@@ -41,6 +42,23 @@ def test_the_greedy_order_holds_across_sites_and_ties(spark, seed):
     assert_same_rows(choose_dumps_to_keep(hits(spark, *rows)), greedy_cover(holdings))
 
 
+def test_no_task_is_handed_a_large_group_of_files(spark, monkeypatch):
+    spans = {"a": (0, 6), "b": (4, 10), "c": (9, 12), "d": (11, 14), "e": (13, 20), "f": (30, 32)}
+    holdings = [(f"{name}.json", str(n)) for name, span in spans.items() for n in range(*span)]
+    handed, map_rows = [], files.map_rows
+
+    def measuring(rows, *arguments):
+        handed.extend(count for _, count in rows.groupBy("group").count().collect())
+        return map_rows(rows, *arguments)
+
+    monkeypatch.setattr(files, "map_rows", measuring)
+    monkeypatch.setattr(files, "_HOLDINGS_PER_TASK", 8, raising=False)
+    time = "2023-01-01T00:00:00"
+    rows = ({"file_name": name, "number": room, "jptime": time} for name, room in holdings)
+    assert_same_rows(choose_dumps_to_keep(hits(spark, *rows)), greedy_cover(holdings))
+    assert max(handed) <= 8
+
+
 def test_a_chain_of_files_takes_far_fewer_jobs_than_it_has_files(spark):
     holdings = [(f"{n:04}.json", str(n + step)) for n in range(1_000) for step in (0, 1)]
     time = "2023-01-01T00:00:00"
