@@ -8,7 +8,9 @@ shard never change order. The blocks of all passes give the common prefixes (as
 Manzini, 2017).
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,9 @@ from sensorferry.llm.hashing import run_starts
 # Two ranks and a position must fit into one 63-bit sort key.
 MAX_SHARD_SYMBOLS = 2**21 - 1
 
+# The symbols of a string are bytes, or words.
+type String = bytes | list[bytes]
+
 
 class _Level(NamedTuple):
     """For each row, its block at some depth, and the row that lies that many symbols further on."""
@@ -100,7 +105,7 @@ def _common_prefixes(
 
 
 def repeated_spans(
-    shards: Sequence[Sequence[bytes]], weights: Sequence[int], window: int
+    shards: Sequence[Sequence[String]], weights: Sequence[int], window: int
 ) -> list[list[tuple[int, int]]]:
     """For each string of the shards, the spans covered by windows that occur twice or more.
 
@@ -110,9 +115,9 @@ def repeated_spans(
     strings = [string for shard in shards for string in shard]
     sizes = np.array([len(string) + 1 for string in strings])
     ends = np.cumsum(sizes)
-    symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8)
-    symbols = symbols.astype(np.min_scalar_type(256 + len(strings)))
-    symbols[ends - 1] = 256 + np.arange(len(strings))
+    symbols, alphabet = _numbered(strings)
+    symbols = symbols.astype(np.min_scalar_type(alphabet + len(strings)))
+    symbols[ends - 1] = alphabet + np.arange(len(strings))
 
     transforms, positions, start = [], [], 0
     for end in ends[np.cumsum([len(shard) for shard in shards if shard]) - 1]:
@@ -136,3 +141,12 @@ def repeated_spans(
         origin = int(ends[owners[first]] - sizes[owners[first]])
         spans[owners[first]].append((first - origin, last + window - origin))
     return spans
+
+
+def _numbered(strings: Sequence[String]) -> tuple[np.ndarray, int]:
+    """All symbols as numbers, with a spare place after each string; and the alphabet's size."""
+    if isinstance(strings[0], bytes):
+        return np.frombuffer(b"\0".join([*strings, b""]), np.uint8), 256
+    numbers = defaultdict(count().__next__)
+    words = chain.from_iterable([*string, b""] for string in strings)
+    return np.fromiter(map(numbers.__getitem__, words), np.int64), len(numbers)

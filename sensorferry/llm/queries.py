@@ -62,14 +62,20 @@ def decontamination(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
+    """What each document loses when all repeated strings of 400 bytes are removed.
+
+    A repeated passage of over 50 words can be shorter than that and stay. ``n_passage_bytes``
+    counts the bytes in all repeated passages of so many words, removed or not.
+    """
     n_bytes = F.octet_length(whole_text()).cast("long")
-    return remove_repeats(load(spark, tables, "documents")).select(
+    covered = F.aggregate("passages", F.lit(0), lambda n, span: n + (span["end"] - span["start"]))
+    return remove_repeats(load(spark, tables, "documents"), min_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered.cast("long").alias("n_passage_bytes"),
     )
 
 

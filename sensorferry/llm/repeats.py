@@ -9,10 +9,14 @@ yields the repeated intervals.
 
 An anchor with more segments than one merge should hold, such as that of a passage which a third of
 all documents quote, is dealt out again by longer anchors.
+
+A window counts bytes or words. Both kinds are searched in the same passes, and their segments are
+told apart by ``in_words``.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -38,14 +42,19 @@ from sensorferry.storage.folders import materialize
 CROWDED_BYTES = 512 << 10
 MAX_WINDOW = bwt.MAX_SHARD_SYMBOLS // 4
 
-_MERGE_BYTES = 16 << 10
+_MERGE_SYMBOLS = 16 << 10
 _SHARDS_PER_MERGE = 4
 _WINDOWS_AT_ONCE = 1 << 15
+_LAST_LEVEL = 2
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 _SPANS = "array<struct<start: int, end: int>>"
-_SEGMENTS = "array<struct<start: int, size: int, anchor: long, periodic: boolean, digest: binary>>"
+_SEGMENTS = """array<struct<
+    in_words: boolean, start: int, size: int, anchor: long, periodic: boolean, digest: binary>>"""
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, min_words: int | None = None
+) -> DataFrame:
     """Add the ``removed`` spans of each row's ``text``, and the bytes that are ``kept``.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts elsewhere, in any
@@ -53,55 +62,78 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     other, and no match crosses documents. Spans are maximal, in order, and give ``start`` and
     exclusive ``end`` in UTF-8 bytes. ``kept`` is binary, as a span may end inside a character.
 
+    With ``min_words``, ``passages`` gives in the same way the spans under each run of so many words
+    that also starts elsewhere, however few bytes it has. Words are split at ASCII white space, of
+    any kind and length. Passages are only reported, and do not change what is removed.
+
     Null counts as empty, and a text under ``min_bytes`` is kept whole. Ids play no part. Other
     columns are kept, unless they bear the name of an added one. An empty table gives an empty
     result.
     """
     if not 0 < min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW}, not {min_bytes}")
-    data = whole_text().cast("binary")
-    texts = docs.select(data.alias("data"), F.lit(1).cast("long").alias("weight"))
-    anchor_sizes = sorted({-(-min_bytes // 4), min_bytes - min_bytes // 12, min_bytes})
-    found = materialize(_repeated_spans(texts, min_bytes, anchor_sizes), "repeated-spans")
+    if min_words is not None and not 0 < min_words <= MAX_WINDOW:
+        raise ValueError(f"min_words must be from 1 to {MAX_WINDOW}, not {min_words}")
+    windows = {False: min_bytes} | ({True: min_words} if min_words else {})
+    names = {in_words: "passages" if in_words else "removed" for in_words in windows}
+    data, either = whole_text().cast("binary"), F.lit(None).cast("boolean").alias("in_words")
+    texts = docs.select(either, data.alias("data"), F.lit(1).cast("long").alias("weight"))
+    of_kind = (
+        F.flatten(F.collect_list(F.when(F.col("in_words") == in_words, F.col("spans")))).alias(name)
+        for in_words, name in names.items()
+    )
+    by_text = _repeated_spans(texts, windows).groupBy("digest")
+    found = materialize(by_text.agg(F.struct(*of_kind).alias("spans")), "repeated-spans")
 
     digest, spans = spare_names(docs, "digest", "spans")
     keyed = docs.withColumn(digest, digest_of(data))
-    joined = join_lookup(keyed, found.toDF(digest, spans), digest, 64 + 32 * F.size(spans))
-    marked = joined.withColumn("removed", F.coalesce(spans, F.array())).drop(digest, spans)
+    added = {name: F.coalesce(F.col(spans)[name], F.array()) for name in names.values()}
+    row_bytes = sum(64 + 32 * F.size(one) for one in added.values())
+    joined = join_lookup(keyed, found.toDF(digest, spans), digest, row_bytes)
+    marked = joined.withColumns(added).drop(digest, spans)
     return marked.withColumn("kept", using(data, partial(_outside, F.col("removed"))))
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int]) -> DataFrame:
-    """The ``digest`` and ``spans`` of each ``data`` with repeats; a row counts ``weight`` times."""
+def _repeated_spans(texts: DataFrame, windows: Mapping[bool, int], level: int = 0) -> DataFrame:
+    """The ``digest`` and ``spans`` of each ``data`` with repeats; a row counts ``weight`` times.
+
+    Windows and results go by ``in_words``. A text in which that is null is searched by all windows.
+    """
     texts = texts.withColumn("owner", digest_of(F.col("data")))
-    uses = _possible_repeats(texts, window, anchor_sizes[0])
+    uses = _possible_repeats(texts, windows, level)
     segments, crowded = _distinct_segments(texts, uses)
 
     # A whole window as its own anchor has only copies of itself, so the last level is not crowded.
-    if len(anchor_sizes) == 1 or crowded.isEmpty():
-        found = _merge_by_anchor(segments, window)
+    if level == _LAST_LEVEL or crowded.isEmpty():
+        found = _merge_by_anchor(segments, windows)
     else:
         segments = materialize(segments, "segments")
         again = materialize(segments.join(crowded, "anchor", "semi"), "crowded-segments")
-        found = _merge_by_anchor(segments.join(crowded, "anchor", "anti"), window).union(
-            _repeated_spans(again.select("data", "weight"), window, anchor_sizes[1:])
+        found = _merge_by_anchor(segments.join(crowded, "anchor", "anti"), windows).union(
+            _repeated_spans(again.select("in_words", "data", "weight"), windows, level + 1)
         )
 
-    located = uses.join(found, "digest").select("owner", "start", F.explode("spans").alias("span"))
+    located = uses.join(found, ["in_words", "digest"]).withColumn("span", F.explode("spans"))
     moved = ((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end"))
-    owners = located.groupBy(F.col("owner").alias("digest"))
+    owners = located.groupBy("in_words", F.col("owner").alias("digest"))
     gathered = owners.agg(F.collect_set(F.struct(*moved)).alias("all"))
-    edges = gathered.select(
-        "digest", F.sort_array("all.start").alias("starts"), F.sort_array("all.end").alias("ends")
-    )
-    return edges.select("digest", _maximal_spans(F.col("starts"), F.col("ends")).alias("spans"))
+    edges = {"starts": F.sort_array("all.start"), "ends": F.sort_array("all.end")}
+    spans = _maximal_spans(F.col("starts"), F.col("ends")).alias("spans")
+    return gathered.withColumns(edges).select("in_words", "digest", spans)
 
 
-def _possible_repeats(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
+def _possible_repeats(texts: DataFrame, windows: Mapping[bool, int], level: int) -> DataFrame:
     """Where the segments lie whose anchor occurs more than once. No text is shuffled for this."""
-    cut = map_values(
-        F.col("data"), lambda: lambda data: list(_segments(data, window, anchor_size)), _SEGMENTS
-    )
+
+    def segments_of(text: dict) -> list[tuple]:
+        return [
+            segment
+            for in_words, window in windows.items()
+            if text["in_words"] in (None, in_words)
+            for segment in _segments(text["data"], in_words, window, level)
+        ]
+
+    cut = map_values(F.struct("in_words", "data"), lambda: segments_of, _SEGMENTS)
     segments = materialize(texts.select("owner", "weight", F.inline(cut)), "segment-places")
     occurrences = F.sum(F.col("weight") + F.col("periodic").cast("long")).alias("occurrences")
     shared = segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1)
@@ -110,11 +142,12 @@ def _possible_repeats(texts: DataFrame, window: int, anchor_size: int) -> DataFr
 
 
 def _distinct_segments(texts: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each segment's ``anchor``, ``data`` and total ``weight``; and the crowded anchors."""
-    distinct = uses.groupBy("anchor", "digest", "size").agg(
+    """Each segment's kind, ``anchor``, ``data`` and total ``weight``; and the crowded anchors."""
+    distinct = uses.groupBy("in_words", "anchor", "digest", "size").agg(
         F.sum("weight").alias("weight"), F.min(F.struct("owner", "start")).alias("place")
     )
-    listed = F.collect_list(F.struct("place.start", "size", "anchor", "weight")).alias("wanted")
+    segment = F.struct("in_words", "place.start", "size", "anchor", "weight")
+    listed = F.collect_list(segment).alias("wanted")
     wanted = materialize(distinct.groupBy("place.owner").agg(listed), "wanted-segments")
     loads = wanted.select(F.inline("wanted")).groupBy("anchor").agg(F.sum("size").alias("load"))
     crowded = materialize(loads.where(F.col("load") > CROWDED_BYTES), "crowded-anchors")
@@ -124,22 +157,33 @@ def _distinct_segments(texts: DataFrame, uses: DataFrame) -> tuple[DataFrame, Da
     holding = texts.select("owner", "data").dropDuplicates(["owner"]).join(owners, "owner", "semi")
     places = holding.join(wanted, "owner").select("data", F.inline("wanted"))
     cut_out = F.substring("data", F.col("start") + 1, F.col("size")).alias("data")
-    return places.select("anchor", cut_out, "weight"), broadcast_if_small(crowded, 32)
+    return places.select("in_words", "anchor", cut_out, "weight"), broadcast_if_small(crowded, 32)
 
 
-def _merge_by_anchor(segments: DataFrame, window: int) -> DataFrame:
+def _merge_by_anchor(segments: DataFrame, windows: Mapping[bool, int]) -> DataFrame:
     def search(rows: Iterator[dict]) -> Iterator[tuple]:
-        for pack in _packs(rows):
-            count = max(_SHARDS_PER_MERGE, 4 * window * len(pack) // bwt.MAX_SHARD_SYMBOLS + 1)
-            shards = [pack[shard::count] for shard in range(count)]
-            dealt = [row for shard in shards for row in shard]
-            strings = [[row["data"] for row in shard] for shard in shards]
-            found = bwt.repeated_spans(strings, [row["weight"] for row in dealt], window)
-            yield from ((_digest(row["data"]), spans) for row, spans in zip(dealt, found) if spans)
+        for in_words, of_kind in groupby(rows, itemgetter("in_words")):
+            split = bytes.split if in_words else bytes
+            for pack in _packs(row | {"string": split(row["data"])} for row in of_kind):
+                yield from _merge(pack, in_words, windows[in_words])
 
     together = segments.repartition(shuffle_partitions(segments), "anchor")
-    in_order = together.sortWithinPartitions("anchor")
-    return map_rows(in_order, search, f"digest binary, spans {_SPANS}")
+    in_order = together.sortWithinPartitions("in_words", "anchor")
+    return map_rows(in_order, search, f"in_words boolean, digest binary, spans {_SPANS}")
+
+
+def _merge(pack: list[dict], in_words: bool, window: int) -> Iterator[tuple]:
+    """The segments of a pack that hold repeats, each with their spans in bytes."""
+    count = max(_SHARDS_PER_MERGE, 4 * window * len(pack) // bwt.MAX_SHARD_SYMBOLS + 1)
+    shards = [pack[shard::count] for shard in range(count)]
+    dealt = [row for shard in shards for row in shard]
+    strings = [[row["string"] for row in shard] for shard in shards]
+    found = bwt.repeated_spans(strings, [row["weight"] for row in dealt], window)
+    for row, spans in zip(dealt, found):
+        if spans:
+            starts, ends = _edges(row["data"], in_words)
+            in_bytes = [(starts[first], ends[stop - 1]) for first, stop in spans]
+            yield in_words, _digest(row["data"]), in_bytes
 
 
 def _packs(rows: Iterator[dict]) -> Iterator[list[dict]]:
@@ -148,22 +192,29 @@ def _packs(rows: Iterator[dict]) -> Iterator[list[dict]]:
     for _, of_anchor in groupby(rows, itemgetter("anchor")):
         for row in of_anchor:
             pack.append(row)
-            size += len(row["data"])
-        if size >= _MERGE_BYTES:
+            size += len(row["string"])
+        if size >= _MERGE_SYMBOLS:
             yield pack
             pack, size = [], 0
     if pack:
         yield pack
 
 
-def _segments(data: bytes, window: int, anchor_size: int) -> Iterator[tuple]:
+def _segments(data: bytes, in_words: bool, window: int, level: int) -> Iterator[tuple]:
     """Cut a text so that each window lies in exactly one segment, of under two windows' size.
 
     A segment is ``periodic`` if its anchor recurs within it, so that it may repeat itself.
     """
-    for origin in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        piece = data[origin : origin + _WINDOWS_AT_ONCE + window - 1]
-        hashes = window_hashes(np.frombuffer(piece, np.uint8), anchor_size).view(np.int64)
+    anchor_size = (-(-window // 4), window - window // 12, window)[level]
+    if in_words:
+        # These hashes only choose anchors. The merge tells words apart by their bytes.
+        symbols = np.fromiter(map(zlib.crc32, data.split()), np.uint32)
+    else:
+        symbols = np.frombuffer(data, np.uint8)
+    starts, ends = _edges(data, in_words)
+    for origin in range(0, len(symbols) - window + 1, _WINDOWS_AT_ONCE):
+        piece = symbols[origin : origin + _WINDOWS_AT_ONCE + window - 1]
+        hashes = window_hashes(piece, anchor_size).view(np.int64)
         anchors = _sliding_minimum(hashes, window - anchor_size + 1)
         changes = run_starts(anchors)
         recurs = hashes[: len(anchors)] == anchors
@@ -177,9 +228,18 @@ def _segments(data: bytes, window: int, anchor_size: int) -> Iterator[tuple]:
             np.logical_or.reduceat(recurs, firsts).tolist(),
         )
         for first, stop, anchor, periodic in runs:
-            for start in range(first, stop, window):
-                segment = piece[start : min(start + window, stop) + window - 1]
-                yield origin + start, len(segment), anchor, periodic, _digest(segment)
+            for at in range(first, stop, window):
+                start, end = starts[origin + at], ends[origin + min(at + window, stop) + window - 2]
+                yield in_words, start, end - start, anchor, periodic, _digest(data[start:end])
+
+
+def _edges(data: bytes, in_words: bool) -> tuple[Sequence[int], Sequence[int]]:
+    """Where each symbol of a text starts, and where it ends."""
+    if not in_words:
+        return range(len(data)), range(1, len(data) + 1)
+    spaces = np.frombuffer((b" " + data + b" ").translate(_IS_SPACE), bool)
+    edges = memoryview(np.flatnonzero(spaces[1:] != spaces[:-1]))
+    return edges[::2], edges[1::2]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

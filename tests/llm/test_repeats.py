@@ -1,15 +1,18 @@
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorferry.llm import bwt, frames, queries, repeats
 from sensorferry.llm.repeats import remove_repeats
+from sensorferry.sources.tables import table_location
 from tests.helpers import rows_of
 from tests.llm.corpus import (
     assert_clashes_kept,
@@ -38,6 +41,32 @@ def brute_force(texts, window):
     return results
 
 
+def brute_force_passages(texts, window):
+    """Each text's spans of bytes under repeated runs of words."""
+    runs = [
+        [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
+        for words in map(bytes.split, texts)
+    ]
+    counts = Counter(run for of_text in runs for run in of_text)
+    results = []
+    for text, of_text in zip(texts, runs):
+        words, spans = list(re.finditer(rb"\S+", text)), []
+        for run, first, last in zip(of_text, words, words[window - 1 :]):
+            if counts[run] > 1:
+                overlaps = spans and first.start() < spans[-1][1]
+                spans.append((spans.pop()[0] if overlaps else first.start(), last.end()))
+        results.append(spans)
+    return results
+
+
+def assert_passages_match_brute_force(spark, texts, min_bytes, min_words):
+    searched = remove_repeats(documents(spark, texts), min_bytes, min_words)
+    found = rows_of(searched, "doc_id", "removed", "kept", "passages")
+    encoded = [(text or "").encode() for text in texts]
+    assert [row[1:3] for row in found] == brute_force(encoded, min_bytes)
+    assert [row[3] for row in found] == brute_force_passages(encoded, min_words)
+
+
 def assert_matches_brute_force(spark, texts, window):
     found = rows_of(remove_repeats(documents(spark, texts), window), "doc_id", "removed", "kept")
     expected = brute_force([(text or "").encode() for text in texts], window)
@@ -67,12 +96,53 @@ def test_repeated_intervals_match_brute_force(strings, window, first_twice):
 
 def test_the_sample_documents_match_brute_force(spark, tables):
     texts = {row["doc_id"]: row["text"].encode() for row in stored_rows(tables, "documents")}
+    passages = dict(zip(texts, brute_force_passages(texts.values(), 51)))
     assert rows_of(queries.suffix_dedup(spark, tables)) == sorted(
         (doc_id, len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest())
+        + (sum(end - start for start, end in passages[doc_id]),)
         for (doc_id, text), (spans, kept) in zip(texts.items(), brute_force(texts.values(), 400))
     )
 
 
+def test_a_passage_of_over_50_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    over, fifty = " ".join(f"é{n}" for n in range(51)), " ".join(f"w{n}" for n in range(50))
+    texts = [f"one {over} two", f"three\n{over}", f"four {fifty} five", f"six {fifty}", None]
+    documents(spark, texts).write.parquet(table_location(str(tmp_path), "documents"))
+    report = queries.suffix_dedup(spark, str(tmp_path))
+    size = len(over.encode())
+    expected = [(0, 0, size), (1, 0, size), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    assert rows_of(report, "doc_id", "n_removed", "n_passage_bytes") == expected
+
+
+def test_passages_are_whole_words_however_they_are_spaced(spark):
+    first, second, long = prose(1, 51), prose(2, 51), prose(3, 34_000)
+    texts = [None, "", " \n" * 300, f"\t{first}\n", first.replace(" ", " \r\n")]
+    texts += [second, f"x{second}", f"{second}x", "a " * 51, "b " * 52, "c\0 é " * 200]
+    texts += [f"{prose(4, 51)} and {prose(4, 51)}", prose(5, 60), prose(5, 60)]
+    texts += [long, " ".join(long.split()[32_740:32_840])]
+    assert_passages_match_brute_force(spark, texts, 400, 51)
+
+
+def test_crowded_passages_are_dealt_out_again_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED_BYTES", 60)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    dice, passage = random.Random(0), list("cdefghijklmnopqr")
+
+    def noise():
+        return dice.choices(["a", "b", "ab"], [5, 5, 1], k=dice.randrange(20))
+
+    texts = [" ".join(noise() + passage[dice.randrange(12) :] + noise()) for _ in range(150)]
+    # Twelve words of one letter have 23 bytes, so some segments are the same in both units.
+    assert_passages_match_brute_force(spark, texts, 23, 12)
+
+
+def test_passages_with_other_columns_empty_tables_and_no_words(spark):
+    assert_clashes_kept(remove_repeats(with_clashes(documents(spark, ["a a a"])), min_words=2))
+    assert remove_repeats(documents(spark, []), min_words=2).select("passages").collect() == []
+    with pytest.raises(ValueError, match="min_words"):
+        remove_repeats(documents(spark, []), min_words=0)
+
+
 def test_edges_overlaps_and_long_texts(spark):
     first, second, long = prose(1, 100)[:400], prose(2, 100)[:400], prose(3, 30_000)
     texts = [None, "", f"<{first}>", f"[{first}]", f"<{second[1:]}>", f"[{second[1:]}]"]
