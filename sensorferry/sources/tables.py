@@ -41,7 +41,9 @@ def load_all(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
 
 def streamed_readings(spark: SparkSession, location: str) -> LayeredTable:
     """The table of readings that a stream keeps at a location."""
-    return LayeredTable(spark, location, schema.TRACED_READING, "jptime", merge_traced)
+    return LayeredTable(
+        spark, location, schema.TRACED_READING, "jptime", merge_traced, key=schema.TIME_FIRST
+    )
 
 
 def scan_readings(spark: SparkSession, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ rewritten.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,18 +22,22 @@ LAYERS_PER_TIER = 8
 
 @dataclass(frozen=True)
 class LayeredTable:
-    """The table at ``location``. ``combine`` must not depend on the order or grouping of rows."""
+    """The table at ``location``. ``combine`` must not depend on the order or grouping of rows.
+
+    If ``combine`` leaves one row for each value of some columns, those can be given as ``key``.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
     time_column: str
     combine: Callable[[DataFrame], DataFrame]
+    key: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The table as of its latest commit."""
         layers = self._layers()
-        return self._scan(layers) if len(layers) < 2 else self.combine(self._scan(layers))
+        return self._scan(layers) if len(layers) < 2 else self.combine(self._scan_by_key(layers))
 
     def append(self, batch: DataFrame, folder: str) -> dict:
         """Add a batch as the work of a commit into ``folder``, and return the commit's facts."""
@@ -42,7 +46,7 @@ class LayeredTable:
             alike = {name: rows for name, rows in layers.items() if _tier(rows) == tier}
             if len(alike) >= LAYERS_PER_TIER:
                 layers = {name: rows for name, rows in layers.items() if name not in alike}
-                layers |= self._write(self._scan(alike), f"{folder}/tier-{tier}")
+                layers |= self._write(self._scan_by_key(alike), f"{folder}/tier-{tier}")
         return {"layers": layers}
 
     def _write(self, rows: DataFrame, path: str) -> dict[str, int]:
@@ -62,6 +66,11 @@ class LayeredTable:
         paths = (f"{self.location}/{name}" for name in layers)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _scan_by_key(self, layers: dict[str, int]) -> DataFrame:
+        """A layer holds each key once, so there is nothing to combine before the shuffle."""
+        rows = self._scan(layers)
+        return rows.repartition(*self.key) if self.key else rows
+
 
 def _tier(rows: int) -> int:
     return int(math.log(max(rows, 1), LAYERS_PER_TIER))

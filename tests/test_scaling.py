@@ -1,5 +1,6 @@
 """The shapes of plans that must stay cheap, and the spreading of hot keys."""
 
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -9,15 +10,17 @@ from sensorferry.analytics.thinning import thin_readings
 from sensorferry.functions.times import from_micros
 from sensorferry.jobs.load import load_hits, merged_and_rejected
 from sensorferry.operators.cleaning import clean_hits
-from sensorferry.operators.merging import merge_duplicates, upsert_fill_nulls
+from sensorferry.operators.merging import merge_duplicates, traced, upsert_fill_nulls
 from sensorferry.operators.ordered import SLICE, in_slices
 from sensorferry.operators.publishing import bulk_actions, route_constant
 from sensorferry.operators.skew import hot_keys, salted_join
 from sensorferry.plans import cleaning, dumps, steps, verification
 from sensorferry.session import overridden
 from sensorferry.sources.arrays import scan_files
-from sensorferry.sources.tables import load
-from tests.helpers import plan_of, rows_of, write_files
+from sensorferry.sources.tables import load, streamed_readings
+from sensorferry.storage import layered_table
+from sensorferry.storage.journal import Journal
+from tests.helpers import NOON, hits, plan_of, rows_of, write_files
 
 
 def test_cleaning_parses_each_time_once_and_merges_before_its_only_shuffle(spark, tables):
@@ -48,6 +51,18 @@ def test_a_load_reads_its_input_once_and_gives_each_file_its_own_times(spark, ta
     assert len(spans) >= 8 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
 
 
+def test_the_layers_of_a_stream_are_sorted_only_after_their_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered_table, "LAYERS_PER_TIER", 2)
+    table, journal = streamed_readings(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    for file_name, room, ppm in [("b", "", "2"), ("c", "a", None), ("a", "", "1")]:
+        hit = {"file_name": file_name, "number": room, "jptime": NOON.isoformat(), "ppm": ppm}
+        journal.commit("batch", partial(table.append, traced(clean_hits(hits(spark, hit, hit)))))
+    assert sorted(journal.latest().facts["layers"].values()) == [1, 2]
+    after_shuffle, before_shuffle = plan_of(table.read()).split("Exchange")
+    assert after_shuffle.count("Sort [") == 1 and "Sort" not in before_shuffle
+    assert rows_of(table.read(), "number", "ppm") == [("", 1), ("A", None)]
+
+
 def test_lineage_gathers_nothing(spark, tables):
     assert "collect_" not in plan_of(cleaning.merge_lineage(spark, tables))
 
