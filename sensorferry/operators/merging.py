@@ -40,9 +40,19 @@ def traced(readings: DataFrame) -> DataFrame:
 
 def merge_traced(readings: DataFrame) -> DataFrame:
     """One traced reading per room and time. Merging in steps, in any order, gives the same."""
-    values = {name: F.min_by(name, f"{name}_from") for name in VALUES}
-    origins = {f"{name}_from": F.min(f"{name}_from") for name in VALUES}
-    return readings.groupBy(*TIME_FIRST).agg(*named(values | origins)).select(*FIELDS, *origins)
+
+    def claim(name: str) -> Column:
+        placed_value = F.struct(*(f"{name}_from.{part}" for part in ARRIVAL), name)
+        return F.when(F.col(f"{name}_from").isNotNull(), placed_value).alias(name)
+
+    def origin(name: str) -> Column:
+        place = F.struct(*(f"{name}.{part}" for part in ARRIVAL))
+        return F.when(F.col(name).isNotNull(), place).alias(f"{name}_from")
+
+    claims = readings.select(*KEY, *map(claim, VALUES)).groupBy(*TIME_FIRST)
+    earliest = claims.agg(*(F.min(name).alias(name) for name in VALUES))
+    values = (F.col(name)[name].alias(name) for name in VALUES)
+    return earliest.select(*KEY, *values, *map(origin, VALUES))
 
 
 def _outcome(was_stored: Column, filled: Sequence[Column]) -> Column:

@@ -10,11 +10,12 @@ from sensorferry.analytics.thinning import thin_readings
 from sensorferry.functions.times import from_micros
 from sensorferry.jobs.load import load_hits, merged_and_rejected
 from sensorferry.operators.cleaning import clean_hits
-from sensorferry.operators.merging import merge_duplicates, traced, upsert_fill_nulls
+from sensorferry.operators.merging import merge_duplicates, merge_traced, traced, upsert_fill_nulls
 from sensorferry.operators.ordered import SLICE, in_slices
 from sensorferry.operators.publishing import bulk_actions, route_constant
 from sensorferry.operators.skew import hot_keys, salted_join
 from sensorferry.plans import cleaning, dumps, steps, verification
+from sensorferry.schema import TRACED_READING, VALUES
 from sensorferry.session import overridden
 from sensorferry.sources.arrays import scan_files
 from sensorferry.sources.tables import load, streamed_readings
@@ -63,6 +64,18 @@ def test_the_layers_of_a_stream_are_sorted_only_after_their_shuffle(spark, tmp_p
     assert rows_of(table.read(), "number", "ppm") == [("", 1), ("A", None)]
 
 
+def test_one_aggregate_finds_both_a_value_and_where_it_is_from(spark):
+    hit = {"number": "a", "jptime": NOON.isoformat()}
+    repeated = hit | {"line_no": 1, "ppm": "1", "ip": "", "ms": "1"}
+    no_file, no_line = hit | {"file_name": None, "ppm": "2"}, hit | {"line_no": None, "ms": "2"}
+    merged = merge_traced(traced(clean_hits(hits(spark, repeated, repeated, no_file, no_line))))
+    assert plan_of(merged).count("partial_min") == len(VALUES)
+    assert merged.schema.simpleString() == TRACED_READING.simpleString()
+    assert rows_of(merged, "ppm", "ppm_from", "ms", "ms_from", "ip", "rh", "rh_from") == [
+        (2, (None, 3), "2", ("a.json", None), "", None, None)
+    ]
+
+
 def test_lineage_gathers_nothing(spark, tables):
     assert "collect_" not in plan_of(cleaning.merge_lineage(spark, tables))
 
