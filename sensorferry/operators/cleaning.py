@@ -106,11 +106,25 @@ def typed_fields(triaged: DataFrame, zero_is_missing: bool = True) -> DataFrame:
     return reconcile_temperature(typed, zero_is_missing)
 
 
-def project_readings(triaged: DataFrame, zero_is_missing: bool = True) -> DataFrame:
-    """The kept hits with their eleven fields typed. Other columns pass through."""
-    return typed_fields(triaged.where(F.col("reason").isNull()), zero_is_missing)
+def project_readings(
+    triaged: DataFrame, zero_is_missing: bool = True, keep_rejects: bool = False
+) -> DataFrame:
+    """The kept hits with their eleven fields typed. Other columns pass through.
+
+    With ``keep_rejects`` the other hits stay too, with their raw row and reason in ``reject``.
+    """
+    kept = F.col("reason").isNull()
+    if not keep_rejects:
+        return typed_fields(triaged.where(kept), zero_is_missing)
+    raw = F.struct(*triaged.drop(*_PARSED_TIMES).columns)
+    return typed_fields(triaged.withColumn("reject", F.when(~kept, raw)), zero_is_missing)
 
 
-def clean_hits(hits: DataFrame, zero_is_missing: bool = True) -> DataFrame:
-    """One typed reading per usable hit. Duplicates are still there."""
-    return project_readings(triage(without_dropped(hits)), zero_is_missing)
+def clean_hits(
+    hits: DataFrame, zero_is_missing: bool = True, keep_rejects: bool = False
+) -> DataFrame:
+    """One typed reading per usable hit. Duplicates are still there.
+
+    With ``keep_rejects`` there is also a row for each damaged hit, which holds it in ``reject``.
+    """
+    return project_readings(triage(without_dropped(hits)), zero_is_missing, keep_rejects)

@@ -35,11 +35,15 @@ def traced(readings: DataFrame) -> DataFrame:
     """Cleaned hits as traced readings, in which each value says where it is from."""
     place = F.struct(*ARRIVAL)
     origins = {f"{name}_from": F.when(F.col(name).isNotNull(), place) for name in VALUES}
-    return readings.select(*FIELDS, *named(origins))
+    reject = ["reject"] if "reject" in readings.columns else []
+    return readings.select(*FIELDS, *named(origins), *reject)
 
 
 def merge_traced(readings: DataFrame) -> DataFrame:
-    """One traced reading per room and time. Merging in steps, in any order, gives the same."""
+    """One traced reading per room and time. Merging in steps, in any order, gives the same.
+
+    A row that holds a ``reject`` joins no reading, and comes out with its number of ``copies``.
+    """
 
     def claim(name: str) -> Column:
         placed_value = F.struct(*(f"{name}_from.{part}" for part in ARRIVAL), name)
@@ -49,10 +53,12 @@ def merge_traced(readings: DataFrame) -> DataFrame:
         place = F.struct(*(f"{name}.{part}" for part in ARRIVAL))
         return F.when(F.col(name).isNotNull(), place).alias(f"{name}_from")
 
-    claims = readings.select(*KEY, *map(claim, VALUES)).groupBy(*TIME_FIRST)
-    earliest = claims.agg(*(F.min(name).alias(name) for name in VALUES))
+    reject = ["reject"] if "reject" in readings.columns else []
+    copies = {"copies": F.count("reject")} if reject else {}
+    claims = readings.select(*KEY, *map(claim, VALUES), *reject).groupBy(*TIME_FIRST, *reject)
+    earliest = claims.agg(*(F.min(name).alias(name) for name in VALUES), *named(copies))
     values = (F.col(name)[name].alias(name) for name in VALUES)
-    return earliest.select(*KEY, *values, *map(origin, VALUES))
+    return earliest.select(*KEY, *values, *map(origin, VALUES), *reject, *copies)
 
 
 def _outcome(was_stored: Column, filled: Sequence[Column]) -> Column:

@@ -10,15 +10,20 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorferry.errors import MigrationError
+from sensorferry.session import overridden
+from sensorferry.storage.folders import list_names
 from sensorferry.storage.journal import Journal
 
 LAYERS_PER_TIER = 8
 
+# A task sorts its rows by output folder, unless it may open more files than the two that it needs.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 @dataclass(frozen=True)
 class LayeredTable:
@@ -39,9 +44,13 @@ class LayeredTable:
         layers = self._layers()
         return self._scan(layers) if len(layers) < 2 else self.combine(self._scan_by_key(layers))
 
-    def append(self, batch: DataFrame, folder: str) -> dict:
-        """Add a batch as the work of a commit into ``folder``, and return the commit's facts."""
-        layers = self._layers() | self._write(batch, f"{folder}/batch")
+    def append(self, batch: DataFrame, folder: str, aside: Column | None = None) -> dict:
+        """Add a batch as the work of a commit into ``folder``, and return the commit's facts.
+
+        Combined rows for which ``aside`` holds stay out of the table. The same pass writes them to
+        files of their own, for :meth:`read_aside`.
+        """
+        layers = self._layers() | self._write(batch, f"{folder}/batch", aside)
         for tier in range(_tier(sum(layers.values())) + 1):
             alike = {name: rows for name, rows in layers.items() if _tier(rows) == tier}
             if len(alike) >= LAYERS_PER_TIER:
@@ -49,12 +58,25 @@ class LayeredTable:
                 layers |= self._write(self._scan_by_key(alike), f"{folder}/tier-{tier}")
         return {"layers": layers}
 
-    def _write(self, rows: DataFrame, path: str) -> dict[str, int]:
-        written = Observation()
+    def read_aside(self, folder: str, schema: StructType) -> DataFrame:
+        """The rows that :meth:`append` kept out of the table when it wrote into ``folder``."""
+        batch = f"{folder}/batch"
+        paths = (f"{batch}/{name}" for name in list_names(self.spark, batch, "aside=true"))
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, path: str, aside: Column | None = None) -> dict[str, int]:
+        written, layer = Observation(), "/".join(path.split("/")[-2:])
         in_order = self.combine(rows).sortWithinPartitions(self.time_column)
-        in_order.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        if aside is None:
+            in_order.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        else:
+            marked = in_order.withColumn("aside", aside.eqNullSafe(True))
+            counted = marked.observe(written, F.count_if(~F.col("aside")).alias("rows"))
+            with overridden(rows.sparkSession, _UNSORTED_WRITE):
+                counted.write.partitionBy("aside").parquet(path)
+            layer += "/aside=false"
         count = written.get["rows"]
-        return {"/".join(path.split("/")[-2:]): count} if count else {}
+        return {layer: count} if count else {}
 
     def _layers(self) -> dict[str, int]:
         latest = Journal(self.spark, self.location).latest()

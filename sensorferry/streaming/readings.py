@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorferry.jobs.publish import write_readings_as_bulk
-from sensorferry.operators.cleaning import clean_hits, set_aside, triage, without_dropped
+from sensorferry.operators.cleaning import clean_hits, set_aside
 from sensorferry.operators.merging import traced
-from sensorferry.schema import KEY, READING, SENSOR_HIT
+from sensorferry.schema import KEY, LONG, READING, SENSOR_HIT, record
 from sensorferry.settings import TARGET_INDEX
 from sensorferry.sources.tables import streamed_readings
 from sensorferry.streaming.runner import Pace, commit_each_batch, watch_table
@@ -20,12 +20,19 @@ def clean_arriving_hits(
 
     Batches need not come in arrival order, so the table remembers which hit supplied each value
     and an earlier hit can still take its place. The table is the job's only state.
+
+    A batch is read and parsed once: its damaged hits pass through the merge beside the readings.
     """
 
     def add_batch(hits: DataFrame, folder: str) -> dict:
-        set_aside(triage(without_dropped(hits))).write.parquet(f"{folder}/rejects")
         table = streamed_readings(hits.sparkSession, table_location)
-        return table.append(traced(clean_hits(hits)), folder)
+        batch = traced(clean_hits(hits, keep_rejects=True))
+        facts = table.append(batch, folder, aside=F.col("reject").isNotNull())
+        counted = record(reject=batch.schema["reject"].dataType, copies=LONG)
+        each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+        damaged = table.read_aside(folder, counted).withColumn("copy", each_copy)
+        set_aside(damaged.select("reject.*")).write.parquet(f"{folder}/rejects")
+        return facts
 
     hits = watch_table(spark, hits_folder, SENSOR_HIT, pace)
     return commit_each_batch(hits, table_location, add_batch, pace)

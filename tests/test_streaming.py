@@ -10,14 +10,16 @@ import pytest
 from sensorferry.jobs.load import rejects
 from sensorferry.operators import skew
 from sensorferry.operators.publishing import describe_actions
+from sensorferry.schema import SENSOR_HIT
 from sensorferry.sinks.bulk import read_bulk
 from sensorferry.sources.tables import scan_readings
+from sensorferry.storage import layered_table
 from sensorferry.storage.journal import Journal
 from sensorferry.storage.keyed_table import KeyedTable
 from sensorferry.streaming import dual_writes, dumps, uploads
 from sensorferry.streaming.readings import clean_arriving_hits, publish_arriving_readings
 from sensorferry.streaming.runner import Pace
-from tests.helpers import NOON, hits, minutes, readings, rows_of, target, write_files
+from tests.helpers import NOON, filled_rows, hits, minutes, readings, rows_of, target, write_files
 
 JULY_END = datetime(2023, 7, 31, 23, 30)
 
@@ -66,6 +68,38 @@ def test_a_late_hit_from_an_earlier_file_wins(spark, run, feed, output):
     assert list(Journal(spark, output).latest().facts["layers"].values()) == [1, 2, 1]
 
 
+def test_a_batch_is_read_once_for_both_readings_and_rejects(spark, feed, output):
+    # The malformed time is made up for the test.
+    arrive(hits(spark, *({"number": "a", "jptime": at} for at in (NOON.isoformat(), "noon"))), feed)
+    query = clean_arriving_hits(spark, feed, output, Pace(partitions=2))
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2
+    assert rows_of(scan_readings(spark, output), "number", "jptime") == [("A", NOON)]
+    assert rows_of(rejects(KeyedTable(spark, output)), "number", "jptime") == [("a", "noon")]
+
+
+def test_damaged_hits_stay_raw_and_out_of_the_table(spark, run, feed, output, monkeypatch):
+    monkeypatch.setattr(layered_table, "LAYERS_PER_TIER", 2)
+    # The malformed times are made up for the test.
+    good = {"number": "", "jptime": NOON.isoformat()}
+    repeated = good | {"file_name": "a", "line_no": 1, "hit_id": "x", "utctime": "?", "ppm": "1.0"}
+    unplaced = {"file_name": None, "line_no": None, "number": "b", "jptime": "noon"}
+    keyless = [{}, {"number": "a", "jptime": ""}, {"jptime": "noon"}]
+    batches = [], [unplaced], [good, repeated, repeated], [good, *keyless], [good | {"rh": "2"}]
+    for batch in batches:
+        arrive(hits(spark, *batch), feed)
+        run(clean_arriving_hits, feed)
+    journal = Journal(spark, output)
+    assert filled_rows(scan_readings(spark, output)) == [{"number": "", "jptime": NOON, "rh": 2}]
+    assert list(journal.latest().facts["layers"].values()) == [1]
+    written = spark.read.parquet(*journal.outputs("rejects"))
+    assert written.columns == [*SENSOR_HIT.names, "reason"]
+    assert filled_rows(written) == [
+        {"number": "b", "jptime": "noon", "reason": "bad_jptime"},
+        *[repeated | {"reason": "bad_utctime"}] * 2,
+    ]
+
+
 def test_arriving_files_are_landed_and_counted_once(spark, run, tmp_path, feed, output):
     # The damaged lines are made up for the test.
     times = ["2023-03-01T12:00:00", "", "noon"]
