@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorferry.errors import BadInputError
@@ -18,7 +18,13 @@ from sensorferry.operators.reindexing import (
 from sensorferry.schema import ARRIVAL
 from sensorferry.session import side_by_side
 from sensorferry.sinks.bulk import read_bulk, write_bulk
-from sensorferry.sources.dumps import LINE_ORDER, is_exported, scan_lines, with_line_numbers
+from sensorferry.sources.dumps import (
+    LINE_ORDER,
+    is_exported,
+    scan_lines,
+    split_offsets,
+    with_line_numbers,
+)
 from sensorferry.sources.envelopes import decode_documents
 from sensorferry.storage.folders import materialize, staged, write_table
 
@@ -109,17 +115,27 @@ def _refuse_damage(hits: DataFrame) -> None:
         raise BadInputError(f"{damaged.reason} in line {damaged.line_no} of {damaged.file_name}")
 
 
-def _restore(hits: DataFrame, actions_folder: str) -> DataFrame:
-    numbered = with_line_numbers(hits)
-    files = numbered.groupBy("file_name").agg(
-        F.count("*").alias("line_count"),
-        F.count("reason").alias("damaged_lines"),
-        F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_damaged"),
+def _counted_splits(hits: DataFrame) -> DataFrame:
+    """The offset of each split, with the counts of its whole file, from one pass over the lines."""
+    damaged_row = F.when(F.col("reason").isNotNull(), F.col("row"))
+    splits = split_offsets(hits, damaged=F.count("reason"), damaged_row=F.min(damaged_row))
+    whole_file = Window.partitionBy("file_name")
+    return splits.select(
+        "*",
+        F.row_number().over(whole_file.orderBy("part", "block")).alias("split_no"),
+        F.sum("lines").over(whole_file).alias("line_count"),
+        F.sum("damaged").over(whole_file).alias("damaged_lines"),
+        F.min(F.col("damaged_row") + F.col("offset")).over(whole_file).alias("first_damaged"),
     )
-    files = materialize(files, "restored-files")
-    intact = numbered.join(files.where(F.col("damaged_lines") > 0), "file_name", "left_anti")
+
+
+def _restore(hits: DataFrame, actions_folder: str) -> DataFrame:
+    splits = materialize(_counted_splits(hits), "restored-splits")
+    intact = with_line_numbers(hits, splits.where(F.col("damaged_lines") == 0))
     write_bulk(index_actions(route_by_filename(intact)), actions_folder, split_by_index=True)
 
+    first_splits = splits.where(F.col("split_no") == 1)
+    files = first_splits.select("file_name", "line_count", "damaged_lines", "first_damaged")
     written = read_bulk(hits.sparkSession, actions_folder).groupBy("target_index")
     sent_bytes = F.sum(F.octet_length("body")).alias("sent_bytes")
     sent = written.agg(F.count("*").alias("sent"), sent_bytes)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorferry.functions.columns import evaluate_once
+from sensorferry.functions.columns import evaluate_once, named
 from sensorferry.functions.file_names import (
     DUMP_SUFFIX,
     dump_name,
@@ -33,6 +33,7 @@ SCAN_OPTIONS = {"recursiveFileLookup": "true"}
 LINE_ORDER = ["file_name", "position"]
 
 _NO_PART = -1
+_SPLIT = ["file_name", "part", "block"]
 
 
 def path_within(spark: SparkSession, folder: str) -> Column:
@@ -82,17 +83,27 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", position.alias("position"), "line")
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
+def split_offsets(lines: DataFrame, **aggregates: Column) -> DataFrame:
+    """For each split in a written table of whole files, its ``lines`` and any ``aggregates``.
+
+    Its ``offset``, added to the ``row`` of a position, gives the line's number. Only one row for
+    each split is sorted, to find how many lines come before it. Unnumbered parts are left out.
+    """
+    figures = {"lines": F.count("*"), "last_row": F.max("row")} | aggregates
+    sizes = lines.select("*", "position.*").groupBy(*_SPLIT).agg(*named(figures))
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("part", "block"))
+    offsets = sizes.withColumn("offset", so_far - F.col("last_row"))
+    return offsets.drop("last_row").dropna(subset=_SPLIT)
+
+
+def with_line_numbers(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame:
     """Turn ``position`` into ``line_no``, from 1, in a written table of whole files.
 
-    Only one row for each split is sorted, to find how many lines come before it.
+    Given some of its :func:`split_offsets` as ``splits``, only their lines are kept.
     """
-    split = ["file_name", "part", "block"]
     placed = lines.select("*", "position.*").drop("position")
-    sizes = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("part", "block"))
-    offsets = sizes.select(*split, (so_far - F.col("last_row")).alias("offset"))
-    numbered = placed.join(offsets, split).withColumn("line_no", F.col("row") + F.col("offset"))
+    offsets = (split_offsets(lines) if splits is None else splits).select(*_SPLIT, "offset")
+    numbered = placed.join(offsets, _SPLIT).withColumn("line_no", F.col("row") + F.col("offset"))
     return numbered.drop("part", "block", "row", "offset")
 
 

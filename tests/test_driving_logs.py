@@ -1,13 +1,16 @@
 """Reindexing, and the comparisons of JSON values against plain Python."""
 
+import hashlib
 import json
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from fractions import Fraction
 
 import pytest
 
 from sensorferry.audits.fields import profile_document_fields
 from sensorferry.errors import BadInputError
+from sensorferry.jobs import reindex
 from sensorferry.jobs.export import export_indices
 from sensorferry.jobs.reindex import reindex_dumps, restore_dump_folders
 from sensorferry.plans import driving_logs
@@ -15,6 +18,7 @@ from sensorferry.plans.shared_sql import SENDABLE_LOGS
 from sensorferry.schema import DOCUMENT
 from sensorferry.session import overridden
 from sensorferry.sinks.bulk import read_bulk
+from sensorferry.storage.folders import staged
 from tests.helpers import assert_same_rows, rows_of, sql_rows, write_files
 
 
@@ -187,3 +191,52 @@ def test_a_restore_sends_whole_files_or_nothing(spark, tmp_path):
     with pytest.raises(BadInputError, match="line 2 of b.json"):
         restore_dump_folders(spark, dict(reversed(folders.items())), f"{tmp_path}/no", strict=True)
     assert not (tmp_path / "no").exists()
+
+
+def test_a_restore_reads_its_lines_once_to_count_and_once_to_send(spark, tmp_path, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    @contextmanager
+    def counted(rows, purpose):
+        with staged(rows, purpose) as table:
+            yield table.mapInArrow(count, table.schema)
+
+    monkeypatch.setattr(reindex, "staged", counted)
+    folder = write_files(tmp_path / "dump", {"a.json": '{"_source":{}}\n' * 5})
+    account = restore_dump_folders(spark, {"old": folder}, f"{tmp_path}/out")
+    assert rows_of(account) == [("old", "a.json", 5, 0, None, 5, 10)]
+    assert seen.value == 2 * 5
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_restore_judges_and_numbers_a_file_across_its_splits(spark, tmp_path, broadcast_limit):
+    # The damaged lines are made up for the test.
+    line = '{"_id":null,"_source":{}}'.ljust(1_000) + "\n"
+    files = {
+        "intact.json": line * 6,
+        "late.json": f'{line * 5}{{"_source":null}}\n{line * 3}\n',
+        "empty.json": "",
+        "dump=parts.json/part-00000-a.txt": line * 3,
+        "dump=parts.json/part-00001-a.txt": f"{line}{{",
+        "dump=stray.json/notes.txt": "no part of a dump",
+    }
+    (tmp_path / "none").mkdir()
+    folders = {"old": write_files(tmp_path / "dump", files), "none": f"{tmp_path}/none"}
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "2500",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with overridden(spark, settings):
+        account = restore_dump_folders(spark, folders, f"{tmp_path}/out")
+    assert rows_of(account) == [
+        ("old", "intact.json", 6, 0, None, 6, 12),
+        ("old", "late.json", 10, 2, 6, 0, 0),
+        ("old", "parts.json", 5, 1, 5, 0, 0),
+    ]
+    ids = (hashlib.md5(f"intact\n{line_no}\n{{}}".encode()).hexdigest() for line_no in range(1, 7))
+    assert rows_of(read_bulk(spark, f"{tmp_path}/out"), "doc_id") == sorted(zip(ids))
