merge_conflicts: settle ordinary readings in one shuffle

Symptom: The report shuffled 174 MB for 41 MB of hits.
Evidence: The first shuffle (80 MB) already brought each reading's hits together. Unpivot made Spark forget that, so three aggregates shuffled the contested values again, 94 MB in all.
Fix: Fields become rows through posexplode, which keeps the partitioning, so the same task finishes the reading. It holds two sorts and so gets half the usual share of rows. Hot readings, if any, take a scan of their own and stay salted. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 498 -> 450 s, shuffle 1.97 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 285 -> 268 MB; at 6 GB of input CPU 1492 -> 1504 s, shuffle 12.12 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 423 -> 470 s, shuffle 2.05 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -70,44 +70,47 @@ def cleaning_funnel(hits: DataFrame) -> DataFrame:
     return funnel.withColumn("redundant", redundant).drop("kept")
 
 
-def _contested_values(hits: DataFrame) -> DataFrame:
-    """One row per hit and field whose value other hits of the reading may contradict.
+def _field_values(cleaned: DataFrame) -> DataFrame:
+    """One row per hit and non-null ``value``, as text. ``field`` is its place in ``VALUES``."""
+    # Adding zero turns -0.0 into 0.0, the only equal numbers that are written differently.
+    values = (F.col(name) + 0.0 if name in MEASUREMENTS else F.col(name) for name in VALUES)
+    texts = F.array(*(value.cast("string") for value in values))
+    # After unpivot, Spark would forget that the hits of a reading are together and shuffle again.
+    fields = cleaned.select(*KEY, *ARRIVAL, F.posexplode(texts).alias("field", "value"))
+    return fields.dropna(subset="value").withColumn("hits", F.lit(1))
 
-    Most copies agree, and dropping those before fields become rows keeps the later shuffles small.
-    A hot reading is cut into pieces that cannot see each other, so it keeps all its values.
+
+def _contested_values(cleaned: DataFrame) -> DataFrame:
+    """One row per hit and field whose value other hits of the reading contradict.
+
+    Most copies agree, and dropping those before fields become rows keeps the later steps small.
     """
-    hot = hot_keys(hits, KEY, prepare=clean_hits)
-    cleaned = clean_hits(hits).withColumn(SALT, salt(KEY, hot, ARRIVAL, salt_count(hits)))
-    copies = Window.partitionBy(*TIME_FIRST, SALT)
+    # A task sorts both its hits and their contested values, so it gets half the usual share.
+    tasks = 2 * int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_reading = cleaned.repartition(tasks, *TIME_FIRST)
+    copies = Window.partitionBy(*TIME_FIRST)
 
     def if_contested(name: str) -> Column:
-        differs = F.min(name).over(copies) != F.max(name).over(copies)
-        # Adding zero turns -0.0 into 0.0, the only equal numbers that are written differently.
-        value = F.col(name) + 0.0 if name in MEASUREMENTS else F.col(name)
-        return F.when(differs | (F.col(SALT) != 0), value.cast("string")).alias(name)
+        return F.when(F.min(name).over(copies) != F.max(name).over(copies), F.col(name)).alias(name)
 
-    contested = cleaned.select(*KEY, *ARRIVAL, *map(if_contested, VALUES))
-    contested = contested.dropna("all", subset=VALUES)
-    return contested.unpivot(KEY + ARRIVAL, VALUES, "field_name", "value").dropna(subset="value")
+    contested = by_reading.select(*KEY, *ARRIVAL, *map(if_contested, VALUES))
+    return _field_values(contested.dropna("all", subset=VALUES))
 
 
-def merge_conflicts(hits: DataFrame) -> DataFrame:
-    """Each field on which the hits of a reading disagree, with the hit that wins the merge."""
-    field = [*TIME_FIRST, "field_name"]
-    # Within a file the first hit is a plain minimum, so copies are combined without being sorted.
-    per_file = _contested_values(hits).groupBy(*field, "value", "file_name")
-    per_file = per_file.agg(F.count("*").alias("hits"), F.min("line_no").alias("line_no"))
-    claims = per_file.groupBy(*field, "value").agg(
-        F.sum("hits").alias("hits"), F.min(F.struct(*ARRIVAL)).alias("first")
+def _conflicts(values: DataFrame) -> DataFrame:
+    """The conflicts among field values, of which each row stands for a number of ``hits``."""
+    numbered_first = F.struct("file_name", F.isnull("line_no"), "line_no")
+    claims = values.groupBy(*TIME_FIRST, "field", "value").agg(
+        F.sum("hits").alias("hits"), F.min_by(F.struct(*ARRIVAL), numbered_first).alias("first")
     )
-    fields = claims.groupBy(*field).agg(
+    fields = claims.groupBy(*TIME_FIRST, "field").agg(
         F.count("*").alias("distinct_values"),
         F.min("first").alias("winner"),
         (F.sum("hits") - F.min_by("hits", "first")).alias("overruled"),
     )
     return fields.where(F.col("distinct_values") > 1).select(
         *KEY,
-        "field_name",
+        F.lit(VALUES)[F.col("field")].alias("field_name"),
         "distinct_values",
         F.col("winner.file_name").alias("winner_file"),
         F.col("winner.line_no").alias("winner_line"),
@@ -115,6 +118,24 @@ def merge_conflicts(hits: DataFrame) -> DataFrame:
     )
 
 
+def merge_conflicts(hits: DataFrame) -> DataFrame:
+    """Each field on which the hits of a reading disagree, with the hit that wins the merge.
+
+    One shuffle brings the hits of an ordinary reading together, and that task settles it. Hot
+    readings, if there are any, are read apart and cut into pieces, whose counts are added up.
+    """
+    hot = hot_keys(hits, KEY, prepare=clean_hits)
+    cleaned = clean_hits(hits).withColumn(SALT, salt(KEY, hot, ARRIVAL, salt_count(hits)))
+    ordinary = _conflicts(_contested_values(cleaned.where(F.col(SALT) == 0)))
+    if not hot:
+        return ordinary
+    pieces = _field_values(cleaned.where(F.col(SALT) != 0).repartition(*TIME_FIRST, SALT))
+    # Within a file the first hit is a plain minimum, so copies are combined without being sorted.
+    per_file = pieces.groupBy(*TIME_FIRST, "field", "value", "file_name")
+    per_file = per_file.agg(F.sum("hits").alias("hits"), F.min("line_no").alias("line_no"))
+    return ordinary.union(_conflicts(per_file))
+
+
 def rank_unparsed_measurements(hits: DataFrame, top: int = 10) -> DataFrame:
     """For each measurement, the ``top`` commonest texts that cleaning turns into null."""
     texts = hits.unpivot("number", MEASUREMENTS, "field_name", "raw_text")

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorferry.analytics.thinning import thin_readings
+from sensorferry.audits.hits import merge_conflicts
 from sensorferry.functions.times import from_micros
 from sensorferry.jobs.load import load_hits, merged_and_rejected
+from sensorferry.operators import skew
 from sensorferry.operators.cleaning import clean_hits
 from sensorferry.operators.merging import merge_duplicates, merge_traced, traced, upsert_fill_nulls
 from sensorferry.operators.ordered import SLICE, in_slices
@@ -76,6 +78,36 @@ def test_one_aggregate_finds_both_a_value_and_where_it_is_from(spark):
     ]
 
 
+@pytest.mark.parametrize("hot_rows", [4, skew.HOT_ROWS])
+def test_ordinary_conflicts_are_settled_in_one_shuffle(spark, tables, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    ordinary, *hot, _ = plan_of(cleaning.merge_conflicts(spark, tables)).split("FileScan")
+    assert ordinary.count("Exchange") == 1 and ordinary.count("Sort [") == 2
+    assert len(hot) == (hot_rows == 4)
+
+
+@pytest.mark.parametrize("hot_rows", [4, skew.HOT_ROWS])
+def test_conflicts_among_odd_hits_are_the_same_whole_or_in_pieces(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    rows = [
+        *[{"line_no": 2, "ppm": "2", "rh": "0", "ip": ""}] * 2,
+        {"line_no": 3, "ppm": "1.0", "rh": "-0.0", "utctime": "0001-01-01T00:00:00"},
+        {"line_no": 4, "utctime": "0001-01-01T00:00:00.000001"},
+        {"line_no": None, "ppm": "1", "ip": "x"},
+        {"number": "b", "file_name": None, "line_no": 9, "ms": "1"},
+        {"number": "B", "ms": "2"},
+        {"number": None, "ms": "3"},
+        {"jptime": None, "ppm": "4"},
+    ]
+    odd = hits(spark, *({"number": "", "jptime": NOON.isoformat()} | row for row in rows))
+    assert rows_of(merge_conflicts(odd)) == [
+        ("", NOON, "ip", 2, "a.json", None, 2),
+        ("", NOON, "ppm", 2, "a.json", 2, 2),
+        ("", NOON, "utctime", 2, "a.json", 3, 1),
+        ("B", NOON, "ms", 2, None, 9, 1),
+    ]
+
+
 def test_lineage_gathers_nothing(spark, tables):
     assert "collect_" not in plan_of(cleaning.merge_lineage(spark, tables))
 
